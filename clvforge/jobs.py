@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators import cleaning
 from .operators.profile import customer_profile as _profile
-from .plans import breakdowns, churn, overview, rfm, value
+from .plans import acquisition, breakdowns, cadence, churn, concentration, overview, quality, rfm, segments, trends, value
 from .sources.tables import read_table
 
 AS_OF = rfm.LATEST
@@ -183,3 +183,161 @@ def time_to_first_purchase(spark, data_dir):
 
 def clv_by_signup_cohort(spark, data_dir):
     return breakdowns.clv_by_signup_cohort(clean_customers(spark, data_dir), clean_tx(spark, data_dir))
+
+
+# --- cadence ----------------------------------------------------------------
+
+def purchase_cadence(spark, data_dir):
+    return cadence.purchase_cadence(clean_tx(spark, data_dir))
+
+
+def customer_cadence(spark, data_dir):
+    return cadence.customer_cadence_table(clean_tx(spark, data_dir))
+
+
+def overdue_customers(spark, data_dir):
+    return cadence.overdue_customers(clean_customers(spark, data_dir), clean_tx(spark, data_dir))
+
+
+def reactivated_customers(spark, data_dir):
+    return cadence.reactivated_customers(clean_tx(spark, data_dir))
+
+
+def rolling_90d_spend(spark, data_dir):
+    return cadence.rolling_90d_spend(clean_tx(spark, data_dir))
+
+
+def repeat_within_90d(spark, data_dir):
+    return cadence.repeat_within_90d(clean_tx(spark, data_dir))
+
+
+def category_transitions(spark, data_dir):
+    return cadence.category_transitions(clean_tx(spark, data_dir))
+
+
+def first_category_value(spark, data_dir):
+    return cadence.first_category_value(clean_tx(spark, data_dir))
+
+
+# --- concentration ----------------------------------------------------------
+
+def pareto_curve(spark, data_dir):
+    return concentration.pareto_curve(clean_tx(spark, data_dir))
+
+
+def pareto_concentration(spark, data_dir):
+    return concentration.pareto_concentration(clean_tx(spark, data_dir))
+
+
+def pareto_by_category(spark, data_dir):
+    return concentration.pareto_by_category(clean_tx(spark, data_dir))
+
+
+def revenue_deciles(spark, data_dir):
+    return concentration.revenue_deciles(clean_tx(spark, data_dir))
+
+
+def revenue_gini(spark, data_dir):
+    return concentration.revenue_gini(clean_tx(spark, data_dir))
+
+
+def clv_percentiles(spark, data_dir):
+    return concentration.clv_percentiles(clean_customers(spark, data_dir), clean_tx(spark, data_dir))
+
+
+def top_customers(spark, data_dir):
+    return concentration.top_customers(clean_customers(spark, data_dir), clean_tx(spark, data_dir))
+
+
+def top_customers_by_state(spark, data_dir):
+    return concentration.top_customers_by_state(clean_customers(spark, data_dir), clean_tx(spark, data_dir))
+
+
+# --- trends -----------------------------------------------------------------
+
+def monthly_revenue_trend(spark, data_dir):
+    return trends.monthly_revenue_trend(clean_tx(spark, data_dir))
+
+
+def new_vs_returning_revenue(spark, data_dir):
+    return trends.new_vs_returning_revenue(clean_tx(spark, data_dir))
+
+
+def cohort_retention(spark, data_dir):
+    return trends.cohort_retention(clean_tx(spark, data_dir))
+
+
+def customer_lifetime_curve(spark, data_dir):
+    return trends.customer_lifetime_curve(clean_tx(spark, data_dir))
+
+
+def weekly_active_buyers(spark, data_dir):
+    return trends.weekly_active_buyers(clean_tx(spark, data_dir))
+
+
+def late_arrivals(spark, data_dir):
+    return trends.late_arrivals(raw(spark, data_dir, "purchases"))
+
+
+def approx_distinct_buyers_daily(spark, data_dir):
+    return trends.approx_distinct_buyers_daily(clean_tx(spark, data_dir))
+
+
+def approx_order_value_quantiles(spark, data_dir):
+    return trends.approx_order_value_quantiles(clean_tx(spark, data_dir))
+
+
+# --- quality and acquisition ------------------------------------------------
+
+def orphan_transactions(spark, data_dir):
+    return quality.orphan_transactions(raw(spark, data_dir, "buyers"), clean_tx(spark, data_dir))
+
+
+def purchases_before_registration(spark, data_dir):
+    return quality.purchases_before_registration(clean_customers(spark, data_dir), clean_tx(spark, data_dir))
+
+
+def anomalous_transactions(spark, data_dir):
+    return quality.anomalous_transactions(clean_tx(spark, data_dir))
+
+
+def data_quality_report(spark, data_dir):
+    return quality.data_quality_report(
+        raw(spark, data_dir, "buyers"), raw(spark, data_dir, "purchases"), raw(spark, data_dir, "purchase_feed")
+    )
+
+
+def monthly_acquisition_cost(spark, data_dir):
+    return acquisition.monthly_acquisition_cost(clean_customers(spark, data_dir), raw(spark, data_dir, "channel_spend"))
+
+
+def clv_to_cac_by_channel(spark, data_dir):
+    return acquisition.clv_to_cac_by_channel(
+        clean_customers(spark, data_dir), clean_tx(spark, data_dir), raw(spark, data_dir, "channel_spend")
+    )
+
+
+# --- segments and the wide view ---------------------------------------------
+
+def segment_by_channel(spark, data_dir):
+    return segments.segment_by_channel(clean_customers(spark, data_dir), clean_tx(spark, data_dir), as_of=AS_OF)
+
+
+def sample_customers_by_segment(spark, data_dir):
+    return segments.sample_customers_by_segment(clean_tx(spark, data_dir), as_of=AS_OF)
+
+
+def rfm_segment_migration(spark, data_dir):
+    return segments.rfm_segment_migration(clean_tx(spark, data_dir))
+
+
+def survival_curve(spark, data_dir):
+    return segments.survival_curve(clean_tx(spark, data_dir))
+
+
+def customer_360(spark, data_dir):
+    return segments.customer_360(clean_customers(spark, data_dir), clean_tx(spark, data_dir), as_of=AS_OF)
+
+
+def customer_master_history(spark, data_dir):
+    return cleaning.customer_master_history(raw(spark, data_dir, "buyers"))

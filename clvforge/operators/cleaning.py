@@ -7,7 +7,7 @@ map side, needs no sort, and a key with many versions cannot overload a task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -211,3 +211,51 @@ def load_transactions(log: DataFrame, feed: DataFrame) -> DataFrame:
 def with_purchase_month(df: DataFrame) -> DataFrame:
     """Add the partition column ``purchase_month`` (first day of the purchase month)."""
     return df.withColumn("purchase_month", F.trunc("transaction_date", "month"))
+
+
+HISTORY_VALUES = ("full_name", "acquisition_channel", "state", "registration_date")
+
+
+def customer_master_history(buyers: DataFrame) -> DataFrame:
+    """The full history of customer record changes, with validity intervals.
+
+    Rows are standardized as in the clean customer table and exact repeats
+    dropped.  Per customer, versions are ordered by updated_at, and a version
+    whose values all equal the previous version's (NULL equal to NULL) is merged
+    into it.  Each remaining version is valid from its updated_at until the
+    next one's; the last is current.  A customer has few versions, so the
+    per-customer window is small.
+    """
+    return _history_from_standardized(standardize_customer_rows(buyers).select("customer_id", *HISTORY_VALUES, "updated_at"))
+
+
+def merge_customer_history(history: DataFrame, new_buyers: DataFrame) -> DataFrame:
+    """Merge new customer-master rows into an existing history table.
+
+    Customers without new rows keep their history rows as they are.  For the
+    others, old versions and new rows are combined and the intervals rebuilt,
+    which closes the previous current row when a real change arrives.
+    """
+    touched = new_buyers.select("customer_id").distinct()
+    keep = history.join(touched, "customer_id", "left_anti")
+    old_versions = history.join(touched, "customer_id", "left_semi").select(
+        "customer_id", *HISTORY_VALUES, F.col("valid_from").alias("updated_at")
+    )
+    fresh = standardize_customer_rows(new_buyers).select("customer_id", *HISTORY_VALUES, "updated_at")
+    rebuilt = _history_from_standardized(old_versions.unionByName(fresh))
+    return keep.unionByName(rebuilt)
+
+
+def _history_from_standardized(rows: DataFrame) -> DataFrame:
+    rows = rows.dropDuplicates()
+    w = Window.partitionBy("customer_id").orderBy("updated_at")
+    same = None
+    for c in HISTORY_VALUES:
+        eq = F.col(c).eqNullSafe(F.lag(c).over(w))
+        same = eq if same is None else (same & eq)
+    changed = rows.withColumn("_same", F.coalesce(same, F.lit(False))).filter(~F.col("_same"))
+    nxt = F.lead("updated_at").over(w)
+    return changed.select(
+        "customer_id", *HISTORY_VALUES, F.col("updated_at").alias("valid_from"), nxt.alias("valid_to"),
+        nxt.isNull().alias("is_current"),
+    )
