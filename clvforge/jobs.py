@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .operators import cleaning
 from .operators.profile import customer_profile as _profile
 from .plans import acquisition, breakdowns, cadence, churn, concentration, overview, quality, rfm, segments, trends, value
-from .sources.tables import read_table
+from .sources.tables import read_table, table_path
 
 AS_OF = rfm.LATEST
 
@@ -341,3 +341,61 @@ def customer_360(spark, data_dir):
 
 def customer_master_history(spark, data_dir):
     return cleaning.customer_master_history(raw(spark, data_dir, "buyers"))
+
+
+# --- streaming --------------------------------------------------------------
+# Each streaming job runs its query over the input as it stands
+# (``availableNow``), in a fresh folder under the session's checkpoint root,
+# and returns the resulting table.
+
+def _run_purchase_ingest(spark, data_dir) -> str:
+    from .session import work_dir
+    from .streaming import ingest
+
+    base = work_dir(spark, "purchase-ingest")
+    target = f"{base}/transactions"
+    q = ingest.start_purchase_ingest(spark, table_path(data_dir, "purchases"), target, f"{base}/_checkpoint")
+    q.awaitTermination()
+    return target
+
+
+def streaming_purchase_ingest(spark, data_dir):
+    from .streaming import sinks
+
+    return sinks.read_table(spark, _run_purchase_ingest(spark, data_dir))
+
+
+def streaming_feed_ingest(spark, data_dir):
+    from .session import work_dir
+    from .streaming import ingest, sinks
+
+    base = work_dir(spark, "feed-ingest")
+    q = ingest.start_feed_ingest(
+        spark, table_path(data_dir, "purchase_feed"), f"{base}/purchases", f"{base}/quarantine", f"{base}/_checkpoint"
+    )
+    q.awaitTermination()
+    return sinks.read_table(spark, f"{base}/purchases")
+
+
+def streaming_customer_profile(spark, data_dir):
+    from .session import work_dir
+    from .streaming import analytics
+
+    ingested = _run_purchase_ingest(spark, data_dir)
+    base = work_dir(spark, "stream-profile")
+    q = analytics.start_customer_profile(spark, ingested, f"{base}/profile", f"{base}/_checkpoint")
+    q.awaitTermination()
+    return analytics.current_profile(spark, f"{base}/profile")
+
+
+def streaming_daily_revenue(spark, data_dir):
+    from .session import work_dir
+    from .streaming import analytics
+
+    ingested = _run_purchase_ingest(spark, data_dir)
+    base = work_dir(spark, "daily-revenue")
+    handler = analytics.DailyRevenue(f"{base}/daily", f"{base}/too_late", f"{base}/_state")
+    q = analytics.start_daily_revenue(spark, ingested, handler, f"{base}/_checkpoint")
+    q.awaitTermination()
+    handler.flush(spark)
+    return analytics.daily_revenue_table(spark, f"{base}/daily")
