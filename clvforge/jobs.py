@@ -399,3 +399,25 @@ def streaming_daily_revenue(spark, data_dir):
     q.awaitTermination()
     handler.flush(spark)
     return analytics.daily_revenue_table(spark, f"{base}/daily")
+
+
+# --- models -----------------------------------------------------------------
+
+def churn_classifier(spark, data_dir):
+    from .plans import models
+
+    return models.churn_classifier(raw(spark, data_dir, "churn_outcomes"), clean_customers(spark, data_dir), clean_tx(spark, data_dir))
+
+
+def next_year_spend_regression(spark, data_dir):
+    from .plans import models
+
+    return models.next_year_spend_regression(
+        raw(spark, data_dir, "churn_outcomes"), clean_customers(spark, data_dir), clean_tx(spark, data_dir)
+    )
+
+
+def customer_kmeans_segments(spark, data_dir):
+    from .plans import models
+
+    return models.customer_kmeans_segments(rfm.rfm_scores(clean_tx(spark, data_dir), as_of=AS_OF, keep_exact=True))
