@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.exact import money_sum, pct, round_money, round_ratio
+from ..functions.sqltext import rr, with_clean
 from ..operators.profile import customer_profile
 
 
@@ -278,3 +279,47 @@ def clv_by_signup_cohort(customers: DataFrame, tx: DataFrame, profile=None) -> D
         round_ratio("revenue", "customers", 2).alias("avg_clv"),
         pct(F.col("buyers"), F.col("customers"), 1).alias("buyer_share_pct"),
     ).orderBy("signup_year")
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the analyses return.
+CLV_BY_CHANNEL_SQL = with_clean(f"""
+SELECT acquisition_channel, total_customers, CAST(round(rev, 2) AS DOUBLE) AS total_revenue,
+       {rr('rev', 'total_customers', 2, 2, 0)} AS avg_clv_per_customer,
+       {rr('rev', 'n_amt', 2, 2, 0)} AS avg_transaction_value,
+       {rr('n_tx', 'total_customers', 1)} AS avg_transactions_per_customer,
+       {rr('100 * rev', 'sum(rev) OVER ()', 1, 2, 2)} AS pct_total_revenue
+FROM (SELECT c.acquisition_channel, count(*) AS total_customers, sum(p.revenue) AS rev,
+             sum(p.n_amounts) AS n_amt, sum(p.n_tx) AS n_tx
+      FROM C c JOIN PROFILE p ON c.customer_id = p.customer_id GROUP BY c.acquisition_channel) g
+ORDER BY rev / total_customers DESC NULLS LAST, acquisition_channel
+""")
+
+CLV_BY_STATE_SQL = with_clean(f"""
+SELECT state, total_customers, CAST(round(rev, 2) AS DOUBLE) AS total_revenue,
+       {rr('rev', 'total_customers', 2, 2, 0)} AS avg_clv_per_customer,
+       {rr('100 * rev', 'sum(rev) OVER ()', 1, 2, 2)} AS pct_revenue
+FROM (SELECT c.state, count(*) AS total_customers, sum(p.revenue) AS rev
+      FROM C c JOIN PROFILE p ON c.customer_id = p.customer_id GROUP BY c.state) g
+ORDER BY rev / total_customers DESC NULLS LAST, state
+""")
+
+REVENUE_BY_CATEGORY_SQL = with_clean(f"""
+SELECT category, unique_buyers, total_transactions, CAST(round(rev, 2) AS DOUBLE) AS total_revenue,
+       {rr('rev', 'n', 2, 2, 0)} AS avg_transaction_value,
+       {rr('100 * rev', 'sum(rev) OVER ()', 1, 2, 2)} AS pct_revenue
+FROM (SELECT category, count(DISTINCT customer_id) AS unique_buyers, count(transaction_id) AS total_transactions,
+             sum(gross_amount) AS rev, count(gross_amount) AS n FROM P GROUP BY category) g
+ORDER BY rev DESC NULLS LAST, category
+""")
+
+REFUND_SUMMARY_SQL = with_clean(f"""
+SELECT category, refunds, refund_value, sales_value,
+       {rr('100 * refunds', 'n', 2)} AS refund_rate_pct,
+       {rr('100 * refund_value', 'sales_value', 2, 2, 2)} AS value_rate_pct
+FROM (SELECT category, CAST(sum(CASE WHEN gross_amount < 0 THEN 1 ELSE 0 END) AS BIGINT) AS refunds,
+             CAST(coalesce(sum(CASE WHEN gross_amount < 0 THEN -gross_amount END), 0) AS DECIMAL(28,2)) AS refund_value,
+             CAST(coalesce(sum(CASE WHEN gross_amount > 0 THEN gross_amount END), 0) AS DECIMAL(28,2)) AS sales_value,
+             count(gross_amount) AS n
+      FROM P GROUP BY category) g
+ORDER BY category
+""")

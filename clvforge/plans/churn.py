@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exact import pct, round_ratio
+from ..functions.sqltext import rr, with_clean
 from ..operators.profile import attach_one_row, customer_profile, max_date
 
 STATUSES = ("Active", "At Risk", "High Risk", "Churned")
@@ -148,3 +149,39 @@ def revenue_at_risk(
         )
         .orderBy(F.col("revenue_at_risk").desc(), "acquisition_channel", "state")
     )
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the analyses return.
+_STATUS = """CASE WHEN d > 738 THEN 'Churned' WHEN d > 492 THEN 'High Risk' WHEN d > 246 THEN 'At Risk' ELSE 'Active' END"""
+_CLASSIFIED = f"""
+CL AS (
+  SELECT p.*, CAST(date_diff('day', p.last_purchase, (SELECT max(transaction_date) FROM P)) AS BIGINT) AS d
+  FROM PROFILE p
+)"""
+
+CHURN_STATUS_SQL = with_clean(f"""
+SELECT c.customer_id, c.full_name, c.acquisition_channel, cl.last_purchase AS last_transaction_date,
+       cl.d AS days_since_last_purchase, {_STATUS.replace('d >', 'cl.d >')} AS churn_status
+FROM C c JOIN CL cl ON c.customer_id = cl.customer_id
+ORDER BY days_since_last_purchase DESC NULLS LAST, c.customer_id
+""", _CLASSIFIED)
+
+CHURN_DISTRIBUTION_SQL = with_clean(f"""
+SELECT churn_status, num_customers, {rr('100 * num_customers', 'sum(num_customers) OVER ()', 1)} AS pct_customers
+FROM (SELECT {_STATUS} AS churn_status, count(*) AS num_customers FROM CL GROUP BY 1) s
+ORDER BY num_customers DESC, churn_status
+""", _CLASSIFIED)
+
+KPI_SUMMARY_SQL = with_clean(f"""
+SELECT count(*) AS total_customers, {rr('sum(cl.revenue)', 'count(*)', 0, 2, 0)} AS avg_clv,
+       {rr('100 * sum(CASE WHEN cl.d > 246 THEN cl.n_rows ELSE 0 END)', 'sum(cl.n_rows)', 1)} AS churn_rate_pct,
+       {rr('100 * sum(CASE WHEN cl.d > 246 THEN 0 ELSE cl.n_rows END)', 'sum(cl.n_rows)', 1)} AS retention_rate_pct
+FROM C c JOIN CL cl ON c.customer_id = cl.customer_id
+""", _CLASSIFIED)
+
+KPI_SUMMARY_PER_CUSTOMER_SQL = with_clean(f"""
+SELECT count(*) AS total_customers, {rr('sum(cl.revenue)', 'count(*)', 0, 2, 0)} AS avg_clv,
+       {rr('100 * sum(CASE WHEN cl.d > 246 THEN 1 ELSE 0 END)', 'count(*)', 1)} AS churn_rate_pct,
+       {rr('100 * sum(CASE WHEN cl.d > 246 THEN 0 ELSE 1 END)', 'count(*)', 1)} AS retention_rate_pct
+FROM C c JOIN CL cl ON c.customer_id = cl.customer_id
+""", _CLASSIFIED)

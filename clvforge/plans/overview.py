@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exact import pct, round_double, round_money, round_ratio, sample_stddev_from_moments
+from ..functions.sqltext import rr, with_clean
 from ..operators.profile import customer_profile
 
 
@@ -61,3 +62,28 @@ def purchase_count_distribution(tx: DataFrame) -> DataFrame:
     return hist.select("tx_count", "num_customers", pct(F.col("num_customers"), total, 1).alias("pct_customers")).orderBy(
         "tx_count"
     )
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the analyses return.
+CUSTOMER_OVERVIEW_SQL = with_clean("""
+SELECT count(*) AS total_customers, count(DISTINCT acquisition_channel) AS total_channels,
+       count(DISTINCT state) AS total_states, min(registration_date) AS earliest_signup,
+       max(registration_date) AS latest_signup,
+       CAST(date_diff('day', min(registration_date), max(registration_date)) AS BIGINT) AS signup_window_days
+FROM C
+""")
+
+TRANSACTION_OVERVIEW_SQL = with_clean(f"""
+SELECT count(DISTINCT customer_id) AS customers_with_transactions, count(transaction_id) AS total_transactions,
+       CAST(round(sum(gross_amount), 2) AS DOUBLE) AS total_revenue,
+       {rr('sum(gross_amount)', 'count(gross_amount)', 2, 2, 0)} AS avg_transaction_value,
+       CAST(min(gross_amount) AS DOUBLE) AS min_transaction, CAST(max(gross_amount) AS DOUBLE) AS max_transaction,
+       round(stddev_samp(CAST(gross_amount AS DOUBLE)), 2) AS stddev_transaction
+FROM P
+""")
+
+PURCHASE_COUNT_DISTRIBUTION_SQL = with_clean(f"""
+SELECT tx_count, num_customers, {rr('100 * num_customers', 'sum(num_customers) OVER ()', 1)} AS pct_customers
+FROM (SELECT n_rows AS tx_count, count(*) AS num_customers FROM PROFILE GROUP BY n_rows) h
+ORDER BY tx_count
+""")

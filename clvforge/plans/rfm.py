@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exact import pct, round_money, round_ratio
+from ..functions.sqltext import rr, with_clean
 from ..operators.profile import attach_one_row, customer_profile, max_date
 from ..operators.ranking import ROWS_PER_BUCKET, SortKey, with_ntiles
 
@@ -205,3 +206,26 @@ def approx_rfm_scores(tx: DataFrame, as_of=None, accuracy: int = 10000, profile=
         score("monetary_exact", "_cm").alias("m_score"),
     )
     return scored.withColumn("customer_segment", segment_of(F.col("r_score"), F.col("f_score"), F.col("m_score")))
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the scores are, with
+# as_of the latest purchase date in the data.
+RFM_SCORES_SQL = with_clean(f"""
+SELECT customer_id, recency_days, frequency, CAST(round(revenue, 2) AS DOUBLE) AS monetary,
+       r_score, f_score, m_score, {rr('r_score + f_score + m_score', '3', 2)} AS rfm_avg_score,
+       CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+            WHEN r_score >= 3 AND f_score >= 3 THEN 'Loyal Customers'
+            WHEN r_score >= 4 AND f_score <= 2 THEN 'New Customers'
+            WHEN r_score >= 3 AND f_score <= 2 AND m_score >= 3 THEN 'Promising'
+            WHEN r_score <= 2 AND f_score >= 3 AND m_score >= 3 THEN 'At Risk'
+            WHEN r_score <= 2 AND f_score >= 4 AND m_score >= 4 THEN 'Cant Lose Them'
+            WHEN r_score <= 2 AND f_score <= 2 THEN 'Lost'
+            ELSE 'Need Attention' END AS customer_segment
+FROM (
+  SELECT *, CAST(ntile(5) OVER (ORDER BY recency_days ASC NULLS FIRST, customer_id ASC NULLS FIRST) AS BIGINT) AS r_score,
+            CAST(ntile(5) OVER (ORDER BY frequency ASC NULLS FIRST, customer_id ASC NULLS FIRST) AS BIGINT) AS f_score,
+            CAST(ntile(5) OVER (ORDER BY revenue ASC NULLS FIRST, customer_id ASC NULLS FIRST) AS BIGINT) AS m_score
+  FROM (SELECT customer_id, CAST(date_diff('day', last_purchase, (SELECT max(transaction_date) FROM P)) AS BIGINT) AS recency_days,
+               CAST(n_tx AS BIGINT) AS frequency, revenue FROM PROFILE) m
+) s
+""")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.exact import pct, round_ratio
+from ..functions.sqltext import rr, with_clean
 
 
 
@@ -179,3 +180,12 @@ def approx_order_value_quantiles(tx: DataFrame, probs=QUANTILES, accuracy: int =
     ).select("category", F.col("_z.q").alias("quantile"), F.col("_z.v").cast(T.DecimalType(18, 2)).alias("value"), "orders").orderBy(
         "category", "quantile"
     )
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the analysis returns.
+MONTHLY_REVENUE_TREND_SQL = with_clean(f"""
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, count(*) AS transactions,
+       count(DISTINCT customer_id) AS buyers, CAST(sum(gross_amount) AS DECIMAL(28,2)) AS revenue,
+       {rr('sum(gross_amount)', 'count(gross_amount)', 2, 2, 0)} AS avg_order_value
+FROM P WHERE transaction_date IS NOT NULL GROUP BY 1 ORDER BY 1
+""")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.exact import round_money, round_ratio, round_ratio_dec
+from ..functions.sqltext import rr, with_clean
 from ..operators.profile import customer_profile
 
 
@@ -76,3 +77,30 @@ def estimated_clv(
 def estimated_clv_min_lifespan(customers: DataFrame, tx: DataFrame, min_days: int = 30, horizon_years: float = 1, profile=None):
     """As ``estimated_clv``, with no estimate for customers with under ``min_days`` of history."""
     return estimated_clv(customers, tx, horizon_years=horizon_years, min_days=min_days, profile=profile)
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the analyses return.
+HISTORICAL_CLV_SQL = with_clean(f"""
+SELECT c.customer_id, c.full_name, c.acquisition_channel, c.state,
+       CAST(coalesce(p.n_tx, 0) AS BIGINT) AS total_transactions,
+       CAST(round(p.revenue, 2) AS DOUBLE) AS historical_clv,
+       {rr('p.revenue', 'p.n_amounts', 2, 2, 0)} AS avg_order_value,
+       p.first_purchase, p.last_purchase,
+       CAST(date_diff('day', p.first_purchase, p.last_purchase) AS BIGINT) AS customer_lifespan_days
+FROM C c LEFT JOIN PROFILE p ON c.customer_id = p.customer_id
+ORDER BY p.revenue DESC NULLS LAST, c.customer_id
+""")
+
+_AOV_CENTS = "(CASE WHEN p.n_amounts > 0 THEN " + rr("p.revenue", "p.n_amounts", 2, 2, 0) + " END)"
+_LIFE = "NULLIF(date_diff('day', p.first_purchase, p.last_purchase), 0)"
+
+ESTIMATED_CLV_SQL = with_clean(f"""
+SELECT c.customer_id, c.full_name, CAST(round(p.revenue, 2) AS DOUBLE) AS historical_clv,
+       CAST(p.n_tx AS BIGINT) AS total_transactions,
+       {rr('p.revenue', 'p.n_amounts', 2, 2, 0)} AS avg_order_value,
+       CAST({_LIFE} AS BIGINT) AS customer_lifespan_days,
+       {rr(f'p.n_tx * 365', _LIFE, 2)} AS purchases_per_year,
+       {rr(f'{_AOV_CENTS} * p.n_tx * 365', _LIFE, 2, 2, 0)} AS estimated_clv_1yr
+FROM C c JOIN PROFILE p ON c.customer_id = p.customer_id
+ORDER BY estimated_clv_1yr DESC NULLS LAST, c.customer_id
+""")
