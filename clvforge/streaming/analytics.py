@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -177,5 +175,3 @@ def daily_revenue_table(spark: SparkSession, target: str) -> DataFrame:
         F.sum("late_rows").cast("bigint").alias("late_rows"),
     )
 
-
-__all__ = ["dt"]
