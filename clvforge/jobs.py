@@ -421,3 +421,11 @@ def customer_kmeans_segments(spark, data_dir):
     from .plans import models
 
     return models.customer_kmeans_segments(rfm.rfm_scores(clean_tx(spark, data_dir), as_of=AS_OF, keep_exact=True))
+
+
+# --- baskets ----------------------------------------------------------------
+
+def category_affinity(spark, data_dir):
+    from .plans import affinity
+
+    return affinity.category_affinity(clean_tx(spark, data_dir))

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from clvforge import jobs
-from clvforge.plans import breakdowns, churn, overview, rfm, trends, value
+from clvforge.plans import affinity, breakdowns, churn, overview, rfm, trends, value
 
 REFERENCE = {
     "customer_overview": overview.CUSTOMER_OVERVIEW_SQL,
@@ -25,6 +25,7 @@ REFERENCE = {
     "refund_summary": breakdowns.REFUND_SUMMARY_SQL,
     "rfm_scores": rfm.RFM_SCORES_SQL,
     "monthly_revenue_trend": trends.MONTHLY_REVENUE_TREND_SQL,
+    "category_affinity": affinity.CATEGORY_AFFINITY_SQL,
 }
 
 TABLES = ["buyers", "purchases", "purchase_feed", "churn_outcomes", "channel_spend"]
