@@ -429,3 +429,15 @@ def category_affinity(spark, data_dir):
     from .plans import affinity
 
     return affinity.category_affinity(clean_tx(spark, data_dir))
+
+
+def streaming_churn_alerts(spark, data_dir):
+    from .session import work_dir
+    from .streaming import alerts, sinks
+
+    ingested = _run_purchase_ingest(spark, data_dir)
+    base = work_dir(spark, "churn-alerts")
+    q = alerts.start_churn_alerts(spark, ingested, f"{base}/alerts", f"{base}/_checkpoint")
+    q.awaitTermination()
+    alerts.flush_alerts(spark, sinks.read_table(spark, ingested), f"{base}/alerts", alerts.reached_watermark(q))
+    return alerts.alerts_table(spark, f"{base}/alerts")
