@@ -441,3 +441,11 @@ def streaming_churn_alerts(spark, data_dir):
     q.awaitTermination()
     alerts.flush_alerts(spark, sinks.read_table(spark, ingested), f"{base}/alerts", alerts.reached_watermark(q))
     return alerts.alerts_table(spark, f"{base}/alerts")
+
+
+def probabilistic_clv(spark, data_dir):
+    from .plans import probabilistic
+    from .session import checkpoint_root
+
+    checkpoint_root(spark)
+    return probabilistic.probabilistic_clv(clean_tx(spark, data_dir))

@@ -48,10 +48,18 @@ def daily_activity(tx: DataFrame) -> DataFrame:
 
 
 def max_date(tx: DataFrame, col: str = "transaction_date") -> DataFrame:
-    """One-row frame with the latest date of ``tx`` as ``ref_date``, for a broadcast join."""
+    """One-row frame with the latest date of ``tx`` as ``ref_date``."""
     return tx.agg(F.max(col).alias("ref_date"))
 
 
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row, by broadcast."""
-    return df.crossJoin(F.broadcast(one_row))
+    """Attach the columns of a one-row aggregate (a global ``agg``) to every row.
+
+    The aggregate becomes a single scalar subquery over a struct of its
+    columns: Spark computes it once, before the outer plan runs, and every
+    task reads the same value, so no join or broadcast is planned.
+    """
+    packed = one_row.select(F.struct(*[F.col(c) for c in one_row.columns]).alias("_one")).scalar()
+    # Projected once as a struct so the subquery appears once in the plan.
+    with_one = df.withColumn("_one_row", packed)
+    return with_one.select(*[F.col(c) for c in df.columns], *[F.col("_one_row").getField(c).alias(c) for c in one_row.columns])

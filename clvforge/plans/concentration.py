@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.exact import pct, round_money
-from ..operators.profile import customer_profile
+from ..operators.profile import attach_one_row, customer_profile
 from ..operators.ranking import ROWS_PER_BUCKET, SortKey, descending_running_total, ntile_of_position, with_global_position
 
 
@@ -56,7 +56,7 @@ def cumulative_revenue(spend: DataFrame, group_cols: list[str] | None = None, ro
             "j.customer_id", "j.spend", "j.cum_spend", "t.total_spend", "t.total_customers",
         )
     else:
-        out = joined.crossJoin(F.broadcast(totals))
+        out = attach_one_row(joined, totals)
     return out.withColumn("cum_spend", F.coalesce(F.col("cum_spend"), F.col("total_spend")))
 
 
@@ -140,7 +140,7 @@ def revenue_gini(tx: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataF
     running = descending_running_total(values, "spend", ["c"], None, rows_per_bucket)
     totals = values.agg(F.sum("c").alias("n"), F.sum("s").alias("total"))
     dec = T.DecimalType(38, 2)
-    joined = running.crossJoin(F.broadcast(totals))
+    joined = attach_one_row(running, totals)
     smaller = (F.col("n") - F.col("cum_c")).cast(T.DecimalType(20, 0))
     c = F.col("c").cast(T.DecimalType(20, 0))
     positions = c * smaller + (c * (c + F.lit(1))) / F.lit(2)
@@ -150,7 +150,7 @@ def revenue_gini(tx: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataF
     tot = F.col("total")
     gini = (F.lit(2.0) * F.col("w").cast("double")) / (n * tot.cast("double")) - (n + 1) / n
     empty = spend.agg(F.count(F.lit(1)).alias("customers"), F.sum("spend").cast(T.DecimalType(28, 2)).alias("total_spend"))
-    return empty.crossJoin(agg.select(F.when((F.col("n") > 0) & (tot != 0), gini).alias("gini")))
+    return attach_one_row(empty, agg.select(F.when((F.col("n") > 0) & (tot != 0), gini).alias("gini")))
 
 
 PERCENTILES = (0.5, 0.75, 0.9, 0.95, 0.99)

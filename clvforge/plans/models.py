@@ -17,6 +17,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.profile import attach_one_row
+
 NUMERIC_FEATURES = [
     "recency_days", "tenure_days", "n_purchases", "revenue", "avg_order", "active_days",
     "n_90d", "n_180d", "n_365d", "rev_90d", "rev_365d", "days_since_signup", "n_categories",
@@ -107,7 +109,7 @@ def kmeans_features(scores: DataFrame) -> DataFrame:
         F.log1p(F.greatest(F.col("monetary_exact").cast("double"), F.lit(0.0))).alias("f2"),
     )
     stats = base.agg(*[x for c in ("f0", "f1", "f2") for x in (F.avg(c).alias(f"m{c}"), F.stddev_pop(c).alias(f"s{c}"))])
-    joined = base.crossJoin(F.broadcast(stats))
+    joined = attach_one_row(base, stats)
     scaled = [
         F.when(F.col(f"s{c}") > 0, (F.col(c) - F.col(f"m{c}")) / F.col(f"s{c}")).otherwise(F.col(c) - F.col(f"m{c}")).alias(c)
         for c in ("f0", "f1", "f2")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.exact import round_ratio
 from ..operators import cleaning
+from ..operators.profile import attach_one_row
 
 
 def orphan_transactions(buyers: DataFrame, tx: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def data_quality_report(buyers: DataFrame, purchases: DataFrame, feed: DataFrame
         distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("d"))
         out = [
             total.select(F.lit(table).alias("table_name"), F.lit("rows").alias("check"), F.col("n").alias("bad_rows")),
-            total.crossJoin(distinct_rows).select(
+            attach_one_row(total, distinct_rows).select(
                 F.lit(table).alias("table_name"), F.lit("exact_copies").alias("check"), (F.col("n") - F.col("d")).alias("bad_rows")
             ),
         ]
@@ -121,7 +122,7 @@ def data_quality_report(buyers: DataFrame, purchases: DataFrame, feed: DataFrame
     versions = purchases.select("transaction_id", "loaded_at").distinct().agg(F.count(F.lit(1)).alias("v"))
     ids = purchases.select("transaction_id").distinct().agg(F.count(F.lit(1)).alias("i"))
     parts.append(
-        versions.crossJoin(ids).select(
+        attach_one_row(versions, ids).select(
             F.lit("purchases").alias("table_name"), F.lit("resent_versions").alias("check"), (F.col("v") - F.col("i")).alias("bad_rows")
         )
     )

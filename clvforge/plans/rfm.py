@@ -193,7 +193,7 @@ def approx_rfm_scores(tx: DataFrame, as_of=None, accuracy: int = 10000, profile=
         F.percentile_approx("frequency", probs, accuracy).alias("_cf"),
         F.percentile_approx("monetary_exact", probs, accuracy).alias("_cm"),
     )
-    joined = m.crossJoin(F.broadcast(cuts))
+    joined = attach_one_row(m, cuts)
 
     def score(value: str, cut: str) -> Column:
         above = sum((F.when(F.col(value) > F.col(cut)[i], 1).otherwise(0) for i in range(4)), F.lit(0))

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from ..functions.exact import pct, round_ratio
 from ..functions.sqltext import rr, with_clean
+from ..operators.profile import attach_one_row
 
 
 
@@ -72,7 +73,7 @@ def cohort_retention(tx: DataFrame) -> DataFrame:
     last = active.agg(F.max("month").alias("_last"))
     sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     # One row per cohort month and offset: bounded by the months of data squared.
-    grid = sizes.crossJoin(F.broadcast(last)).select(
+    grid = attach_one_row(sizes, last).select(
         "cohort_month",
         "cohort_size",
         F.explode(F.sequence(F.lit(0).cast("bigint"), _months_between(F.col("_last"), F.col("cohort_month")))).alias(
@@ -93,26 +94,31 @@ def customer_lifetime_curve(tx: DataFrame) -> DataFrame:
     """Mean cumulative spend by months since first purchase, over customers observed that long.
 
     Spend is first summed per (offset month, last observable offset), a table
-    bounded by the months of data squared; each curve point is a sum over it.
+    bounded by the months of data squared.  Each cell then contributes to the
+    curve points k with offset <= k <= last observable offset, emitted by
+    exploding that range, so every point is a plain grouped sum.
     """
     rows = _dated_known(tx)
     monthly = rows.groupBy("customer_id", _MONTH("transaction_date").alias("month")).agg(
         F.coalesce(F.sum("gross_amount"), F.lit(0)).alias("_spend")
     )
     last = monthly.agg(F.max("month").alias("_last"))
-    first = monthly.groupBy("customer_id").agg(F.min("month").alias("_first")).crossJoin(F.broadcast(last))
+    first = attach_one_row(monthly.groupBy("customer_id").agg(F.min("month").alias("_first")), last)
     first = first.withColumn("_maxk", _months_between(F.col("_last"), F.col("_first")))
     per = monthly.join(first, "customer_id").withColumn("_j", _months_between(F.col("month"), F.col("_first")))
     cell = per.groupBy("_j", "_maxk").agg(F.sum("_spend").alias("_s"))
     observed = first.groupBy("_maxk").agg(F.count(F.lit(1)).alias("_c"))
-    ks = first.agg(F.max("_maxk").alias("_top")).select(F.explode(F.sequence(F.lit(0).cast("bigint"), "_top")).alias("k"))
     spend_k = (
-        ks.crossJoin(cell)
-        .filter((F.col("_j") <= F.col("k")) & (F.col("_maxk") >= F.col("k")))
+        cell.filter(F.col("_j") <= F.col("_maxk"))
+        .select(F.explode(F.sequence(F.col("_j"), F.col("_maxk"))).alias("k"), "_s")
         .groupBy("k")
         .agg(F.sum("_s").alias("_sum"))
     )
-    obs_k = ks.crossJoin(observed).filter(F.col("_maxk") >= F.col("k")).groupBy("k").agg(F.sum("_c").alias("_obs"))
+    obs_k = (
+        observed.select(F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_maxk"))).alias("k"), "_c")
+        .groupBy("k")
+        .agg(F.sum("_c").alias("_obs"))
+    )
     out = obs_k.join(spend_k, "k", "left")
     return out.select(
         F.col("k").alias("months_since"),

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from ..operators.profile import attach_one_row
 from . import sinks
 from .analytics import ingested_stream
 
@@ -167,7 +168,7 @@ def tail_alerts(ingested: DataFrame, watermark: dt.date | None, cycle_days: int
     nxt = F.lead("transaction_date").over(w)
     gap_end = F.coalesce(nxt, F.col("ref_date"))
     return (
-        days.crossJoin(F.broadcast(ref))
+        attach_one_row(days, ref)
         .withColumn("_silent", F.datediff(gap_end, F.col("transaction_date")))
         .filter(F.col("_silent") > cycle_days)
         .select(
