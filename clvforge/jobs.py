@@ -449,3 +449,22 @@ def probabilistic_clv(spark, data_dir):
 
     checkpoint_root(spark)
     return probabilistic.probabilistic_clv(clean_tx(spark, data_dir))
+
+
+def incremental_profile_upsert(spark, data_dir, daily_batches: int = 30):
+    """Build the profile table incrementally, as a daily load job would.
+
+    History up to the last ``daily_batches`` load days is merged as one seed
+    batch, then each later load day is merged as its own commit; the table
+    ends equal to ``customer_profile`` over the whole purchase log.
+    """
+    from .plans import incremental
+    from .session import checkpoint_root, work_dir
+
+    checkpoint_root(spark)
+    purchases = raw(spark, data_dir, "purchases")
+    table = work_dir(spark, "profile-upsert")
+    days = incremental.pending_batches(spark, table, purchases)
+    seed = days[-daily_batches - 1] if len(days) > daily_batches else None
+    incremental.merge_pending(spark, table, purchases, bootstrap_through=seed)
+    return incremental.current_profile(spark, table)
