@@ -468,3 +468,18 @@ def incremental_profile_upsert(spark, data_dir, daily_batches: int = 30):
     seed = days[-daily_batches - 1] if len(days) > daily_batches else None
     incremental.merge_pending(spark, table, purchases, bootstrap_through=seed)
     return incremental.current_profile(spark, table)
+
+
+def clv_report(spark, data_dir):
+    """The whole report from the raw inputs; returns the manifest of written tables."""
+    from .plans import report
+    from .session import checkpoint_root, work_dir
+
+    checkpoint_root(spark)
+    return report.run_report(
+        spark,
+        raw(spark, data_dir, "buyers"),
+        raw(spark, data_dir, "purchases"),
+        raw(spark, data_dir, "purchase_feed"),
+        work_dir(spark, "clv-report"),
+    )
