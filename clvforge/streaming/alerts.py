@@ -181,7 +181,7 @@ def tail_alerts(ingested: DataFrame, watermark: dt.date | None, cycle_days: int
 
 def flush_alerts(spark: SparkSession, ingested: DataFrame, target: str, watermark, cycle_days: int = DEFAULT_CYCLE_DAYS):
     """Append, as one more batch, the tail alerts not yet written (end of input)."""
-    written = sinks.committed_before(spark, target, 1 << 62, ALERT_SCHEMA.add(T.StructField(sinks.BATCH_COL, T.LongType())))
+    written = sinks.committed_before(spark, target, 1 << 62, T.StructType(ALERT_SCHEMA.fields + [T.StructField(sinks.BATCH_COL, T.LongType())]))
     tail = tail_alerts(ingested, watermark, cycle_days)
     next_batch = 0
     if written is not None:
