@@ -22,8 +22,17 @@ RECOMMENDED_CONF = {
 }
 
 
+def package_root() -> str:
+    """The folder holding the ``clvforge`` package."""
+    return os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 def local_session(app_name: str = "clvforge", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session for development and tests, with the web UI off."""
+    """A local session for development and tests, with the web UI off.
+
+    Python workers get the package on their path whatever the working
+    folder; on a cluster, ship the package with ``--py-files`` instead.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -31,6 +40,7 @@ def local_session(app_name: str = "clvforge", cores: int = 8, shuffle_partitions
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.executorEnv.PYTHONPATH", package_root())
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
