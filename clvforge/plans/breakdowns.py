@@ -323,3 +323,22 @@ FROM (SELECT category, CAST(sum(CASE WHEN gross_amount < 0 THEN 1 ELSE 0 END) AS
       FROM P GROUP BY category) g
 ORDER BY category
 """)
+
+NEVER_BUYERS_BY_CHANNEL_SQL = with_clean(f"""
+SELECT c.acquisition_channel, CAST(count(*) AS BIGINT) AS registered,
+       CAST(count(*) FILTER (WHERE p.customer_id IS NULL) AS BIGINT) AS never_bought,
+       {rr('100 * count(*) FILTER (WHERE p.customer_id IS NULL)', 'count(*)', 1)} AS never_bought_pct
+FROM C c LEFT JOIN PROFILE p ON c.customer_id = p.customer_id
+GROUP BY c.acquisition_channel
+""")
+
+YOY_CATEGORY_GROWTH_SQL = with_clean(f"""
+SELECT y.category, y.year, y.revenue, prev.revenue AS prev_revenue,
+       {rr('100 * (y.revenue - prev.revenue)', 'prev.revenue', 1, 2, 2)} AS growth_pct
+FROM Y y LEFT JOIN Y prev ON y.category IS NOT DISTINCT FROM prev.category AND prev.year = y.year - 1
+""", """
+Y AS (
+  SELECT category, CAST(year(transaction_date) AS INTEGER) AS year,
+         CAST(coalesce(sum(gross_amount), 0) AS DECIMAL(28,2)) AS revenue
+  FROM P WHERE transaction_date IS NOT NULL GROUP BY 1, 2
+)""")

@@ -185,3 +185,16 @@ SELECT count(*) AS total_customers, {rr('sum(cl.revenue)', 'count(*)', 0, 2, 0)}
        {rr('100 * sum(CASE WHEN cl.d > 246 THEN 0 ELSE 1 END)', 'count(*)', 1)} AS retention_rate_pct
 FROM C c JOIN CL cl ON c.customer_id = cl.customer_id
 """, _CLASSIFIED)
+
+CHURN_BY_CHANNEL_SQL = with_clean(f"""
+SELECT acquisition_channel,
+       CAST(count(*) FILTER (WHERE s = 'Active') AS BIGINT) AS active,
+       CAST(count(*) FILTER (WHERE s = 'At Risk') AS BIGINT) AS at_risk,
+       CAST(count(*) FILTER (WHERE s = 'High Risk') AS BIGINT) AS high_risk,
+       CAST(count(*) FILTER (WHERE s = 'Churned') AS BIGINT) AS churned,
+       CAST(count(*) AS BIGINT) AS customers,
+       {rr("100 * count(*) FILTER (WHERE s = 'Churned')", 'count(*)', 1)} AS churned_pct
+FROM (SELECT c.acquisition_channel, {_STATUS.replace('d >', 'cl.d >')} AS s
+      FROM C c JOIN CL cl ON c.customer_id = cl.customer_id) t
+GROUP BY acquisition_channel
+""", _CLASSIFIED)

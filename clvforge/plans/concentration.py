@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.exact import pct, round_money
+from ..functions.sqltext import with_clean
 from ..operators.profile import attach_one_row, customer_profile
 from ..operators.ranking import ROWS_PER_BUCKET, SortKey, descending_running_total, ntile_of_position, with_global_position
 
@@ -226,3 +227,15 @@ def top_customers_by_state(customers: DataFrame, tx: DataFrame, k: int = 10) ->
     return ranked.select(
         "state", "rank", "customer_id", "full_name", round_money("revenue").alias("historical_clv")
     ).orderBy("state", "rank")
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the analysis returns.
+TOP_CUSTOMERS_SQL = with_clean("""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY p.revenue DESC, c.customer_id) AS BIGINT) AS rank,
+         c.customer_id, c.full_name, c.acquisition_channel, c.state,
+         CAST(p.n_tx AS BIGINT) AS total_transactions, CAST(round(p.revenue, 2) AS DOUBLE) AS historical_clv
+  FROM C c JOIN PROFILE p ON c.customer_id = p.customer_id
+  WHERE p.revenue IS NOT NULL
+) t WHERE rank <= 100
+""")

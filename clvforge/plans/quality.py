@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exact import round_ratio
+from ..functions.sqltext import with_clean
 from ..operators import cleaning
 from ..operators.profile import attach_one_row
 
@@ -158,3 +159,12 @@ def data_quality_report(buyers: DataFrame, purchases: DataFrame, feed: DataFrame
         .select("table_name", "check", F.col("bad_rows").cast("bigint"), round_ratio("bad_rows", "_rows", 4).alias("share"))
         .orderBy("table_name", "check")
     )
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the analysis returns.
+PURCHASES_BEFORE_REGISTRATION_SQL = with_clean("""
+SELECT p.transaction_id, p.customer_id, p.transaction_date, c.registration_date,
+       CAST(date_diff('day', p.transaction_date, c.registration_date) AS BIGINT) AS days_early
+FROM P p JOIN C c ON p.customer_id = c.customer_id
+WHERE c.registration_date IS NOT NULL AND p.transaction_date < c.registration_date
+""")

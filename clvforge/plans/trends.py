@@ -195,3 +195,37 @@ SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, count(*) AS
        {rr('sum(gross_amount)', 'count(gross_amount)', 2, 2, 0)} AS avg_order_value
 FROM P WHERE transaction_date IS NOT NULL GROUP BY 1 ORDER BY 1
 """)
+
+_ACTIVE_MONTHS = """
+A AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month
+  FROM P WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+),
+F AS (SELECT customer_id, min(month) AS cohort_month FROM A GROUP BY 1)"""
+
+COHORT_RETENTION_SQL = with_clean(f"""
+SELECT g.cohort_month, CAST(g.months_since AS BIGINT) AS months_since, CAST(g.cohort_size AS BIGINT) AS cohort_size,
+       CAST(coalesce(n.active, 0) AS BIGINT) AS active_customers,
+       {rr('100 * coalesce(n.active, 0)', 'g.cohort_size', 1)} AS retention_pct
+FROM (
+  SELECT cohort_month, cohort_size,
+         unnest(range(0, date_diff('month', cohort_month, (SELECT max(month) FROM A)) + 1)) AS months_since
+  FROM (SELECT cohort_month, count(*) AS cohort_size FROM F GROUP BY 1) s
+) g
+LEFT JOIN (
+  SELECT f.cohort_month, date_diff('month', f.cohort_month, a.month) AS months_since, count(*) AS active
+  FROM A a JOIN F f ON a.customer_id = f.customer_id GROUP BY 1, 2
+) n ON g.cohort_month = n.cohort_month AND g.months_since = n.months_since
+""", _ACTIVE_MONTHS)
+
+NEW_VS_RETURNING_REVENUE_SQL = with_clean("""
+SELECT r.month, CASE WHEN r.month = f.first_month THEN 'new' ELSE 'returning' END AS buyer_type,
+       CAST(count(DISTINCT r.customer_id) AS BIGINT) AS buyers, CAST(count(*) AS BIGINT) AS transactions,
+       CAST(sum(r.gross_amount) AS DECIMAL(28,2)) AS revenue
+FROM R r JOIN (SELECT customer_id, min(month) AS first_month FROM R GROUP BY 1) f ON r.customer_id = f.customer_id
+GROUP BY 1, 2
+""", """
+R AS (
+  SELECT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month, gross_amount
+  FROM P WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+)""")

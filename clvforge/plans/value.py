@@ -104,3 +104,13 @@ SELECT c.customer_id, c.full_name, CAST(round(p.revenue, 2) AS DOUBLE) AS histor
 FROM C c JOIN PROFILE p ON c.customer_id = p.customer_id
 ORDER BY estimated_clv_1yr DESC NULLS LAST, c.customer_id
 """)
+
+ESTIMATED_CLV_MIN_LIFESPAN_SQL = with_clean(f"""
+SELECT c.customer_id, c.full_name, CAST(round(p.revenue, 2) AS DOUBLE) AS historical_clv,
+       CAST(p.n_tx AS BIGINT) AS total_transactions,
+       {rr('p.revenue', 'p.n_amounts', 2, 2, 0)} AS avg_order_value,
+       CAST({_LIFE} AS BIGINT) AS customer_lifespan_days,
+       {rr(f'p.n_tx * 365', _LIFE, 2)} AS purchases_per_year,
+       CASE WHEN {_LIFE} >= 30 THEN {rr(f'{_AOV_CENTS} * p.n_tx * 365', _LIFE, 2, 2, 0)} END AS estimated_clv_1yr
+FROM C c JOIN PROFILE p ON c.customer_id = p.customer_id
+""")

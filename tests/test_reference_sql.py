@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from clvforge import jobs
-from clvforge.plans import affinity, breakdowns, churn, overview, rfm, trends, value
+from clvforge.plans import affinity, breakdowns, churn, concentration, overview, quality, rfm, trends, value
 
 REFERENCE = {
     "customer_overview": overview.CUSTOMER_OVERVIEW_SQL,
@@ -26,6 +26,14 @@ REFERENCE = {
     "rfm_scores": rfm.RFM_SCORES_SQL,
     "monthly_revenue_trend": trends.MONTHLY_REVENUE_TREND_SQL,
     "category_affinity": affinity.CATEGORY_AFFINITY_SQL,
+    "estimated_clv_min_lifespan": value.ESTIMATED_CLV_MIN_LIFESPAN_SQL,
+    "never_buyers_by_channel": breakdowns.NEVER_BUYERS_BY_CHANNEL_SQL,
+    "yoy_category_growth": breakdowns.YOY_CATEGORY_GROWTH_SQL,
+    "churn_by_channel": churn.CHURN_BY_CHANNEL_SQL,
+    "cohort_retention": trends.COHORT_RETENTION_SQL,
+    "new_vs_returning_revenue": trends.NEW_VS_RETURNING_REVENUE_SQL,
+    "purchases_before_registration": quality.PURCHASES_BEFORE_REGISTRATION_SQL,
+    "top_customers": concentration.TOP_CUSTOMERS_SQL,
 }
 
 TABLES = ["buyers", "purchases", "purchase_feed", "churn_outcomes", "channel_spend"]
