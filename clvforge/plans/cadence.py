@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.exact import pct, round_double, round_ratio, sample_stddev_from_moments
+from ..functions.sqltext import rr, with_clean
 from ..operators.profile import attach_one_row, daily_activity, max_date
 from .breakdowns import exact_median
 
@@ -255,3 +256,18 @@ def first_category_value(tx: DataFrame) -> DataFrame:
         round_ratio("_l", "customers", 2).alias("avg_later_spend"),
         round_ratio("_r", "customers", 2).alias("avg_purchases"),
     ).orderBy(F.col("customers").desc(), "first_category")
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the analysis returns.
+PURCHASE_CADENCE_SQL = with_clean(f"""
+SELECT {rr('sum(gap)', 'count(gap)', 0)} AS avg_days_between_purchases,
+       CAST(min(gap) AS BIGINT) AS min_days, CAST(max(gap) AS BIGINT) AS max_days,
+       round(stddev_samp(gap), 0) AS stddev_days,
+       CAST(sum(CASE WHEN gap <= 30 THEN 1 ELSE 0 END) AS BIGINT) AS gap_under_30d,
+       CAST(sum(CASE WHEN gap > 30 AND gap <= 90 THEN 1 ELSE 0 END) AS BIGINT) AS gap_31_90d,
+       CAST(sum(CASE WHEN gap > 90 THEN 1 ELSE 0 END) AS BIGINT) AS gap_over_90d
+FROM (
+  SELECT date_diff('day', lag(transaction_date) OVER (PARTITION BY customer_id ORDER BY transaction_date), transaction_date) AS gap
+  FROM P WHERE transaction_date IS NOT NULL
+) g WHERE gap IS NOT NULL
+""")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.exact import pct, round_money
-from ..functions.sqltext import with_clean
+from ..functions.sqltext import rr, with_clean
 from ..operators.profile import attach_one_row, customer_profile
 from ..operators.ranking import ROWS_PER_BUCKET, SortKey, descending_running_total, ntile_of_position, with_global_position
 
@@ -239,3 +239,14 @@ SELECT * FROM (
   WHERE p.revenue IS NOT NULL
 ) t WHERE rank <= 100
 """)
+
+PARETO_CONCENTRATION_SQL = with_clean(f"""
+SELECT CAST(count(*) FILTER (WHERE cum_pct <= 80) AS BIGINT) AS customers_for_80pct_revenue,
+       CAST(count(*) AS BIGINT) AS total_customers,
+       {rr('100 * count(*) FILTER (WHERE cum_pct <= 80)', 'count(*)', 1)} AS pct_customers_for_80pct_revenue
+FROM (
+  SELECT {rr('100 * sum(s) OVER (ORDER BY s DESC NULLS LAST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)',
+             'sum(s) OVER ()', 1, 2, 2)} AS cum_pct
+  FROM (SELECT round(revenue, 2) AS s FROM PROFILE) p
+) c
+""")

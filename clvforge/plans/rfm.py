@@ -229,3 +229,15 @@ FROM (
                CAST(n_tx AS BIGINT) AS frequency, revenue FROM PROFILE) m
 ) s
 """)
+
+RFM_SEGMENT_SUMMARY_SQL = f"""
+SELECT customer_segment, CAST(count(*) AS BIGINT) AS num_customers,
+       {rr('100 * count(*)', 'sum(count(*)) OVER ()', 1)} AS pct_customers,
+       CAST(round(sum(monetary), 2) AS DOUBLE) AS total_revenue,
+       {rr('100 * sum(monetary)', 'sum(sum(monetary)) OVER ()', 1, 2, 2)} AS pct_revenue,
+       {rr('sum(monetary)', 'count(monetary)', 2, 2, 0)} AS avg_clv,
+       {rr('sum(frequency)', 'count(frequency)', 1)} AS avg_frequency,
+       {rr('sum(recency_days)', 'count(recency_days)', 0)} AS avg_recency_days
+FROM ({RFM_SCORES_SQL}) s
+GROUP BY customer_segment
+"""

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from clvforge import jobs
-from clvforge.plans import affinity, breakdowns, churn, concentration, overview, quality, rfm, trends, value
+from clvforge.plans import affinity, breakdowns, cadence, churn, concentration, overview, quality, rfm, trends, value
 
 REFERENCE = {
     "customer_overview": overview.CUSTOMER_OVERVIEW_SQL,
@@ -34,6 +34,9 @@ REFERENCE = {
     "new_vs_returning_revenue": trends.NEW_VS_RETURNING_REVENUE_SQL,
     "purchases_before_registration": quality.PURCHASES_BEFORE_REGISTRATION_SQL,
     "top_customers": concentration.TOP_CUSTOMERS_SQL,
+    "rfm_segment_summary": rfm.RFM_SEGMENT_SUMMARY_SQL,
+    "pareto_concentration": concentration.PARETO_CONCENTRATION_SQL,
+    "purchase_cadence": cadence.PURCHASE_CADENCE_SQL,
 }
 
 TABLES = ["buyers", "purchases", "purchase_feed", "churn_outcomes", "channel_spend"]
