@@ -342,3 +342,36 @@ Y AS (
          CAST(coalesce(sum(gross_amount), 0) AS DECIMAL(28,2)) AS revenue
   FROM P WHERE transaction_date IS NOT NULL GROUP BY 1, 2
 )""")
+
+SPEND_BAND_HISTOGRAM_SQL = with_clean("""
+SELECT category, band, CAST(count(*) AS BIGINT) AS orders, CAST(sum(gross_amount) AS DECIMAL(28,2)) AS revenue
+FROM (
+  SELECT category, gross_amount,
+         CASE WHEN gross_amount < 0 THEN 'refund' WHEN gross_amount = 0 THEN 'zero'
+              WHEN gross_amount <= 25 THEN '0-25' WHEN gross_amount <= 50 THEN '25-50'
+              WHEN gross_amount <= 100 THEN '50-100' WHEN gross_amount <= 250 THEN '100-250'
+              WHEN gross_amount <= 500 THEN '250-500' WHEN gross_amount <= 1000 THEN '500-1000'
+              ELSE '1000+' END AS band
+  FROM P WHERE gross_amount IS NOT NULL
+) b
+GROUP BY 1, 2
+""")
+
+CLV_BY_SIGNUP_COHORT_SQL = with_clean(f"""
+SELECT CAST(year(c.registration_date) AS INTEGER) AS signup_year, CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(p.customer_id) AS BIGINT) AS buyers,
+       CAST(coalesce(sum(p.revenue), 0) AS DECIMAL(28,2)) AS revenue,
+       {rr('coalesce(sum(p.revenue), 0)', 'count(*)', 2, 2, 0)} AS avg_clv,
+       {rr('100 * count(p.customer_id)', 'count(*)', 1)} AS buyer_share_pct
+FROM C c LEFT JOIN PROFILE p ON c.customer_id = p.customer_id
+GROUP BY 1
+""")
+
+CHANNEL_CATEGORY_MIX_SQL = with_clean(f"""
+SELECT c.acquisition_channel, p.category, CAST(count(DISTINCT p.customer_id) AS BIGINT) AS buyers,
+       CAST(coalesce(sum(p.gross_amount), 0) AS DECIMAL(28,2)) AS revenue,
+       {rr('100 * coalesce(sum(p.gross_amount), 0)',
+           'sum(coalesce(sum(p.gross_amount), 0)) OVER (PARTITION BY c.acquisition_channel)', 1, 2, 2)} AS share_of_channel_pct
+FROM P p JOIN C c ON p.customer_id = c.customer_id
+GROUP BY 1, 2
+""")

@@ -271,3 +271,33 @@ FROM (
   FROM P WHERE transaction_date IS NOT NULL
 ) g WHERE gap IS NOT NULL
 """)
+
+_KNOWN_DATED = """
+R AS (
+  SELECT transaction_id, customer_id, transaction_date, gross_amount
+  FROM P WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+)"""
+
+REPEAT_WITHIN_90D_SQL = with_clean(f"""
+SELECT CAST(date_trunc('month', first_date) AS DATE) AS first_month, CAST(count(*) AS BIGINT) AS new_customers,
+       CAST(count(*) FILTER (WHERE rep) AS BIGINT) AS repeaters,
+       {rr('100 * count(*) FILTER (WHERE rep)', 'count(*)', 1)} AS repeat_pct,
+       CAST(count(*) FILTER (WHERE date_diff('day', first_date, (SELECT max(transaction_date) FROM P)) < 90) AS BIGINT) AS censored
+FROM (
+  SELECT f.customer_id, f.first_date,
+         bool_or(date_diff('day', f.first_date, r.transaction_date) BETWEEN 1 AND 90) AS rep
+  FROM (SELECT customer_id, min(transaction_date) AS first_date FROM R GROUP BY 1) f
+  JOIN R r ON r.customer_id = f.customer_id
+  GROUP BY 1, 2
+) x
+GROUP BY 1
+""", _KNOWN_DATED)
+
+ROLLING_90D_SPEND_SQL = with_clean("""
+SELECT a.transaction_id, a.customer_id, a.transaction_date,
+       CAST(coalesce(sum(b.gross_amount), 0) AS DECIMAL(28,2)) AS spend_90d,
+       CAST(count(*) AS BIGINT) AS purchases_90d
+FROM R a JOIN R b
+  ON b.customer_id = a.customer_id AND date_diff('day', b.transaction_date, a.transaction_date) BETWEEN 0 AND 89
+GROUP BY 1, 2, 3
+""", _KNOWN_DATED)

@@ -250,3 +250,15 @@ FROM (
   FROM (SELECT round(revenue, 2) AS s FROM PROFILE) p
 ) c
 """)
+
+REVENUE_DECILES_SQL = with_clean(f"""
+SELECT CAST(decile AS BIGINT) AS decile, CAST(count(*) AS BIGINT) AS customers,
+       CAST(round(sum(s), 2) AS DOUBLE) AS revenue,
+       {rr('100 * sum(s)', 'sum(sum(s)) OVER ()', 1, 2, 2)} AS revenue_pct,
+       CAST(min(s) AS DOUBLE) AS min_spent, CAST(max(s) AS DOUBLE) AS max_spent
+FROM (
+  SELECT s, ntile(10) OVER (ORDER BY s DESC NULLS LAST, customer_id ASC NULLS FIRST) AS decile
+  FROM (SELECT customer_id, round(revenue, 2) AS s FROM PROFILE) p
+) t
+GROUP BY decile
+""")

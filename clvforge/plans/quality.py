@@ -168,3 +168,10 @@ SELECT p.transaction_id, p.customer_id, p.transaction_date, c.registration_date,
 FROM P p JOIN C c ON p.customer_id = c.customer_id
 WHERE c.registration_date IS NOT NULL AND p.transaction_date < c.registration_date
 """)
+
+ORPHAN_TRANSACTIONS_SQL = with_clean("""
+SELECT p.transaction_id, p.customer_id, p.transaction_date, p.gross_amount, p.category, p.loaded_at,
+       CASE WHEN p.customer_id IS NULL THEN 'null_customer' ELSE 'unknown_customer' END AS reason
+FROM P p
+WHERE p.customer_id IS NULL OR NOT EXISTS (SELECT 1 FROM buyers b WHERE b.customer_id = p.customer_id)
+""")

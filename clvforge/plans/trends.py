@@ -229,3 +229,16 @@ R AS (
   SELECT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month, gross_amount
   FROM P WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
 )""")
+
+WEEKLY_ACTIVE_BUYERS_SQL = with_clean("""
+SELECT g.week_start,
+       CAST(count(DISTINCT w.customer_id) FILTER (WHERE w.week = g.week_start) AS BIGINT) AS active_buyers,
+       CAST(count(DISTINCT w.customer_id) AS BIGINT) AS active_buyers_4w
+FROM (SELECT CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) AS week_start FROM W) g
+LEFT JOIN W w ON w.week BETWEEN CAST(g.week_start - INTERVAL 21 DAY AS DATE) AND g.week_start
+GROUP BY 1
+""", """
+W AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('week', transaction_date) AS DATE) AS week
+  FROM P WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+)""")

@@ -37,6 +37,14 @@ REFERENCE = {
     "rfm_segment_summary": rfm.RFM_SEGMENT_SUMMARY_SQL,
     "pareto_concentration": concentration.PARETO_CONCENTRATION_SQL,
     "purchase_cadence": cadence.PURCHASE_CADENCE_SQL,
+    "spend_band_histogram": breakdowns.SPEND_BAND_HISTOGRAM_SQL,
+    "clv_by_signup_cohort": breakdowns.CLV_BY_SIGNUP_COHORT_SQL,
+    "channel_category_mix": breakdowns.CHANNEL_CATEGORY_MIX_SQL,
+    "orphan_transactions": quality.ORPHAN_TRANSACTIONS_SQL,
+    "weekly_active_buyers": trends.WEEKLY_ACTIVE_BUYERS_SQL,
+    "repeat_within_90d": cadence.REPEAT_WITHIN_90D_SQL,
+    "rolling_90d_spend": cadence.ROLLING_90D_SPEND_SQL,
+    "revenue_deciles": concentration.REVENUE_DECILES_SQL,
 }
 
 TABLES = ["buyers", "purchases", "purchase_feed", "churn_outcomes", "channel_spend"]
