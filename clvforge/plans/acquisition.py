@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from ..functions import text
 from ..functions.exact import round_ratio
+from ..functions.sqltext import dimension, rr, with_clean
 from ..operators.profile import customer_profile
 
 
@@ -59,3 +60,14 @@ def clv_to_cac_by_channel(customers: DataFrame, tx: DataFrame, channel_spend: Da
         # (revenue / new) / (spend / new) = revenue / spend, exactly.
         F.when(ok, round_ratio("_rev", "spend", 2)).alias("clv_to_cac"),
     ).orderBy("channel")
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the analysis returns.
+MONTHLY_ACQUISITION_COST_SQL = with_clean(f"""
+SELECT s.channel, s.month, CAST(count(c.customer_id) AS BIGINT) AS signups, s.spend,
+       {rr('s.spend', 'count(c.customer_id)', 2, 2, 0)} AS cac
+FROM channel_spend s
+LEFT JOIN C c ON c.acquisition_channel = {dimension('s.channel')}
+             AND date_trunc('month', c.registration_date) = date_trunc('month', s.month)
+GROUP BY s.channel, s.month, s.spend
+""")

@@ -375,3 +375,12 @@ SELECT c.acquisition_channel, p.category, CAST(count(DISTINCT p.customer_id) AS
 FROM P p JOIN C c ON p.customer_id = c.customer_id
 GROUP BY 1, 2
 """)
+
+REVENUE_CUBE_STATE_CATEGORY_SQL = with_clean("""
+SELECT CASE grouping(state, category) WHEN 0 THEN 'state_category' WHEN 1 THEN 'state'
+                                      WHEN 2 THEN 'category' ELSE 'total' END AS level,
+       state, category, CAST(count(DISTINCT customer_id) AS BIGINT) AS buyers,
+       CAST(count(*) AS BIGINT) AS transactions, CAST(sum(gross_amount) AS DECIMAL(28,2)) AS revenue
+FROM (SELECT c.state, p.category, p.customer_id, p.gross_amount FROM P p JOIN C c ON p.customer_id = c.customer_id) j
+GROUP BY CUBE (state, category)
+""")

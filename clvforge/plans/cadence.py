@@ -301,3 +301,32 @@ FROM R a JOIN R b
   ON b.customer_id = a.customer_id AND date_diff('day', b.transaction_date, a.transaction_date) BETWEEN 0 AND 89
 GROUP BY 1, 2, 3
 """, _KNOWN_DATED)
+
+FIRST_CATEGORY_VALUE_SQL = with_clean(f"""
+SELECT first_category, CAST(count(*) AS BIGINT) AS customers,
+       {rr('sum(total)', 'count(*)', 2, 2, 0)} AS avg_total_spend,
+       {rr('sum(later)', 'count(*)', 2, 2, 0)} AS avg_later_spend,
+       {rr('sum(n)', 'count(*)', 2)} AS avg_purchases
+FROM (
+  SELECT customer_id, max(category) FILTER (WHERE rn = 1) AS first_category,
+         sum(coalesce(gross_amount, 0)) AS total,
+         sum(CASE WHEN rn > 1 THEN coalesce(gross_amount, 0) ELSE 0 END) AS later, count(*) AS n
+  FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY transaction_date, transaction_id) AS rn
+        FROM P WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL) r
+  GROUP BY 1
+) c
+GROUP BY 1
+""")
+
+CATEGORY_TRANSITIONS_SQL = with_clean(f"""
+SELECT from_category, to_category, CAST(count(*) AS BIGINT) AS transitions,
+       {rr('100 * count(*)', 'sum(count(*)) OVER (PARTITION BY from_category)', 2)} AS share_pct
+FROM (
+  SELECT category AS from_category,
+         lead(category) OVER (PARTITION BY customer_id ORDER BY transaction_date, transaction_id) AS to_category,
+         lead(transaction_id) OVER (PARTITION BY customer_id ORDER BY transaction_date, transaction_id) AS next_id
+  FROM P WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+) t
+WHERE next_id IS NOT NULL
+GROUP BY 1, 2
+""")

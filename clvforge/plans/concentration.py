@@ -262,3 +262,21 @@ FROM (
 ) t
 GROUP BY decile
 """)
+
+PARETO_CURVE_SQL = with_clean(f"""
+SELECT customer_id, CAST(s AS DOUBLE) AS total_spent,
+       {rr('100 * sum(s) OVER (ORDER BY s DESC NULLS LAST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)',
+           'sum(s) OVER ()', 1, 2, 2)} AS cumulative_revenue_pct,
+       {rr('100 * row_number() OVER (ORDER BY s DESC NULLS LAST, customer_id ASC NULLS FIRST)', 'count(*) OVER ()', 1)}
+         AS cumulative_customer_pct
+FROM (SELECT customer_id, round(revenue, 2) AS s FROM PROFILE) p
+""")
+
+TOP_CUSTOMERS_BY_STATE_SQL = with_clean("""
+SELECT * FROM (
+  SELECT c.state, CAST(row_number() OVER (PARTITION BY c.state ORDER BY p.revenue DESC, c.customer_id) AS BIGINT) AS rank,
+         c.customer_id, c.full_name, CAST(round(p.revenue, 2) AS DOUBLE) AS historical_clv
+  FROM C c JOIN PROFILE p ON c.customer_id = p.customer_id
+  WHERE p.revenue IS NOT NULL
+) t WHERE rank <= 10
+""")

@@ -242,3 +242,37 @@ W AS (
   SELECT DISTINCT customer_id, CAST(date_trunc('week', transaction_date) AS DATE) AS week
   FROM P WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
 )""")
+
+LATE_ARRIVALS_SQL = f"""
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS "rows",
+       CAST(count(*) FILTER (WHERE delay > 7) AS BIGINT) AS late_rows, CAST(max(delay) AS BIGINT) AS max_delay_days,
+       {rr('100 * count(*) FILTER (WHERE delay > 7)', 'count(*)', 2)} AS late_pct
+FROM (SELECT transaction_date, date_diff('day', transaction_date, CAST(loaded_at AS DATE)) AS delay
+      FROM purchases WHERE transaction_date IS NOT NULL) d
+GROUP BY 1
+"""
+
+CUSTOMER_LIFETIME_CURVE_SQL = with_clean(f"""
+SELECT CAST(k AS BIGINT) AS months_since, CAST(count(*) AS BIGINT) AS customers_observed,
+       {rr('sum(cum)', 'count(*)', 2, 2, 0)} AS avg_cumulative_spend
+FROM (
+  SELECT kf.k, kf.customer_id, coalesce(sum(m.spend), 0) AS cum
+  FROM (
+    SELECT k.k, f.customer_id, f.first_month
+    FROM (SELECT unnest(range(0, (SELECT max(maxk) FROM F) + 1)) AS k) k JOIN F f ON f.maxk >= k.k
+  ) kf
+  LEFT JOIN M m ON m.customer_id = kf.customer_id AND date_diff('month', kf.first_month, m.month) <= kf.k
+  GROUP BY 1, 2
+) c
+GROUP BY k
+""", """
+M AS (
+  SELECT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+         coalesce(sum(gross_amount), 0) AS spend
+  FROM P WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY 1, 2
+),
+F AS (
+  SELECT customer_id, min(month) AS first_month,
+         date_diff('month', min(month), (SELECT max(month) FROM M)) AS maxk
+  FROM M GROUP BY 1
+)""")

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from clvforge import jobs
-from clvforge.plans import affinity, breakdowns, cadence, churn, concentration, overview, quality, rfm, trends, value
+from clvforge.plans import acquisition, affinity, breakdowns, cadence, churn, concentration, overview, quality, rfm, trends, value
 
 REFERENCE = {
     "customer_overview": overview.CUSTOMER_OVERVIEW_SQL,
@@ -45,6 +45,14 @@ REFERENCE = {
     "repeat_within_90d": cadence.REPEAT_WITHIN_90D_SQL,
     "rolling_90d_spend": cadence.ROLLING_90D_SPEND_SQL,
     "revenue_deciles": concentration.REVENUE_DECILES_SQL,
+    "pareto_curve": concentration.PARETO_CURVE_SQL,
+    "top_customers_by_state": concentration.TOP_CUSTOMERS_BY_STATE_SQL,
+    "revenue_cube_state_category": breakdowns.REVENUE_CUBE_STATE_CATEGORY_SQL,
+    "late_arrivals": trends.LATE_ARRIVALS_SQL,
+    "customer_lifetime_curve": trends.CUSTOMER_LIFETIME_CURVE_SQL,
+    "first_category_value": cadence.FIRST_CATEGORY_VALUE_SQL,
+    "category_transitions": cadence.CATEGORY_TRANSITIONS_SQL,
+    "monthly_acquisition_cost": acquisition.MONTHLY_ACQUISITION_COST_SQL,
 }
 
 TABLES = ["buyers", "purchases", "purchase_feed", "churn_outcomes", "channel_spend"]
