@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import text
+from ..functions.sqltext import with_clean
 
 # Reasons a feed line goes to quarantine, in the order they are tested.
 FEED_REASONS = ("bad_transaction_id", "bad_customer_id", "bad_transaction_date", "bad_gross_amount")
@@ -259,3 +260,13 @@ def _history_from_standardized(rows: DataFrame) -> DataFrame:
         "customer_id", *HISTORY_VALUES, F.col("updated_at").alias("valid_from"), nxt.alias("valid_to"),
         nxt.isNull().alias("is_current"),
     )
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the clean tables hold.
+CLEAN_CUSTOMER_MASTER_SQL = with_clean("""
+SELECT customer_id, full_name, acquisition_channel, state, registration_date, updated_at FROM C
+""")
+
+LOAD_PURCHASES_SQL = with_clean("""
+SELECT transaction_id, customer_id, transaction_date, gross_amount, category, loaded_at FROM P
+""")

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.sqltext import with_clean
+
 PROFILE_COLUMNS = ["customer_id", "n_rows", "n_tx", "n_amounts", "revenue", "first_purchase", "last_purchase"]
 
 
@@ -63,3 +65,12 @@ def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     # Projected once as a struct so the subquery appears once in the plan.
     with_one = df.withColumn("_one_row", packed)
     return with_one.select(*[F.col(c) for c in df.columns], *[F.col("_one_row").getField(c).alias(c) for c in one_row.columns])
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the profile holds.
+CUSTOMER_PROFILE_SQL = with_clean("""
+SELECT customer_id, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_tx AS BIGINT) AS n_tx,
+       CAST(n_amounts AS BIGINT) AS n_amounts, CAST(revenue AS DECIMAL(28,2)) AS revenue,
+       first_purchase, last_purchase
+FROM PROFILE
+""")

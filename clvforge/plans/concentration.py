@@ -280,3 +280,16 @@ SELECT * FROM (
   WHERE p.revenue IS NOT NULL
 ) t WHERE rank <= 10
 """)
+
+PARETO_BY_CATEGORY_SQL = with_clean(f"""
+SELECT category, CAST(count(*) FILTER (WHERE cum_pct <= 80) AS BIGINT) AS customers_for_80pct_revenue,
+       CAST(count(*) AS BIGINT) AS total_customers,
+       {rr('100 * count(*) FILTER (WHERE cum_pct <= 80)', 'count(*)', 1)} AS pct_customers_for_80pct_revenue
+FROM (
+  SELECT category,
+         {rr('100 * sum(s) OVER (PARTITION BY category ORDER BY s DESC NULLS LAST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)',
+             'sum(s) OVER (PARTITION BY category)', 1, 2, 2)} AS cum_pct
+  FROM (SELECT category, customer_id, round(sum(gross_amount), 2) AS s FROM P GROUP BY 1, 2) p
+) c
+GROUP BY category
+""")

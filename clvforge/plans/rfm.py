@@ -210,19 +210,23 @@ def approx_rfm_scores(tx: DataFrame, as_of=None, accuracy: int = 10000, profile=
 
 # Reference SQL (DuckDB over the raw tables) stating what the scores are, with
 # as_of the latest purchase date in the data.
-RFM_SCORES_SQL = with_clean(f"""
+def _rfm_scores_sql(corrected: bool) -> str:
+    recency_order = "recency_days DESC NULLS FIRST" if corrected else "recency_days ASC NULLS FIRST"
+    cant_lose = "WHEN r_score <= 2 AND f_score >= 4 AND m_score >= 4 THEN 'Cant Lose Them'"
+    at_risk = "WHEN r_score <= 2 AND f_score >= 3 AND m_score >= 3 THEN 'At Risk'"
+    risk_rules = f"{cant_lose}\n            {at_risk}" if corrected else f"{at_risk}\n            {cant_lose}"
+    return with_clean(f"""
 SELECT customer_id, recency_days, frequency, CAST(round(revenue, 2) AS DOUBLE) AS monetary,
        r_score, f_score, m_score, {rr('r_score + f_score + m_score', '3', 2)} AS rfm_avg_score,
        CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
             WHEN r_score >= 3 AND f_score >= 3 THEN 'Loyal Customers'
             WHEN r_score >= 4 AND f_score <= 2 THEN 'New Customers'
             WHEN r_score >= 3 AND f_score <= 2 AND m_score >= 3 THEN 'Promising'
-            WHEN r_score <= 2 AND f_score >= 3 AND m_score >= 3 THEN 'At Risk'
-            WHEN r_score <= 2 AND f_score >= 4 AND m_score >= 4 THEN 'Cant Lose Them'
+            {risk_rules}
             WHEN r_score <= 2 AND f_score <= 2 THEN 'Lost'
             ELSE 'Need Attention' END AS customer_segment
 FROM (
-  SELECT *, CAST(ntile(5) OVER (ORDER BY recency_days ASC NULLS FIRST, customer_id ASC NULLS FIRST) AS BIGINT) AS r_score,
+  SELECT *, CAST(ntile(5) OVER (ORDER BY {recency_order}, customer_id ASC NULLS FIRST) AS BIGINT) AS r_score,
             CAST(ntile(5) OVER (ORDER BY frequency ASC NULLS FIRST, customer_id ASC NULLS FIRST) AS BIGINT) AS f_score,
             CAST(ntile(5) OVER (ORDER BY revenue ASC NULLS FIRST, customer_id ASC NULLS FIRST) AS BIGINT) AS m_score
   FROM (SELECT customer_id, CAST(date_diff('day', last_purchase, (SELECT max(transaction_date) FROM P)) AS BIGINT) AS recency_days,
@@ -230,7 +234,12 @@ FROM (
 ) s
 """)
 
-RFM_SEGMENT_SUMMARY_SQL = f"""
+
+RFM_SCORES_SQL = _rfm_scores_sql(corrected=False)
+RFM_SCORES_CORRECTED_SQL = _rfm_scores_sql(corrected=True)
+
+def _segment_summary_sql(scores_sql: str) -> str:
+    return f"""
 SELECT customer_segment, CAST(count(*) AS BIGINT) AS num_customers,
        {rr('100 * count(*)', 'sum(count(*)) OVER ()', 1)} AS pct_customers,
        CAST(round(sum(monetary), 2) AS DOUBLE) AS total_revenue,
@@ -238,6 +247,10 @@ SELECT customer_segment, CAST(count(*) AS BIGINT) AS num_customers,
        {rr('sum(monetary)', 'count(monetary)', 2, 2, 0)} AS avg_clv,
        {rr('sum(frequency)', 'count(frequency)', 1)} AS avg_frequency,
        {rr('sum(recency_days)', 'count(recency_days)', 0)} AS avg_recency_days
-FROM ({RFM_SCORES_SQL}) s
+FROM ({scores_sql}) s
 GROUP BY customer_segment
 """
+
+
+RFM_SEGMENT_SUMMARY_SQL = _segment_summary_sql(RFM_SCORES_SQL)
+RFM_SEGMENT_SUMMARY_CORRECTED_SQL = _segment_summary_sql(RFM_SCORES_CORRECTED_SQL)

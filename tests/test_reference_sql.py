@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from clvforge import jobs
+from clvforge.operators import cleaning, profile
 from clvforge.plans import acquisition, affinity, breakdowns, cadence, churn, concentration, overview, quality, rfm, trends, value
 
 REFERENCE = {
@@ -53,6 +54,12 @@ REFERENCE = {
     "first_category_value": cadence.FIRST_CATEGORY_VALUE_SQL,
     "category_transitions": cadence.CATEGORY_TRANSITIONS_SQL,
     "monthly_acquisition_cost": acquisition.MONTHLY_ACQUISITION_COST_SQL,
+    "rfm_scores_corrected": rfm.RFM_SCORES_CORRECTED_SQL,
+    "rfm_segment_summary_corrected": rfm.RFM_SEGMENT_SUMMARY_CORRECTED_SQL,
+    "pareto_by_category": concentration.PARETO_BY_CATEGORY_SQL,
+    "customer_profile": profile.CUSTOMER_PROFILE_SQL,
+    "load_purchases": cleaning.LOAD_PURCHASES_SQL,
+    "clean_customer_master": cleaning.CLEAN_CUSTOMER_MASTER_SQL,
 }
 
 TABLES = ["buyers", "purchases", "purchase_feed", "churn_outcomes", "channel_spend"]
