@@ -384,3 +384,24 @@ SELECT CASE grouping(state, category) WHEN 0 THEN 'state_category' WHEN 1 THEN '
 FROM (SELECT c.state, p.category, p.customer_id, p.gross_amount FROM P p JOIN C c ON p.customer_id = c.customer_id) j
 GROUP BY CUBE (state, category)
 """)
+
+REVENUE_PIVOT_CATEGORY_YEAR_SQL = with_clean(
+    "SELECT category, "
+    + ", ".join(
+        f"CAST(sum(gross_amount) FILTER (WHERE year(transaction_date) = {y}) AS DECIMAL(28,2)) AS y{y}" for y in range(2018, 2026)
+    )
+    + ", CAST(sum(gross_amount) AS DECIMAL(28,2)) AS total FROM P GROUP BY category"
+)
+
+TIME_TO_FIRST_PURCHASE_SQL = with_clean(f"""
+SELECT acquisition_channel, CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE d < 0) AS BIGINT) AS negative_count,
+       {rr('sum(d)', 'count(*)', 1)} AS mean_days, CAST(median(d) AS DOUBLE) AS median_days,
+       {rr('100 * count(*) FILTER (WHERE d BETWEEN 0 AND 30)', 'count(*)', 1)} AS within_30d_pct
+FROM (
+  SELECT c.acquisition_channel, date_diff('day', c.registration_date, p.first_purchase) AS d
+  FROM C c JOIN PROFILE p ON c.customer_id = p.customer_id
+  WHERE c.registration_date IS NOT NULL AND p.first_purchase IS NOT NULL
+) t
+GROUP BY 1
+""")

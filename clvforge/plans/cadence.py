@@ -330,3 +330,16 @@ FROM (
 WHERE next_id IS NOT NULL
 GROUP BY 1, 2
 """)
+
+CUSTOMER_CADENCE_SQL = with_clean(f"""
+SELECT customer_id, CAST(count(gap) AS BIGINT) AS gaps, {rr('sum(gap)', 'count(gap)', 1)} AS mean_gap_days,
+       CAST(median(gap) AS DOUBLE) AS median_gap_days, max(transaction_date) AS last_purchase,
+       CAST(max(transaction_date) + CAST({rr('sum(gap)', 'count(gap)', 0)} AS INTEGER) AS DATE) AS next_due_date
+FROM (
+  SELECT customer_id, transaction_date,
+         date_diff('day', lag(transaction_date) OVER (PARTITION BY customer_id ORDER BY transaction_date), transaction_date) AS gap
+  FROM P WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+) g
+GROUP BY customer_id
+HAVING count(gap) > 0
+""")

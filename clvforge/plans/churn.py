@@ -198,3 +198,13 @@ FROM (SELECT c.acquisition_channel, {_STATUS.replace('d >', 'cl.d >')} AS s
       FROM C c JOIN CL cl ON c.customer_id = cl.customer_id) t
 GROUP BY acquisition_channel
 """, _CLASSIFIED)
+
+REVENUE_AT_RISK_SQL = with_clean("""
+SELECT c.acquisition_channel, c.state, CAST(count(DISTINCT cl.customer_id) AS BIGINT) AS customers_at_risk,
+       CAST(coalesce(sum(w.gross_amount), 0) AS DECIMAL(28,2)) AS revenue_at_risk
+FROM C c
+JOIN CL cl ON c.customer_id = cl.customer_id AND cl.d > 246 AND cl.d <= 738
+LEFT JOIN P w ON w.customer_id = cl.customer_id
+             AND date_diff('day', w.transaction_date, (SELECT max(transaction_date) FROM P)) BETWEEN 0 AND 364
+GROUP BY 1, 2
+""", _CLASSIFIED)

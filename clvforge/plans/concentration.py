@@ -293,3 +293,16 @@ FROM (
 ) c
 GROUP BY category
 """)
+
+CLV_PERCENTILES_SQL = with_clean(f"""
+SELECT CAST(q.p AS DOUBLE) AS percentile,
+       {rr('lo.v + (q.p * (n.n - 1) - floor(q.p * (n.n - 1))) * (hi.v - lo.v)', '1', 2, 4, 0)} AS value
+FROM (SELECT unnest([0.50, 0.75, 0.90, 0.95, 0.99]::DECIMAL(3,2)[]) AS p) q
+CROSS JOIN (SELECT count(*) AS n FROM V) n
+JOIN V lo ON lo.i = CAST(floor(q.p * (n.n - 1)) AS BIGINT)
+JOIN V hi ON hi.i = CAST(ceil(q.p * (n.n - 1)) AS BIGINT)
+""", """
+V AS (
+  SELECT p.revenue AS v, row_number() OVER (ORDER BY p.revenue) - 1 AS i
+  FROM C c JOIN PROFILE p ON c.customer_id = p.customer_id WHERE p.revenue IS NOT NULL
+)""")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exact import pct, round_money
+from ..functions.sqltext import rr
+from ..operators.cleaning import CLEAN_CUSTOMER_MASTER_SQL
 from ..operators.profile import attach_one_row, customer_profile, max_date
 from . import churn, rfm, value
 
@@ -133,3 +135,14 @@ def customer_360(customers: DataFrame, tx: DataFrame, as_of=None, cycle_days: in
         "historical_clv", "avg_order_value", "first_purchase", "last_purchase", "customer_lifespan_days",
         "estimated_clv_1yr", "r_score", "f_score", "m_score", "customer_segment", "churn_status",
     )
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the analysis returns.
+SEGMENT_BY_CHANNEL_SQL = f"""
+SELECT c.acquisition_channel, s.customer_segment, CAST(count(*) AS BIGINT) AS customers,
+       {rr('100 * count(*)', 'sum(count(*)) OVER (PARTITION BY c.acquisition_channel)', 1)} AS share_pct,
+       CAST(round(sum(CAST(s.monetary AS DECIMAL(28,2))), 2) AS DOUBLE) AS revenue
+FROM ({rfm.RFM_SCORES_SQL}) s
+JOIN ({CLEAN_CUSTOMER_MASTER_SQL}) c ON s.customer_id = c.customer_id
+GROUP BY 1, 2
+"""

@@ -8,7 +8,7 @@ import pytest
 
 from clvforge import jobs
 from clvforge.operators import cleaning, profile
-from clvforge.plans import acquisition, affinity, breakdowns, cadence, churn, concentration, overview, quality, rfm, trends, value
+from clvforge.plans import acquisition, affinity, breakdowns, cadence, churn, concentration, overview, quality, rfm, segments, trends, value
 
 REFERENCE = {
     "customer_overview": overview.CUSTOMER_OVERVIEW_SQL,
@@ -60,6 +60,12 @@ REFERENCE = {
     "customer_profile": profile.CUSTOMER_PROFILE_SQL,
     "load_purchases": cleaning.LOAD_PURCHASES_SQL,
     "clean_customer_master": cleaning.CLEAN_CUSTOMER_MASTER_SQL,
+    "revenue_at_risk": churn.REVENUE_AT_RISK_SQL,
+    "revenue_pivot_category_year": breakdowns.REVENUE_PIVOT_CATEGORY_YEAR_SQL,
+    "time_to_first_purchase": breakdowns.TIME_TO_FIRST_PURCHASE_SQL,
+    "clv_percentiles": concentration.CLV_PERCENTILES_SQL,
+    "customer_cadence": cadence.CUSTOMER_CADENCE_SQL,
+    "segment_by_channel": segments.SEGMENT_BY_CHANNEL_SQL,
 }
 
 TABLES = ["buyers", "purchases", "purchase_feed", "churn_outcomes", "channel_spend"]
