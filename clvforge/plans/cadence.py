@@ -343,3 +343,37 @@ FROM (
 GROUP BY customer_id
 HAVING count(gap) > 0
 """)
+
+_GAPS = """
+G AS (
+  SELECT customer_id, transaction_date, gross_amount,
+         date_diff('day', lag(transaction_date) OVER (PARTITION BY customer_id ORDER BY transaction_date), transaction_date) AS gap
+  FROM P WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+)"""
+
+OVERDUE_CUSTOMERS_SQL = with_clean(f"""
+SELECT * FROM (
+  SELECT g.customer_id, c.full_name, c.acquisition_channel, g.last_purchase,
+         CAST(date_diff('day', g.last_purchase, (SELECT max(transaction_date) FROM P)) AS BIGINT) AS days_idle,
+         {rr('g.span', 'g.gaps', 1)} AS mean_gap_days,
+         {rr("date_diff('day', g.last_purchase, (SELECT max(transaction_date) FROM P)) * g.gaps", 'g.span', 2)} AS overdue_ratio
+  FROM (SELECT customer_id, count(gap) AS gaps, sum(gap) AS span, max(transaction_date) AS last_purchase
+        FROM G GROUP BY 1) g
+  JOIN C c ON c.customer_id = g.customer_id
+  WHERE g.gaps >= 2
+) o
+WHERE overdue_ratio >= 2
+""", _GAPS)
+
+REACTIVATED_CUSTOMERS_SQL = with_clean("""
+SELECT r.customer_id, r.return_date, CAST(r.idle_days AS BIGINT) AS idle_days,
+       CAST(coalesce(sum(x.gross_amount), 0) AS DECIMAL(28,2)) AS spend_after
+FROM (
+  SELECT customer_id, transaction_date AS return_date, gap AS idle_days,
+         lead(transaction_date) OVER (PARTITION BY customer_id ORDER BY transaction_date) AS next_return
+  FROM G WHERE gap > 246
+) r
+JOIN G x ON x.customer_id = r.customer_id AND x.transaction_date >= r.return_date
+        AND (r.next_return IS NULL OR x.transaction_date < r.next_return)
+GROUP BY 1, 2, 3
+""", _GAPS)

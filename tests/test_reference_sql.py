@@ -66,6 +66,8 @@ REFERENCE = {
     "clv_percentiles": concentration.CLV_PERCENTILES_SQL,
     "customer_cadence": cadence.CUSTOMER_CADENCE_SQL,
     "segment_by_channel": segments.SEGMENT_BY_CHANNEL_SQL,
+    "overdue_customers": cadence.OVERDUE_CUSTOMERS_SQL,
+    "reactivated_customers": cadence.REACTIVATED_CUSTOMERS_SQL,
 }
 
 TABLES = ["buyers", "purchases", "purchase_feed", "churn_outcomes", "channel_spend"]
