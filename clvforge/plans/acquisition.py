@@ -71,3 +71,20 @@ LEFT JOIN C c ON c.acquisition_channel = {dimension('s.channel')}
              AND date_trunc('month', c.registration_date) = date_trunc('month', s.month)
 GROUP BY s.channel, s.month, s.spend
 """)
+
+CLV_TO_CAC_BY_CHANNEL_SQL = with_clean(f"""
+SELECT t.channel, CAST(t.spend AS DECIMAL(28,2)) AS spend, CAST(coalesce(r.new_customers, 0) AS BIGINT) AS new_customers,
+       {rr('t.spend', 'r.new_customers', 2, 2, 0)} AS cac,
+       {rr('coalesce(r.rev, 0)', 'r.new_customers', 2, 2, 0)} AS avg_clv,
+       CASE WHEN r.new_customers > 0 THEN {rr('coalesce(r.rev, 0)', 't.spend', 2, 2, 2)} END AS clv_to_cac
+FROM (SELECT channel, sum(spend) AS spend FROM channel_spend GROUP BY 1) t
+LEFT JOIN (
+  SELECT n.channel, count(*) AS new_customers, sum(p.revenue) AS rev
+  FROM (SELECT DISTINCT s.channel, c.customer_id
+        FROM channel_spend s
+        JOIN C c ON c.acquisition_channel = {dimension('s.channel')}
+                AND date_trunc('month', c.registration_date) = date_trunc('month', s.month)) n
+  LEFT JOIN PROFILE p ON p.customer_id = n.customer_id
+  GROUP BY 1
+) r ON r.channel = t.channel
+""")

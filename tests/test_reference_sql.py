@@ -54,6 +54,7 @@ REFERENCE = {
     "first_category_value": cadence.FIRST_CATEGORY_VALUE_SQL,
     "category_transitions": cadence.CATEGORY_TRANSITIONS_SQL,
     "monthly_acquisition_cost": acquisition.MONTHLY_ACQUISITION_COST_SQL,
+    "clv_to_cac_by_channel": acquisition.CLV_TO_CAC_BY_CHANNEL_SQL,
     "rfm_scores_corrected": rfm.RFM_SCORES_CORRECTED_SQL,
     "rfm_segment_summary_corrected": rfm.RFM_SEGMENT_SUMMARY_CORRECTED_SQL,
     "pareto_by_category": concentration.PARETO_BY_CATEGORY_SQL,
