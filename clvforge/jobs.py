@@ -245,6 +245,10 @@ def clv_percentiles(spark, data_dir):
     return concentration.clv_percentiles(clean_customers(spark, data_dir), clean_tx(spark, data_dir))
 
 
+def value_tiers(spark, data_dir):
+    return concentration.value_tiers(clean_customers(spark, data_dir), clean_tx(spark, data_dir))
+
+
 def top_customers(spark, data_dir):
     return concentration.top_customers(clean_customers(spark, data_dir), clean_tx(spark, data_dir))
 
@@ -317,6 +321,12 @@ def clv_to_cac_by_channel(spark, data_dir):
     )
 
 
+def channel_payback_months(spark, data_dir):
+    return acquisition.channel_payback_months(
+        clean_customers(spark, data_dir), clean_tx(spark, data_dir), raw(spark, data_dir, "channel_spend")
+    )
+
+
 # --- segments and the wide view ---------------------------------------------
 
 def segment_by_channel(spark, data_dir):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +62,68 @@ def clv_to_cac_by_channel(customers: DataFrame, tx: DataFrame, channel_spend: Da
     ).orderBy("channel")
 
 
+def channel_payback_months(customers: DataFrame, tx: DataFrame, channel_spend: DataFrame) -> DataFrame:
+    """Months until a sign-up cohort's purchases cover what was spent to acquire it.
+
+    A cohort is a channel and month of ``channel_spend``: the customers who
+    registered through that channel in that month.  Their purchases from the
+    sign-up month on are summed per month since sign-up (0 = the sign-up
+    month); ``payback_months`` is the first month whose running revenue reaches
+    the cohort's spend, NULL while it has not.  Purchases dated before
+    registration are not counted.
+    """
+    spend = (
+        _spend(channel_spend)
+        .filter(F.col("month").isNotNull())
+        .groupBy("channel", "_channel_key", F.trunc("month", "month").alias("month"))
+        .agg(F.sum("spend").cast(T.DecimalType(28, 2)).alias("spend"))
+    )
+    keys = spend.select("_channel_key", "month").distinct()
+    # One row per (channel key, month): bounded by channels x months.
+    members = (
+        customers.filter(F.col("registration_date").isNotNull())
+        .select("customer_id", F.col("acquisition_channel").alias("_channel_key"), F.trunc("registration_date", "month").alias("month"))
+        .join(F.broadcast(keys), ["_channel_key", "month"], "inner")
+    )
+    sizes = members.groupBy("_channel_key", "month").agg(F.count(F.lit(1)).alias("new_customers"))
+    # Purchases are reduced to one row per customer and month before they meet
+    # the customers, so a customer with many purchases moves one row per month.
+    monthly = (
+        tx.filter(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+        .groupBy("customer_id", F.trunc("transaction_date", "month").alias("_tx_month"))
+        .agg(F.sum("gross_amount").alias("_rev"))
+    )
+    offset = F.months_between(F.col("_tx_month"), F.col("month")).cast("int")
+    by_offset = (
+        members.join(monthly, "customer_id", "inner")
+        .filter(F.col("_tx_month") >= F.col("month"))
+        .groupBy("_channel_key", "month", offset.alias("_k"))
+        .agg(F.sum("_rev").alias("_rev"))
+    )
+    # At most cohorts x months-since-sign-up rows from here on.
+    running = by_offset.withColumn(
+        "_cum",
+        F.sum("_rev").over(Window.partitionBy("_channel_key", "month").orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    cohort = spend.join(running, ["_channel_key", "month"], "left")
+    reached = F.when(F.col("_cum") >= F.col("spend"), F.col("_k"))
+    per = cohort.groupBy("channel", "_channel_key", "month", "spend").agg(
+        F.coalesce(F.sum("_rev"), F.lit(0).cast(T.DecimalType(28, 2))).alias("_total"),
+        F.min(reached).alias("_first"),
+    )
+    out = per.join(sizes, ["_channel_key", "month"], "left")
+    # Nothing to recover: a cohort that cost 0 or less pays back in its first month.
+    payback = F.when(F.col("spend") <= F.lit(0), F.lit(0)).otherwise(F.col("_first"))
+    return out.select(
+        "channel",
+        "month",
+        "spend",
+        F.coalesce(F.col("new_customers"), F.lit(0)).cast("bigint").alias("new_customers"),
+        F.round(F.col("_total").cast(T.DecimalType(38, 6)), 2).cast("double").alias("revenue_to_date"),
+        payback.cast("int").alias("payback_months"),
+    ).orderBy("channel", "month")
+
+
 # Reference SQL (DuckDB over the raw tables) stating what the analysis returns.
 MONTHLY_ACQUISITION_COST_SQL = with_clean(f"""
 SELECT s.channel, s.month, CAST(count(c.customer_id) AS BIGINT) AS signups, s.spend,
@@ -88,3 +150,30 @@ LEFT JOIN (
   GROUP BY 1
 ) r ON r.channel = t.channel
 """)
+
+CHANNEL_PAYBACK_MONTHS_SQL = with_clean(f"""
+SELECT s.channel, s.month, s.spend, CAST(coalesce(z.new_customers, 0) AS BIGINT) AS new_customers,
+       CAST(round(coalesce(sum(r.rev), 0), 2) AS DOUBLE) AS revenue_to_date,
+       CAST(CASE WHEN s.spend <= 0 THEN 0 ELSE min(CASE WHEN r.cum >= s.spend THEN r.k END) END AS INTEGER) AS payback_months
+FROM S s
+LEFT JOIN (SELECT ck, month, count(*) AS new_customers FROM N GROUP BY ALL) z ON z.ck = s.ck AND z.month = s.month
+LEFT JOIN (
+  SELECT ck, month, k, rev, sum(rev) OVER (PARTITION BY ck, month ORDER BY k) AS cum
+  FROM (
+    SELECT n.ck, n.month, CAST(date_diff('month', n.month, p.transaction_date) AS INTEGER) AS k, sum(p.gross_amount) AS rev
+    FROM N n JOIN P p ON p.customer_id = n.customer_id
+    WHERE p.transaction_date >= n.month
+    GROUP BY ALL
+  ) m
+) r ON r.ck = s.ck AND r.month = s.month
+GROUP BY s.channel, s.month, s.spend, z.new_customers
+""", f"""
+S AS (
+  SELECT channel, {dimension('channel')} AS ck, date_trunc('month', month)::DATE AS month, CAST(sum(spend) AS DECIMAL(28,2)) AS spend
+  FROM channel_spend WHERE month IS NOT NULL GROUP BY ALL
+),
+N AS (
+  SELECT DISTINCT k.ck, k.month, c.customer_id
+  FROM (SELECT DISTINCT ck, month FROM S) k
+  JOIN C c ON c.acquisition_channel = k.ck AND date_trunc('month', c.registration_date) = k.month
+)""")

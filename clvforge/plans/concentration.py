@@ -189,6 +189,53 @@ def clv_percentiles(customers: DataFrame, tx: DataFrame, probs=PERCENTILES, rows
     return joined.select("percentile", F.round(exact, 2).cast("double").alias("value")).orderBy("percentile")
 
 
+# Value tiers as (name, share of top-ranked buyers in percent), innermost first;
+# every buyer outside the last tier is in "rest".
+VALUE_TIERS = (("top_1pct", 1), ("top_5pct", 5), ("top_20pct", 20))
+
+
+def value_tiers(customers: DataFrame, tx: DataFrame, tiers=VALUE_TIERS, rows_per_bucket: int = ROWS_PER_BUCKET):
+    """Registered buyers split into value tiers by exact rank of historical value.
+
+    Buyers are ranked by spend (highest first, ties by customer_id).  With N
+    buyers, a tier of ``p`` percent holds ranks up to ``ceil(N x p / 100)``
+    that no inner tier took, so tier sizes come from exact positions, not from
+    sampled quantiles.  Every tier appears, with 0 buyers when N is small.
+    """
+    rows = _value_rows(customers, tx).select("customer_id", "revenue")
+    ranked, n = with_global_position(
+        rows, [SortKey("revenue", descending=True), SortKey("customer_id")], "position", rows_per_bucket
+    )
+    label = F.lit("rest")
+    for name, share in reversed(tiers):
+        cut = (n * share + 99) // 100
+        label = F.when(F.col("position") <= F.lit(cut), F.lit(name)).otherwise(label)
+    per = ranked.groupBy(label.alias("tier")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("revenue").alias("_rev"),
+        F.min("revenue").alias("_min"),
+        F.max("revenue").alias("_max"),
+    )
+    spec = tx.sparkSession.createDataFrame(
+        [(name, share, i) for i, (name, share) in enumerate([*tiers, ("rest", 100)])],
+        "tier string, top_pct int, _order int",
+    )
+    # Both sides have one row per tier.
+    out = spec.join(F.broadcast(per), "tier", "left")
+    rev = F.coalesce(F.col("_rev"), F.lit(0).cast(T.DecimalType(28, 2)))
+    total = F.sum(rev).over(Window.partitionBy())
+    return out.select(
+        "tier",
+        "top_pct",
+        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("customers"),
+        round_money(rev).alias("revenue"),
+        pct(rev, total, 1).alias("revenue_pct"),
+        round_money("_min").alias("min_clv"),
+        round_money("_max").alias("max_clv"),
+        "_order",
+    ).orderBy("_order").drop("_order")
+
+
 def _value_rows(customers: DataFrame, tx: DataFrame) -> DataFrame:
     prof = customer_profile(tx)
     return customers.join(prof, "customer_id", "inner").filter(F.col("revenue").isNotNull())
@@ -306,3 +353,20 @@ V AS (
   SELECT p.revenue AS v, row_number() OVER (ORDER BY p.revenue) - 1 AS i
   FROM C c JOIN PROFILE p ON c.customer_id = p.customer_id WHERE p.revenue IS NOT NULL
 )""")
+
+VALUE_TIERS_SQL = with_clean(f"""
+SELECT t.tier, t.top_pct, CAST(count(r.s) AS BIGINT) AS customers,
+       CAST(round(coalesce(sum(r.s), 0), 2) AS DOUBLE) AS revenue,
+       {rr('100 * coalesce(sum(r.s), 0)', 'sum(coalesce(sum(r.s), 0)) OVER ()', 1, 2, 2)} AS revenue_pct,
+       CAST(round(min(r.s), 2) AS DOUBLE) AS min_clv, CAST(round(max(r.s), 2) AS DOUBLE) AS max_clv
+FROM (VALUES ('top_1pct', 1), ('top_5pct', 5), ('top_20pct', 20), ('rest', 100)) t(tier, top_pct)
+LEFT JOIN (
+  SELECT s, CASE WHEN pos <= (n * 1 + 99) // 100 THEN 'top_1pct'
+                 WHEN pos <= (n * 5 + 99) // 100 THEN 'top_5pct'
+                 WHEN pos <= (n * 20 + 99) // 100 THEN 'top_20pct'
+                 ELSE 'rest' END AS tier
+  FROM (SELECT p.revenue AS s, row_number() OVER (ORDER BY p.revenue DESC, c.customer_id) AS pos, count(*) OVER () AS n
+        FROM C c JOIN PROFILE p ON c.customer_id = p.customer_id WHERE p.revenue IS NOT NULL) v
+) r ON r.tier = t.tier
+GROUP BY t.tier, t.top_pct
+""")

@@ -69,6 +69,8 @@ REFERENCE = {
     "segment_by_channel": segments.SEGMENT_BY_CHANNEL_SQL,
     "overdue_customers": cadence.OVERDUE_CUSTOMERS_SQL,
     "reactivated_customers": cadence.REACTIVATED_CUSTOMERS_SQL,
+    "value_tiers": concentration.VALUE_TIERS_SQL,
+    "channel_payback_months": acquisition.CHANNEL_PAYBACK_MONTHS_SQL,
 }
 
 TABLES = ["buyers", "purchases", "purchase_feed", "churn_outcomes", "channel_spend"]
