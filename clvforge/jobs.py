@@ -419,6 +419,15 @@ def churn_classifier(spark, data_dir):
     return models.churn_classifier(raw(spark, data_dir, "churn_outcomes"), clean_customers(spark, data_dir), clean_tx(spark, data_dir))
 
 
+def churn_classifier_evaluation(spark, data_dir):
+    from .plans import models
+
+    outcomes = raw(spark, data_dir, "churn_outcomes")
+    customers = clean_customers(spark, data_dir)
+    scored = models.churn_classifier(outcomes, customers, clean_tx(spark, data_dir))
+    return models.classifier_evaluation(scored, outcomes, customers)
+
+
 def next_year_spend_regression(spark, data_dir):
     from .plans import models
 

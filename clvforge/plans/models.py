@@ -17,7 +17,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.exact import round_ratio
 from ..operators.profile import attach_one_row
+from ..operators.ranking import ROWS_PER_BUCKET, descending_running_total
 
 NUMERIC_FEATURES = [
     "recency_days", "tenure_days", "n_purchases", "revenue", "avg_order", "active_days",
@@ -81,6 +83,79 @@ def churn_classifier(outcomes, customers, tx, model_path: str | None = None, see
     )
 
 
+def classifier_evaluation(
+    scored: DataFrame, outcomes: DataFrame, customers: DataFrame, threshold: float = 0.5, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
+    """Quality of churn probabilities on the held-out customers, per acquisition
+    channel and over all channels (the row with a NULL channel).
+
+    ``auc`` is the area under the ROC curve as the Mann-Whitney statistic: the
+    share of (churned, retained) pairs where the churned customer has the
+    higher probability, ties counting half.  It is summed over distinct
+    probabilities with running counts of retained customers, so no pairs are
+    formed and no group is sorted in one task.  ``precision``, ``recall`` and
+    ``accuracy`` flag churn at ``probability >= threshold``.
+    """
+    channel = F.coalesce(F.col("acquisition_channel"), F.lit("UNKNOWN"))
+    rows = (
+        scored.filter(F.col("is_test"))
+        .select("customer_id", "churn_probability")
+        .join(outcomes.select("customer_id", F.col("churned_next_year").cast("int").alias("_y")), "customer_id")
+        .filter(F.col("_y").isNotNull())
+        .join(customers.select("customer_id", "acquisition_channel"), "customer_id", "left")
+    )
+    # Each customer counts in its channel's group and in the all-channels group.
+    grouped = rows.select(
+        "churn_probability",
+        "_y",
+        F.explode(
+            F.array(
+                F.struct(F.lit(False).alias("_all"), channel.alias("_ch")),
+                F.struct(F.lit(True).alias("_all"), F.lit("").alias("_ch")),
+            )
+        ).alias("_g"),
+    ).select("_g._all", "_g._ch", "churn_probability", "_y")
+    groups = ["_all", "_ch"]
+    flagged = F.col("churn_probability") >= F.lit(threshold)
+    totals = grouped.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("_y").alias("_pos"),
+        F.sum(F.when(flagged & (F.col("_y") == 1), 1).otherwise(0)).alias("_tp"),
+        F.sum(F.when(flagged & (F.col("_y") == 0), 1).otherwise(0)).alias("_fp"),
+        F.sum(F.when(~flagged & (F.col("_y") == 0), 1).otherwise(0)).alias("_tn"),
+    )
+    values = grouped.groupBy(*groups, "churn_probability").agg(
+        F.sum("_y").alias("pos"), F.sum(1 - F.col("_y")).alias("neg")
+    )
+    running = descending_running_total(values, "churn_probability", ["neg"], groups, rows_per_bucket)
+    # 2 x (pairs won + half the tied pairs), kept in integers.  The totals
+    # hold one row per channel plus the all-channels row.
+    neg_totals = totals.select(*groups, (F.col("customers") - F.col("_pos")).alias("_neg_total"))
+    won = running.join(F.broadcast(neg_totals), groups).select(
+        *groups, (2 * F.col("pos") * (F.col("_neg_total") - F.col("cum_neg")) + F.col("pos") * F.col("neg")).alias("_w")
+    )
+    wins = won.groupBy(*groups).agg(F.sum("_w").alias("_w2"))
+    # One row per channel, plus the all-channels row, on each side.
+    out = totals.join(F.broadcast(wins), groups, "left")
+    pos, n = F.col("_pos"), F.col("customers")
+    neg = n - pos
+    tp, fp, tn = F.col("_tp"), F.col("_fp"), F.col("_tn")
+
+    def ratio(a, b):
+        return F.when(b > 0, round_ratio(a, b, 4))
+
+    return out.select(
+        F.when(~F.col("_all"), F.col("_ch")).alias("acquisition_channel"),
+        n.cast("bigint").alias("customers"),
+        pos.cast("bigint").alias("churned"),
+        F.when((pos > 0) & (neg > 0), round_ratio(F.col("_w2"), 2 * pos * neg, 4)).alias("auc"),
+        ratio(tp, tp + fp).alias("precision"),
+        ratio(tp, pos).alias("recall"),
+        ratio(tp + tn, n).alias("accuracy"),
+        "_all",
+    ).orderBy("_all", "acquisition_channel").drop("_all")
+
+
 def next_year_spend_regression(outcomes, customers, tx, model_path: str | None = None) -> DataFrame:
     """Predicted spend in the year after the cutoff, for labelled customers with known spend."""
     known = outcomes.filter(F.col("next_year_spend").isNotNull())
