@@ -285,6 +285,66 @@ def probabilistic_clv(tx: DataFrame, horizon_days: int = 365) -> DataFrame:
     return predict(summary, bg, gg, horizon_days)
 
 
+DISCOUNTED_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("prob_alive", T.DoubleType()),
+    T.StructField("expected_purchases", T.DoubleType()),
+    T.StructField("expected_avg_spend", T.DoubleType()),
+    T.StructField("projected_clv", T.DoubleType()),
+    T.StructField("discounted_clv", T.DoubleType()),
+])
+
+
+def discounted_value(summary: DataFrame, bg: dict, gg: dict, years: int = 3, yearly_rate: float = 0.1) -> DataFrame:
+    """Per-customer value over ``years``, each month's expected purchases
+    discounted to today at ``yearly_rate`` a year.
+
+    The expected purchases up to the end of month k come from the fitted
+    purchase model; the difference between consecutive months is that month's
+    expected purchases, valued at the expected spend per purchase and divided
+    by ``(1 + yearly_rate) ^ (k / 12)``.  ``projected_clv`` is the same sum
+    without discounting.
+    """
+    months = np.arange(1, 12 * years + 1, dtype="float64")
+    horizon_weeks = months * (365.0 / 12.0) / WEEK_DAYS
+    factors = (1.0 + yearly_rate) ** (-months / 12.0)
+    names = [f.name for f in DISCOUNTED_SCHEMA.fields]
+
+    def score(frames):
+        for pdf in frames:
+            x = pdf["frequency"].to_numpy("float64")
+            tx = pdf["recency_days"].to_numpy("float64") / WEEK_DAYS
+            age = pdf["age_days"].to_numpy("float64") / WEEK_DAYS
+            m = pdf["avg_repeat_spend"].to_numpy("float64", na_value=np.nan)
+            # Cumulative expected purchases at each month end: customers x months.
+            cum = np.column_stack([expected_purchases(bg, x, tx, age, h)[0] for h in horizon_weeks]) if len(x) else np.empty((0, len(months)))
+            alive = expected_purchases(bg, x, tx, age, 0.0)[1]
+            per_month = np.diff(cum, axis=1, prepend=0.0)
+            spend = expected_spend(gg, x, m)
+            total = cum[:, -1] if len(x) else np.empty(0)
+            out = pd.DataFrame({
+                "customer_id": pdf["customer_id"].astype("int64"),
+                "prob_alive": alive,
+                "expected_purchases": total,
+                "expected_avg_spend": spend,
+                "projected_clv": total * spend,
+                "discounted_clv": (per_month @ factors) * spend,
+            })
+            yield out[names]
+
+    cols = summary.select(
+        "customer_id", "frequency", "recency_days", "age_days", F.col("avg_repeat_spend").cast("double")
+    )
+    return cols.mapInPandas(score, DISCOUNTED_SCHEMA)
+
+
+def discounted_clv(tx: DataFrame, years: int = 3, yearly_rate: float = 0.1) -> DataFrame:
+    """Multi-year discounted value of every known buyer from the fitted models."""
+    summary = repeat_summary(tx).checkpoint()
+    bg, gg = fitted_models(summary)
+    return discounted_value(summary, bg, gg, years, yearly_rate)
+
+
 def fitted_models(summary: DataFrame) -> tuple[dict, dict]:
     """The BG/NBD and Gamma-Gamma parameters fitted on ``summary``."""
     return fit_bgnbd(summary), fit_gamma_gamma(summary)

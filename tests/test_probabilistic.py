@@ -142,3 +142,37 @@ def test_predictions_complete_on_a_realistic_base(spark):
     # Customers without repeats get the population mean spend.
     one_timers = out[out["frequency"] == 0]["expected_avg_spend"]
     assert np.allclose(one_timers, gg["p"] * gg["v"] / (gg["q"] - 1.0))
+
+
+BG = {"r": 0.25, "alpha": 4.0, "a": 0.8, "b": 2.5}
+GG = {"p": 6.0, "q": 4.0, "v": 15.0}
+
+
+def test_discounted_value_without_discount_equals_the_horizon_prediction(spark):
+    summary = P.repeat_summary(fx.tx_df(spark))
+    flat = {r["customer_id"]: r for r in P.discounted_value(summary, BG, GG, years=3, yearly_rate=0.0).collect()}
+    pred = {r["customer_id"]: r for r in P.predict(summary, BG, GG, horizon_days=3 * 365).collect()}
+    assert set(flat) == set(pred)
+    for cid, r in flat.items():
+        assert math.isclose(r["expected_purchases"], pred[cid]["expected_purchases"], rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(r["prob_alive"], pred[cid]["prob_alive"], rel_tol=1e-12)
+        if pred[cid]["predicted_clv"] is not None and not math.isnan(pred[cid]["predicted_clv"]):
+            assert math.isclose(r["projected_clv"], pred[cid]["predicted_clv"], rel_tol=1e-9, abs_tol=1e-9)
+            assert math.isclose(r["discounted_clv"], r["projected_clv"], rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_discounted_value_matches_month_by_month_sum(spark):
+    summary = P.repeat_summary(fx.tx_df(spark))
+    got = {r["customer_id"]: r for r in P.discounted_value(summary, BG, GG, years=2, yearly_rate=0.12).collect()}
+    for s in summary.collect():
+        x, t_x, age = float(s["frequency"]), s["recency_days"] / P.WEEK_DAYS, s["age_days"] / P.WEEK_DAYS
+        m = float(s["avg_repeat_spend"]) if s["avg_repeat_spend"] is not None else float("nan")
+        spend = float(P.expected_spend(GG, np.array([x]), np.array([m]))[0])
+        total, before = 0.0, 0.0
+        for k in range(1, 25):
+            upto = float(P.expected_purchases(BG, np.array([x]), t_x, age, k * 365.0 / 12.0 / P.WEEK_DAYS)[0][0])
+            total += (upto - before) * spend / 1.12 ** (k / 12.0)
+            before = upto
+        r = got[s["customer_id"]]
+        assert math.isclose(r["discounted_clv"], total, rel_tol=1e-9, abs_tol=1e-9)
+        assert r["discounted_clv"] <= r["projected_clv"] + 1e-12
