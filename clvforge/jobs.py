@@ -478,6 +478,14 @@ def discounted_clv(spark, data_dir):
     return probabilistic.discounted_clv(clean_tx(spark, data_dir))
 
 
+def probabilistic_clv_holdout(spark, data_dir):
+    from .plans import probabilistic
+    from .session import checkpoint_root
+
+    checkpoint_root(spark)
+    return probabilistic.calibration_holdout(clean_tx(spark, data_dir))
+
+
 def incremental_profile_upsert(spark, data_dir, daily_batches: int = 30):
     """Build the profile table incrementally, as a daily load job would.
 

@@ -38,11 +38,12 @@ WEEK_DAYS = 7.0
 
 # --- per-customer statistics --------------------------------------------------
 
-def repeat_summary(tx: DataFrame) -> DataFrame:
+def repeat_summary(tx: DataFrame, end: DataFrame | None = None) -> DataFrame:
     """Per known customer with a dated purchase: frequency, recency, age and repeat spend.
 
     Built from one row per (customer, purchase day), so a customer with many
-    purchases costs one row per calendar day of history.
+    purchases costs one row per calendar day of history.  Age runs to the
+    latest purchase date, or to ``ref_date`` of the one-row frame ``end``.
     """
     known = tx.filter(F.col("customer_id").isNotNull())
     days = daily_activity(known)
@@ -53,7 +54,7 @@ def repeat_summary(tx: DataFrame) -> DataFrame:
         F.sum("day_spend").alias("_spend"),
         F.min_by("day_spend", "transaction_date").alias("_first_spend"),
     )
-    per = attach_one_row(per, max_date(known))
+    per = attach_one_row(per, end if end is not None else max_date(known))
     frequency = (F.col("_days") - 1).cast("bigint")
     repeat_spend = (F.col("_spend") - F.col("_first_spend")).cast(T.DecimalType(28, 2))
     return per.select(
@@ -345,6 +346,50 @@ def discounted_clv(tx: DataFrame, years: int = 3, yearly_rate: float = 0.1) -> D
     return discounted_value(summary, bg, gg, years, yearly_rate)
 
 
+def calibration_holdout(tx: DataFrame, holdout_days: int = 365, top_frequency: int = 7) -> DataFrame:
+    """Out-of-sample check of the fitted models.
+
+    Purchases up to ``holdout_days`` before the latest purchase date form the
+    calibration period; both models are fitted on it alone and predict the
+    holdout period that follows.  For every calibration buyer the predicted
+    purchase days and spend are set beside the actual ones, and the result is
+    averaged per calibration repeat frequency (``top_frequency`` collects that
+    many and more), with an all-buyers row whose bucket is NULL.
+    """
+    dated = tx.filter(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+    cut = max_date(dated).select(F.date_sub("ref_date", holdout_days).alias("ref_date"))
+    marked = attach_one_row(dated, cut.select(F.col("ref_date").alias("_cut")))
+    calibration = marked.filter(F.col("transaction_date") <= F.col("_cut")).drop("_cut")
+    holdout = marked.filter(F.col("transaction_date") > F.col("_cut")).drop("_cut")
+    summary = repeat_summary(calibration, end=cut).checkpoint()
+    bg, gg = fitted_models(summary)
+    predicted = predict(summary, bg, gg, holdout_days)
+    actual = daily_activity(holdout).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_days"), F.sum("day_spend").alias("_spend")
+    )
+    rows = predicted.join(actual, "customer_id", "left").select(
+        F.least(F.col("frequency"), F.lit(top_frequency)).alias("frequency_bucket"),
+        F.coalesce(F.col("_days"), F.lit(0)).cast("double").alias("_actual_n"),
+        F.coalesce(F.col("_spend"), F.lit(0)).cast("double").alias("_actual_spend"),
+        "expected_purchases",
+        "predicted_clv",
+    )
+    per = rows.rollup("frequency_bucket").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("_actual_n").alias("actual_purchases"),
+        F.avg("expected_purchases").alias("predicted_purchases"),
+        F.avg("_actual_spend").alias("actual_spend"),
+        F.avg("predicted_clv").alias("predicted_spend"),
+        F.grouping("frequency_bucket").alias("_total"),
+    )
+    return per.select(
+        "frequency_bucket",
+        F.col("customers").cast("bigint"),
+        *[F.round(c, 4).alias(c) for c in ("actual_purchases", "predicted_purchases", "actual_spend", "predicted_spend")],
+        "_total",
+    ).orderBy("_total", "frequency_bucket").drop("_total")
+
+
 def fitted_models(summary: DataFrame) -> tuple[dict, dict]:
     """The BG/NBD and Gamma-Gamma parameters fitted on ``summary``."""
     return fit_bgnbd(summary), fit_gamma_gamma(summary)

@@ -176,3 +176,24 @@ def test_discounted_value_matches_month_by_month_sum(spark):
         r = got[s["customer_id"]]
         assert math.isclose(r["discounted_clv"], total, rel_tol=1e-9, abs_tol=1e-9)
         assert r["discounted_clv"] <= r["projected_clv"] + 1e-12
+
+
+def test_calibration_holdout_counts_and_accuracy(spark, sf001):
+    from clvforge import jobs
+
+    tx = jobs.clean_tx(spark, sf001)
+    got = {r["frequency_bucket"]: r for r in P.calibration_holdout(tx, holdout_days=365).collect()}
+    pdf = tx.select("customer_id", "transaction_date").toPandas().dropna()
+    pdf["transaction_date"] = pd.to_datetime(pdf["transaction_date"])
+    cut = pdf["transaction_date"].max() - pd.Timedelta(days=365)
+    cal = pdf[pdf["transaction_date"] <= cut]
+    hold = pdf[pdf["transaction_date"] > cut]
+    freq = (cal.groupby("customer_id")["transaction_date"].nunique() - 1).clip(upper=7)
+    actual = hold.groupby("customer_id")["transaction_date"].nunique().reindex(freq.index, fill_value=0)
+    assert got[None]["customers"] == len(freq)
+    for bucket, members in freq.groupby(freq):
+        assert got[bucket]["customers"] == len(members)
+        assert math.isclose(got[bucket]["actual_purchases"], round(actual[members.index].mean(), 4), abs_tol=1e-4)
+    # Held-out accuracy: purchases per buyer in the year after calibration.
+    overall = got[None]
+    assert abs(overall["predicted_purchases"] - overall["actual_purchases"]) <= 0.1 * overall["actual_purchases"]
