@@ -249,6 +249,10 @@ def value_tiers(spark, data_dir):
     return concentration.value_tiers(clean_customers(spark, data_dir), clean_tx(spark, data_dir))
 
 
+def value_tier_migration(spark, data_dir):
+    return concentration.value_tier_migration(clean_customers(spark, data_dir), clean_tx(spark, data_dir))
+
+
 def top_customers(spark, data_dir):
     return concentration.top_customers(clean_customers(spark, data_dir), clean_tx(spark, data_dir))
 

@@ -206,10 +206,7 @@ def value_tiers(customers: DataFrame, tx: DataFrame, tiers=VALUE_TIERS, rows_per
     ranked, n = with_global_position(
         rows, [SortKey("revenue", descending=True), SortKey("customer_id")], "position", rows_per_bucket
     )
-    label = F.lit("rest")
-    for name, share in reversed(tiers):
-        cut = (n * share + 99) // 100
-        label = F.when(F.col("position") <= F.lit(cut), F.lit(name)).otherwise(label)
+    label = _tier_label(F.col("position"), F.lit(n), tiers)
     per = ranked.groupBy(label.alias("tier")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("revenue").alias("_rev"),
@@ -236,6 +233,63 @@ def value_tiers(customers: DataFrame, tx: DataFrame, tiers=VALUE_TIERS, rows_per
     ).orderBy("_order").drop("_order")
 
 
+def _tier_label(position, n, tiers=VALUE_TIERS):
+    """The tier of a 1-based rank ``position`` among ``n`` buyers (both columns)."""
+    label = F.lit("rest")
+    for name, share in reversed(tiers):
+        cut = F.floor((n * F.lit(share) + F.lit(99)) / F.lit(100))
+        label = F.when(position <= cut, F.lit(name)).otherwise(label)
+    return label
+
+
+def value_tier_migration(customers: DataFrame, tx: DataFrame, tiers=VALUE_TIERS, rows_per_bucket: int = ROWS_PER_BUCKET):
+    """How registered buyers move between value tiers from one calendar year to the next.
+
+    Each year's buyers are tiered on that year's spend as ``value_tiers`` does
+    on all-time spend.  Buyers of year Y are counted by their tier in Y and in
+    Y + 1, with ``none`` for no purchase in that year (a buyer new in Y + 1
+    comes from ``none``).  The last year has no following year and appears
+    only as a ``to`` year.
+    """
+    known = customers.select("customer_id")
+    dated = tx.filter(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+    yearly = (
+        dated.join(known, "customer_id", "inner")
+        .groupBy("customer_id", F.year("transaction_date").alias("year"))
+        .agg(F.sum("gross_amount").alias("spend"))
+        .filter(F.col("spend").isNotNull())
+    )
+    # One global order over (year, spend, customer_id); a year's ranks are the
+    # global positions less the rows of earlier years.
+    ranked, _ = with_global_position(
+        yearly, [SortKey("year"), SortKey("spend", descending=True), SortKey("customer_id")], "position", rows_per_bucket
+    )
+    per_year = yearly.groupBy("year").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = per_year.select(
+        "year", "_n", F.coalesce(F.sum("_n").over(Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before")
+    )
+    # One row per calendar year.
+    tiered = ranked.join(F.broadcast(offsets), "year").select(
+        "customer_id", "year", _tier_label(F.col("position") - F.col("_before"), F.col("_n"), tiers).alias("tier")
+    )
+    years = per_year.select("year")
+    pairs = years.select(F.col("year").alias("from_year")).join(
+        years.select(F.col("year").alias("to_year")), F.col("to_year") == F.col("from_year") + 1
+    )
+    frm = tiered.join(F.broadcast(pairs), F.col("year") == F.col("from_year")).select("customer_id", "from_year", "to_year", F.col("tier").alias("from_tier"))
+    to = tiered.join(F.broadcast(pairs), F.col("year") == F.col("to_year")).select("customer_id", "from_year", "to_year", F.col("tier").alias("to_tier"))
+    moves = frm.join(to, ["customer_id", "from_year", "to_year"], "full").select(
+        "from_year", "to_year", F.coalesce("from_tier", F.lit("none")).alias("from_tier"), F.coalesce("to_tier", F.lit("none")).alias("to_tier")
+    )
+    order = {name: i for i, (name, _) in enumerate([*tiers, ("rest", 100), ("none", 0)])}
+    rank_of = F.create_map(*[x for name, i in order.items() for x in (F.lit(name), F.lit(i))])
+    return (
+        moves.groupBy("from_year", "to_year", "from_tier", "to_tier")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
+        .orderBy("from_year", rank_of[F.col("from_tier")], rank_of[F.col("to_tier")])
+    )
+
+
 def _value_rows(customers: DataFrame, tx: DataFrame) -> DataFrame:
     prof = customer_profile(tx)
     return customers.join(prof, "customer_id", "inner").filter(F.col("revenue").isNotNull())
@@ -370,3 +424,31 @@ LEFT JOIN (
 ) r ON r.tier = t.tier
 GROUP BY t.tier, t.top_pct
 """)
+
+VALUE_TIER_MIGRATION_SQL = with_clean("""
+SELECT coalesce(f.from_year, t.from_year) AS from_year, coalesce(f.to_year, t.to_year) AS to_year,
+       coalesce(f.tier, 'none') AS from_tier, coalesce(t.tier, 'none') AS to_tier, CAST(count(*) AS BIGINT) AS customers
+FROM (SELECT r.customer_id, y.from_year, y.to_year, r.tier FROM TIERED r JOIN YP y ON r.yr = y.from_year) f
+FULL JOIN (SELECT r.customer_id, y.from_year, y.to_year, r.tier FROM TIERED r JOIN YP y ON r.yr = y.to_year) t
+  ON f.customer_id = t.customer_id AND f.from_year = t.from_year AND f.to_year = t.to_year
+GROUP BY ALL
+""", """
+Y AS (
+  SELECT p.customer_id, year(p.transaction_date) AS yr, sum(p.gross_amount) AS s
+  FROM P p JOIN C c ON c.customer_id = p.customer_id
+  WHERE p.transaction_date IS NOT NULL
+  GROUP BY ALL HAVING sum(p.gross_amount) IS NOT NULL
+),
+TIERED AS (
+  SELECT customer_id, yr,
+         CASE WHEN pos <= (n * 1 + 99) // 100 THEN 'top_1pct'
+              WHEN pos <= (n * 5 + 99) // 100 THEN 'top_5pct'
+              WHEN pos <= (n * 20 + 99) // 100 THEN 'top_20pct'
+              ELSE 'rest' END AS tier
+  FROM (SELECT *, row_number() OVER (PARTITION BY yr ORDER BY s DESC, customer_id) AS pos,
+               count(*) OVER (PARTITION BY yr) AS n FROM Y) v
+),
+YP AS (
+  SELECT a.yr AS from_year, b.yr AS to_year
+  FROM (SELECT DISTINCT yr FROM Y) a JOIN (SELECT DISTINCT yr FROM Y) b ON b.yr = a.yr + 1
+)""")

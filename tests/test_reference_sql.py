@@ -70,6 +70,7 @@ REFERENCE = {
     "overdue_customers": cadence.OVERDUE_CUSTOMERS_SQL,
     "reactivated_customers": cadence.REACTIVATED_CUSTOMERS_SQL,
     "value_tiers": concentration.VALUE_TIERS_SQL,
+    "value_tier_migration": concentration.VALUE_TIER_MIGRATION_SQL,
     "channel_payback_months": acquisition.CHANNEL_PAYBACK_MONTHS_SQL,
 }
 

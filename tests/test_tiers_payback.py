@@ -1,5 +1,6 @@
-"""Value tiers and channel payback against brute-force computations on small
-hand-made tables (all names and amounts are made up for the tests)."""
+"""Value tiers, their year-to-year migration and channel payback against
+brute-force computations on small hand-made tables (all names and amounts
+are made up for the tests)."""
 
 import datetime as dt
 import math
@@ -123,3 +124,45 @@ def test_channel_payback_matches_brute_force(spark):
     # The set-up gives cohorts that pay back, ones that never do and free ones.
     paid = [r[5] for r in expected]
     assert any(p is None for p in paid) and any(p is not None and p > 0 for p in paid) and 0 in paid
+
+
+def _migration_brute(customers, tx):
+    known = {c[0] for c in customers}
+    spend = {}
+    for _, cid, day, amount, _, _ in tx:
+        if cid in known:
+            key = (cid, day.year)
+            spend.setdefault(key, None)
+            if amount is not None:
+                spend[key] = (spend[key] or Decimal(0)) + amount
+    tiers = {}
+    years = sorted({y for (_, y), s in spend.items() if s is not None})
+    for y in years:
+        order = sorted((c for (c, yy), s in spend.items() if yy == y and s is not None), key=lambda c: (-spend[(c, y)], c))
+        n = len(order)
+        for pos, cid in enumerate(order, start=1):
+            tiers[(cid, y)] = next(
+                (name for name, share in [("top_1pct", 1), ("top_5pct", 5), ("top_20pct", 20)] if pos <= math.ceil(n * share / 100)),
+                "rest",
+            )
+    counts = {}
+    for y in years:
+        if y + 1 not in years:
+            continue
+        ids = {c for (c, yy) in tiers if yy in (y, y + 1)}
+        for cid in ids:
+            key = (y, y + 1, tiers.get((cid, y), "none"), tiers.get((cid, y + 1), "none"))
+            counts[key] = counts.get(key, 0) + 1
+    return sorted((*k, v) for k, v in counts.items())
+
+
+def test_value_tier_migration_matches_brute_force(spark):
+    customers, tx = _base(5, 300, 2500)
+    got = concentration.value_tier_migration(
+        spark.createDataFrame(customers, schemas.CUSTOMERS),
+        spark.createDataFrame(tx, schemas.TRANSACTIONS),
+        rows_per_bucket=11,
+    ).collect()
+    expected = _migration_brute(customers, tx)
+    assert sorted(tuple(r) for r in got) == expected
+    assert {r[0] for r in expected} == {2023, 2024}
