@@ -17,6 +17,10 @@ positions are computed in three distributed steps instead:
 The same idea gives running totals over a descending order with ties included
 (a ``RANGE`` frame): aggregate per distinct value first, so ties become one row,
 then run the prefix over distinct values.
+
+The input is read three times (row count, sample, final plan).  It is usually
+an aggregate over all purchases, so it is written once to the session's
+checkpoint folder and every read starts from there.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import checkpoint_root
+
 # Target rows per bucket; a bucket is sorted by one task.
 ROWS_PER_BUCKET = 4_000_000
 # Upper bound on buckets (and on the broadcast count table).
@@ -93,6 +99,16 @@ def _bucket_expr(cols: list[str], cuts: list[tuple]) -> Column:
     return build(0, len(cuts))
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder and read back.
+
+    A reliable checkpoint, so the rows survive the loss of the executors that
+    computed them and later reads do not re-run the upstream aggregates.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def choose_buckets(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     return int(max(1, min(MAX_BUCKETS, -(-n_rows // max(1, rows_per_bucket)))))
 
@@ -128,7 +144,7 @@ def with_global_position(
     """
     kc = key_columns(df, keys)
     names = [n for n, _ in kc]
-    keyed = df.select("*", *[c.alias(n) for n, c in kc])
+    keyed = _materialized(df.select("*", *[c.alias(n) for n, c in kc]))
     if n_rows is None:
         n_rows = keyed.count()
     n_buckets = choose_buckets(n_rows, rows_per_bucket)
@@ -188,7 +204,7 @@ def descending_running_total(
     keys = [SortKey(g) for g in group_cols] + [SortKey(value_col, descending=True)]
     kc = key_columns(values, keys)
     names = [n for n, _ in kc]
-    keyed = values.select("*", *[c.alias(n) for n, c in kc])
+    keyed = _materialized(values.select("*", *[c.alias(n) for n, c in kc]))
     n_rows = keyed.count()
     n_buckets = choose_buckets(n_rows, rows_per_bucket)
     cuts = _cut_points(keyed, names, n_rows, n_buckets, seed)
@@ -228,6 +244,7 @@ def with_ntiles(
         kc = key_columns(df, keys, prefix=f"_k{j}_")
         keyed = keyed.select("*", *[c.alias(n) for n, c in kc])
         per_spec.append(([n for n, _ in kc], tiles, out))
+    keyed = _materialized(keyed)
     if n_rows is None:
         n_rows = keyed.count()
     n_buckets = choose_buckets(n_rows, rows_per_bucket)
