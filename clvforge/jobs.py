@@ -331,6 +331,12 @@ def channel_payback_months(spark, data_dir):
     )
 
 
+def cohort_payback_curve(spark, data_dir):
+    return acquisition.cohort_payback_curve(
+        clean_customers(spark, data_dir), clean_tx(spark, data_dir), raw(spark, data_dir, "channel_spend")
+    )
+
+
 # --- segments and the wide view ---------------------------------------------
 
 def segment_by_channel(spark, data_dir):

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import text
-from ..functions.exact import round_ratio
+from ..functions.exact import pct, round_ratio
 from ..functions.sqltext import dimension, rr, with_clean
-from ..operators.profile import customer_profile
+from ..operators.profile import attach_one_row, customer_profile
 
 
 def _spend(channel_spend: DataFrame) -> DataFrame:
@@ -62,16 +62,9 @@ def clv_to_cac_by_channel(customers: DataFrame, tx: DataFrame, channel_spend: Da
     ).orderBy("channel")
 
 
-def channel_payback_months(customers: DataFrame, tx: DataFrame, channel_spend: DataFrame) -> DataFrame:
-    """Months until a sign-up cohort's purchases cover what was spent to acquire it.
-
-    A cohort is a channel and month of ``channel_spend``: the customers who
-    registered through that channel in that month.  Their purchases from the
-    sign-up month on are summed per month since sign-up (0 = the sign-up
-    month); ``payback_months`` is the first month whose running revenue reaches
-    the cohort's spend, NULL while it has not.  Purchases dated before
-    registration are not counted.
-    """
+def _cohorts(customers: DataFrame, tx: DataFrame, channel_spend: DataFrame):
+    """Spend per (channel, month), cohort sizes, and cohort revenue per month
+    since sign-up (``_k``), counting purchases from the sign-up month on."""
     spend = (
         _spend(channel_spend)
         .filter(F.col("month").isNotNull())
@@ -100,6 +93,20 @@ def channel_payback_months(customers: DataFrame, tx: DataFrame, channel_spend: D
         .groupBy("_channel_key", "month", offset.alias("_k"))
         .agg(F.sum("_rev").alias("_rev"))
     )
+    return spend, sizes, by_offset
+
+
+def channel_payback_months(customers: DataFrame, tx: DataFrame, channel_spend: DataFrame) -> DataFrame:
+    """Months until a sign-up cohort's purchases cover what was spent to acquire it.
+
+    A cohort is a channel and month of ``channel_spend``: the customers who
+    registered through that channel in that month.  Their purchases from the
+    sign-up month on are summed per month since sign-up (0 = the sign-up
+    month); ``payback_months`` is the first month whose running revenue reaches
+    the cohort's spend, NULL while it has not.  Purchases dated before
+    registration are not counted.
+    """
+    spend, sizes, by_offset = _cohorts(customers, tx, channel_spend)
     # At most cohorts x months-since-sign-up rows from here on.
     running = by_offset.withColumn(
         "_cum",
@@ -124,6 +131,41 @@ def channel_payback_months(customers: DataFrame, tx: DataFrame, channel_spend: D
     ).orderBy("channel", "month")
 
 
+def cohort_payback_curve(customers: DataFrame, tx: DataFrame, channel_spend: DataFrame) -> DataFrame:
+    """Revenue recovered by each sign-up cohort, month by month since sign-up.
+
+    One row per channel and month of ``channel_spend`` and per month since
+    sign-up, from 0 up to the latest purchase month in ``tx`` (months without
+    purchases included): that month's revenue, the running revenue and the
+    share of the cohort's spend it has recovered (NULL when the spend is 0).
+    """
+    spend, sizes, by_offset = _cohorts(customers, tx, channel_spend)
+    last = tx.filter(F.col("transaction_date").isNotNull()).agg(F.trunc(F.max("transaction_date"), "month").alias("_last"))
+    span = F.months_between("_last", "month").cast("int")
+    # The grid has one row per cohort and month: cohorts x months of data.
+    grid = attach_one_row(spend, last).select(
+        "channel", "_channel_key", "month", "spend",
+        # A cohort after the latest purchase month has no months yet.
+        F.explode(F.when(span >= 0, F.sequence(F.lit(0), span))).alias("_k"),
+    )
+    curve = grid.join(by_offset, ["_channel_key", "month", "_k"], "left").withColumn(
+        "_rev", F.coalesce(F.col("_rev"), F.lit(0).cast(T.DecimalType(28, 2)))
+    )
+    upto = Window.partitionBy("_channel_key", "month").orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
+    curve = curve.withColumn("_cum", F.sum("_rev").over(upto))
+    out = curve.join(sizes, ["_channel_key", "month"], "left")
+    return out.select(
+        "channel",
+        "month",
+        F.col("_k").alias("months_since_signup"),
+        F.coalesce(F.col("new_customers"), F.lit(0)).cast("bigint").alias("new_customers"),
+        "spend",
+        F.round(F.col("_rev").cast(T.DecimalType(38, 6)), 2).cast("double").alias("revenue"),
+        F.round(F.col("_cum").cast(T.DecimalType(38, 6)), 2).cast("double").alias("cumulative_revenue"),
+        F.when(F.col("spend") != 0, pct(F.col("_cum"), F.col("spend"), 1)).alias("recovered_pct"),
+    ).orderBy("channel", "month", "months_since_signup")
+
+
 # Reference SQL (DuckDB over the raw tables) stating what the analysis returns.
 MONTHLY_ACQUISITION_COST_SQL = with_clean(f"""
 SELECT s.channel, s.month, CAST(count(c.customer_id) AS BIGINT) AS signups, s.spend,

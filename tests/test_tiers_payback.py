@@ -166,3 +166,35 @@ def test_value_tier_migration_matches_brute_force(spark):
     expected = _migration_brute(customers, tx)
     assert sorted(tuple(r) for r in got) == expected
     assert {r[0] for r in expected} == {2023, 2024}
+
+
+def test_cohort_payback_curve_matches_brute_force(spark):
+    customers, tx = _base(6, 120, 900)
+    spend_rows = [
+        (channel.title(), dt.date(y, m, 1), Decimal(amount))
+        for channel in CHANNELS
+        # The last cohort starts after the latest purchase and gets no rows.
+        for y, m, amount in [(2024, 1, "0.00"), (2024, 3, "400.00"), (2024, 6, "75.25"), (2025, 6, "10.00")]
+    ]
+    got = acquisition.cohort_payback_curve(
+        spark.createDataFrame(customers, schemas.CUSTOMERS),
+        spark.createDataFrame(tx, schemas.TRANSACTIONS),
+        spark.createDataFrame(spend_rows, schemas.CHANNEL_SPEND),
+    ).collect()
+    last = max(day for _, _, day, _, _, _ in tx)
+    expected = []
+    for channel, month, spend in spend_rows:
+        members = {c[0] for c in customers if c[2] == channel.upper() and c[4] is not None and c[4].replace(day=1) == month}
+        span = (last.year - month.year) * 12 + last.month - month.month
+        cum = Decimal(0)
+        for k in range(0, span + 1):
+            rev = sum(
+                (a for _, cid, day, a, _, _ in tx
+                 if cid in members and a is not None and (day.year - month.year) * 12 + day.month - month.month == k),
+                Decimal(0),
+            )
+            cum += rev
+            share = _round_half_up(100 * cum / spend, 1) if spend != 0 else None
+            expected.append((channel, month, k, len(members), spend, float(rev), float(cum), share))
+    assert sorted(tuple(r) for r in got) == sorted(expected)
+    assert not any(r[1] == dt.date(2025, 6, 1) for r in got)
