@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 from pathlib import Path
 
 import pytest
@@ -15,8 +14,6 @@ def spark():
     from clvforge.session import local_session
 
     session = local_session("clvforge-tests", cores=4, shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="clvforge-test-ckpt-"))
     yield session
 
 
