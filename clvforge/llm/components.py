@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import work_dir
 
 
 def _point_to_least(edges: DataFrame) -> DataFrame:
@@ -21,18 +21,27 @@ def _lift(edges: DataFrame) -> DataFrame:
     return edges.join(least, "a").filter("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", F.col("least").alias("b")))
 
 
+def _unfinished(edges: DataFrame) -> bool:
+    """Whether some node has two lower neighbours or stands between two others, so components aren't stars."""
+    nodes = edges.select("a").union(edges.select("b").distinct())
+    return not nodes.groupBy("a").count().filter("count > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each node of the undirected edges (a, b) to the least node it is joined to: id, component.
 
     Alternates two steps that keep components whole and turn them into stars;
     the number of rounds grows with the logarithm of their size.  Every round
-    is checkpointed in the shared folder.
+    is written to the shared work folder, which also cuts the lineage.
     """
-    checkpoint_root(edges.sparkSession)
-    state = lambda e: e.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first()
-    now = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before, after = None, state(now)
-    while before != after:
-        now = _lift(_point_to_least(now).distinct()).distinct().checkpoint()
-        before, after = after, state(now)
+    spark, root, rounds = edges.sparkSession, work_dir(edges.sparkSession, "components"), 0
+
+    def stored(found: DataFrame) -> DataFrame:
+        found.distinct().write.parquet(f"{root}/{rounds}")
+        return spark.read.parquet(f"{root}/{rounds}")
+
+    now = stored(edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    while _unfinished(now):
+        rounds += 1
+        now = stored(_lift(_point_to_least(now).distinct()))
     return now.select(F.col("a").alias("id"), F.col("b").alias("component")).union(now.select("b", "b").distinct())

@@ -22,7 +22,7 @@ from .text import text_blocks
 
 BUCKETS = 1 << 15
 ORDERS = 3
-CHUNK = 1 << 20  # characters handled at once
+CHUNK = 1 << 18  # characters handled at once
 UNKNOWN = "und"
 
 

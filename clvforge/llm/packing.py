@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import work_dir
+from .text import slices
 from .tokens import ID_BYTES, encoder, share_vocabulary
 
 SEQUENCE_TOKENS = 4096
@@ -67,15 +68,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(vocabulary.value).encode
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                some, rows = batch.iloc[at : at + 1000], []
-                for doc_id, ids in zip(some["doc_id"].tolist(), encode(some["text"].fillna("").tolist())):
-                    ids += end
-                    for k, a in enumerate(range(0, len(ids), step)):
-                        piece = ids[a : a + step]
-                        rows.append((doc_id, k, k * capacity, len(piece) // ID_BYTES, zlib.crc32(piece)))
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+        for some in slices(batches):
+            rows = []
+            for doc_id, ids in zip(some["doc_id"].tolist(), encode(some["text"].fillna("").tolist())):
+                ids += end
+                for k, a in enumerate(range(0, len(ids), step)):
+                    piece = ids[a : a + step]
+                    rows.append((doc_id, k, k * capacity, len(piece) // ID_BYTES, zlib.crc32(piece)))
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 

@@ -79,7 +79,7 @@ def _numbered(words: list[list[str]], total: int) -> np.ndarray:
 def measure(texts: list[str]) -> pd.DataFrame:
     """The statistics in ``FIELDS`` of each text."""
     parts = []
-    for start, end in text_blocks(texts, 1 << 20):
+    for start, end in text_blocks(texts):
         block = texts[start:end]
         words = [SPACED_WORD.findall(t) for t in block]
         sizes = np.array([len(w) for w in words], np.int64)

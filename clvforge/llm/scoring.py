@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from .text import ASCII_LOWER, SPACED_WORD
+from .text import ASCII_LOWER, SPACED_WORD, slices
 from .trie import NgramTrie
 
 ORDER = 2  # words of an n-gram
@@ -30,10 +30,9 @@ BITS = 16  # of a word's number
 START, END, UNKNOWN, WORDS = 0, 1, 2, 3  # numbers of the marks, and of the first word
 VOCABULARY = 65_000
 MIN_COUNT = 2  # n-grams seen less often are left to backing off
-MAX_NGRAMS = 4_000_000  # of one order in the broadcast trie; the rarest go first
+MAX_NGRAMS = 1_000_000  # of one order in the broadcast trie; the rarest go first
 SEGMENTS = 256  # into which the n-grams of one order are dealt for merging
 HELD_WORDS = 500_000  # words a task counts before it hands them on
-TEXTS_AT_ONCE = 1000
 
 
 def words_of(text: str) -> list[str]:
@@ -97,10 +96,13 @@ def train(docs: DataFrame, counts: dict[str, int], all_words: int, n_texts: int)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = [numbered([words_of(t) for t in batch["text"].iloc[a : a + TEXTS_AT_ONCE]], numbers.value) for a in range(0, len(batch), TEXTS_AT_ONCE)]
-            rows = np.concatenate(parts)
-            for order in range(2, ORDER + 1):
-                codes, n = np.unique(_packed(rows[rows[:, ORDER - order] >= 0], order), return_counts=True)
+            parts: dict[int, list] = {order: [] for order in range(2, ORDER + 1)}
+            for some in slices(iter([batch])):
+                rows = numbered([words_of(t) for t in some["text"]], numbers.value)
+                for order, found in parts.items():
+                    found.append(np.unique(_packed(rows[rows[:, ORDER - order] >= 0], order), return_counts=True))
+            for order, found in parts.items() if len(batch) else ():
+                codes, n = _merged(*(np.concatenate(c) for c in zip(*found)))
                 segments = codes * 0x9E3779B1 >> 7 & SEGMENTS - 1
                 own = [segments == k for k in range(SEGMENTS)]
                 yield pd.DataFrame({"ngram": order, "segment": range(SEGMENTS), "codes": [codes[s].tobytes() for s in own], "n": [n[s].tobytes() for s in own]})
@@ -153,27 +155,25 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
         trie, vocabulary = shared.value
         numbers = {w: k for k, w in enumerate(vocabulary, WORDS)}
         base = {w: float(np.log10((n + 0.1) / whole)) for w, n in vocabulary.items()}
-        for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                some = batch.iloc[at : at + TEXTS_AT_ONCE]
-                texts = [words_of(t) for t in some["text"].fillna("")]
-                rows = numbered(texts, numbers)
-                # equal n-grams of these texts are looked up once; -1 is told apart by the added 1
-                first, where = np.unique(_packed(rows + 1, ORDER), return_index=True, return_inverse=True)[1:]
-                sizes = np.array([len(own) + 1 for own in texts])
-                values = np.bincount(np.repeat(np.arange(len(texts)), sizes), trie.log10(rows[first])[where], len(texts))
-                rare = [[w for w in own if w not in base] for own in texts]
-                yield pd.DataFrame(
-                    {
-                        "row": some["row"],
-                        "doc_id": some["doc_id"],
-                        "n_tokens": sizes,
-                        "n_frequent": [len(own) - len(r) for own, r in zip(texts, rare)],
-                        "frequent_base": [sum(base[w] for w in own if w in base) + end_base for own in texts],
-                        "score": values,
-                        "rare": rare,
-                    }
-                )
+        for some in slices(batches):
+            texts = [words_of(t) for t in some["text"].fillna("")]
+            rows = numbered(texts, numbers)
+            # equal n-grams of these texts are looked up once; -1 is told apart by the added 1
+            first, where = np.unique(_packed(rows + 1, ORDER), return_index=True, return_inverse=True)[1:]
+            sizes = np.array([len(own) + 1 for own in texts])
+            values = np.bincount(np.repeat(np.arange(len(texts)), sizes), trie.log10(rows[first])[where], len(texts))
+            rare = [[w for w in own if w not in base] for own in texts]
+            yield pd.DataFrame(
+                {
+                    "row": some["row"],
+                    "doc_id": some["doc_id"],
+                    "n_tokens": sizes,
+                    "n_frequent": [len(own) - len(r) for own, r in zip(texts, rare)],
+                    "frequent_base": [sum(base[w] for w in own if w in base) + end_base for own in texts],
+                    "score": values,
+                    "rare": rare,
+                }
+            )
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     schema = "row long, doc_id long, n_tokens long, n_frequent long, frequent_base double, score double, rare array<string>"

@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 from .components import connected_components
-from .text import text_blocks
+from .text import slices, text_blocks
 
 RUN = 5  # words
 PERCENT = 75
 COUNTERS = 1 << 20  # shared counters of how common runs are
 SEGMENT = 1 << 14  # counters in one row while they are summed
-TILE_RUNS = 1 << 22  # runs in the sets of one tile
+TILE_RUNS = 1 << 20  # runs in the sets of one tile
 BROADCAST_ROWS = 1 << 20  # group members that may be broadcast (16 bytes each)
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -64,7 +64,7 @@ def run_sets(texts: list[str]) -> list[np.ndarray]:
     """
     sets: list[np.ndarray] = []
     with np.errstate(over="ignore"):
-        for start, end in text_blocks(texts, 1 << 20):
+        for start, end in text_blocks(texts):
             coded = [t.encode("utf-8", "surrogatepass") for t in texts[start:end]]
             data = np.frombuffer(b"\n".join(coded).lower() + b"\n", np.uint8)
             blank = (data == 32) | ((data >= 9) & (data <= 13))
@@ -97,7 +97,7 @@ def _commonness(docs: DataFrame) -> Broadcast:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             for runs in run_sets(batch["text"].tolist()):
                 np.add.at(total, (runs % np.uint64(COUNTERS)).astype(np.int64), 1)
         parts = total.reshape(-1, SEGMENT)
@@ -125,9 +125,9 @@ def _candidate_edges(docs: DataFrame) -> DataFrame:
 
     def first_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         level = shared.value
-        for batch in batches:
+        for batch in filter(len, batches):
             ids, firsts = batch["doc_id"].to_numpy(np.int64), []
-            for runs in run_sets(batch["text"].tolist()):
+            for runs in (runs for some in slices(iter([batch])) for runs in run_sets(some["text"].tolist())):
                 # linked sets share at least ceil(0.75 n) runs, so the others and one more are enough
                 n = len(runs) - -(-PERCENT * len(runs) // 100) + 1 if len(runs) else 0
                 order = np.argsort(level[(runs % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
@@ -227,7 +227,7 @@ def group_similar(docs: DataFrame) -> DataFrame:
     spark, root = docs.sparkSession, work_dir(docs.sparkSession, "similar")
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = run_sets(batch["text"].fillna("").tolist())
             with np.errstate(over="ignore"):
                 prints = [(int(s.sum(dtype=np.uint64).view(np.int64)), int(np.bitwise_xor.reduce(_mix(s)).view(np.int64))) for s in sets]
@@ -243,7 +243,7 @@ def group_similar(docs: DataFrame) -> DataFrame:
     tiles = spark.read.parquet(f"{root}/tiles")
 
     def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pd.DataFrame({"tile": batch["tile"], "doc_id": batch["doc_id"], "runs": [s.tobytes() for s in run_sets(batch["text"].tolist())]})
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:

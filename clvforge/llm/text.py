@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,7 +43,14 @@ def in_fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds == 0
 
 
-def text_blocks(texts: list[str], max_chars: int) -> Iterator[tuple[int, int]]:
+def slices(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+    """The batches in pieces of at most ``rows`` rows, to bound what is worked on at once."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows]
+
+
+def text_blocks(texts: list[str], max_chars: int = 1 << 18) -> Iterator[tuple[int, int]]:
     """Split a batch into runs [start, end) of about ``max_chars`` characters, one text at least."""
     start, size = 0, 0
     for i, text in enumerate(texts):

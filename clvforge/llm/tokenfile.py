@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .text import slices
 from .tokens import ID_BYTES, encoder, share_vocabulary
 
 BLOCK_TOKENS = 1 << 20
@@ -71,16 +72,14 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
             row = [part, before, len(ids), doc_ids, [len(t) // ID_BYTES for t in texts], *pack(ids)]
             return pd.DataFrame({c.split()[0]: [v] for c, v in zip(BLOCK_SCHEMA.split(", "), row)})
 
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                some = batch.iloc[at : at + 500]
-                for doc_id, ids in zip(some["doc_id"], encode(some["text"].fillna("").tolist())):
-                    doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-                    texts.append(ids + end)
-                    size += len(texts[-1]) // ID_BYTES
-                    if size >= BLOCK_TOKENS:
-                        yield block()
-                        before, doc_ids, texts, size = before + size, [], [], 0
+        for some in slices(batches):
+            for doc_id, ids in zip(some["doc_id"], encode(some["text"].fillna("").tolist())):
+                doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
+                texts.append(ids + end)
+                size += len(texts[-1]) // ID_BYTES
+                if size >= BLOCK_TOKENS:
+                    yield block()
+                    before, doc_ids, texts, size = before + size, [], [], 0
         if texts:
             yield block()
 

@@ -56,7 +56,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         out: list[bytes] = []
-        for start, end in text_blocks(texts, 1 << 20):
+        for start, end in text_blocks(texts):
             pieces = [_PIECE.findall(t) for t in texts[start:end]]
             if len(self._known) > CACHE_ENTRIES:
                 self._known.clear()

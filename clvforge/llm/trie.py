@@ -28,8 +28,10 @@ class EliasFano:
         self.n = len(values)
         self.low_bits = max(0, int(np.log2(max(1, universe // max(1, self.n)))))
         low = values & ((1 << self.low_bits) - 1)
-        bits = (low[:, None] >> np.arange(self.low_bits)) & 1
-        self.low = np.concatenate([np.packbits(bits.astype(np.uint8).reshape(-1), bitorder="little"), np.zeros(8, np.uint8)])
+        bits = np.empty((self.n, self.low_bits), np.uint8)
+        for k in range(self.low_bits):
+            bits[:, k] = low >> k & 1
+        self.low = np.concatenate([np.packbits(bits.reshape(-1), bitorder="little"), np.zeros(8, np.uint8)])
         unary = np.zeros(-(-(self.n + (universe >> self.low_bits) + 2) // 64) * 64, np.uint8)
         unary[(values >> self.low_bits) + np.arange(self.n)] = 1
         self.high = np.packbits(unary, bitorder="little")
