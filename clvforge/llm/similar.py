@@ -5,15 +5,18 @@ at least ``PERCENT`` percent.  The join is exact and never compares all pairs:
 
 1. Runs are put in one order for all documents, those that are common in the
    corpus last.  Two linked documents then share one of the first quarter of
-   their runs, so only these are shuffled, and documents meeting at one form a
-   candidate group.
-2. Equal sets count as one, and the sets of a candidate group come together in
+   their runs, so only these are shuffled, and documents meeting at one are
+   looked at together.
+2. Each document has a hashed bitmap of its set.  Bits that one set has and the
+   other lacks bound their overlap from above.  Documents that may reach the
+   limit, given their sizes, are joined to a candidate group.
+3. Equal sets count as one, and the sets of a candidate group come together in
    a tile.  A large group is cut into bands of similar size, and only bands
-   whose sizes allow a link share a tile.
-3. Within a tile each set has a hashed bitmap.  Bits that one set has and the
-   other lacks bound their overlap from above; pairs that may still reach it
-   are settled by intersecting the sorted sets.  Documents that are already
-   connected aren't compared again.
+   whose sizes allow a link share a tile.  There the bitmaps come first again
+   and the sorted sets of the remaining pairs are intersected.
+
+In steps 2 and 3 documents that are already connected aren't compared again, so
+a group of copies costs a comparison per copy and not one per pair.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ RUN = 5  # words
 PERCENT = 75
 COUNTERS = 1 << 20  # shared counters of how common runs are
 SEGMENT = 1 << 14  # counters in one row while they are summed
-TILE_RUNS = 1 << 20  # runs in the sets of one tile
+TILE_RUNS = 1 << 21  # runs in the sets of one tile
 BROADCAST_ROWS = 1 << 20  # group members that may be broadcast (16 bytes each)
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -119,80 +122,104 @@ def _commonness(docs: DataFrame) -> Broadcast:
     return docs.sparkSession.sparkContext.broadcast(level)
 
 
-def _candidate_edges(docs: DataFrame) -> DataFrame:
-    """Edges (a, b) that join all documents sharing one of their first runs."""
-    shared = _commonness(docs)
+def bitmap(runs: np.ndarray) -> np.ndarray:
+    """A hashed bitmap of about a bit per run, of a power of two bits."""
+    bits = np.zeros(64 << max(0, int(len(runs) - 1).bit_length() - 6), np.uint8)
+    bits[(runs >> np.uint64(30)) & np.uint64(len(bits) - 1)] = 1
+    return np.packbits(bits, bitorder="little").view(np.uint64)
 
-    def first_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        level = shared.value
-        for batch in filter(len, batches):
-            ids, firsts = batch["doc_id"].to_numpy(np.int64), []
-            for runs in (runs for some in slices(iter([batch])) for runs in run_sets(some["text"].tolist())):
-                # linked sets share at least ceil(0.75 n) runs, so the others and one more are enough
-                n = len(runs) - -(-PERCENT * len(runs) // 100) + 1 if len(runs) else 0
-                order = np.argsort(level[(runs % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
-                firsts.append(runs[order[:n]].view(np.int64))
-            keys, docs_ = np.concatenate(firsts), np.repeat(ids, [len(f) for f in firsts])
-            order = np.lexsort((docs_, keys))
-            keys, docs_ = keys[order], docs_[order]
-            # within the batch, documents with the same run are joined to the first, which alone goes on
-            new = np.diff(keys, prepend=keys[:1] - 1) != 0
-            hubs = docs_[np.flatnonzero(new)][np.cumsum(new) - 1]
-            pairs = np.unique(np.stack([docs_, hubs], axis=1)[~new], axis=0)
-            yield pd.DataFrame({"run": keys[new], "a": docs_[new], "b": docs_[new]})
-            if len(pairs):
-                yield pd.DataFrame({"run": _mix(pairs[:, 0].astype(np.uint64)).view(np.int64), "a": pairs[:, 0], "b": pairs[:, 1]})
-
-    def join_hubs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        run, hub = None, 0
-        for batch in batches:
-            runs, a, b = (batch[c].to_numpy(np.int64) for c in ("run", "a", "b"))
-            made = a != b
-            runs, own = runs[~made], a[~made]
-            pairs = [np.stack([a[made], b[made]], axis=1)]
-            if len(runs):
-                new = np.diff(runs, prepend=runs[:1] - 1) != 0
-                new[0] = run is None or runs[0] != run
-                heads = np.concatenate([[hub], own[np.flatnonzero(new)]])[np.cumsum(new)]
-                pairs.append(np.stack([own, heads], axis=1)[~new])
-                run, hub = runs[-1], heads[-1]
-            pairs = np.unique(np.concatenate(pairs), axis=0)
-            yield pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    rows = docs.select("doc_id", "text").na.drop().mapInPandas(first_runs, "run long, a long, b long")
-    return rows.repartition("run").sortWithinPartitions("run", "a").mapInPandas(join_hubs, "a long, b long").filter("a <> b").distinct()
-
-
-def link_sets(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect the same sets as all links of at least ``PERCENT`` percent would."""
-    sizes = np.array([len(s) for s in sets], np.int64)
-    order = np.argsort(sizes, kind="stable")
-    ids, sizes, sets = ids[order], sizes[order], [sets[k] for k in order]
-    bits = 1 << int(np.clip(2 * np.median(sizes), 64, 1 << 14)).bit_length()
-    maps = np.zeros((len(sets), bits // 8), np.uint8)
-    for k, runs in enumerate(sets):
-        own = np.zeros(bits, np.uint8)
-        own[(runs >> np.uint64(40)) % np.uint64(bits)] = 1
-        maps[k] = np.packbits(own)
-    maps, group, links = maps.view(np.uint64), np.arange(len(sets)), []
-    for k in range(len(sets)):
-        end = np.searchsorted(sizes, 100 * sizes[k] // PERCENT, side="right")
-        others = np.arange(k + 1, end)
+
+def _at_width(one: np.ndarray, width: int) -> np.ndarray:
+    while len(one) > width:
+        one = one[: len(one) // 2] | one[len(one) // 2 :]
+    return one
+
+
+def connect(sizes: np.ndarray, maps: list[np.ndarray], sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
+    """Links that connect the same sets as all links of at least ``PERCENT`` percent would.
+
+    ``sizes`` must rise.  Without the ``sets`` themselves, all pairs that the
+    bitmaps allow count as links.
+    """
+    group, links = np.arange(len(sizes)), []
+    for k in range(len(sizes)):
+        others = np.arange(k + 1, np.searchsorted(sizes, 100 * sizes[k] // PERCENT, side="right"))
         others = others[group[others] != group[k]]
         for at in range(0, len(others), 4096):
             part = others[at : at + 4096]
-            missing = np.bitwise_count(maps[k] & ~maps[part]).sum(axis=1, dtype=np.int64)
-            most = sizes[k] - missing
+            part = part[group[part] != group[k]]
+            if not len(part):
+                continue
+            theirs = np.stack([_at_width(maps[o], len(maps[k])) for o in part])
+            most = sizes[k] - np.bitwise_count(maps[k] & ~theirs).sum(axis=1, dtype=np.int64)
             for other in part[100 * most >= PERCENT * (sizes[k] + sizes[part] - most)]:
                 if group[other] == group[k]:
                     continue
-                both = len(np.intersect1d(sets[k], sets[other], assume_unique=True))
-                if 100 * both >= PERCENT * (sizes[k] + sizes[other] - both):
-                    group[group == group[other]] = group[k]
-                    links.append((int(ids[k]), int(ids[other])))
+                if sets:
+                    both = len(np.intersect1d(sets[k], sets[other], assume_unique=True))
+                    if 100 * both < PERCENT * (sizes[k] + sizes[other] - both):
+                        continue
+                group[group == group[other]] = group[k]
+                links.append((k, int(other)))
     return links
 
 
+def _possible_links(docs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Edges (a, b) that join all documents whose sets may be linked, going by their bitmaps."""
+    shared = _commonness(docs)
+
+    def first_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        level = shared.value
+        for some in slices(batches):
+            firsts = []
+            for runs in run_sets(some["text"].tolist()):
+                # linked sets share at least ceil(0.75 n) runs, so the others and one more are enough
+                n = len(runs) - -(-PERCENT * len(runs) // 100) + 1 if len(runs) else 0
+                order = np.argsort(level[(runs % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
+                firsts.append(runs[order[:n]].view(np.int64))
+            yield pd.DataFrame({"run": np.concatenate(firsts), "doc_id": np.repeat(some["doc_id"].to_numpy(np.int64), [len(f) for f in firsts])})
+
+    def meetings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The documents of each run that several have; equal lists of documents have one ``meeting``."""
+
+        def several(run: np.ndarray, doc_id: np.ndarray) -> pd.DataFrame:
+            first = np.flatnonzero(np.diff(run, prepend=run[:1] - 1))
+            n = np.diff(first, append=len(run))
+            name = np.repeat(np.add.reduceat(_mix(doc_id.astype(np.uint64) + _ODD), first).view(np.int64), n)
+            return pd.DataFrame({"meeting": name, "doc_id": doc_id})[np.repeat(n, n) > 1].drop_duplicates()
+
+        run, doc_id = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in filter(len, batches):
+            run, doc_id = np.concatenate([run, batch["run"]]), np.concatenate([doc_id, batch["doc_id"]])
+            last = np.searchsorted(run, run[-1])  # the last run may go on in the next batch
+            if last:
+                yield several(run[:last], doc_id[:last])
+            run, doc_id = run[last:], doc_id[last:]
+        if len(run):
+            yield several(run, doc_id)
+
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in filter(len, batches):
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            last = rows["meeting"].searchsorted(rows["meeting"].iloc[-1])
+            rest = rows.iloc[last:]
+            yield joined(rows.iloc[:last])
+        if rest is not None:
+            yield joined(rest)
+
+    def joined(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, n, maps = rows["doc_id"].to_numpy(), rows["n_runs"].to_numpy(), [np.frombuffer(m, np.uint64) for m in rows["bitmap"]]
+        first = np.flatnonzero(np.diff(rows["meeting"], prepend=rows["meeting"].iloc[:1] - 1)) if len(rows) else []
+        pairs = [(ids[a + x], ids[a + y]) for a, b in zip(first, [*first[1:], len(rows)]) for x, y in connect(n[a:b], maps[a:b])]
+        return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64").drop_duplicates()
+
+    rows = docs.select("doc_id", "text").na.drop().mapInPandas(first_runs, "run long, doc_id long")
+    met = rows.repartition("run").sortWithinPartitions("run", "doc_id").mapInPandas(meetings, "meeting long, doc_id long").distinct()
+    known = met.join(sizes.select("doc_id", "n_runs", "bitmap"), "doc_id")
+    return known.repartition("meeting").sortWithinPartitions("meeting", "n_runs").mapInPandas(join, "a long, b long").distinct()
+
+
 def _tiles(members: DataFrame) -> DataFrame:
     """Deal the sets of each candidate group (doc_id, n_runs, candidates) to tiles: adds ``tile``."""
     # sets that can be linked lie in the same size band or in neighbouring ones
@@ -231,13 +258,13 @@ def group_similar(docs: DataFrame) -> DataFrame:
             sets = run_sets(batch["text"].fillna("").tolist())
             with np.errstate(over="ignore"):
                 prints = [(int(s.sum(dtype=np.uint64).view(np.int64)), int(np.bitwise_xor.reduce(_mix(s)).view(np.int64))) for s in sets]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_runs": [len(s) for s in sets], "p": [p for p, _ in prints], "q": [q for _, q in prints]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_runs": [len(s) for s in sets], "p": [p for p, _ in prints], "q": [q for _, q in prints], "bitmap": [bitmap(s).tobytes() for s in sets]})
 
-    docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(measure, "doc_id long, n_runs long, p long, q long").write.parquet(f"{root}/sizes")
+    docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(measure, "doc_id long, n_runs long, p long, q long, bitmap binary").write.parquet(f"{root}/sizes")
     sizes = spark.read.parquet(f"{root}/sizes")
     # equal sets are one from here on, under their least doc_id
     distinct = sizes.filter("n_runs > 0").groupBy("n_runs", "p", "q").agg(F.min("doc_id").alias("first"))
-    candidates = connected_components(_candidate_edges(docs.select(F.col("doc_id").cast("long"), "text")))
+    candidates = connected_components(_possible_links(docs.select(F.col("doc_id").cast("long"), "text"), sizes))
     members = distinct.join(candidates, F.col("first") == F.col("id")).select(F.col("first").alias("doc_id"), "n_runs", F.col("component").alias("candidates"))
     _tiles(members).write.parquet(f"{root}/tiles")
     tiles = spark.read.parquet(f"{root}/tiles")
@@ -247,8 +274,10 @@ def group_similar(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"tile": batch["tile"], "doc_id": batch["doc_id"], "runs": [s.tobytes() for s in run_sets(batch["text"].tolist())]})
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        links = link_sets(rows["doc_id"].to_numpy(), [np.frombuffer(r, np.uint64) for r in rows["runs"]]) if len(rows) > 1 else []
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+        rows = rows.assign(n=rows["runs"].map(len) // 8).sort_values("n")
+        ids, sets = rows["doc_id"].to_numpy(), [np.frombuffer(r, np.uint64) for r in rows["runs"]]
+        links = connect(rows["n"].to_numpy(), [bitmap(s) for s in sets], sets)
+        return pd.DataFrame([(ids[a], ids[b]) for a, b in links], columns=["a", "b"], dtype="int64")
 
     if tiles.count() <= BROADCAST_ROWS:
         tiles = F.broadcast(tiles)
@@ -256,4 +285,4 @@ def group_similar(docs: DataFrame) -> DataFrame:
     links = loaded.groupBy("tile").applyInPandas(link, "a long, b long")
     groups = connected_components(links).withColumnRenamed("id", "first")
     named = distinct.join(groups, "first", "left").select("n_runs", "p", "q", F.coalesce("component", "first").alias("component_id"))
-    return sizes.join(named, ["n_runs", "p", "q"], "left").select("doc_id", "n_runs", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return sizes.drop("bitmap").join(named, ["n_runs", "p", "q"], "left").select("doc_id", "n_runs", F.coalesce("component_id", "doc_id").alias("component_id"))
