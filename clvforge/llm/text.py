@@ -17,9 +17,10 @@ SPACED_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 ASCII_LOWER = str.maketrans(UPPER, LOWER)
 
-# A word is a run of ASCII letters and digits and of any non-ASCII characters
-# (applied after A-Z are lower-cased).
-ALNUM_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The characters between words of ASCII letters, digits and any non-ASCII
+# characters, after A-Z are lower-cased and before.
+GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+ANY_CASE_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def lower_ascii(text: Column) -> Column:
@@ -27,15 +28,19 @@ def lower_ascii(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
+def _between(text: Column, gap: str) -> Column:
+    # only the first and last part can be empty
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), gap), "")
+
+
 def alnum_words(text: Column) -> Column:
     """The lower-cased words of a text as an array; null text has none."""
-    return F.regexp_extract_all(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(ALNUM_WORD), F.lit(0))
+    return _between(lower_ascii(text), GAP)
 
 
 def count_alnum_words(text: Column) -> Column:
-    """The number of ``alnum_words``, found without lower-casing: A-Z belong to the word characters."""
-    any_case = ALNUM_WORD.replace(r"\x3A-\x60", r"\x3A-\x40\x5B-\x60")
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(any_case)).cast("long")
+    """The number of ``alnum_words``, found without lower-casing."""
+    return F.size(_between(text, ANY_CASE_GAP)).cast("long")
 
 
 def in_fold(doc_id: Column, folds: int) -> Column:

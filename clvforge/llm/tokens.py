@@ -22,7 +22,7 @@ _WS = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u30
 # A piece is a word with at most one space before it, or white space that no word takes.
 _PIECE = re.compile(rf" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
 
-CACHE_ENTRIES = 400_000  # pieces whose ids a Python worker remembers before it starts afresh
+CACHE_ENTRIES = 800_000  # pieces whose ids a Python worker remembers before it starts afresh
 ID_BYTES = 4
 
 
