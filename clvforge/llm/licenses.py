@@ -21,7 +21,8 @@ from .text import alnum_words, count_alnum_words
 
 GRAM = 3  # words
 MAX_SHIFT = 3  # words by which diagonals of one notice may differ
-MIN_SIMILARITY = 0.9  # of a verified notice, by edit distance
+MIN_MATCHED = 0.85  # of a notice's runs of words, over all its diagonals
+MIN_SIMILARITY = 0.7  # of the words on its best diagonal, by edit distance
 
 # Phrases that name a license wherever their words stand side by side.
 PHRASES = [
@@ -61,7 +62,7 @@ def _grams(rows: DataFrame, at: str, gram: str) -> DataFrame:
 
 
 def find_places(docs: DataFrame) -> DataFrame:
-    """Every verified notice: doc_id, label, exact, start (word, from 0), similarity.
+    """Every verified notice: doc_id, label, exact, start (word, from 0), and as similarity its matched share.
 
     ``docs`` needs doc_id and text; null text has no words.  Equal rows count once.
     """
@@ -71,19 +72,21 @@ def find_places(docs: DataFrame) -> DataFrame:
     start = F.greatest(F.col("d") - F.col("t"), F.lit(0))
     votes = found.select("doc_id", "template", "label", "exact", "notice", "t", (F.col("d") - F.col("t")).alias("diagonal"), F.slice("words", start + 1, F.size("notice")).alias("span"))
     diagonals = votes.groupBy("doc_id", "template", "diagonal").agg(
-        F.size(F.collect_set("t")).alias("votes"), *[F.first(c).alias(c) for c in ("label", "exact", "notice", "span")]
+        F.collect_set("t").alias("matched"), *[F.first(c).alias(c) for c in ("label", "exact", "notice", "span")]
     )
     # a diagonal within MAX_SHIFT of the one before belongs to the same notice; exact phrases stand alone
     order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1, -1_000_000).over(order) > MAX_SHIFT)
     groups = diagonals.withColumn("apart", apart).withColumn("notice_no", F.sum(F.col("apart").cast("int")).over(order))
-    best = F.struct("votes", -F.col("diagonal"), "label", "exact", "notice", "span", "diagonal")
-    merged = groups.groupBy("doc_id", "template", "notice_no").agg(F.max(best).alias("m")).select("doc_id", "m.*")
+    best = F.struct(F.size("matched"), -F.col("diagonal"), "label", "exact", "notice", "span", "diagonal")
+    merged = groups.groupBy("doc_id", "template", "notice_no").agg(F.max(best).alias("m"), F.array_distinct(F.flatten(F.collect_list("matched"))).alias("matched"))
+    merged = merged.select("doc_id", F.size("matched").alias("matched"), "m.label", "m.exact", "m.notice", "m.span", "m.diagonal")
     joined = [F.array_join(c, " ") for c in ("notice", "span")]
-    similarity = 1 - F.levenshtein(*joined) / F.greatest(*[F.length(c) for c in joined])
-    verified = F.when(F.col("exact"), F.col("notice") == F.col("span")).otherwise(F.col("similarity") >= MIN_SIMILARITY)
+    alike = 1 - F.levenshtein(*joined) / F.greatest(*[F.length(c) for c in joined])
+    share = F.col("matched") / (F.size("notice") - GRAM + 1)
+    verified = F.when(F.col("exact"), F.col("notice") == F.col("span")).otherwise((share >= MIN_MATCHED) & (alike >= MIN_SIMILARITY))
     return (
-        merged.withColumn("similarity", similarity).filter(verified)
+        merged.withColumn("similarity", share).filter(verified)
         .select("doc_id", "label", "exact", F.greatest("diagonal", F.lit(0)).cast("long").alias("start"), "similarity")
     )
 
@@ -93,7 +96,7 @@ def scan(docs: DataFrame) -> DataFrame:
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the
     phrases in ``PHRASES``; ``labels`` adds the notices found by similarity and
-    ``score`` is the similarity of the best one, 0 without any.
+    ``score`` is the matched share of the best one, 0 without any.
     """
     exact = lambda c: F.when(F.col("exact"), F.col(c))
     per_doc = find_places(docs).groupBy("doc_id").agg(
