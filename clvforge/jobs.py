@@ -417,8 +417,7 @@ def streaming_daily_revenue(spark, data_dir):
     handler = analytics.DailyRevenue(f"{base}/daily", f"{base}/too_late", f"{base}/_state")
     q = analytics.start_daily_revenue(spark, ingested, handler, f"{base}/_checkpoint")
     q.awaitTermination()
-    handler.flush(spark)
-    return analytics.daily_revenue_table(spark, f"{base}/daily")
+    return analytics.daily_revenue_table(spark, f"{base}/daily", handler.open_days(spark))
 
 
 # --- models -----------------------------------------------------------------
@@ -496,22 +495,13 @@ def probabilistic_clv_holdout(spark, data_dir):
     return probabilistic.calibration_holdout(clean_tx(spark, data_dir))
 
 
-def incremental_profile_upsert(spark, data_dir, daily_batches: int = 30):
-    """Build the profile table incrementally, as a daily load job would.
-
-    History up to the last ``daily_batches`` load days is merged as one seed
-    batch, then each later load day is merged as its own commit; the table
-    ends equal to ``customer_profile`` over the whole purchase log.
-    """
+def incremental_profile_upsert(spark, data_dir):
+    """Build the profile table from the purchase log, each load day as a commit of its own."""
     from .plans import incremental
-    from .session import checkpoint_root, work_dir
+    from .session import work_dir
 
-    checkpoint_root(spark)
-    purchases = raw(spark, data_dir, "purchases")
     table = work_dir(spark, "profile-upsert")
-    days = incremental.pending_batches(spark, table, purchases)
-    seed = days[-daily_batches - 1] if len(days) > daily_batches else None
-    incremental.merge_pending(spark, table, purchases, bootstrap_through=seed)
+    incremental.merge_pending(spark, table, raw(spark, data_dir, "purchases"))
     return incremental.current_profile(spark, table)
 
 

@@ -1,8 +1,8 @@
 """Cleaning: from raw inputs to the clean customer and transaction tables.
 
-Every "keep one version per key" step is a hash aggregate with ``max_by`` /
+Every "keep one version per key" step is an aggregate with ``max_by`` /
 ``min_by`` rather than a ``row_number`` window: the aggregate combines on the
-map side, needs no sort, and a key with many versions cannot overload a task.
+map side, so a key with many versions cannot overload a task.
 """
 
 from __future__ import annotations
@@ -32,9 +32,8 @@ def latest_version(df: DataFrame, key: str | list[str], order_col: str) -> DataF
     inputs promise, so the choice among them does not matter.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    rest = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order_col)).alias("_v"))
-    return picked.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in rest])
+    # one aggregate per column, so that columns nobody asks for are never read
+    return df.groupBy(*keys).agg(*[F.max_by(c, order_col).alias(c) for c in df.columns if c not in keys])
 
 
 def clean_customer_master(buyers: DataFrame) -> DataFrame:
@@ -254,7 +253,9 @@ def _history_from_standardized(rows: DataFrame) -> DataFrame:
     for c in HISTORY_VALUES:
         eq = F.col(c).eqNullSafe(F.lag(c).over(w))
         same = eq if same is None else (same & eq)
-    changed = rows.withColumn("_same", F.coalesce(same, F.lit(False))).filter(~F.col("_same"))
+    # a first version has none before it to repeat, even if all its values are NULL
+    repeats = same & (F.row_number().over(w) > 1)
+    changed = rows.withColumn("_same", repeats).filter(~F.col("_same"))
     nxt = F.lead("updated_at").over(w)
     return changed.select(
         "customer_id", *HISTORY_VALUES, F.col("updated_at").alias("valid_from"), nxt.alias("valid_to"),

@@ -106,13 +106,15 @@ def customer_cadence(tx: DataFrame) -> DataFrame:
     span = F.datediff("last_purchase", "_first")
     med = weighted_median(_gap_values(g), ["customer_id"], "gap", "_m", "median_gap_days")
     out = per.join(med, "customer_id", "inner")
+    mean = round_ratio(span, F.col("gaps"), 1)
     return out.select(
         "customer_id",
         "gaps",
-        round_ratio(span, F.col("gaps"), 1).alias("mean_gap_days"),
+        mean.alias("mean_gap_days"),
         "median_gap_days",
         "last_purchase",
-        F.date_add("last_purchase", round_ratio(span, F.col("gaps"), 0).cast("int")).alias("next_due_date"),
+        # from the published mean, so that readers can follow the date
+        F.date_add("last_purchase", F.round(mean.cast("decimal(18,1)"), 0).cast("int")).alias("next_due_date"),
         span.alias("_span"),
     )
 
@@ -334,7 +336,7 @@ GROUP BY 1, 2
 CUSTOMER_CADENCE_SQL = with_clean(f"""
 SELECT customer_id, CAST(count(gap) AS BIGINT) AS gaps, {rr('sum(gap)', 'count(gap)', 1)} AS mean_gap_days,
        CAST(median(gap) AS DOUBLE) AS median_gap_days, max(transaction_date) AS last_purchase,
-       CAST(max(transaction_date) + CAST({rr('sum(gap)', 'count(gap)', 0)} AS INTEGER) AS DATE) AS next_due_date
+       CAST(max(transaction_date) + CAST(round(CAST({rr('sum(gap)', 'count(gap)', 1)} AS DECIMAL(18,1)), 0) AS INTEGER) AS DATE) AS next_due_date
 FROM (
   SELECT customer_id, transaction_date,
          date_diff('day', lag(transaction_date) OVER (PARTITION BY customer_id ORDER BY transaction_date), transaction_date) AS gap

@@ -1,36 +1,30 @@
-"""Incremental customer profile: merge each load batch of purchases into the profile table.
+"""Incremental customer profile: merge each load day of purchases into a ledger of changes.
 
 A batch is the purchase rows loaded on one day (its key is that day as
-``yyyymmdd``); batches are merged in day order.  The table folder holds
-
-* ``tx/batch=<key>/`` — the winning version of every purchase of that batch,
-  the per-transaction state needed when a later batch re-sends a purchase;
-* ``profile/batch=<key>/`` — the whole profile as of that batch;
-* ``_commits/<key>`` — an empty marker written last.  A batch counts as merged
-  only when its marker exists, so a run stopped part-way leaves the previous
-  commit intact, and a restart redoes the unfinished batch from scratch
-  (overwriting its partial files) without counting anything twice.
-
-Merging a batch touches only the customers it changes.  Counts and revenue are
-updated by signed deltas: +1 for each new version, -1 for the version it
-replaces, found by a semi-join of the transaction state on the batch's ids.
-First and last purchase dates move with the new versions, except for a customer
-whose replaced version sat on one of those dates; only such customers are
-re-read from the transaction state.  The profile is rewritten as one new
-version per batch, a cost proportional to the number of customers, not to
-the purchase history.
+``yyyymmdd``); batches are committed in day order.  The table folder holds
+
+* ``tx/batch=<key>/`` -- the winning version of every purchase of that batch,
+  needed when a later batch sends the purchase again;
+* ``changes/batch=<key>/`` -- what the batch adds to and takes from each
+  customer and purchase date: rows, amounts and revenue, with signs;
+* ``_commits/<key>`` -- an empty marker written last.  Batches without one don't
+  count, and a restart writes their files anew, so nothing is counted twice.
+
+A purchase that is sent again takes back its former version and adds the new
+one.  Changes simply add up, and a customer's first and last purchase are the
+ends of the dates that still have rows, so no batch reads or rewrites the
+profile.  One job prepares all days that wait, however many, and each is then
+committed by itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.cleaning import latest_version
-from ..operators.profile import PROFILE_COLUMNS
+from ..session import path_exists
 
 BATCH = "batch"
 STATE_COLUMNS = ["transaction_id", "customer_id", "transaction_date", "gross_amount", "loaded_at"]
@@ -41,15 +35,7 @@ STATE_SCHEMA = T.StructType([
     T.StructField("gross_amount", T.DecimalType(18, 2)),
     T.StructField("loaded_at", T.TimestampNTZType()),
 ])
-PROFILE_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("n_rows", T.LongType()),
-    T.StructField("n_tx", T.LongType()),
-    T.StructField("n_amounts", T.LongType()),
-    T.StructField("revenue", T.DecimalType(28, 2)),
-    T.StructField("first_purchase", T.DateType()),
-    T.StructField("last_purchase", T.DateType()),
-])
+CHANGES_SCHEMA = "customer_id bigint, transaction_date date, n_rows bigint, n_amounts bigint, revenue decimal(28,2), batch bigint"
 
 
 def load_day_key(col: str = "loaded_at"):
@@ -78,143 +64,78 @@ def _mark_committed(spark: SparkSession, table: str, key: int) -> None:
     fs.create(marker, True).close()
 
 
-def current_profile(spark: SparkSession, table: str) -> DataFrame:
-    """The profile as of the last merged batch (empty before the first)."""
-    keys = committed_batches(spark, table)
-    if not keys:
-        return spark.createDataFrame([], PROFILE_SCHEMA)
-    return spark.read.schema(PROFILE_SCHEMA).parquet(f"{table}/profile/{BATCH}={keys[-1]}")
+def _read(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def _state_through(spark: SparkSession, table: str, last: int | None) -> DataFrame | None:
-    """Winning versions of all merged batches (a purchase may appear once per batch that sent it)."""
-    if last is None:
-        return None
-    schema = T.StructType(STATE_SCHEMA.fields + [T.StructField(BATCH, T.LongType())])
-    # Partition pruning keeps files of a later, unfinished batch out.
-    return spark.read.schema(schema).parquet(f"{table}/tx").filter(F.col(BATCH) <= F.lit(last)).drop(BATCH)
+def current_profile(spark: SparkSession, table: str) -> DataFrame:
+    """The profile as of the last committed batch (empty before the first)."""
+    last = max(committed_batches(spark, table), default=0)
+    changes = _read(spark, f"{table}/changes", CHANGES_SCHEMA).filter(F.col(BATCH) <= last)
+    days = changes.groupBy("customer_id", "transaction_date").agg(*[F.sum(c).alias(c) for c in ("n_rows", "n_amounts", "revenue")])
+    return days.filter("n_rows > 0").groupBy("customer_id").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_rows").alias("n_tx"),
+        F.sum("n_amounts").alias("n_amounts"),
+        F.when(F.sum("n_amounts") > 0, F.sum("revenue")).cast(T.DecimalType(28, 2)).alias("revenue"),
+        F.min("transaction_date").alias("first_purchase"),
+        F.max("transaction_date").alias("last_purchase"),
+    )
 
 
 # --- the merge -----------------------------------------------------------------
 
-def _same_customer(left: DataFrame, right: DataFrame):
-    return left["customer_id"].eqNullSafe(right["customer_id"])
-
-
-def merge_batch(spark: SparkSession, table: str, batch_rows: DataFrame, key: int) -> bool:
-    """Merge one batch into the profile table; False when the batch was already merged."""
-    keys = committed_batches(spark, table)
-    last = keys[-1] if keys else None
-    if last is not None and key <= last:
-        return False
-
-    # 1. The batch's winning versions become its slice of the transaction state.
-    tx_path = f"{table}/tx/{BATCH}={int(key)}"
-    latest_version(batch_rows.select(*STATE_COLUMNS), "transaction_id", "loaded_at").write.mode("overwrite").parquet(tx_path)
-    new = spark.read.schema(STATE_SCHEMA).parquet(tx_path)
-
-    # 2. The versions they replace: the latest earlier version of each re-sent id.
-    state = _state_through(spark, table, last)
-    prev = current_profile(spark, table)
-    signed = new.withColumn("_sign", F.lit(1))
-    if state is not None:
-        replaced = latest_version(state.join(new.select("transaction_id"), "transaction_id", "left_semi"), "transaction_id", "loaded_at")
-        signed = signed.unionByName(replaced.withColumn("_sign", F.lit(-1)))
-
-    # 3. Per changed customer: signed deltas and the dates added and removed.
-    added, removed = F.col("_sign") > 0, F.col("_sign") < 0
-    deltas = signed.groupBy("customer_id").agg(
-        F.sum("_sign").cast("bigint").alias("d_rows"),
-        F.coalesce(F.sum(F.when(F.col("gross_amount").isNotNull(), F.col("_sign"))), F.lit(0)).cast("bigint").alias("d_amounts"),
-        F.coalesce(F.sum(F.col("gross_amount") * F.col("_sign")), F.lit(0)).cast(T.DecimalType(28, 2)).alias("d_revenue"),
-        F.min(F.when(added, F.col("transaction_date"))).alias("add_first"),
-        F.max(F.when(added, F.col("transaction_date"))).alias("add_last"),
-        F.min(F.when(removed, F.col("transaction_date"))).alias("rem_first"),
-        F.max(F.when(removed, F.col("transaction_date"))).alias("rem_last"),
-    )
-    d, p = deltas.alias("d"), prev.alias("p")
-    n_rows = F.coalesce(F.col("p.n_rows"), F.lit(0)) + F.col("d.d_rows")
-    n_amounts = F.coalesce(F.col("p.n_amounts"), F.lit(0)) + F.col("d.d_amounts")
-    revenue = F.coalesce(F.col("p.revenue"), F.lit(0)) + F.col("d.d_revenue")
-    stale = F.col("d.rem_first").isNotNull() & (
-        (F.col("d.rem_first") <= F.col("p.first_purchase")) | (F.col("d.rem_last") >= F.col("p.last_purchase"))
-    )
-    changed = d.join(p, _same_customer(d, p), "left").select(
-        F.col("d.customer_id").alias("customer_id"),
-        n_rows.cast("bigint").alias("n_rows"),
-        n_rows.cast("bigint").alias("n_tx"),
-        n_amounts.cast("bigint").alias("n_amounts"),
-        F.when(n_amounts > 0, revenue).cast(T.DecimalType(28, 2)).alias("revenue"),
-        F.least(F.col("p.first_purchase"), F.col("d.add_first")).alias("first_purchase"),
-        F.greatest(F.col("p.last_purchase"), F.col("d.add_last")).alias("last_purchase"),
-        stale.alias("_stale"),
-    ).filter(F.col("n_rows") > 0)
-    changed = changed.checkpoint()
-
-    # 4. Customers whose replaced version held their first or last date: re-read them.
-    if state is not None and changed.filter("_stale").limit(1).count() > 0:
-        stale_ids = changed.filter("_stale").select("customer_id")
-        current = latest_version(state.unionByName(new), "transaction_id", "loaded_at")
-        dates = current.join(stale_ids, _same_customer(current, stale_ids), "left_semi").groupBy("customer_id").agg(
-            F.min("transaction_date").alias("_first"), F.max("transaction_date").alias("_last")
-        )
-        c, r = changed.alias("c"), dates.alias("r")
-        changed = c.join(r, _same_customer(c, r), "left").select(
-            *[F.col(f"c.{k}") for k in PROFILE_COLUMNS if k not in ("first_purchase", "last_purchase")],
-            F.when(F.col("c._stale"), F.col("r._first")).otherwise(F.col("c.first_purchase")).alias("first_purchase"),
-            F.when(F.col("c._stale"), F.col("r._last")).otherwise(F.col("c.last_purchase")).alias("last_purchase"),
-        )
-
-    # 5. Unchanged customers plus the changed rows form the new profile version.
-    kept = prev.join(deltas, _same_customer(prev, deltas), "left_anti")
-    profile = kept.unionByName(changed.select(*PROFILE_COLUMNS))
-    profile.write.mode("overwrite").parquet(f"{table}/profile/{BATCH}={int(key)}")
-    _mark_committed(spark, table, key)
-    return True
-
-
 def pending_batches(spark: SparkSession, table: str, purchases: DataFrame) -> list[int]:
-    """Load days of ``purchases`` after the last merged batch, in order.
+    """Load days of ``purchases`` after the last committed batch, in order.
 
     One number per load day reaches the driver: a decade of daily loads is a
     few thousand keys, whatever the volume of each day.
     """
-    keys = committed_batches(spark, table)
-    days = purchases.select(load_day_key().alias("k")).distinct()
-    if keys:
-        days = days.filter(F.col("k") > F.lit(keys[-1]))
+    last = max(committed_batches(spark, table), default=0)
+    days = purchases.select(load_day_key().alias("k")).distinct().filter(F.col("k") > last)
     return sorted(r["k"] for r in days.collect())
 
 
-def merge_pending(
-    spark: SparkSession,
-    table: str,
-    purchases: DataFrame,
-    bootstrap_through: int | None = None,
-    stop_after: int | None = None,
-) -> list[int]:
+def _write_batches(rows: DataFrame, path: str) -> None:
+    """Write each batch to its own folder, replacing what a stopped run has left there."""
+    balanced = rows.hint("rebalance", BATCH)
+    balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
+
+
+def prepare_batches(spark: SparkSession, table: str, purchases: DataFrame) -> None:
+    """Write the purchase versions and the changes of every load day not yet committed."""
+    last = max(committed_batches(spark, table), default=0)
+    waiting = purchases.select(*STATE_COLUMNS, load_day_key().alias(BATCH)).filter(F.col(BATCH) > last)
+    _write_batches(latest_version(waiting, ["transaction_id", BATCH], "loaded_at"), f"{table}/tx")
+
+    state = _read(spark, f"{table}/tx", T.StructType([*STATE_SCHEMA, T.StructField(BATCH, T.LongType())]))
+    new = state.filter(F.col(BATCH) > last).join(waiting.select(BATCH).distinct(), BATCH, "left_semi")
+    sent_before = state.filter(F.col(BATCH) <= last).join(new.select("transaction_id"), "transaction_id", "left_semi")
+    versions = new.unionByName(latest_version(sent_before, "transaction_id", "loaded_at"))
+
+    values = ("customer_id", "transaction_date", "gross_amount")
+    now = F.struct(*values, F.lit(1).alias("sign"))
+    former = F.lag(F.struct(*values, F.lit(-1).alias("sign"))).over(Window.partitionBy("transaction_id").orderBy(BATCH))
+    signed = versions.select(BATCH, F.array(now, former).alias("both")).filter(F.col(BATCH) > last).select(BATCH, F.explode("both").alias("v")).filter("v is not null").select(BATCH, "v.*")
+    changes = signed.groupBy(BATCH, "customer_id", "transaction_date").agg(
+        F.sum("sign").cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("gross_amount").isNotNull(), F.col("sign"))), F.lit(0)).cast("bigint").alias("n_amounts"),
+        F.coalesce(F.sum(F.col("gross_amount") * F.col("sign")), F.lit(0)).cast(T.DecimalType(28, 2)).alias("revenue"),
+    )
+    _write_batches(changes, f"{table}/changes")
+
+
+def merge_pending(spark: SparkSession, table: str, purchases: DataFrame, stop_after: int | None = None) -> list[int]:
     """Merge every load day not yet in the table, one commit per day, in day order.
 
-    ``bootstrap_through`` (a ``yyyymmdd`` key) first merges all pending days up
-    to and including it as one batch, the usual way to seed a new table from
-    history; the days after it are merged one by one.  ``stop_after`` ends the
-    run after that many commits (a restart picks up from there).  Returns the
-    keys committed by this call.
+    ``stop_after`` ends the run after that many commits; the next run goes on
+    from there.  Returns the keys committed by this call.
     """
     pending = pending_batches(spark, table, purchases)
-    keyed = purchases.withColumn("_day", load_day_key())
-    plan: list[tuple[int, DataFrame]] = []
-    if bootstrap_through is not None and pending and pending[0] <= bootstrap_through:
-        seed = max(k for k in pending if k <= bootstrap_through)
-        plan.append((seed, keyed.filter(F.col("_day") <= F.lit(seed))))
-        pending = [k for k in pending if k > seed]
-    plan += [(k, keyed.filter(F.col("_day") == F.lit(k))) for k in pending]
-    done: list[int] = []
-    for key, rows in _limited(plan, stop_after):
-        if merge_batch(spark, table, rows.drop("_day"), key):
-            done.append(key)
-    return done
-
-
-def _limited(items: list, n: int | None) -> Iterable:
-    return items if n is None else items[:n]
+    if pending:
+        prepare_batches(spark, table, purchases)
+    for key in pending[:stop_after]:
+        _mark_committed(spark, table, key)
+    return pending[:stop_after]

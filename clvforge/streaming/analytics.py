@@ -148,13 +148,10 @@ class DailyRevenue:
         out = still_open.withColumn("_clock", F.lit(clock).cast("timestamp_ntz"))
         out.write.mode("overwrite").parquet(self._state_path(batch_id))
 
-    def flush(self, spark: SparkSession) -> None:
-        """Close every day still open (end of the input), as one final batch."""
+    def open_days(self, spark: SparkSession) -> DataFrame | None:
+        """The days not closed yet, as they stand; they stay open for the next run."""
         b = self._latest_state(spark, 1 << 62)
-        if b is None:
-            return
-        remaining = spark.read.parquet(self._state_path(b)).drop("_clock")
-        sinks.write_batch(remaining, self.target, b + 1)
+        return None if b is None else spark.read.parquet(self._state_path(b)).drop("_clock")
 
 
 def start_daily_revenue(
@@ -166,9 +163,11 @@ def start_daily_revenue(
     return writer.start()
 
 
-def daily_revenue_table(spark: SparkSession, target: str) -> DataFrame:
-    """Closed days; a day closes once, so each date appears in one batch."""
+def daily_revenue_table(spark: SparkSession, target: str, open_days: DataFrame | None = None) -> DataFrame:
+    """Closed days, each from the one batch that closed it, and the given open ones."""
     rows = spark.read.parquet(target).drop(sinks.BATCH_COL)
+    if open_days is not None:
+        rows = rows.unionByName(open_days)
     return rows.groupBy("transaction_date").agg(
         F.sum("transactions").cast("bigint").alias("transactions"),
         F.sum("revenue").cast(T.DecimalType(28, 2)).alias("revenue"),

@@ -84,7 +84,7 @@ def test_restart_after_stop_and_a_half_written_batch(spark):
     assert inc.merge_pending(spark, table, _purchases(spark), stop_after=2) == [20240301, 20240302]
     # A crash while writing day 3: its state slice exists, its commit marker does not.
     junk = [(99, 10, _d("2024-01-01"), Decimal("999.00"), _ts(3))]
-    spark.createDataFrame(junk, inc.STATE_SCHEMA).write.parquet(f"{table}/tx/batch=20240303")
+    spark.createDataFrame(junk, inc.STATE_SCHEMA).write.mode("overwrite").parquet(f"{table}/tx/batch=20240303")
     assert inc.committed_batches(spark, table) == [20240301, 20240302]
     assert inc.merge_pending(spark, table, _purchases(spark)) == [20240303, 20240304, 20240305]
     assert _got(spark, table) == _expected(spark)
@@ -93,19 +93,13 @@ def test_restart_after_stop_and_a_half_written_batch(spark):
     assert _got(spark, table) == _expected(spark)
 
 
-def test_seed_batch_then_daily(spark):
-    table = _table()
-    done = inc.merge_pending(spark, table, _purchases(spark), bootstrap_through=20240303)
-    assert done == [20240303, 20240304, 20240305]
-    assert _got(spark, table) == _expected(spark)
-
-
-def test_matches_full_profile_on_sample_tables(spark, sf0001):
+def test_every_load_day_of_the_sample_is_a_commit_across_a_stop(spark, sf0001):
     from clvforge.sources.tables import read_table
 
     purchases = read_table(spark, sf0001, "purchases")
     table = _table()
     days = inc.pending_batches(spark, table, purchases)
-    inc.merge_pending(spark, table, purchases, bootstrap_through=days[-6])
+    assert inc.merge_pending(spark, table, purchases, stop_after=len(days) // 2) == days[: len(days) // 2]
+    assert inc.merge_pending(spark, table, purchases) == days[len(days) // 2 :]
     expected = sorted(map(tuple, customer_profile(cleaning.load_purchases(purchases)).collect()), key=repr)
     assert _got(spark, table) == expected

@@ -1,5 +1,6 @@
 """Customer master history equals a brute-force merge of consecutive equal versions."""
 
+import datetime as dt
 from itertools import groupby
 
 import duckdb
@@ -7,6 +8,8 @@ import pytest
 
 from clvforge import jobs
 from clvforge.functions.sqltext import dimension, squish
+from clvforge.operators import cleaning
+from clvforge.sources import schemas
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
@@ -30,3 +33,9 @@ def test_history_matches_brute_force(spark, data_root, scale):
             expected.append((cid, *v[1:5], v[5], nxt, nxt is None))
     got = [tuple(r) for r in jobs.customer_master_history(spark, folder).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_first_version_without_any_value_is_kept(spark):
+    rows = [(1, None, None, None, None, dt.datetime(2024, 1, 1)), (2, "A", None, None, None, dt.datetime(2024, 1, 1))]
+    history = cleaning.customer_master_history(spark.createDataFrame(rows, schemas.BUYERS))
+    assert sorted(r["customer_id"] for r in history.filter("is_current").collect()) == [1, 2]
