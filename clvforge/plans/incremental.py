@@ -3,12 +3,14 @@
 A batch is the purchase rows loaded on one day (its key is that day as
 ``yyyymmdd``); batches are committed in day order.  The table folder holds
 
-* ``tx/batch=<key>/`` -- the winning version of every purchase of that batch,
-  needed when a later batch sends the purchase again;
-* ``changes/batch=<key>/`` -- what the batch adds to and takes from each
+* ``tx/since=<key>/`` -- the winning versions of every purchase in the batches
+  that one run prepared, from the first of them on; needed when a later batch
+  sends a purchase again;
+* ``changes/since=<key>/`` -- what each of these batches adds to and takes from each
   customer and purchase date: rows, amounts and revenue, with signs;
-* ``_commits/<key>`` -- an empty marker written last.  Batches without one don't
-  count, and a restart writes their files anew, so nothing is counted twice.
+* ``_commits/<key>`` -- an empty folder made last.  Batches without one don't
+  count.  A restart prepares them anew, and a batch is only read from the latest
+  run that prepared it, so nothing is counted twice.
 
 A purchase that is sent again takes back its former version and adds the new
 one.  Changes simply add up, and a customer's first and last purchase are the
@@ -24,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.cleaning import latest_version
-from ..session import path_exists
 
 BATCH = "batch"
 STATE_COLUMNS = ["transaction_id", "customer_id", "transaction_date", "gross_amount", "loaded_at"]
@@ -35,7 +36,7 @@ STATE_SCHEMA = T.StructType([
     T.StructField("gross_amount", T.DecimalType(18, 2)),
     T.StructField("loaded_at", T.TimestampNTZType()),
 ])
-CHANGES_SCHEMA = "customer_id bigint, transaction_date date, n_rows bigint, n_amounts bigint, revenue decimal(28,2), batch bigint"
+CHANGES_SCHEMA = "customer_id bigint, transaction_date date, n_rows bigint, n_amounts bigint, revenue decimal(28,2), batch bigint, since bigint"
 
 
 def load_day_key(col: str = "loaded_at"):
@@ -61,19 +62,22 @@ def committed_batches(spark: SparkSession, table: str) -> list[int]:
 
 def _mark_committed(spark: SparkSession, table: str, key: int) -> None:
     fs, marker = _fs_path(spark, f"{table}/_commits/{int(key)}")
-    fs.create(marker, True).close()
+    fs.mkdirs(marker)  # an empty folder is made in one cheap step
 
 
-def _read(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    if not path_exists(spark, path):
+def _committed(spark: SparkSession, path: str, schema: str | T.StructType, keys: list[int]) -> DataFrame:
+    """The stored rows of the committed batches ``keys``."""
+    if not keys:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    fs, folder = _fs_path(spark, path)
+    runs = sorted(int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(folder) if "=" in s.getPath().getName())
+    latest = F.array_max(F.filter(F.array(*map(F.lit, runs)), lambda since: since <= F.col(BATCH)))
+    return spark.read.schema(schema).parquet(path).filter((F.col(BATCH) <= keys[-1]) & (F.col("since") == latest))
 
 
 def current_profile(spark: SparkSession, table: str) -> DataFrame:
     """The profile as of the last committed batch (empty before the first)."""
-    last = max(committed_batches(spark, table), default=0)
-    changes = _read(spark, f"{table}/changes", CHANGES_SCHEMA).filter(F.col(BATCH) <= last)
+    changes = _committed(spark, f"{table}/changes", CHANGES_SCHEMA, committed_batches(spark, table))
     days = changes.groupBy("customer_id", "transaction_date").agg(*[F.sum(c).alias(c) for c in ("n_rows", "n_amounts", "revenue")])
     return days.filter("n_rows > 0").groupBy("customer_id").agg(
         F.sum("n_rows").alias("n_rows"),
@@ -98,33 +102,27 @@ def pending_batches(spark: SparkSession, table: str, purchases: DataFrame) -> li
     return sorted(r["k"] for r in days.collect())
 
 
-def _write_batches(rows: DataFrame, path: str) -> None:
-    """Write each batch to its own folder, replacing what a stopped run has left there."""
-    balanced = rows.hint("rebalance", BATCH)
-    balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
-
-
-def prepare_batches(spark: SparkSession, table: str, purchases: DataFrame) -> None:
-    """Write the purchase versions and the changes of every load day not yet committed."""
-    last = max(committed_batches(spark, table), default=0)
-    waiting = purchases.select(*STATE_COLUMNS, load_day_key().alias(BATCH)).filter(F.col(BATCH) > last)
-    _write_batches(latest_version(waiting, ["transaction_id", BATCH], "loaded_at"), f"{table}/tx")
+def prepare_batches(spark: SparkSession, table: str, purchases: DataFrame, first: int) -> None:
+    """Write the purchase versions and the changes of every load day from ``first`` on."""
+    waiting = purchases.select(*STATE_COLUMNS, load_day_key().alias(BATCH)).filter(F.col(BATCH) >= first)
+    latest_version(waiting, ["transaction_id", BATCH], "loaded_at").write.mode("overwrite").parquet(f"{table}/tx/since={first}")
 
-    state = _read(spark, f"{table}/tx", T.StructType([*STATE_SCHEMA, T.StructField(BATCH, T.LongType())]))
-    new = state.filter(F.col(BATCH) > last).join(waiting.select(BATCH).distinct(), BATCH, "left_semi")
-    sent_before = state.filter(F.col(BATCH) <= last).join(new.select("transaction_id"), "transaction_id", "left_semi")
+    stored = T.StructType([*STATE_SCHEMA, T.StructField(BATCH, T.LongType())])
+    new = spark.read.schema(stored).parquet(f"{table}/tx/since={first}")
+    before = _committed(spark, f"{table}/tx", T.StructType([*stored, T.StructField("since", T.LongType())]), committed_batches(spark, table))
+    sent_before = before.drop("since").join(new.select("transaction_id"), "transaction_id", "left_semi")
     versions = new.unionByName(latest_version(sent_before, "transaction_id", "loaded_at"))
 
     values = ("customer_id", "transaction_date", "gross_amount")
     now = F.struct(*values, F.lit(1).alias("sign"))
     former = F.lag(F.struct(*values, F.lit(-1).alias("sign"))).over(Window.partitionBy("transaction_id").orderBy(BATCH))
-    signed = versions.select(BATCH, F.array(now, former).alias("both")).filter(F.col(BATCH) > last).select(BATCH, F.explode("both").alias("v")).filter("v is not null").select(BATCH, "v.*")
+    signed = versions.select(BATCH, F.array(now, former).alias("both")).filter(F.col(BATCH) >= first).select(BATCH, F.explode("both").alias("v")).filter("v is not null").select(BATCH, "v.*")
     changes = signed.groupBy(BATCH, "customer_id", "transaction_date").agg(
         F.sum("sign").cast("bigint").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("gross_amount").isNotNull(), F.col("sign"))), F.lit(0)).cast("bigint").alias("n_amounts"),
         F.coalesce(F.sum(F.col("gross_amount") * F.col("sign")), F.lit(0)).cast(T.DecimalType(28, 2)).alias("revenue"),
     )
-    _write_batches(changes, f"{table}/changes")
+    changes.write.mode("overwrite").parquet(f"{table}/changes/since={first}")
 
 
 def merge_pending(spark: SparkSession, table: str, purchases: DataFrame, stop_after: int | None = None) -> list[int]:
@@ -135,7 +133,7 @@ def merge_pending(spark: SparkSession, table: str, purchases: DataFrame, stop_af
     """
     pending = pending_batches(spark, table, purchases)
     if pending:
-        prepare_batches(spark, table, purchases)
+        prepare_batches(spark, table, purchases, pending[0])
     for key in pending[:stop_after]:
         _mark_committed(spark, table, key)
     return pending[:stop_after]

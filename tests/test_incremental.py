@@ -83,8 +83,8 @@ def test_restart_after_stop_and_a_half_written_batch(spark):
     table = _table()
     assert inc.merge_pending(spark, table, _purchases(spark), stop_after=2) == [20240301, 20240302]
     # A crash while writing day 3: its state slice exists, its commit marker does not.
-    junk = [(99, 10, _d("2024-01-01"), Decimal("999.00"), _ts(3))]
-    spark.createDataFrame(junk, inc.STATE_SCHEMA).write.mode("overwrite").parquet(f"{table}/tx/batch=20240303")
+    junk = [(99, 10, _d("2024-01-01"), Decimal("999.00"), _ts(3), 20240303)]
+    spark.createDataFrame(junk, inc.T.StructType([*inc.STATE_SCHEMA, inc.T.StructField("batch", inc.T.LongType())])).write.mode("overwrite").parquet(f"{table}/tx/since=20240303")
     assert inc.committed_batches(spark, table) == [20240301, 20240302]
     assert inc.merge_pending(spark, table, _purchases(spark)) == [20240303, 20240304, 20240305]
     assert _got(spark, table) == _expected(spark)
