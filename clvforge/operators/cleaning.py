@@ -226,41 +226,50 @@ def customer_master_history(buyers: DataFrame) -> DataFrame:
     next one's; the last is current.  A customer has few versions, so the
     per-customer window is small.
     """
-    return _history_from_standardized(standardize_customer_rows(buyers).select("customer_id", *HISTORY_VALUES, "updated_at"))
+    return customer_history_table(buyers).drop("seen_at")
+
+
+def customer_history_table(buyers: DataFrame) -> DataFrame:
+    """``customer_master_history`` in the form that later rows can be merged into.
+
+    ``seen_at`` lists the updated_at of every version merged into a row.
+    """
+    return _history_from_standardized(_standardized_versions(buyers))
 
 
 def merge_customer_history(history: DataFrame, new_buyers: DataFrame) -> DataFrame:
-    """Merge new customer-master rows into an existing history table.
+    """Merge new customer-master rows into a ``customer_history_table``.
 
     Customers without new rows keep their history rows as they are.  For the
-    others, old versions and new rows are combined and the intervals rebuilt,
-    which closes the previous current row when a real change arrives.
+    others, all old versions and the new rows are combined and the intervals
+    rebuilt.  That closes the previous current row when a real change arrives,
+    and splits a row when a late version falls between two equal ones.
     """
     touched = new_buyers.select("customer_id").distinct()
     keep = history.join(touched, "customer_id", "left_anti")
     old_versions = history.join(touched, "customer_id", "left_semi").select(
-        "customer_id", *HISTORY_VALUES, F.col("valid_from").alias("updated_at")
+        "customer_id", *HISTORY_VALUES, F.explode("seen_at").alias("updated_at")
     )
-    fresh = standardize_customer_rows(new_buyers).select("customer_id", *HISTORY_VALUES, "updated_at")
-    rebuilt = _history_from_standardized(old_versions.unionByName(fresh))
-    return keep.unionByName(rebuilt)
+    return keep.unionByName(_history_from_standardized(old_versions.unionByName(_standardized_versions(new_buyers))))
+
+
+def _standardized_versions(buyers: DataFrame) -> DataFrame:
+    return standardize_customer_rows(buyers).select("customer_id", *HISTORY_VALUES, "updated_at")
 
 
 def _history_from_standardized(rows: DataFrame) -> DataFrame:
-    rows = rows.dropDuplicates()
     w = Window.partitionBy("customer_id").orderBy("updated_at")
-    same = None
+    same = F.lit(True)
     for c in HISTORY_VALUES:
-        eq = F.col(c).eqNullSafe(F.lag(c).over(w))
-        same = eq if same is None else (same & eq)
+        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
     # a first version has none before it to repeat, even if all its values are NULL
-    repeats = same & (F.row_number().over(w) > 1)
-    changed = rows.withColumn("_same", repeats).filter(~F.col("_same"))
-    nxt = F.lead("updated_at").over(w)
-    return changed.select(
-        "customer_id", *HISTORY_VALUES, F.col("updated_at").alias("valid_from"), nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+    changes = (~same | (F.row_number().over(w) == 1)).cast("int")
+    numbered = rows.dropDuplicates().withColumn("_change", changes).withColumn("_version", F.sum("_change").over(w))
+    merged = numbered.groupBy("customer_id", "_version", *HISTORY_VALUES).agg(
+        F.min("updated_at").alias("valid_from"), F.array_sort(F.collect_list("updated_at")).alias("seen_at")
     )
+    nxt = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from"))
+    return merged.select("customer_id", *HISTORY_VALUES, "valid_from", nxt.alias("valid_to"), nxt.isNull().alias("is_current"), "seen_at")
 
 
 # Reference SQL (DuckDB over the raw tables) stating what the clean tables hold.

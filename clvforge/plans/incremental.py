@@ -60,9 +60,12 @@ def committed_batches(spark: SparkSession, table: str) -> list[int]:
     return sorted(int(s.getPath().getName()) for s in fs.listStatus(commits) if s.getPath().getName().isdigit())
 
 
-def _mark_committed(spark: SparkSession, table: str, key: int) -> None:
-    fs, marker = _fs_path(spark, f"{table}/_commits/{int(key)}")
-    fs.mkdirs(marker)  # an empty folder is made in one cheap step
+def _mark_committed(spark: SparkSession, table: str, keys: list[int]) -> None:
+    """Commit the batches ``keys`` one after another."""
+    fs, commits = _fs_path(spark, f"{table}/_commits")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for key in keys:
+        fs.mkdirs(path(commits, str(key)))  # an empty folder is made in one cheap step
 
 
 def _committed(spark: SparkSession, path: str, schema: str | T.StructType, keys: list[int]) -> DataFrame:
@@ -134,6 +137,5 @@ def merge_pending(spark: SparkSession, table: str, purchases: DataFrame, stop_af
     pending = pending_batches(spark, table, purchases)
     if pending:
         prepare_batches(spark, table, purchases, pending[0])
-    for key in pending[:stop_after]:
-        _mark_committed(spark, table, key)
+    _mark_committed(spark, table, pending[:stop_after])
     return pending[:stop_after]

@@ -39,3 +39,15 @@ def test_first_version_without_any_value_is_kept(spark):
     rows = [(1, None, None, None, None, dt.datetime(2024, 1, 1)), (2, "A", None, None, None, dt.datetime(2024, 1, 1))]
     history = cleaning.customer_master_history(spark.createDataFrame(rows, schemas.BUYERS))
     assert sorted(r["customer_id"] for r in history.filter("is_current").collect()) == [1, 2]
+
+
+def test_late_version_between_two_equal_ones_splits_them(spark):
+    day = lambda d: dt.datetime(2024, 1, d)
+    versions = [(1, "A", "WEB", None, None, day(1)), (1, "A", "WEB", None, None, day(5)), (2, "C", None, None, None, day(2))]
+    late = [(1, "B", "WEB", None, None, day(3)), (3, "D", None, None, None, day(4))]
+    table = lambda rows: spark.createDataFrame(rows, schemas.BUYERS)
+    merged = cleaning.merge_customer_history(cleaning.customer_history_table(table(versions)), table(late))
+    assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, cleaning.customer_history_table(table(versions + late)).collect()), key=repr)
+    assert [(r.full_name, r.valid_from.day, r.is_current) for r in merged.filter("customer_id = 1").orderBy("valid_from").collect()] == [
+        ("A", 1, False), ("B", 3, False), ("A", 5, True),
+    ]
