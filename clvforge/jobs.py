@@ -1,7 +1,7 @@
 """Entry points: one function per analysis, taking ``(spark, data_dir)``.
 
 ``data_dir`` is a folder holding the raw tables as ``<name>.parquet``
-(buyers, purchases, purchase_feed, churn_outcomes, channel_spend).  Each job
+(buyers, purchases, purchase_costs, purchase_feed, churn_outcomes, channel_spend).  Each job
 reads what it needs with declared schemas, cleans it, runs the analysis and
 returns the result DataFrame without collecting it.
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators import cleaning
 from .operators.profile import customer_profile as _profile
-from .plans import acquisition, breakdowns, cadence, churn, concentration, overview, quality, rfm, segments, trends, value
+from .plans import acquisition, breakdowns, cadence, churn, concentration, movement, overview, profit, quality, rfm, segments, trends, value
 from .sources.tables import read_table, table_path
 
 AS_OF = rfm.LATEST
@@ -363,6 +363,25 @@ def customer_master_history(spark, data_dir):
     return cleaning.customer_master_history(raw(spark, data_dir, "buyers"))
 
 
+# --- profit and movement ------------------------------------------------------
+
+def profit_clv(spark, data_dir):
+    return profit.profit_clv(clean_customers(spark, data_dir), clean_tx(spark, data_dir), raw(spark, data_dir, "purchase_costs"))
+
+
+def channel_profit_and_loss(spark, data_dir):
+    costs, spend = raw(spark, data_dir, "purchase_costs"), raw(spark, data_dir, "channel_spend")
+    return profit.channel_profit_and_loss(clean_customers(spark, data_dir), clean_tx(spark, data_dir), costs, spend)
+
+
+def customer_base_movement(spark, data_dir):
+    return movement.customer_base_movement(clean_tx(spark, data_dir))
+
+
+def revenue_restatements(spark, data_dir):
+    return movement.revenue_restatements(raw(spark, data_dir, "purchases"))
+
+
 # --- streaming --------------------------------------------------------------
 # Each streaming job runs its query over the input as it stands
 # (``availableNow``), in a fresh folder under the session's checkpoint root,

@@ -57,12 +57,21 @@ CHANNEL_SPEND = T.StructType([
     T.StructField("spend", MONEY),
 ])
 
+# Costs of logged purchases, possibly posted more than once.
+PURCHASE_COSTS = T.StructType([
+    T.StructField("transaction_id", T.LongType(), False),
+    T.StructField("product_cost", MONEY),
+    T.StructField("fulfilment_cost", MONEY),
+    T.StructField("posted_on", T.DateType(), False),
+])
+
 RAW_SCHEMAS = {
     "buyers": BUYERS,
     "purchases": PURCHASES,
     "purchase_feed": PURCHASE_FEED,
     "churn_outcomes": CHURN_OUTCOMES,
     "channel_spend": CHANNEL_SPEND,
+    "purchase_costs": PURCHASE_COSTS,
 }
 
 # Clean customer table (one current record per customer).

@@ -8,7 +8,7 @@ import pytest
 
 from clvforge import jobs
 from clvforge.operators import cleaning, profile
-from clvforge.plans import acquisition, affinity, breakdowns, cadence, churn, concentration, overview, quality, rfm, segments, trends, value
+from clvforge.plans import acquisition, affinity, breakdowns, cadence, churn, concentration, movement, overview, profit, quality, rfm, segments, trends, value
 
 REFERENCE = {
     "customer_overview": overview.CUSTOMER_OVERVIEW_SQL,
@@ -72,9 +72,13 @@ REFERENCE = {
     "value_tiers": concentration.VALUE_TIERS_SQL,
     "value_tier_migration": concentration.VALUE_TIER_MIGRATION_SQL,
     "channel_payback_months": acquisition.CHANNEL_PAYBACK_MONTHS_SQL,
+    "profit_clv": profit.PROFIT_CLV_SQL,
+    "channel_profit_and_loss": profit.CHANNEL_PROFIT_AND_LOSS_SQL,
+    "customer_base_movement": movement.CUSTOMER_BASE_MOVEMENT_SQL,
+    "revenue_restatements": movement.REVENUE_RESTATEMENTS_SQL,
 }
 
-TABLES = ["buyers", "purchases", "purchase_feed", "churn_outcomes", "channel_spend"]
+TABLES = ["buyers", "purchases", "purchase_feed", "churn_outcomes", "channel_spend", "purchase_costs"]
 
 
 def _norm(v):
