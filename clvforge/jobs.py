@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from .operators import cleaning
 from .operators.profile import customer_profile as _profile
 from .plans import acquisition, breakdowns, cadence, churn, concentration, movement, overview, profit, quality, rfm, segments, trends, value
-from .sources.tables import read_table, table_path
+from .session import work_dir
+from .sources.tables import read_table, replace_changed_months, table_path, write_table
 
 AS_OF = rfm.LATEST
 
@@ -36,17 +37,33 @@ def clean_tx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- cleaning and loading ---------------------------------------------------
 
-def clean_customer_master(spark, data_dir):
-    return clean_customers(spark, data_dir)
+# These jobs write their table to ``out_dir`` and return it as stored.  Without
+# ``out_dir`` they write to a fresh folder under the checkpoint folder.
 
+def _store(df: DataFrame, name: str, out_dir: str | None, by_month: bool = False) -> DataFrame:
+    spark = df.sparkSession
+    path = f"{out_dir or work_dir(spark, 'tables')}/{name}"
+    if by_month:
+        replace_changed_months(df, path)
+    else:
+        write_table(df, path)
+    return spark.read.schema(df.schema).parquet(path).select(df.columns)
 
-def load_purchases(spark, data_dir):
-    return clean_tx(spark, data_dir)
 
+def clean_customer_master(spark, data_dir, out_dir=None):
+    return _store(clean_customers(spark, data_dir), "customers", out_dir)
 
-def clean_purchase_feed(spark, data_dir):
-    purchases, _ = cleaning.clean_purchase_feed(raw(spark, data_dir, "purchase_feed"))
-    return purchases
+
+def load_purchases(spark, data_dir, out_dir=None):
+    return _store(clean_tx(spark, data_dir), "purchases", out_dir, by_month=True)
+
+
+def clean_purchase_feed(spark, data_dir, out_dir=None):
+    """The typed purchases; the lines that can't be used are written beside them, with the reason."""
+    out_dir = out_dir or work_dir(spark, "tables")
+    purchases, quarantine = cleaning.clean_purchase_feed(raw(spark, data_dir, "purchase_feed"))
+    _store(quarantine, "feed_quarantine", out_dir)
+    return _store(purchases, "feed_purchases", out_dir)
 
 
 def purchase_feed_quarantine(spark, data_dir):
@@ -54,9 +71,10 @@ def purchase_feed_quarantine(spark, data_dir):
     return quarantine
 
 
-def load_transactions(spark, data_dir):
-    feed, _ = cleaning.clean_purchase_feed(raw(spark, data_dir, "purchase_feed"))
-    return cleaning.load_transactions(clean_tx(spark, data_dir), feed)
+def load_transactions(spark, data_dir, out_dir=None):
+    out_dir = out_dir or work_dir(spark, "tables")
+    log, feed = load_purchases(spark, data_dir, out_dir), clean_purchase_feed(spark, data_dir, out_dir)
+    return _store(cleaning.load_transactions(log, feed), "transactions", out_dir, by_month=True)
 
 
 def customer_profile(spark, data_dir):
@@ -309,10 +327,9 @@ def anomalous_transactions(spark, data_dir):
     return quality.anomalous_transactions(clean_tx(spark, data_dir))
 
 
-def data_quality_report(spark, data_dir):
-    return quality.data_quality_report(
-        raw(spark, data_dir, "buyers"), raw(spark, data_dir, "purchases"), raw(spark, data_dir, "purchase_feed")
-    )
+def data_quality_report(spark, data_dir, out_dir=None):
+    inputs = [raw(spark, data_dir, name) for name in ("buyers", "purchases", "purchase_feed")]
+    return _store(quality.data_quality_report(*inputs), "data_quality_report", out_dir)
 
 
 def monthly_acquisition_cost(spark, data_dir):
@@ -355,8 +372,9 @@ def survival_curve(spark, data_dir):
     return segments.survival_curve(clean_tx(spark, data_dir))
 
 
-def customer_360(spark, data_dir):
-    return segments.customer_360(clean_customers(spark, data_dir), clean_tx(spark, data_dir), as_of=AS_OF)
+def customer_360(spark, data_dir, out_dir=None):
+    wide = segments.customer_360(clean_customers(spark, data_dir), clean_tx(spark, data_dir), as_of=AS_OF)
+    return _store(wide, "customer_360", out_dir)
 
 
 def customer_master_history(spark, data_dir):

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import path_exists
 from . import schemas
 
 
@@ -48,14 +49,46 @@ def read_csv_input(spark: SparkSession, path: str, name: str, header: bool = Tru
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None, mode: str = "overwrite") -> None:
-    """Write a result table.  With ``partition_by`` and dynamic partition
-    overwrite, only the partitions present in ``df`` are replaced."""
+    """Write a result table.  With ``partition_by``, only the partitions
+    present in ``df`` are replaced, whatever the session's setting."""
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.save(path)
 
 
+def replace_changed_months(df: DataFrame, path: str, date: str = "transaction_date") -> None:
+    """Write ``df`` by purchase month, replacing only the months whose rows differ from those stored.
+
+    Months are compared by row count and a sum of row hashes.  A month that has
+    lost all its rows can't be replaced by partition, so then the whole table
+    is written anew; ``df`` must not read from ``path``.
+    """
+    spark = df.sparkSession
+    month = F.trunc(date, "month")
+    by_month = df.withColumn("purchase_month", month)
+    # a month may be larger than one task should write: rebalancing splits it
+    spread = lambda rows: rows.hint("rebalance", "purchase_month")
+    if not path_exists(spark, path):
+        return write_table(spread(by_month), path, partition_by=["purchase_month"])
+
+    def digest(rows: DataFrame, name: str) -> DataFrame:
+        total = F.struct(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")))
+        return rows.groupBy(month.alias("month")).agg(total.alias(name))
+
+    stored = spark.read.schema(df.schema).parquet(path)
+    now, before = digest(df, "now"), digest(stored, "before")
+    both = now.join(before, now["month"].eqNullSafe(before["month"]), "full")
+    # one row per month that differs
+    changed = both.filter(~F.col("now").eqNullSafe(F.col("before"))).select(now["month"], F.col("now").isNull().alias("gone")).collect()
+    if any(r["gone"] for r in changed):
+        spread(by_month).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("purchase_month").parquet(path)
+    elif changed:
+        dated = F.col("purchase_month").isin([r["month"] for r in changed if r["month"] is not None])
+        undated = F.col("purchase_month").isNull() & F.lit(any(r["month"] is None for r in changed))
+        write_table(spread(by_month.filter(F.coalesce(dated, F.lit(False)) | undated)), path, partition_by=["purchase_month"])
+
+
 def write_results(results: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> dict[str, str]:
     """Write each named result table under ``out_dir`` for a BI tool; returns the paths."""
     paths = {}
