@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 from pyspark import Broadcast
@@ -21,8 +22,9 @@ from .text import text_blocks
 _WS = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # A piece is a word with at most one space before it, or white space that no word takes.
 _PIECE = re.compile(rf" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
+_WIDE_GAP = re.compile(rf"[{_WS}]{{2}}")
 
-CACHE_ENTRIES = 800_000  # pieces whose ids a Python worker remembers before it starts afresh
+CACHE_ENTRIES = 1_500_000  # pieces whose ids a Python worker remembers before it starts afresh
 ID_BYTES = 4
 
 
@@ -37,6 +39,15 @@ def vocabulary_path(file: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
+def _pieces(text: str) -> list[str]:
+    """Cut a text where its tokens can't reach across; joined, the pieces give the text."""
+    if _WIDE_GAP.search(text):
+        return _PIECE.findall(text)
+    # single spaces and line ends: each starts a piece
+    first, *rest = text.replace("\n", " \n").split(" ")
+    return [first, *[word if word[:1] == "\n" else " " + word for word in rest]]
+
+
 class Encoder:
     """Turns texts into packed little-endian unsigned 32-bit ids."""
 
@@ -51,16 +62,22 @@ class Encoder:
     def _learn(self, pieces: list[str]) -> None:
         for at in range(0, len(pieces), 4096):
             part = pieces[at : at + 4096]
-            for piece, got in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self._known[piece] = np.array(got.ids, "<u4").tobytes()
+            # one call for all pieces; word_ids tells which piece a token belongs to
+            got = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(got.ids, "<u4").tobytes()
+            ends = np.searchsorted(np.array(got.word_ids, np.int64), np.arange(len(part)), side="right") * ID_BYTES
+            start = 0
+            for piece, end in zip(part, ends.tolist()):
+                self._known[piece] = ids[start:end]
+                start = end
 
     def encode(self, texts: list[str]) -> list[bytes]:
         out: list[bytes] = []
         for start, end in text_blocks(texts):
-            pieces = [_PIECE.findall(t) for t in texts[start:end]]
+            pieces = [_pieces(t) for t in texts[start:end]]
             if len(self._known) > CACHE_ENTRIES:
                 self._known.clear()
-            self._learn([p for p in set().union(*pieces) if p not in self._known])
+            self._learn(list(set(filterfalse(self._known.__contains__, chain.from_iterable(pieces)))))
             out += [b"".join(map(self._known.__getitem__, own)) for own in pieces]
         return out
 
