@@ -504,8 +504,7 @@ def streaming_churn_alerts(spark, data_dir):
     base = work_dir(spark, "churn-alerts")
     q = alerts.start_churn_alerts(spark, ingested, f"{base}/alerts", f"{base}/_checkpoint")
     q.awaitTermination()
-    alerts.flush_alerts(spark, sinks.read_table(spark, ingested), f"{base}/alerts", alerts.reached_watermark(q))
-    return alerts.alerts_table(spark, f"{base}/alerts")
+    return alerts.current_alerts(spark, sinks.read_table(spark, ingested), f"{base}/alerts", alerts.reached_watermark(q))
 
 
 def probabilistic_clv(spark, data_dir):
@@ -555,3 +554,35 @@ def clv_report(spark, data_dir):
         raw(spark, data_dir, "purchase_feed"),
         work_dir(spark, "clv-report"),
     )
+
+
+def cross_sell_recommendations(spark, data_dir):
+    from .plans import affinity
+
+    return affinity.cross_sell_recommendations(clean_customers(spark, data_dir), clean_tx(spark, data_dir))
+
+
+def category_revenue_forecast(spark, data_dir):
+    from .plans import forecast
+
+    return forecast.category_revenue_forecast(clean_tx(spark, data_dir))
+
+
+def channel_value_confidence(spark, data_dir):
+    from .plans import confidence
+
+    return confidence.channel_value_confidence(clean_customers(spark, data_dir), clean_tx(spark, data_dir))
+
+
+def cleaning_change_log(spark, data_dir, out_dir=None):
+    """What cleaning the purchase feed changed and dropped, written as a table."""
+    return _store(cleaning.cleaning_change_log(raw(spark, data_dir, "purchase_feed")), "feed_changes", out_dir)
+
+
+def purchase_fact_table(spark, data_dir, out_dir=None):
+    """The dashboard's purchase table, written beside the tables it is made from."""
+    from .plans import facts
+
+    out_dir = out_dir or work_dir(spark, "tables")
+    transactions = load_transactions(spark, data_dir, out_dir).drop("loaded_at")
+    return _store(facts.purchase_fact_table(transactions, customer_master_history(spark, data_dir)), "purchase_facts", out_dir)

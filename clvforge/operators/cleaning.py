@@ -152,9 +152,16 @@ def deduplicate(df: DataFrame, keys=None, order_by: list[str] | None = None) ->
     return picked.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in rest])
 
 
-def parse_feed_lines(feed: DataFrame) -> DataFrame:
-    """Type every feed line and attach the first reason it cannot be used (NULL if none)."""
+FEED_VALUES = ("transaction_id", "customer_id", "transaction_date", "gross_amount", "category")
+
+
+def parse_feed_lines(feed: DataFrame, *more: Column) -> DataFrame:
+    """Type every feed line and attach the first reason it cannot be used (NULL if none).
+
+    ``more`` columns of the raw lines are handed on.
+    """
     parsed = feed.select(
+        *more,
         "source_file",
         "line_no",
         parse_id("transaction_id").alias("transaction_id"),
@@ -198,6 +205,34 @@ def clean_purchase_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return feed_purchases(parsed), feed_quarantine(parsed)
 
 
+def cleaning_change_log(feed: DataFrame) -> DataFrame:
+    """Every value that cleaning the feed reformats, fills or rejects, and every line it drops.
+
+    One row per line and column whose text is missing, can't be used or differs
+    from its clean text (for a category, in more than case).  A dropped line has
+    one more row under the column ``*``: it is quarantined, or repeats a
+    purchase of which another line is kept.
+    """
+    lines = feed.dropDuplicates(["source_file", "line_no"])
+    parsed = parse_feed_lines(lines, F.struct(*FEED_VALUES).alias("raw"))
+    kept = feed_purchases(parsed.drop("raw")).select(F.col("source_file").alias("_file"), F.col("line_no").alias("_line"), F.lit(True).alias("kept"))
+    both = parsed.join(kept, F.col("source_file").eqNullSafe(F.col("_file")) & F.col("line_no").eqNullSafe(F.col("_line")), "left")
+
+    def entry(name: str) -> Column:
+        raw, value = F.col(f"raw.{name}"), F.col(name).cast("string")
+        compared = F.upper(raw) if name == "category" else raw
+        change = (
+            F.when(raw.isNull() | raw.rlike(r"^\s*$"), "missing").when(value.isNull(), "rejected").when(compared != value, "reformatted")
+        )
+        return F.struct(F.lit(name).alias("column_name"), change.alias("change"), raw.alias("raw_value"), value.alias("clean_value"))
+
+    none = F.lit(None).cast("string")
+    dropped = F.when(F.col("reason").isNotNull(), "quarantined").when(F.col("kept").isNull(), "repeated")
+    line = F.struct(F.lit("*").alias("column_name"), dropped.alias("change"), none.alias("raw_value"), none.alias("clean_value"))
+    entries = both.select("source_file", "line_no", F.inline(F.array(*[entry(c) for c in FEED_VALUES], line)))
+    return entries.filter(F.col("change").isNotNull())
+
+
 def load_transactions(log: DataFrame, feed: DataFrame) -> DataFrame:
     """The transaction table for all analyses: clean log rows tagged 'LOG' and
     parsed feed rows tagged 'FEED'.  A transaction_id present in both sources

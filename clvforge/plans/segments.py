@@ -11,6 +11,7 @@ from ..functions.exact import pct, round_money
 from ..functions.sqltext import rr
 from ..operators.cleaning import CLEAN_CUSTOMER_MASTER_SQL
 from ..operators.profile import attach_one_row, customer_profile, max_date
+from ..operators.ranking import SortKey, with_global_position
 from . import churn, rfm, value
 
 
@@ -36,27 +37,19 @@ def sample_customers_by_segment(tx: DataFrame, as_of=None, fraction: float = 0.0
     """A stratified random sample: max(1, round(fraction x n)) customers of each segment.
 
     Customers are ordered within their segment by a seeded hash of their id,
-    a fixed pseudo-random permutation, and the first k are kept.  The filter
-    on the row number carries a literal bound (the largest k), which lets
-    Spark cut each task's rows per segment before the shuffle.
+    a fixed pseudo-random permutation, and the first are kept.  All segments
+    stand in one distributed order, so no task sorts a whole segment.
     """
-    scores = rfm.rfm_scores(tx, as_of).select("customer_id", "customer_segment")
-    sizes = scores.groupBy("customer_segment").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per segment: at most eight.
-    size_rows = sizes.collect()
-    quota = {r["customer_segment"]: max(1, int(float(fraction) * r["_n"] + 0.5)) for r in size_rows}
-    if not quota:
-        return scores.limit(0)
-    k_max = max(quota.values())
-    quotas = tx.sparkSession.createDataFrame(list(quota.items()), "customer_segment string, _k long")
     key = F.xxhash64(F.lit(seed), F.col("customer_id"))
-    w = Window.partitionBy("customer_segment").orderBy(key, F.col("customer_id"))
-    ranked = scores.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k_max)
-    return (
-        ranked.join(F.broadcast(quotas), "customer_segment")
-        .filter(F.col("_r") <= F.col("_k"))
-        .select("customer_id", "customer_segment")
-    )
+    scores = rfm.rfm_scores(tx, as_of).select("customer_id", "customer_segment").withColumn("_key", key)
+    ranked, _ = with_global_position(scores, [SortKey("customer_segment"), SortKey("_key"), SortKey("customer_id")], "_at")
+    # One row per segment: at most eight.
+    sizes = ranked.groupBy("customer_segment").agg(F.count("*").alias("n"), F.min("_at").alias("first")).collect()
+    chosen = F.lit(False)
+    for segment, n, first in sizes:
+        k = max(1, int(float(fraction) * n + 0.5))
+        chosen = chosen | (F.col("customer_segment").eqNullSafe(F.lit(segment)) & F.col("_at").between(first, first + k - 1))
+    return ranked.filter(chosen).select("customer_id", "customer_segment")
 
 
 def rfm_segment_migration(tx: DataFrame, date_1="2024-12-31", date_2="2025-12-31") -> DataFrame:

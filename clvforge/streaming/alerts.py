@@ -15,10 +15,10 @@ state per customer is bounded by the calendar, not by the number of purchases.
 An event-time timeout wakes silent customers when the watermark passes their
 earliest open decision.
 
-When the input ends (an ``availableNow`` run), ``flush_alerts`` settles the
-decisions still open against the last purchase date in the data, which is what
-a later watermark would have done.  It reads only the tail of the ingested
-table that can still hold open decisions.
+When the input ends (an ``availableNow`` run), ``current_alerts`` adds the
+decisions still open, taken as of the last purchase date in the data, to the
+alerts written.  It reads only the tail of the ingested table that can still
+hold open decisions, and writes nothing, so the stream can go on.
 """
 
 from __future__ import annotations
@@ -179,17 +179,16 @@ def tail_alerts(ingested: DataFrame, watermark: dt.date | None, cycle_days: int
     )
 
 
-def flush_alerts(spark: SparkSession, ingested: DataFrame, target: str, watermark, cycle_days: int = DEFAULT_CYCLE_DAYS):
-    """Append, as one more batch, the tail alerts not yet written (end of input)."""
-    written = sinks.committed_before(spark, target, 1 << 62, T.StructType(ALERT_SCHEMA.fields + [T.StructField(sinks.BATCH_COL, T.LongType())]))
-    tail = tail_alerts(ingested, watermark, cycle_days)
-    next_batch = 0
-    if written is not None:
-        last = written.agg(F.max(sinks.BATCH_COL).alias("b")).first()["b"]
-        next_batch = 0 if last is None else int(last) + 1
-        tail = tail.join(written.select("customer_id", "alert_date"), ["customer_id", "alert_date"], "left_anti")
-    sinks.write_batch(tail.select("customer_id", "alert_date", "last_purchase"), target, next_batch)
+def current_alerts(spark: SparkSession, ingested: DataFrame, target: str, watermark: dt.date | None, cycle_days: int = DEFAULT_CYCLE_DAYS) -> DataFrame:
+    """The alerts as of the last purchase date: those written and those the stream still holds open.
 
-
-def alerts_table(spark: SparkSession, target: str) -> DataFrame:
-    return sinks.read_table(spark, target).select("customer_id", "alert_date", "last_purchase")
+    The open ones are worked out here and not written, so a stream that goes on
+    later appends each of them once.
+    """
+    tail = tail_alerts(ingested, watermark, cycle_days).select(*ALERT_SCHEMA.names)
+    stored = T.StructType(ALERT_SCHEMA.fields + [T.StructField(sinks.BATCH_COL, T.LongType())])
+    written = sinks.committed_before(spark, target, 1 << 62, stored)
+    if written is None:
+        return tail
+    written = written.select(*ALERT_SCHEMA.names)
+    return written.unionByName(tail.join(written, ["customer_id", "alert_date"], "left_anti"))

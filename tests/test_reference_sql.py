@@ -27,6 +27,7 @@ REFERENCE = {
     "rfm_scores": rfm.RFM_SCORES_SQL,
     "monthly_revenue_trend": trends.MONTHLY_REVENUE_TREND_SQL,
     "category_affinity": affinity.CATEGORY_AFFINITY_SQL,
+    "cross_sell_recommendations": affinity.CROSS_SELL_RECOMMENDATIONS_SQL,
     "estimated_clv_min_lifespan": value.ESTIMATED_CLV_MIN_LIFESPAN_SQL,
     "never_buyers_by_channel": breakdowns.NEVER_BUYERS_BY_CHANNEL_SQL,
     "yoy_category_growth": breakdowns.YOY_CATEGORY_GROWTH_SQL,

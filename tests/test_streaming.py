@@ -5,10 +5,16 @@ arrival (smallest loaded_at) of each purchase; the expected tables are built
 independently in DuckDB from the raw purchase log.
 """
 
+import datetime as dt
+import random
+
 import duckdb
+from pyspark.sql import functions as F
 
 from clvforge import jobs
 from clvforge.functions.sqltext import dimension
+from clvforge.session import work_dir
+from clvforge.streaming import alerts, sinks
 
 
 def _first_arrivals_sql(folder):
@@ -40,3 +46,27 @@ def test_stream_profile_over_first_arrivals(spark, sf0001):
     streamed = jobs.streaming_customer_profile(spark, sf0001)
     cols = ["customer_id", "n_rows", "n_tx", "n_amounts", "revenue", "first_purchase", "last_purchase"]
     assert _sorted(streamed.select(*cols).collect()) == expected
+
+
+def test_resumed_churn_alerts_come_once(spark):
+    """A stream that stops, shows its open alerts and goes on ends with one alert per silent spell."""
+    root, day = work_dir(spark, "test-alerts"), dt.date(2020, 1, 1)
+    rng, cycle, parts = random.Random(4), 30, []
+    for part in range(3):  # each part is a later half-year
+        parts.append([(c, day + dt.timedelta(days=182 * part + rng.randrange(182))) for c in range(20) for _ in range(rng.randrange(6))])
+    seen = []
+    for batch, rows in enumerate(parts):
+        seen += rows
+        bought = spark.createDataFrame(rows, "customer_id long, transaction_date date").select(
+            F.lit(1).cast("long").alias("transaction_id"), "*", F.lit(1).cast("decimal(18,2)").alias("gross_amount"),
+            F.lit("A").alias("category"), F.lit("2020-01-01").cast("timestamp_ntz").alias("loaded_at"),
+        )
+        sinks.write_batch(bought, f"{root}/in", batch)
+        query = alerts.start_churn_alerts(spark, f"{root}/in", f"{root}/out", f"{root}/state", cycle, lateness_days=190)
+        query.awaitTermination()
+        got = alerts.current_alerts(spark, sinks.read_table(spark, f"{root}/in"), f"{root}/out", alerts.reached_watermark(query), cycle).collect()
+        ref, expected = max(d for _, d in seen), []
+        for c in range(20):
+            days = sorted({d for own, d in seen if own == c})
+            expected += [(c, d + dt.timedelta(days=cycle + 1), d) for d, after in zip(days, [*days[1:], ref]) if (after - d).days > cycle]
+        assert sorted(map(tuple, got)) == sorted(expected)
