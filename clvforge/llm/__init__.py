@@ -8,7 +8,7 @@
 * ``chat``          -- one training example per assistant turn of a conversation.
 * ``contamination`` -- passages of benchmark items inside documents.
 * ``similar``       -- groups of near-duplicate documents by Jaccard similarity.
-* ``scoring``       -- language-model score from a compact n-gram trie.
+* ``scoring``       -- language-model score from word n-grams of the whole corpus.
 * ``packing``       -- documents packed into sequences of a fixed token budget.
 
 ``queries`` holds one ``(spark, data_dir)`` entry point per operator.

@@ -1,132 +1,135 @@
-"""Language-model scores of documents from a word n-gram trie.
-
-The most frequent words of the training documents are the vocabulary; all other
-words count as one unknown word, so the probabilities of all texts add up to
-one.  N-grams over the vocabulary are counted over all training documents: each
-task counts its own texts into sorted arrays, and these are merged per segment
-of the n-grams.  The trie of a bounded number of them is sent to the executors.
-
-Beside it stands a plain word-frequency score, exact for every word.  Counts of
-the vocabulary are broadcast; a document's other words are joined with the table
-of all counts, so no frequent word makes a heavy join key.
+"""Language-model scores of documents from word n-grams of all training documents.
+
+Every word of the training documents is known and every n-gram seen
+``MIN_COUNT`` times counts, however large the corpus is.  No task and not the
+driver holds the whole model:
+
+1. The documents are stored in blocks, their words numbered within the block.
+2. Each block lists its distinct n-grams of every order, with their number of
+   uses in training documents.  They are dealt to segments by their context, so
+   a segment has all successors of a context and adds up the counts.
+3. Each segment answers every block for the n-grams that it listed, and the
+   block's documents are scored from the answers.
+
+Probabilities are interpolated with those of the next shorter context, each
+context giving way in proportion to its number of different successors.  Words
+are told apart by 64-bit hashes.  Beside the score stands a plain
+word-frequency score.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import zlib
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from .text import ASCII_LOWER, SPACED_WORD, slices
-from .trie import NgramTrie
+from .similar import _ODD, _mix
+from .text import ASCII_LOWER, SPACED_WORD
 
-ORDER = 2  # words of an n-gram
-BITS = 16  # of a word's number
-START, END, UNKNOWN, WORDS = 0, 1, 2, 3  # numbers of the marks, and of the first word
-VOCABULARY = 65_000
-MIN_COUNT = 2  # n-grams seen less often are left to backing off
-MAX_NGRAMS = 1_000_000  # of one order in the broadcast trie; the rarest go first
-SEGMENTS = 256  # into which the n-grams of one order are dealt for merging
-HELD_WORDS = 500_000  # words a task counts before it hands them on
+ORDER = 3  # words of the longest n-gram
+MIN_COUNT = 2  # n-grams of several words seen less often are left to backing off
+BLOCK_WORDS = 1 << 20
+MIN_SEGMENTS = 64  # into which the n-grams of one order are dealt; more for many blocks
+WORD_BITS = np.uint64(28)  # of an n-gram's key; the others tell its context, beside the segment
+
+START, END = 0, 1  # numbers of the marks around a text
+MARKS = ["\n", " "]  # what stands for them among the words, as no word has white space
 
 
 def words_of(text: str) -> list[str]:
     return SPACED_WORD.findall(text.translate(ASCII_LOWER))
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """How often each lower-cased word of ``text`` occurs: word, n."""
+def _store_blocks(docs: DataFrame, training: Column, path: str) -> None:
+    """Write ``docs`` in rows of about ``BLOCK_WORDS`` words: the hashes of the distinct words and the texts as their numbers."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                seen.update(words_of(text))
-                if len(seen) > HELD_WORDS:
-                    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
-                    seen.clear()
-        if seen:
-            yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = (TaskContext.get().partitionId() << 32) + np.arange(1 << 20)
 
-    return docs.select("text").na.drop().mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+        def fresh() -> tuple:
+            numbers = defaultdict(count().__next__)
+            for mark in MARKS:
+                numbers[mark]
+            return numbers, array("i"), [], [], []
 
+        def row(name: int) -> pd.DataFrame:
+            words = pd.util.hash_array(np.array(list(numbers), object), categorize=False)
+            packed = {"words": words.tobytes(), "symbols": zlib.compress(symbols.tobytes(), 1)}
+            packed |= {"doc_ids": np.array(ids, np.int64).tobytes(), "named": np.array(named, bool).tobytes(), "learnt": np.array(learnt, bool).tobytes()}
+            return pd.DataFrame([{"block": name} | packed])
 
-def numbered(texts: list[list[str]], numbers: dict[str, int]) -> np.ndarray:
-    """Rows of ``ORDER`` word numbers, one per word and one for the end of each text.
-
-    The last number is the word; before it come the words it follows, or the
-    start mark, or -1 where the text hasn't begun.
-    """
-    flat: list[int] = []
-    for own in texts:
-        flat.append(START)
-        flat += [numbers.get(w, UNKNOWN) for w in own]
-        flat.append(END)
-    symbols = np.array(flat, np.int64)
-    columns, begun = [symbols], symbols != START
-    for back in range(1, ORDER):
-        earlier = np.concatenate([np.full(back, -1), symbols[:-back]])[: len(symbols)]
-        columns.append(np.where(begun, earlier, -1))
-        begun = begun & (earlier != START)
-    return np.stack(columns[::-1], axis=1)[symbols != START]
-
-
-def _packed(rows: np.ndarray, order: int) -> np.ndarray:
-    """The last ``order`` numbers of each row in one integer, the word lowest."""
-    codes = np.zeros(len(rows), np.int64)
-    for column in range(ORDER - order, ORDER):
-        codes = codes << BITS | rows[:, column]
-    return codes
-
-
-def _merged(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, where = np.unique(codes, return_inverse=True)
-    return found, np.bincount(where, counts, len(found)).astype(np.int64)
-
-
-def train(docs: DataFrame, counts: dict[str, int], all_words: int, n_texts: int) -> NgramTrie:
-    """Build the trie from all texts; ``counts`` has the vocabulary with its number of uses."""
-    spark = docs.sparkSession
-    numbers = spark.sparkContext.broadcast({w: k for k, w in enumerate(counts, WORDS)})
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            parts: dict[int, list] = {order: [] for order in range(2, ORDER + 1)}
-            for some in slices(iter([batch])):
-                rows = numbered([words_of(t) for t in some["text"]], numbers.value)
-                for order, found in parts.items():
-                    found.append(np.unique(_packed(rows[rows[:, ORDER - order] >= 0], order), return_counts=True))
-            for order, found in parts.items() if len(batch) else ():
-                codes, n = _merged(*(np.concatenate(c) for c in zip(*found)))
-                segments = codes * 0x9E3779B1 >> 7 & SEGMENTS - 1
-                own = [segments == k for k in range(SEGMENTS)]
-                yield pd.DataFrame({"ngram": order, "segment": range(SEGMENTS), "codes": [codes[s].tobytes() for s in own], "n": [n[s].tobytes() for s in own]})
-
-    def merge(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        done, (numbers, symbols, ids, named, learnt) = 0, fresh()
         for batch in batches:
-            codes, n = _merged(*(np.concatenate([own, *(np.frombuffer(b, np.int64) for b in batch[c])]) for own, c in ((codes, "codes"), (n, "n"))))
-        yield pd.DataFrame({"ngram": key[0], "code": codes, "n": n})[n >= MIN_COUNT]
-
-    path = work_dir(spark, "ngrams")
-    parts = docs.select("text").na.drop().mapInPandas(count, "ngram int, segment int, codes binary, n binary")
-    parts.groupBy("ngram", "segment").applyInPandas(merge, "ngram int, code long, n long").write.parquet(path)
-    grams = []
-    for order in range(2, ORDER + 1):
-        stored, least = spark.read.parquet(path).filter(F.col("ngram") == order), MIN_COUNT
-        while stored.filter(F.col("n") >= least).count() > MAX_NGRAMS:
-            least *= 2
-        kept = stored.filter(F.col("n") >= least).select("code", "n").toPandas().sort_values("code")
-        grams.append((kept["code"].to_numpy(np.int64), kept["n"].to_numpy(np.float64)))
-    singles = np.zeros(1 << BITS)
-    singles[WORDS : WORDS + len(counts)] = list(counts.values())
-    singles[END], singles[UNKNOWN] = n_texts, all_words - sum(counts.values())
-    return NgramTrie(singles, grams, BITS)
+            for doc_id, has_id, learn, text in zip(batch["doc_id"], batch["named"], batch["learnt"], batch["text"]):
+                symbols.append(START)
+                symbols.extend(map(numbers.__getitem__, words_of(text)))
+                symbols.append(END)
+                ids.append(doc_id), named.append(has_id), learnt.append(learn)
+                if len(symbols) >= BLOCK_WORDS:
+                    yield row(names[done])
+                    done, (numbers, symbols, ids, named, learnt) = done + 1, fresh()
+        if ids:
+            yield row(names[done])
+
+    rows = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"), F.col("doc_id").isNotNull().alias("named"),
+        F.coalesce(training, F.lit(False)).alias("learnt"), F.coalesce("text", F.lit("")).alias("text"),
+    )
+    schema = "block long, words binary, symbols binary, doc_ids binary, named binary, learnt binary"
+    rows.mapInPandas(pack, schema).write.parquet(path)
+
+
+class Block:
+    """The texts of one stored block, and their n-grams in the order in which segments list them."""
+
+    def __init__(self, words: bytes, symbols: bytes, segments: int):
+        self.symbols, self.segments = np.frombuffer(zlib.decompress(symbols), np.int32), segments
+        self.hashes = np.frombuffer(words, np.uint64)[self.symbols]
+        starts = self.symbols == START
+        self.text = np.cumsum(starts) - 1
+        self.place = np.arange(len(starts)) - np.flatnonzero(starts)[self.text]
+
+    def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The places of all n-grams' last words, which distinct n-gram ends there, and the keys and segments of these."""
+        ends = np.flatnonzero(self.place >= max(1, order - 1))
+        context, last = np.zeros(len(ends), np.uint64), self.hashes[ends]
+        for back in range(order - 1, 0, -1):
+            context = _mix(context * _ODD + self.hashes[ends - back])
+        first, which = np.unique(_mix(context * _ODD + last), return_index=True, return_inverse=True)[1:]
+        context, last = context[first], last[first]
+        segment = ((context if order > 1 else last) % np.uint64(self.segments)).astype(np.uint16)
+        keys = context >> WORD_BITS << WORD_BITS | last >> np.uint64(64) - WORD_BITS if order > 1 else last
+        listed = np.argsort(segment, kind="stable")
+        place = np.empty(len(listed), np.int64)
+        place[listed] = np.arange(len(listed))
+        return ends, place[which], keys[listed], segment[listed]
+
+
+def answers(order: int, keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, int]:
+    """What a segment says of each n-gram listed (8 bytes), and how many different ones were seen in training.
+
+    For single words that is their count.  For others it is two numbers, a and
+    b: the probability is a + b times that after the next shorter context.
+    """
+    found, where = np.unique(keys, return_inverse=True)
+    seen = np.bincount(where, n, len(found))
+    if order == 1:
+        return seen.astype(np.int64)[where], np.count_nonzero(seen)
+    seen[seen < MIN_COUNT] = 0
+    context = np.unique(found >> WORD_BITS, return_inverse=True)[1]
+    kinds = np.bincount(context, seen > 0)
+    whole = np.bincount(context, seen) + kinds
+    share, give_way = seen / np.maximum(1, whole)[context], np.where(whole > 0, kinds / np.maximum(1, whole), 1.0)[context]
+    return np.stack([share, give_way], axis=1).astype(np.float32).view(np.int64)[:, 0][where], np.count_nonzero(seen)
 
 
 def score(docs: DataFrame, training: Column) -> DataFrame:
@@ -135,57 +138,64 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     A text is its words and one end token; null counts as empty.  Returns one
     row per row of ``docs``: doc_id, n_tokens, n_known (tokens met in training),
     train_tokens, base_score (log10 by word frequency, each count raised by 0.1)
-    and score (log10 by the trie).
+    and score (log10 by the n-grams).
     """
     spark = docs.sparkSession
-    learnt = docs.filter(training)
-    counts_path, path = work_dir(spark, "word-counts"), work_dir(spark, "scores")
-    count_words(learnt).write.parquet(counts_path)
-    counts = spark.read.parquet(counts_path)
-    n_texts = learnt.count()
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("kinds")).first()
-    train_tokens, kinds = totals["n"] + n_texts, totals["kinds"] + (n_texts > 0)
-    whole = train_tokens + 0.1 * (kinds + 1)
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()
-    vocabulary = dict(zip(top["word"], top["n"].tolist()))
-    shared = spark.sparkContext.broadcast((train(learnt, vocabulary, totals["n"], n_texts), vocabulary))
-    end_base = float(np.log10((n_texts + 0.1) / whole))
-
-    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trie, vocabulary = shared.value
-        numbers = {w: k for k, w in enumerate(vocabulary, WORDS)}
-        base = {w: float(np.log10((n + 0.1) / whole)) for w, n in vocabulary.items()}
-        for some in slices(batches):
-            texts = [words_of(t) for t in some["text"].fillna("")]
-            rows = numbered(texts, numbers)
-            # equal n-grams of these texts are looked up once; -1 is told apart by the added 1
-            first, where = np.unique(_packed(rows + 1, ORDER), return_index=True, return_inverse=True)[1:]
-            sizes = np.array([len(own) + 1 for own in texts])
-            values = np.bincount(np.repeat(np.arange(len(texts)), sizes), trie.log10(rows[first])[where], len(texts))
-            rare = [[w for w in own if w not in base] for own in texts]
-            yield pd.DataFrame(
-                {
-                    "row": some["row"],
-                    "doc_id": some["doc_id"],
-                    "n_tokens": sizes,
-                    "n_frequent": [len(own) - len(r) for own, r in zip(texts, rare)],
-                    "frequent_base": [sum(base[w] for w in own if w in base) + end_base for own in texts],
-                    "score": values,
-                    "rare": rare,
-                }
-            )
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    schema = "row long, doc_id long, n_tokens long, n_frequent long, frequent_base double, score double, rare array<string>"
-    rows.mapInPandas(rate, schema).write.parquet(path)
-    rated = spark.read.parquet(path)
-    rare = rated.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-    log = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(whole))
-    rest = rare.groupBy("row").agg(F.sum(log).alias("rare_base"), F.count("n").alias("n_rare"))
-    return rated.join(rest, "row", "left").select(
-        "doc_id", "n_tokens",
-        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + int(n_texts > 0)).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("frequent_base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
-        "score",
-    )
+    blocks_path, answers_path = work_dir(spark, "text-blocks"), work_dir(spark, "ngram-answers")
+    _store_blocks(docs, training, blocks_path)
+    blocks = spark.read.parquet(blocks_path)
+    segments = min(1 << 16, max(MIN_SEGMENTS, 1 << (blocks.count() // 2).bit_length()))
+
+    def list_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                block = Block(row.words, row.symbols, segments)
+                learnt = np.frombuffer(row.learnt, bool)[block.text]
+                for order in range(1, ORDER + 1):
+                    ends, which, keys, segment = block.ngrams(order)
+                    n = np.bincount(which, learnt[ends], len(keys)).astype(np.int32)
+                    own, first = np.unique(segment, return_index=True)
+                    bounds = list(zip(first, [*first[1:], len(keys)]))
+                    yield pd.DataFrame({"ngram": order, "segment": own.astype(np.int32), "block": row.block, "keys": [keys[a:b].tobytes() for a, b in bounds], "n": [n[a:b].tobytes() for a, b in bounds]})
+
+    def answer(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True)
+        keys, n = np.frombuffer(b"".join(rows["keys"]), np.uint64), np.frombuffer(b"".join(rows["n"]), np.int32)
+        told, kinds = answers(key[0], keys, n)
+        ends = np.cumsum(rows["keys"].map(len).to_numpy() // 8)
+        yield pd.DataFrame({"ngram": key[0], "segment": key[1], "block": rows["block"], "kinds": kinds, "seen": int(n.sum()), "told": [t.tobytes() for t in np.split(told, ends[:-1])]})
+
+    listed = blocks.select("block", "words", "symbols", "learnt").mapInPandas(list_ngrams, "ngram int, segment int, block long, keys binary, n binary")
+    listed.groupBy("ngram", "segment").applyInPandas(answer, "ngram int, segment int, block long, kinds long, seen long, told binary").write.parquet(answers_path)
+    told = spark.read.parquet(answers_path)
+    singles = told.filter("ngram = 1").groupBy("segment").agg(F.max("kinds").alias("kinds"), F.max("seen").alias("seen"))
+    kinds, train_tokens = singles.agg(F.coalesce(F.sum("kinds"), F.lit(0)), F.coalesce(F.sum("seen"), F.lit(0))).first()
+    whole, unseen = train_tokens + 0.1 * (kinds + 1), max(kinds, 1)
+
+    def rate(stored: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+        row, told = stored.iloc[0], told.sort_values(["ngram", "segment"])
+        block = Block(row["words"], row["symbols"], segments)
+        for order in range(1, ORDER + 1):
+            ends, which = block.ngrams(order)[:2]
+            said = np.frombuffer(b"".join(told["told"][told["ngram"] == order]), np.int64)[which]
+            if order == 1:
+                tokens, n, p = ends, said, np.ones(len(block.symbols))
+                p[ends] = (n + unseen / (kinds + 1)) / (train_tokens + unseen)
+            else:
+                share, give_way = said.view(np.float32).reshape(-1, 2).T
+                p[ends] = share + give_way * p[ends]
+        texts = block.text[tokens]
+        return pd.DataFrame(
+            {
+                "doc_id": np.frombuffer(row["doc_ids"], np.int64),
+                "named": np.frombuffer(row["named"], bool),
+                "n_tokens": np.bincount(texts),
+                "n_known": np.bincount(texts, n > 0).astype(np.int64),
+                "base_score": np.bincount(texts, np.log10((n + 0.1) / whole)),
+                "score": np.bincount(texts, np.log10(p[tokens])),
+            }
+        )
+
+    schema = "doc_id long, named boolean, n_tokens long, n_known long, base_score double, score double"
+    rated = blocks.groupBy("block").cogroup(told.select("block", "ngram", "segment", "told").groupBy("block")).applyInPandas(rate, schema)
+    return rated.select(F.when(F.col("named"), F.col("doc_id")).alias("doc_id"), "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score")

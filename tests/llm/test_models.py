@@ -44,8 +44,8 @@ def test_probabilities_add_up_after_every_context():
         assert abs((10 ** trie.log10(rows)).sum() - 1) < 0.01
 
 
-def test_base_score_is_exact_with_a_small_vocabulary(spark, monkeypatch):
-    monkeypatch.setattr(scoring, "VOCABULARY", 20)
+def test_base_score_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "BLOCK_WORDS", 500)
     rows = scoring.score(documents(spark), F.col("doc_id") % 4 != 0).orderBy("doc_id").collect()
     texts = [scoring.words_of(t or "") for t in odd_texts()]
     seen = Counter(w for k, own in enumerate(texts) if k % 4 for w in own)
@@ -56,3 +56,23 @@ def test_base_score_is_exact_with_a_small_vocabulary(spark, monkeypatch):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own) + 1, sum(w in seen for w in own) + 1, total)
         assert math.isclose(row.base_score, sum(rate(seen[w]) for w in own) + rate(n_texts), rel_tol=1e-9)
         assert row.score < 0
+
+
+def test_scores_use_every_repeated_ngram(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "BLOCK_WORDS", 500)
+    texts = [["<s>", *scoring.words_of(t or ""), "</s>"] for t in odd_texts()]
+    learnt = [own for k, own in enumerate(texts) if k % 4]
+    seen = Counter(tuple(own[i - k : i + 1]) for own in learnt for i in range(1, len(own)) for k in range(min(i, 2) + 1))
+    after = {}
+    for gram, n in seen.items():
+        if len(gram) == 1 or n >= 2:
+            after.setdefault(gram[:-1], {})[gram[-1]] = n
+
+    def chance(context, word):
+        known = after.get(context, {})
+        shorter = chance(context[1:], word) if context else 1 / (len(known) + 1)
+        return (known.get(word, 0) + len(known) * shorter) / (sum(known.values()) + len(known)) if known else shorter
+
+    for row, own in zip(scoring.score(documents(spark), F.col("doc_id") % 4 != 0).orderBy("doc_id").collect(), texts):
+        expected = sum(math.log10(chance(tuple(own[max(0, i - 2) : i]), own[i])) for i in range(1, len(own)))
+        assert math.isclose(row.score, expected, rel_tol=1e-5)
