@@ -1,10 +1,11 @@
 """Main text of web pages.
 
-A page's markup settles what it can: text inside an article that isn't part of
-a menu, advert, form or the like is the main text.  Pages that declare no
-article are settled by repetition within their host: the texts of all pages of
-a host are seen as one row of words, and runs of words that stand on several
-different pages are template text.  What is left between them is kept.
+A page's markup tells where its text lies: inside an article, apart from menus,
+adverts, forms and the like, or outside of all these if it declares no article.
+Template text in there is found by repetition within the host: the texts of all
+pages of a host are seen as one row of words, and runs of words that stand on a
+fair share of the host's different pages are cut.  Quotations and copied
+passages stand on a few pages only and stay.
 
 Repeated runs come from the order of all suffixes of that row.  The order is
 only needed to a depth of ``MIN_RUN`` words, since any longer repeat is the
@@ -19,10 +20,15 @@ from collections.abc import Iterator
 from html import unescape
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_RUN = 6  # words of a repeated run; a shorter block counts as a whole
+from ..session import work_dir
+
+MIN_RUN = 6  # words of a repeated run; a shorter block counts as a whole, but in an article it may be a heading and stays
+TEMPLATE_SHARE = 0.2  # of a host's different pages, and two at least, on which template text stands
+ARTICLE_PAGES = 5  # on which it stands at least, to be cut from an article: on a small host, copied passages reach the share
+BROADCAST_ROWS = 1 << 20
 
 # Elements whose text is never shown, that end with their own closing tag only.
 _HIDDEN = "script|style|noscript|template|textarea|title|iframe|svg"
@@ -103,12 +109,15 @@ def blocks(page: str) -> list[tuple[str, str]]:
 
 def _split(pages: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for batch in pages:
-        rows = []
-        for page in batch.fillna(""):
-            found = blocks(page)
-            main = [text for zone, text in found if zone == MAIN]
-            rows.append(("\n".join(main) if main else None, [t for z, t in found if z == OPEN], [t for z, t in found if z == ASIDE]))
-        yield pd.DataFrame(rows, columns=["main", "open", "aside"])
+        found = [blocks(page) for page in batch.fillna("")]
+        yield pd.DataFrame({zone: [[text for z, text in own if z == zone] for own in found] for zone in (MAIN, OPEN, ASIDE)})
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows and read them back; a short list is broadcast when joined."""
+    rows.write.parquet(path)
+    stored = rows.sparkSession.read.parquet(path)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -117,27 +126,39 @@ def extract(pages: DataFrame) -> DataFrame:
     Null html counts as empty.  Pages without a url form one host.  Copies of a
     page count as one page when repeats are looked for.
     """
-    told = F.pandas_udf(_split, "main string, open array<string>, aside array<string>").asNondeterministic()(F.col("html"))
-    parsed = pages.select("page_id", "url", told.alias("p")).select("page_id", "url", "p.*")
-    declared = parsed.filter(F.col("main").isNotNull() | (F.size("open") == 0)).select("page_id", "url", F.coalesce("main", F.lit("")).alias("text"))
-
-    host = F.lower(F.coalesce(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1), F.lit("")))
-    streams = parsed.select("page_id", "url", host.alias("host"), F.xxhash64("open", "aside").alias("page"), "main", "open", "aside")
-
-    def runs(rows: DataFrame) -> DataFrame:
-        """The first words of every suffix of the blocks ``words``."""
-        starts = F.sequence(F.lit(1), F.greatest(F.size("words") - MIN_RUN + 1, F.lit(1)))
-        return rows.select("*", F.explode(starts).alias("start")).withColumn("run", F.xxhash64(F.slice("words", F.col("start"), MIN_RUN)))
-
-    everything = streams.select("host", "page", F.explode(F.concat("open", "aside")).alias("block")).select("host", "page", F.split("block", " ").alias("words"))
-    repeated = runs(everything).groupBy("host", "run").agg(F.min("page").alias("a"), F.max("page").alias("b")).filter("a <> b").select("host", "run")
-
-    undeclared = streams.filter(F.col("main").isNull()).select("page_id", "url", "host", F.posexplode("open").alias("block_no", "block"))
-    undeclared = undeclared.withColumn("words", F.split("block", " "))
-    template = runs(undeclared).join(repeated, ["host", "run"]).groupBy("page_id", "block_no").agg(F.collect_set("start").alias("starts"))
-    joined = undeclared.join(template, ["page_id", "block_no"], "left")
-    inside = lambda k: F.exists(F.coalesce("starts", F.array().cast("array<int>")), lambda s: (k + 1 >= s) & (k + 1 < s + MIN_RUN))
-    kept = joined.select("page_id", "url", "block_no", F.array_join(F.filter("words", lambda _, k: ~inside(k)), " ").alias("block"))
-    lines = F.array_sort(F.collect_list(F.when(F.col("block") != "", F.struct("block_no", "block"))))
-    settled = kept.groupBy("page_id", "url").agg(F.array_join(F.transform(lines, lambda x: x["block"]), "\n").alias("text"))
-    return declared.unionByName(settled).withColumn("n_chars", F.length("text").cast("long"))
+    root = work_dir(pages.sparkSession, "pages")
+    told = F.pandas_udf(_split, "main array<string>, open array<string>, aside array<string>").asNondeterministic()(F.col("html"))
+    host = F.xxhash64(F.lower(F.coalesce(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1), F.lit(""))))
+    parsed = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", host.alias("host"), told.alias("p"))
+    parsed.select("row", "page_id", "url", "host", "p.*").withColumn("page", F.xxhash64("main", "open", "aside")).write.parquet(f"{root}/blocks")
+    parsed = pages.sparkSession.read.parquet(f"{root}/blocks")
+
+    declared = F.size("main") > 0
+    hosts = parsed.select("host", "page").distinct().groupBy("host").count().filter("count > 1")
+    hosts = _stored(hosts.select("host", F.greatest(F.lit(2), F.ceil(F.col("count") * TEMPLATE_SHARE)).alias("need")), f"{root}/hosts")
+
+    # the first words of every suffix; blocks of the text itself come first and have its block numbers
+    body = F.when(declared, F.col("main")).otherwise(F.col("open"))
+    rest = F.when(declared, F.concat("open", "aside")).otherwise(F.col("aside"))
+    split = parsed.join(hosts, "host").select("row", "host", "page", "need", declared.alias("declared"), F.size(body).alias("n_body"), F.posexplode(F.concat(body, rest)).alias("block_no", "block"))
+    split = split.withColumn("words", F.split("block", " ")).filter(~F.col("declared") | (F.col("block_no") >= F.col("n_body")) | (F.size("words") >= MIN_RUN))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - MIN_RUN + 1, F.lit(1)))
+    runs = split.select("*", F.explode(starts).alias("start")).withColumn("run", F.xxhash64("host", F.slice("words", F.col("start"), MIN_RUN)))
+    runs = runs.select("row", "page", "need", "declared", (F.col("block_no") < F.col("n_body")).alias("in_text"), "block_no", "start", "run")
+
+    # only runs that stand in enough places can stand on enough pages
+    frequent = _stored(runs.groupBy("run").agg(F.count("*").alias("n"), F.first("need").alias("least")).filter("n >= least").select("run"), f"{root}/frequent")
+    spread = runs.join(frequent, "run").select("run", "page", "need").distinct().groupBy("run").agg(F.count("*").alias("n"), F.first("need").alias("least"))
+    template = _stored(spread.filter("n >= least").select("run", "n"), f"{root}/template")
+
+    cut = runs.filter("in_text").join(template, "run").filter(~F.col("declared") | (F.col("n") >= ARTICLE_PAGES)).groupBy("row", "block_no").agg(F.collect_set("start").alias("starts"))
+    cut = cut.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("block_no", "starts"))).alias("cut"))
+
+    def left_over(block: Column, block_no: Column) -> Column:
+        starts = F.element_at("cut", block_no)
+        inside = lambda k: F.exists(starts, lambda s: (k + 1 >= s) & (k + 1 < s + MIN_RUN))
+        return F.when(starts.isNull(), block).otherwise(F.array_join(F.filter(F.split(block, " "), lambda _, k: ~inside(k)), " "))
+
+    settled = parsed.select("row", "page_id", "url", body.alias("body")).join(cut, "row", "left")
+    text = F.array_join(F.array_remove(F.transform("body", left_over), ""), "\n")
+    return settled.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -140,6 +140,14 @@ def test_page_text_with_and_without_an_article(spark):
     assert got == {1: "A & B\nFirst line bold", 2: "Only this page says so.", 3: "Another story altogether.", 4: "", 5: ""}
 
 
+def test_only_text_on_many_pages_of_a_host_is_template_text(spark):
+    quote, plea = "to be or not to be that is the question", "please support our work with a small gift today"
+    page = lambda k: f"Story {k} begins. {quote if k < 2 else k} and it ends {k}."
+    pages = [(k, f"http://b.example/{k}", f"<p>{page(k)}</p><p>{plea}</p>" if k % 2 else f"<article><h2>Summary</h2><p>{page(k)}</p><p>{plea}</p></article>") for k in range(12)]
+    got = {r.page_id: r.text for r in html.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {k: page(k) if k % 2 else f"Summary\n{page(k)}" for k in range(12)}
+
+
 def test_rendered_turns_give_back_their_texts(spark):
     # made-up turns full of control strings and backslashes
     turns = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", r"\<|end|>\\ <<|||>"), (1, 2, None, None), (1, 3, "assistant", ""), (2, 0, "user", "no reply")]
