@@ -3,20 +3,20 @@
 Two documents are linked when the Jaccard similarity of their sets of runs is
 at least ``PERCENT`` percent.  The join is exact and never compares all pairs:
 
-1. Runs are put in one order for all documents, those that are common in the
-   corpus last.  Two linked documents then share one of the first quarter of
+1. Equal sets count as one, under one of their documents.  Runs are put in one
+   order for all documents, those that are common in the corpus last.  Two linked documents then share one of the first quarter of
    their runs, so only these are shuffled, and documents meeting at one are
    looked at together.
 2. Each document has a hashed bitmap of its set.  Bits that one set has and the
    other lacks bound their overlap from above.  Documents that may reach the
    limit, given their sizes, are joined to a candidate group.
-3. Equal sets count as one, and the sets of a candidate group come together in
-   a tile.  A large group is cut into bands of similar size, and only bands
-   whose sizes allow a link share a tile.  There the bitmaps come first again
-   and the sorted sets of the remaining pairs are intersected.
+3. The sets of a candidate group come together in a tile.  There the bitmaps
+   come first again and the sorted sets of the remaining pairs are intersected.
 
-In steps 2 and 3 documents that are already connected aren't compared again, so
-a group of copies costs a comparison per copy and not one per pair.
+Many documents that meet at one run, and large candidate groups, are cut into
+bands of similar size, and only bands whose sizes allow a link share a tile, so
+no task holds a whole large group.  In steps 2 and 3 documents that are already
+connected aren't compared again.
 """
 
 from __future__ import annotations
@@ -165,7 +165,10 @@ def connect(sizes: np.ndarray, maps: list[np.ndarray], sets: list[np.ndarray] |
 
 
 def _possible_links(docs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Edges (a, b) that join all documents whose sets may be linked, going by their bitmaps."""
+    """Edges (a, b) that join all documents whose sets may be linked, going by their bitmaps.
+
+    ``docs`` has one document of each set.
+    """
     shared = _commonness(docs)
 
     def first_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -216,6 +219,12 @@ def _possible_links(docs: DataFrame, sizes: DataFrame) -> DataFrame:
 
     rows = docs.select("doc_id", "text").na.drop().mapInPandas(first_runs, "run long, doc_id long")
     met = rows.repartition("run").sortWithinPartitions("run", "doc_id").mapInPandas(meetings, "meeting long, doc_id long").distinct()
+    path = work_dir(docs.sparkSession, "meetings")
+    met.join(sizes.select("doc_id", "n_runs"), "doc_id").write.parquet(path)
+    met = docs.sparkSession.read.parquet(path)
+    large = F.broadcast(met.groupBy("meeting").agg(F.sum("n_runs").alias("all_runs")).filter(F.col("all_runs") > TILE_RUNS).select("meeting"))
+    tiled = _tiles(met.join(large, "meeting", "left_semi").withColumnRenamed("meeting", "candidates")).select(F.col("tile").alias("meeting"), "doc_id")
+    met = met.join(large, "meeting", "left_anti").select("meeting", "doc_id").unionByName(tiled)
     known = met.join(sizes.select("doc_id", "n_runs", "bitmap"), "doc_id")
     return known.repartition("meeting").sortWithinPartitions("meeting", "n_runs").mapInPandas(join, "a long, b long").distinct()
 
@@ -264,7 +273,12 @@ def group_similar(docs: DataFrame) -> DataFrame:
     sizes = spark.read.parquet(f"{root}/sizes")
     # equal sets are one from here on, under their least doc_id
     distinct = sizes.filter("n_runs > 0").groupBy("n_runs", "p", "q").agg(F.min("doc_id").alias("first"))
-    candidates = connected_components(_possible_links(docs.select(F.col("doc_id").cast("long"), "text"), sizes))
+    copies = sizes.join(distinct, F.col("doc_id") == F.col("first"), "left_anti").select("doc_id")
+    copies.write.parquet(f"{root}/copies")
+    copies = spark.read.parquet(f"{root}/copies")
+    if copies.count() <= BROADCAST_ROWS:
+        copies = F.broadcast(copies)
+    candidates = connected_components(_possible_links(docs.select(F.col("doc_id").cast("long"), "text").join(copies, "doc_id", "left_anti"), sizes))
     members = distinct.join(candidates, F.col("first") == F.col("id")).select(F.col("first").alias("doc_id"), "n_runs", F.col("component").alias("candidates"))
     _tiles(members).write.parquet(f"{root}/tiles")
     tiles = spark.read.parquet(f"{root}/tiles")

@@ -130,6 +130,13 @@ def test_groups_match_all_pairs(spark, monkeypatch, tile_runs):
     assert [(r.n_runs, r.component_id) for r in rows] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_copies_are_compared_once(spark, monkeypatch):
+    given, find = [], similar._possible_links
+    monkeypatch.setattr(similar, "_possible_links", lambda docs, sizes: given.append(docs.count()) or find(docs, sizes))
+    rows = similar.group_similar(documents(spark, ["a b c d e f g"] * 50 + ["h i j k l m"])).collect()
+    assert given == [2] and {(r.doc_id, r.component_id) for r in rows} == {(k, 0) for k in range(50)} | {(50, 50)}
+
+
 def test_page_text_with_and_without_an_article(spark):
     menu = "<div>Home News Sport Weather Travel Shop Contact</div>"
     pages = [
