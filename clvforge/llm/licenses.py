@@ -3,9 +3,10 @@
 Every run of three words of a document is joined with the same runs of the
 template notices.  A match at document word ``d`` and template word ``t`` votes
 for the diagonal ``d - t``, the word at which the whole notice would start.
-Votes are counted per diagonal, neighbouring diagonals are merged (a word put
-in or left out moves the rest of a notice to the next one), and the words found
-there are compared with the template.
+Votes are counted per diagonal and neighbouring diagonals are merged (a word put
+in or left out moves the rest of a notice to the next one).  Votes only propose
+a place: the words found there are compared with the template's, and those that
+name a license must be the same.
 
 Only DataFrame functions are used.  The templates are a fixed list, so their
 side of the join is broadcast; document words are joined as they are split and
@@ -21,8 +22,10 @@ from .text import alnum_words, count_alnum_words
 
 GRAM = 3  # words
 MAX_SHIFT = 3  # words by which diagonals of one notice may differ
-MIN_MATCHED = 0.85  # of a notice's runs of words, over all its diagonals
-MIN_SIMILARITY = 0.7  # of the words on its best diagonal, by edit distance
+MIN_SIMILARITY = 0.85  # of a notice's words, by edit distance
+
+# Words that tell licenses apart, so a notice that lacks one or has another is a different one.
+NAMING = "mit apache gnu general lesser library affero free mozilla creative commons attribution sharealike noncommercial noderivatives noderivs domain 0 1 2 3 4".split()
 
 # Phrases that name a license wherever their words stand side by side.
 PHRASES = [
@@ -62,7 +65,7 @@ def _grams(rows: DataFrame, at: str, gram: str) -> DataFrame:
 
 
 def find_places(docs: DataFrame) -> DataFrame:
-    """Every verified notice: doc_id, label, exact, start (word, from 0), and as similarity its matched share.
+    """Every verified notice: doc_id, label, exact, start (word, from 0), and as similarity the share of its words that are unchanged.
 
     ``docs`` needs doc_id and text; null text has no words.  Equal rows count once.
     """
@@ -70,7 +73,7 @@ def find_places(docs: DataFrame) -> DataFrame:
     wanted = _grams(notes, "t", "gram").select("template", "label", "exact", "t", "gram", F.col("words").alias("notice"))
     found = _grams(docs.select("doc_id", alnum_words(F.col("text")).alias("words")), "d", "gram").join(F.broadcast(wanted), "gram")
     start = F.greatest(F.col("d") - F.col("t"), F.lit(0))
-    votes = found.select("doc_id", "template", "label", "exact", "notice", "t", (F.col("d") - F.col("t")).alias("diagonal"), F.slice("words", start + 1, F.size("notice")).alias("span"))
+    votes = found.select("doc_id", "template", "label", "exact", "notice", "t", (F.col("d") - F.col("t")).alias("diagonal"), F.slice("words", start + 1, F.size("notice") + MAX_SHIFT).alias("span"))
     diagonals = votes.groupBy("doc_id", "template", "diagonal").agg(
         F.collect_set("t").alias("matched"), *[F.first(c).alias(c) for c in ("label", "exact", "notice", "span")]
     )
@@ -78,15 +81,24 @@ def find_places(docs: DataFrame) -> DataFrame:
     order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1, -1_000_000).over(order) > MAX_SHIFT)
     groups = diagonals.withColumn("apart", apart).withColumn("notice_no", F.sum(F.col("apart").cast("int")).over(order))
-    best = F.struct(F.size("matched"), -F.col("diagonal"), "label", "exact", "notice", "span", "diagonal")
-    merged = groups.groupBy("doc_id", "template", "notice_no").agg(F.max(best).alias("m"), F.array_distinct(F.flatten(F.collect_list("matched"))).alias("matched"))
-    merged = merged.select("doc_id", F.size("matched").alias("matched"), "m.label", "m.exact", "m.notice", "m.span", "m.diagonal")
-    joined = [F.array_join(c, " ") for c in ("notice", "span")]
-    alike = 1 - F.levenshtein(*joined) / F.greatest(*[F.length(c) for c in joined])
-    share = F.col("matched") / (F.size("notice") - GRAM + 1)
-    verified = F.when(F.col("exact"), F.col("notice") == F.col("span")).otherwise((share >= MIN_MATCHED) & (alike >= MIN_SIMILARITY))
+    # the notice starts on the diagonal of its first words
+    first = F.struct(F.array_min("matched"), "diagonal", "label", "exact", "notice", "span")
+    merged = groups.groupBy("doc_id", "template", "notice_no").agg(F.min(first).alias("m"), F.size(F.array_distinct(F.flatten(F.collect_list("matched")))).alias("matched"))
+    # a changed word costs up to GRAM runs
+    changes = F.floor(F.size("notice") * (1 - MIN_SIMILARITY) + 1e-9)
+    proposed = merged.select("doc_id", "matched", "m.*").filter(F.col("matched") >= F.greatest(F.lit(1), F.size("notice") - GRAM + 1 - GRAM * changes))
+    # each word as one letter, so that the edit distance counts words
+    letters = lambda words: F.array_join(F.transform(words, lambda w: F.char(F.array_position("kinds", w) + 32)), "")
+    names = F.array(*map(F.lit, NAMING))
+    same_names = lambda span: F.array_sort(F.array_intersect(span, names)) == F.array_sort(F.array_intersect("notice", names))
+    ends = F.sequence(F.greatest(F.lit(1), F.size("notice") - MAX_SHIFT), F.size("notice") + MAX_SHIFT)
+    spans = F.filter(F.transform(ends, lambda n: F.slice("span", 1, n)), same_names)
+    changed = F.array_min(F.transform(spans, lambda span: F.levenshtein(letters("notice"), letters(span))))
+    exact = F.col("notice") == F.slice("span", F.lit(1), F.size("notice"))
+    alike = F.when(F.col("exact"), F.when(exact, 1.0)).otherwise(1 - changed / F.size("notice"))
     return (
-        merged.withColumn("similarity", share).filter(verified)
+        proposed.withColumn("kinds", F.array_distinct(F.concat("notice", "span"))).withColumn("similarity", alike)
+        .filter(F.col("exact") | (F.col("similarity") >= MIN_SIMILARITY)).filter(F.col("similarity").isNotNull())
         .select("doc_id", "label", "exact", F.greatest("diagonal", F.lit(0)).cast("long").alias("start"), "similarity")
     )
 
@@ -96,7 +108,7 @@ def scan(docs: DataFrame) -> DataFrame:
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the
     phrases in ``PHRASES``; ``labels`` adds the notices found by similarity and
-    ``score`` is the matched share of the best one, 0 without any.
+    ``score`` is the similarity of the best one, 0 without any.
     """
     exact = lambda c: F.when(F.col("exact"), F.col(c))
     per_doc = find_places(docs).groupBy("doc_id").agg(

@@ -113,6 +113,15 @@ def test_license_phrases_and_changed_notices(spark):
     assert rows[5].labels == "mit" and 0.85 <= rows[5].score < 1
 
 
+def test_notices_with_one_inner_word_replaced(spark):
+    long = [(label, text.split()) for label, text in licenses.NOTICES if len(text.split()) >= 7]
+    cases = [(label, " ".join([*own[:k], "other", *own[k + 1 :]])) for label, own in long for k in range(1, len(own) - 1) if own[k] not in licenses.NAMING]
+    rows = licenses.scan(documents(spark, [f"see here {text} and more" for _, text in cases])).orderBy("doc_id").collect()
+    assert [(r.labels, text) for r, (_, text) in zip(rows, cases)] == cases
+    others = ["licensed under the gnu lesser general public license", "licensed under a creative commons attribution noderivs"]
+    assert [r.labels for r in licenses.scan(documents(spark, others)).collect()] == ["", ""]
+
+
 @pytest.mark.parametrize("tile_runs", [similar.TILE_RUNS, 300])
 def test_groups_match_all_pairs(spark, monkeypatch, tile_runs):
     monkeypatch.setattr(similar, "TILE_RUNS", tile_runs)
