@@ -17,12 +17,23 @@ MIN_LANGUAGE_SCORE = 0.5
 BROADCAST_IDS = 1 << 20
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents that ``ids`` (doc_id) lists; a short list is broadcast."""
-    path = work_dir(docs.sparkSession, "kept-ids")
-    ids.write.parquet(path)
-    stored = docs.sparkSession.read.parquet(path)
-    return docs.join(F.broadcast(stored) if stored.count() <= BROADCAST_IDS else stored, "doc_id", "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents, stored with a key of their own in ``_row``, as doc_id may be null or repeated."""
+    path = work_dir(docs.sparkSession, "keyed")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _only(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents that ``rows`` (_row) lists; a short list is broadcast."""
+    path = work_dir(keyed.sparkSession, "kept-rows")
+    rows.write.parquet(path)
+    stored = keyed.sparkSession.read.parquet(path)
+    return keyed.join(F.broadcast(stored) if stored.count() <= BROADCAST_IDS else stored, "_row", "left_semi").drop("_row")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,14 +48,19 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates."""
-    return _only(docs, similar.group_similar(docs).filter("doc_id = component_id").select("doc_id"))
+    """Keep the document with the least doc_id of every group of near-duplicates."""
+    keyed = _keyed(docs)
+    groups = similar.group_similar(_by_key(keyed)).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return _only(keyed, first.select("_row"))
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that aren't contaminated with benchmark items."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _only(docs, contamination.decontaminate(docs, benchmark).filter("not contaminated").select("doc_id"))
+    keyed = _keyed(docs)
+    return _only(keyed, contamination.decontaminate(_by_key(keyed), benchmark).filter("not contaminated").select(F.col("doc_id").alias("_row")))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
