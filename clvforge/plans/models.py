@@ -192,13 +192,14 @@ def kmeans_features(scores: DataFrame) -> DataFrame:
     return joined.select("customer_id", *scaled)
 
 
-def customer_kmeans_segments(scores: DataFrame, k: int = 5, seed: int = 42, max_rounds: int = 100) -> DataFrame:
+def customer_kmeans_segments(scores: DataFrame, k: int = 5, seed: int = 42, max_rounds: int = 1000) -> DataFrame:
     """k-means clusters of customers on standardized log RFM features.
 
     Spark ML's k-means|| gives the starting centres; Lloyd rounds then run to
     a fixed point (no assignment changes), where each centre is exactly the
     mean of its members.  Each round is one distributed aggregate; only the
-    k centres travel to the driver.
+    k centres travel to the driver.  Raises ``RuntimeError`` if ``max_rounds``
+    don't reach it.
     """
     feats = kmeans_features(scores).persist()
     vec = VectorAssembler(inputCols=["f0", "f1", "f2"], outputCol="features").transform(feats)
@@ -223,6 +224,8 @@ def customer_kmeans_segments(scores: DataFrame, k: int = 5, seed: int = 42, max_
             centres = new
             break
         centres = new
+    else:
+        raise RuntimeError(f"k-means centres still move after {max_rounds} rounds")
     out = assign(feats, centres).select("customer_id", "cluster", F.sqrt("_d2").alias("distance"))
     return out
 
