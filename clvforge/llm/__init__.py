@@ -10,6 +10,9 @@
 * ``similar``       -- groups of near-duplicate documents by Jaccard similarity.
 * ``scoring``       -- language-model score from word n-grams of the whole corpus.
 * ``packing``       -- documents packed into sequences of a fixed token budget.
+* ``whitening``     -- embeddings turned into uncorrelated components of variance one.
+* ``repair``        -- conversations brought back to a sound order of roles by the cheapest edits.
+* ``repeats``       -- passages cut that stand earlier in the corpus.
 
 ``queries`` holds one ``(spark, data_dir)`` entry point per operator.
 """

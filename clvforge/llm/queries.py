@@ -1,6 +1,6 @@
 """One entry point per text operator, taking ``(spark, data_dir)``.
 
-``data_dir`` holds ``documents``, ``pages``, ``conversations`` and ``benchmark``
+``data_dir`` holds ``documents``, ``pages``, ``conversations``, ``embeddings`` and ``benchmark``
 as ``<name>.parquet``.  Each function runs its operator over the whole table and
 returns the full result.  Vocabulary files come from the folder that the
 environment variable TOKENIZER_DIR names.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from . import chat, contamination, html, language, licenses, packing, quality, scoring, similar, tokenfile
+from . import chat, contamination, html, language, licenses, packing, quality, repair, repeats, scoring, similar, tokenfile, whitening
 from .text import in_fold
 from .tokens import vocabulary_path
 
@@ -126,3 +126,57 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packing.pack_documents(read(spark, data_dir, "documents"), vocabulary_path("word_bpe_49k.json"))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings whitened: their first 32 uncorrelated components of variance one."""
+    return whitening.whitened_components(read(spark, data_dir, "embeddings"))
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that stand earlier in the corpus: how much went and a digest of the rest."""
+    return repeats.cut_repeats(read(spark, data_dir, "documents")).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Repair the roles of all conversations and sum up each: its faults, the edits and a digest of what it says now.
+
+    ``conversations`` (conv_id) lists those to report, as one may have lost all its turns.
+    """
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    costs = {"K": 0, "D": repair.DELETE, "R": repair.REROLE, "I": repair.INSERT}
+
+    def sum_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        conv, told, audit, text, turn, initial = None, None, [], None, None, None
+        row = lambda: [conv, *(told[c] for c in counts), "".join(audit), text.hexdigest()]
+        for batch in batches:
+            done = []
+            for r in batch.itertuples(index=False):
+                if told is None or r.conv_id != conv:
+                    if told:
+                        done.append(row())
+                    conv, told, audit, text, turn, initial = r.conv_id, dict.fromkeys(counts, 0), [], hashlib.sha256(), None, None
+                    opening = ""
+                audit.append(r.edit)
+                told["cost"] += costs[r.edit] + (repair.TRUNCATED if r.fault == "truncated" and r.edit != "D" else 0)
+                if r.fault:
+                    told[r.fault] += 1
+                if r.edit != "I":
+                    told["illegal"] += initial is not None and initial + r.role[:1] not in ("su", "ua", "au")
+                    initial = r.role[:1]
+                    if r.turn == r.turn:  # not null
+                        told["gaps"] += max(0, int(r.turn - turn) - 1) if turn is not None else 0
+                        turn = r.turn
+                if r.edit != "D":
+                    text.update(f"{opening}{r.new_role}:{r.text}".encode())
+                    opening = "\n"
+            yield pd.DataFrame(done, columns=columns)
+        if told:
+            yield pd.DataFrame([row()], columns=columns)
+
+    columns = ["conv_id", *counts, "audit", "repaired_sha256"]
+    schema = ", ".join(["conv_id long", *(f"{c} long" for c in counts), "audit string", "repaired_sha256 string"])
+    repaired = repair.repair(turns).repartition("conv_id").sortWithinPartitions("conv_id", "place", "step")
+    summed = repaired.select("conv_id", "edit", "new_role", "turn", "role", "text", "fault").mapInPandas(sum_up, schema)
+    empty = {**dict.fromkeys(counts, 0), "audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    return conversations.select("conv_id").distinct().join(summed, "conv_id", "left").na.fill(empty)
