@@ -90,10 +90,12 @@ def _meet(one: np.ndarray, two: np.ndarray, doc: np.ndarray, start: np.ndarray,
     rank = np.empty(len(rows), np.int64)
     rank[np.lexsort([prints, ids])] = np.arange(len(rows))
     order = np.lexsort([start, rank[doc], two, one])
-    one, two, doc, start = one[order], two[order], doc[order], start[order]
-    again = (np.diff(one) == 0) & (np.diff(two) == 0)
-    later = np.concatenate([[False], again])[: len(one)]
-    met = np.concatenate([again, [False]])[: len(one)] if earliest_too else np.zeros(len(one), bool)
+    again = (np.diff(one[order]) == 0) & (np.diff(two[order]) == 0)
+    later, met = np.zeros(len(order), bool), np.zeros(len(order), bool)
+    later[order[1:]] = again
+    if earliest_too:
+        met[order[:-1]] = again
+    # rows keep the order of the documents, in which they compress much better than in that of the hashes
     kept = pd.DataFrame({"one": one, "two": two, "met": met, "doc_id": ids[doc], "print": prints[doc], "start": start, "places": 1})[~later]
     at = np.unique((doc[later].astype(np.int64) << 32) + start[later])
     first = np.flatnonzero(np.diff(at, prepend=-2) != 1)
