@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import cleaning
+from .operators import cleaning, formats
 from .operators.profile import customer_profile as _profile
 from .plans import acquisition, breakdowns, cadence, churn, concentration, movement, overview, profit, quality, rfm, segments, trends, value
 from .session import work_dir
@@ -586,3 +586,30 @@ def purchase_fact_table(spark, data_dir, out_dir=None):
     out_dir = out_dir or work_dir(spark, "tables")
     transactions = load_transactions(spark, data_dir, out_dir).drop("loaded_at")
     return _store(facts.purchase_fact_table(transactions, customer_master_history(spark, data_dir)), "purchase_facts", out_dir)
+
+
+def estimated_purchase_costs(spark, data_dir):
+    """The costs of every purchase, estimated where none were posted."""
+    from .plans import costing
+
+    return costing.estimated_purchase_costs(clean_tx(spark, data_dir), raw(spark, data_dir, "purchase_costs"))
+
+
+def double_counted_purchases(spark, data_dir):
+    """Uploaded purchases that probably stand in the log as well."""
+    from .plans import overlap
+
+    uploaded, _ = cleaning.clean_purchase_feed(raw(spark, data_dir, "purchase_feed"))
+    return overlap.double_counted_purchases(clean_tx(spark, data_dir), uploaded)
+
+
+def feed_text_formats(spark, data_dir, out_dir=None):
+    """The formats in which the uploaded files write each column; the values that break them are written beside the result."""
+    out_dir, keys, columns = out_dir or work_dir(spark, "tables"), ["source_file", "line_no"], list(cleaning.FEED_VALUES)
+    lines = raw(spark, data_dir, "purchase_feed").dropDuplicates(keys)
+    learnt = {c: [] for c in columns}
+    for row in formats.learn_formats(lines, columns).collect():
+        learnt[row.column_name].append(row.format)
+    found, broken = formats.compare_with_formats(lines, keys, learnt)
+    _store(broken, "feed_format_breaks", out_dir)
+    return _store(found, "feed_formats", out_dir)

@@ -8,7 +8,7 @@ import pytest
 
 from clvforge import jobs
 from clvforge.operators import cleaning, profile
-from clvforge.plans import acquisition, affinity, breakdowns, cadence, churn, concentration, movement, overview, profit, quality, rfm, segments, trends, value
+from clvforge.plans import acquisition, affinity, breakdowns, cadence, churn, concentration, costing, movement, overlap, overview, profit, quality, rfm, segments, trends, value
 
 REFERENCE = {
     "customer_overview": overview.CUSTOMER_OVERVIEW_SQL,
@@ -77,6 +77,8 @@ REFERENCE = {
     "channel_profit_and_loss": profit.CHANNEL_PROFIT_AND_LOSS_SQL,
     "customer_base_movement": movement.CUSTOMER_BASE_MOVEMENT_SQL,
     "revenue_restatements": movement.REVENUE_RESTATEMENTS_SQL,
+    "estimated_purchase_costs": costing.ESTIMATED_PURCHASE_COSTS_SQL,
+    "double_counted_purchases": overlap.DOUBLE_COUNTED_PURCHASES_SQL,
 }
 
 TABLES = ["buyers", "purchases", "purchase_feed", "churn_outcomes", "channel_spend", "purchase_costs"]
