@@ -498,13 +498,13 @@ def category_affinity(spark, data_dir):
 
 def streaming_churn_alerts(spark, data_dir):
     from .session import work_dir
-    from .streaming import alerts, sinks
+    from .streaming import alerts
 
     ingested = _run_purchase_ingest(spark, data_dir)
     base = work_dir(spark, "churn-alerts")
     q = alerts.start_churn_alerts(spark, ingested, f"{base}/alerts", f"{base}/_checkpoint")
     q.awaitTermination()
-    return alerts.current_alerts(spark, sinks.read_table(spark, ingested), f"{base}/alerts", alerts.reached_watermark(q))
+    return alerts.current_alerts(spark, spark.read.parquet(ingested), f"{base}/alerts", alerts.reached_watermark(q))
 
 
 def probabilistic_clv(spark, data_dir):

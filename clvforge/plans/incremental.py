@@ -1,7 +1,9 @@
 """Incremental customer profile: merge each load day of purchases into a ledger of changes.
 
 A batch is the purchase rows loaded on one day (its key is that day as
-``yyyymmdd``); batches are committed in day order.  The table folder holds
+``yyyymmdd``); batches are committed in day order.  Rows that reach the log after
+their day was merged go into the next batch, which takes the next day's key if no
+later day has rows yet.  The table folder holds
 
 * ``tx/since=<key>/`` -- the winning versions of every purchase in the batches
   that one run prepared, from the first of them on; needed when a later batch
@@ -21,6 +23,8 @@ committed by itself.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +40,7 @@ STATE_SCHEMA = T.StructType([
     T.StructField("gross_amount", T.DecimalType(18, 2)),
     T.StructField("loaded_at", T.TimestampNTZType()),
 ])
+STORED_SCHEMA = T.StructType([*STATE_SCHEMA, T.StructField(BATCH, T.LongType()), T.StructField("since", T.LongType())])
 CHANGES_SCHEMA = "customer_id bigint, transaction_date date, n_rows bigint, n_amounts bigint, revenue decimal(28,2), batch bigint, since bigint"
 
 
@@ -94,25 +99,41 @@ def current_profile(spark: SparkSession, table: str) -> DataFrame:
 
 # --- the merge -----------------------------------------------------------------
 
+def waiting_rows(spark: SparkSession, table: str, purchases: DataFrame) -> DataFrame:
+    """The rows of ``purchases`` that no committed batch holds, each with its batch.
+
+    The log grows in order of ``loaded_at``, so only the latest merged load day
+    can have gained rows; these are compared with what was merged of that day.
+    """
+    rows, merged = purchases.select(*STATE_COLUMNS, load_day_key().alias(BATCH)), committed_batches(spark, table)
+    if not merged:
+        return rows
+    stored = _committed(spark, f"{table}/tx", STORED_SCHEMA, merged).select("transaction_id", "loaded_at", load_day_key().alias("day"))
+    latest = stored.agg(F.max("day")).first()[0] or 0
+    known = stored.filter(F.col("day") == latest).groupBy(F.col("transaction_id").alias("known_id")).agg(F.max("loaded_at").alias("known_at"))
+    same_day = rows.filter(F.col(BATCH) == latest)
+    new = same_day.join(known, (F.col("transaction_id") == F.col("known_id")) & (F.col("loaded_at") <= F.col("known_at")), "left_anti")
+    following = dt.datetime.strptime(str(merged[-1]), "%Y%m%d") + dt.timedelta(days=1)
+    waiting = rows.filter(F.col(BATCH) > latest).unionByName(new)
+    return waiting.withColumn(BATCH, F.greatest(BATCH, F.lit(int(following.strftime("%Y%m%d"))).cast("bigint")))
+
+
 def pending_batches(spark: SparkSession, table: str, purchases: DataFrame) -> list[int]:
-    """Load days of ``purchases`` after the last committed batch, in order.
+    """The batches of ``purchases`` that wait to be merged, in order.
 
     One number per load day reaches the driver: a decade of daily loads is a
     few thousand keys, whatever the volume of each day.
     """
-    last = max(committed_batches(spark, table), default=0)
-    days = purchases.select(load_day_key().alias("k")).distinct().filter(F.col("k") > last)
-    return sorted(r["k"] for r in days.collect())
+    return sorted(r[BATCH] for r in waiting_rows(spark, table, purchases).select(BATCH).distinct().collect())
 
 
 def prepare_batches(spark: SparkSession, table: str, purchases: DataFrame, first: int) -> None:
-    """Write the purchase versions and the changes of every load day from ``first`` on."""
-    waiting = purchases.select(*STATE_COLUMNS, load_day_key().alias(BATCH)).filter(F.col(BATCH) >= first)
+    """Write the purchase versions and the changes of every waiting batch, of which ``first`` is the earliest."""
+    waiting = waiting_rows(spark, table, purchases)
     latest_version(waiting, ["transaction_id", BATCH], "loaded_at").write.mode("overwrite").parquet(f"{table}/tx/since={first}")
 
-    stored = T.StructType([*STATE_SCHEMA, T.StructField(BATCH, T.LongType())])
-    new = spark.read.schema(stored).parquet(f"{table}/tx/since={first}")
-    before = _committed(spark, f"{table}/tx", T.StructType([*stored, T.StructField("since", T.LongType())]), committed_batches(spark, table))
+    new = spark.read.schema(T.StructType(STORED_SCHEMA.fields[:-1])).parquet(f"{table}/tx/since={first}")
+    before = _committed(spark, f"{table}/tx", STORED_SCHEMA, committed_batches(spark, table))
     sent_before = before.drop("since").join(new.select("transaction_id"), "transaction_id", "left_semi")
     versions = new.unionByName(latest_version(sent_before, "transaction_id", "loaded_at"))
 

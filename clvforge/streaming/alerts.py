@@ -19,6 +19,10 @@ When the input ends (an ``availableNow`` run), ``current_alerts`` adds the
 decisions still open, taken as of the last purchase date in the data, to the
 alerts written.  It reads only the tail of the ingested table that can still
 hold open decisions, and writes nothing, so the stream can go on.
+
+A purchase that arrives behind the watermark can't reach the stream's state.  The
+ingested table keeps it, and ``current_alerts`` works out all alerts of its
+customer anew, in place of those written.
 """
 
 from __future__ import annotations
@@ -152,15 +156,17 @@ def reached_watermark(query) -> dt.date | None:
     return None
 
 
-def tail_alerts(ingested: DataFrame, watermark: dt.date | None, cycle_days: int = DEFAULT_CYCLE_DAYS) -> DataFrame:
+def tail_alerts(ingested: DataFrame, watermark: dt.date | None, cycle_days: int = DEFAULT_CYCLE_DAYS, ref: DataFrame | None = None) -> DataFrame:
     """Alerts of the decisions a stream with this watermark still holds open, at the end of the input.
 
     Only purchase days from ``watermark - cycle_days - 1`` on can hold an open
     decision, so only that tail of the table is read (the filter reaches the
-    Parquet scan).  ``ref_date`` is the latest purchase date of the table.
+    Parquet scan).  ``ref`` holds the date up to which silence counts
+    (``ref_date``): by default the latest purchase date of the table.
     """
     known = ingested.filter(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
-    ref = known.agg(F.max("transaction_date").alias("ref_date"))
+    if ref is None:
+        ref = known.agg(F.max("transaction_date").alias("ref_date"))
     if watermark is not None:
         known = known.filter(F.col("transaction_date") >= F.lit(watermark - dt.timedelta(days=cycle_days + 1)))
     days = known.select("customer_id", "transaction_date").distinct()
@@ -179,12 +185,35 @@ def tail_alerts(ingested: DataFrame, watermark: dt.date | None, cycle_days: int
     )
 
 
-def current_alerts(spark: SparkSession, ingested: DataFrame, target: str, watermark: dt.date | None, cycle_days: int = DEFAULT_CYCLE_DAYS) -> DataFrame:
+def customers_with_late_rows(ingested: DataFrame, lateness_days: int = DEFAULT_LATENESS_DAYS) -> DataFrame:
+    """Customers with a purchase dated over ``lateness_days`` before the latest one of earlier batches.
+
+    The stream takes one or more of these batches at a time, so its watermark is
+    never ahead of this, and every purchase it has dropped is found.
+    """
+    dated = ingested.filter(F.col("transaction_date").isNotNull())
+    earlier = Window.orderBy(sinks.BATCH_COL).rowsBetween(Window.unboundedPreceding, -1)
+    marks = dated.groupBy(sinks.BATCH_COL).agg(F.max("transaction_date").alias("newest")).select(sinks.BATCH_COL, F.max("newest").over(earlier).alias("mark"))
+    late = dated.join(F.broadcast(marks), sinks.BATCH_COL).filter(F.datediff("mark", "transaction_date") >= lateness_days)
+    return late.select("customer_id").distinct()
+
+
+def current_alerts(
+    spark: SparkSession, ingested: DataFrame, target: str, watermark: dt.date | None, cycle_days: int = DEFAULT_CYCLE_DAYS, lateness_days: int = DEFAULT_LATENESS_DAYS
+) -> DataFrame:
     """The alerts as of the last purchase date: those written and those the stream still holds open.
 
     The open ones are worked out here and not written, so a stream that goes on
-    later appends each of them once.
+    later appends each of them once.  If ``ingested`` comes with the batch of
+    each row, customers with purchases that the stream dropped as too late get
+    their alerts from all of their purchases.
     """
+    if sinks.BATCH_COL in ingested.columns:
+        late = customers_with_late_rows(ingested, lateness_days)
+        ref = ingested.agg(F.max("transaction_date").alias("ref_date"))
+        anew = tail_alerts(ingested.join(late, "customer_id", "left_semi"), None, cycle_days, ref).select(*ALERT_SCHEMA.names)
+        others = current_alerts(spark, ingested.drop(sinks.BATCH_COL), target, watermark, cycle_days)
+        return others.join(late, "customer_id", "left_anti").unionByName(anew)
     tail = tail_alerts(ingested, watermark, cycle_days).select(*ALERT_SCHEMA.names)
     stored = T.StructType(ALERT_SCHEMA.fields + [T.StructField(sinks.BATCH_COL, T.LongType())])
     written = sinks.committed_before(spark, target, 1 << 62, stored)

@@ -103,3 +103,15 @@ def test_every_load_day_of_the_sample_is_a_commit_across_a_stop(spark, sf0001):
     assert inc.merge_pending(spark, table, purchases) == days[len(days) // 2 :]
     expected = sorted(map(tuple, customer_profile(cleaning.load_purchases(purchases)).collect()), key=repr)
     assert _got(spark, table) == expected
+
+
+def test_rows_that_come_after_their_day_was_merged(spark):
+    table = _table()
+    early = [r for r in ROWS if r[5] < _ts(4, 9)]
+    assert inc.merge_pending(spark, table, _purchases(spark, early))[-1] == 20240304
+    rest_of_day = [r for r in ROWS if r[5].day <= 4]
+    assert inc.merge_pending(spark, table, _purchases(spark, rest_of_day)) == [20240305]
+    assert _got(spark, table) == _expected(spark, rest_of_day)
+    assert inc.merge_pending(spark, table, _purchases(spark)) == [20240306]
+    assert _got(spark, table) == _expected(spark)
+    assert inc.merge_pending(spark, table, _purchases(spark)) == []

@@ -70,3 +70,20 @@ def test_resumed_churn_alerts_come_once(spark):
             days = sorted({d for own, d in seen if own == c})
             expected += [(c, d + dt.timedelta(days=cycle + 1), d) for d, after in zip(days, [*days[1:], ref]) if (after - d).days > cycle]
         assert sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_purchases_years_late_still_count_for_alerts(spark):
+    root, day = work_dir(spark, "test-late-alerts"), dt.date
+    # the second batch brings customer 3's only purchase and one that breaks customer 1's silence, both years late
+    parts = [[(1, day(2021, 1, 1)), (1, day(2021, 6, 1)), (2, day(2024, 6, 1))], [(3, day(2021, 2, 1)), (1, day(2021, 3, 20)), (2, day(2024, 6, 2))], [(2, day(2024, 6, 9))]]
+    for batch, rows in enumerate(parts):
+        bought = spark.createDataFrame(rows, "customer_id long, transaction_date date").select(
+            F.lit(1).cast("long").alias("transaction_id"), "*", F.lit(1).cast("decimal(18,2)").alias("gross_amount"),
+            F.lit("A").alias("category"), F.lit("2020-01-01").cast("timestamp_ntz").alias("loaded_at"),
+        )
+        sinks.write_batch(bought, f"{root}/in", batch)
+        query = alerts.start_churn_alerts(spark, f"{root}/in", f"{root}/out", f"{root}/state", 100)
+        query.awaitTermination()
+    got = alerts.current_alerts(spark, spark.read.parquet(f"{root}/in"), f"{root}/out", alerts.reached_watermark(query), 100).collect()
+    after = lambda d: d + dt.timedelta(days=101)
+    assert sorted(map(tuple, got)) == [(1, after(day(2021, 6, 1)), day(2021, 6, 1)), (3, after(day(2021, 2, 1)), day(2021, 2, 1))]
