@@ -160,17 +160,11 @@ def parse_feed_lines(feed: DataFrame, *more: Column) -> DataFrame:
 
     ``more`` columns of the raw lines are handed on.
     """
-    parsed = feed.select(
-        *more,
-        "source_file",
-        "line_no",
-        parse_id("transaction_id").alias("transaction_id"),
-        parse_id("customer_id").alias("customer_id"),
-        parse_date("transaction_date").alias("transaction_date"),
-        parse_amount("gross_amount").alias("gross_amount"),
-        F.coalesce(text.dimension("category"), F.lit("UNKNOWN")).alias("category"),
-        "received_at",
+    rows = feed.select(*more, "source_file", "line_no", *FEED_VALUES, "received_at")
+    typed = standardize_formats(
+        rows, text_cols=["category"], amount_cols=["gross_amount"], date_cols=["transaction_date"], id_cols=["transaction_id", "customer_id"]
     )
+    parsed = handle_missing(typed, defaults={"category": "UNKNOWN"})
     reason = F.lit(None).cast("string")
     for name, c in reversed(list(zip(FEED_REASONS, ["transaction_id", "customer_id", "transaction_date", "gross_amount"]))):
         reason = F.when(F.col(c).isNull(), F.lit(name)).otherwise(reason)
@@ -180,18 +174,15 @@ def parse_feed_lines(feed: DataFrame, *more: Column) -> DataFrame:
 def feed_quarantine(parsed: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Unusable feed lines, once per (source_file, line_no), with the reason."""
     bad = parsed.filter(F.col("reason").isNotNull()).select("source_file", "line_no", "reason", "received_at")
-    return bad.dropDuplicates(["source_file", "line_no"])
+    return deduplicate(bad, ["source_file", "line_no"])
 
 
 def feed_purchases(parsed: DataFrame) -> DataFrame:
     """Usable feed lines, one per transaction_id: the earliest received, then the
     smallest source_file, then the smallest line_no."""
-    good = parsed.filter(F.col("reason").isNull()).drop("reason")
-    rest = ["customer_id", "transaction_date", "gross_amount", "category", "source_file", "line_no", "received_at"]
-    picked = good.groupBy("transaction_id").agg(
-        F.min_by(F.struct(*rest), F.struct("received_at", "source_file", "line_no")).alias("_v")
-    )
-    return picked.select("transaction_id", *[F.col(f"_v.{c}").alias(c) for c in rest])
+    good = parsed.filter(F.col("reason").isNull())
+    kept = deduplicate(good, ["transaction_id"], ["received_at", "source_file", "line_no"])
+    return kept.select(*FEED_VALUES, "source_file", "line_no", "received_at")
 
 
 def clean_purchase_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:

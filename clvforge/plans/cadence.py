@@ -190,7 +190,7 @@ def repeat_within_90d(tx: DataFrame, days: int = 90) -> DataFrame:
         .distinct()
         .withColumn("_rep", F.lit(1))
     )
-    per = attach_one_row(first.join(repeat, "customer_id", "left"), max_date(tx.filter(F.col("customer_id").isNotNull())))
+    per = attach_one_row(first.join(repeat, "customer_id", "left"), max_date(tx))
     agg = per.groupBy(F.trunc("_first", "month").alias("first_month")).agg(
         F.count(F.lit(1)).alias("new_customers"),
         F.count("_rep").alias("repeaters"),

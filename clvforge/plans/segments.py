@@ -87,7 +87,7 @@ def survival_curve(tx: DataFrame, cycle_days: int = churn.DEFAULT_CYCLE_DAYS) ->
     rows = tx.filter(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
     per = attach_one_row(
         rows.groupBy("customer_id").agg(F.min("transaction_date").alias("_first"), F.max("transaction_date").alias("_last")),
-        max_date(rows),
+        max_date(tx),  # purchases without a customer tell how far the data reaches, too
     )
     churned = F.datediff("ref_date", "_last") > cycle_days
     duration = F.floor(F.when(churned, F.datediff("_last", "_first")).otherwise(F.datediff("ref_date", "_first")) / 30)

@@ -75,3 +75,25 @@ def test_history_current_rows_equal_clean_master(spark, sf001):
     assert current.exceptAll(clean).count() == 0 and clean.exceptAll(current).count() == 0
     overlaps = hist.filter(F.col("valid_to").isNotNull() & (F.col("valid_to") <= F.col("valid_from"))).count()
     assert overlaps == 0
+
+
+def test_the_three_cleaning_steps_on_a_table_of_text(spark):
+    # made-up lines with deliberately bad values
+    rows = [
+        (" 007 ", "$1,200.5", "31/01/2024", "  Home \t Goods"), ("7", "1200.50", "2024-01-31", "home goods"), ("8", "twelve", "2024-02-30", " "),
+        ("x", "-3", "2024-01-01", None), (None, None, None, None), (None, None, None, None),
+    ]
+    raw = spark.createDataFrame(rows, "id string, amount string, day string, kind string")
+    typed = cleaning.standardize_formats(raw, text_cols=["kind"], amount_cols=["amount"], date_cols=["day"], id_cols=["id"])
+    first = (7, Decimal("1200.50"), dt.date(2024, 1, 31), "HOME GOODS")
+    assert [tuple(r) for r in typed.collect()] == [first, first, (8, None, None, None), (None, Decimal(-3), dt.date(2024, 1, 1), None), (None,) * 4, (None,) * 4]
+    assert cleaning.deduplicate(typed).count() == 4
+    filled = cleaning.handle_missing(typed, required=["id"], defaults={"kind": "NONE"})
+    assert [tuple(r) for r in filled.collect()] == [first, first, (8, None, None, "NONE")]
+    assert sorted(map(tuple, cleaning.deduplicate(filled, ["id"]).collect())) == [first, (8, None, None, "NONE")]
+
+
+def test_deduplicate_keeps_the_least_row_by_the_given_order(spark):
+    rows = [(1, 5, "b"), (1, 3, "c"), (1, 3, "a"), (None, 2, "x"), (None, 1, "y")]
+    table = spark.createDataFrame(rows, "k long, at long, v string")
+    assert set(map(tuple, cleaning.deduplicate(table, ["k"], ["at", "v"]).collect())) == {(1, 3, "a"), (None, 1, "y")}

@@ -1,10 +1,13 @@
 """The survival curve equals a brute-force product-limit computation."""
 
+import datetime as dt
+
 import duckdb
 import pytest
 
 from clvforge import jobs
 from clvforge.functions.sqltext import CLEAN_CTES
+from clvforge.plans import cadence, segments
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
@@ -34,3 +37,10 @@ def test_survival_matches_brute_force(spark, data_root, scale):
     got = sorted(tuple(r) for r in jobs.survival_curve(spark, folder).collect())
     assert [g[:4] for g in got] == [e[:4] for e in expected]
     assert [g[4] for g in got] == pytest.approx([e[4] for e in expected], rel=1e-9, abs=1e-12)
+
+
+def test_purchases_without_a_customer_set_the_end_of_the_data(spark):
+    rows = [(1, 7, dt.date(2023, 1, 1)), (2, 7, dt.date(2023, 3, 5)), (3, None, dt.date(2024, 1, 1)), (4, 8, dt.date(2023, 3, 5))]
+    tx = spark.createDataFrame(rows, "transaction_id long, customer_id long, transaction_date date").selectExpr("*", "1.00 gross_amount", "'A' category")
+    assert [tuple(r)[:4] for r in segments.survival_curve(tx).collect()] == [(0, 2, 1, 0), (1, 1, 0, 0), (2, 1, 1, 0)]
+    assert {(r.first_month, r.censored) for r in cadence.repeat_within_90d(tx).collect()} == {(dt.date(2023, 1, 1), 0), (dt.date(2023, 3, 1), 0)}
