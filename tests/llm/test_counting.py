@@ -1,9 +1,11 @@
 """Operators whose results a few lines of plain Python can restate."""
 
 import hashlib
+import random
 import re
 import zlib
 from itertools import groupby
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,7 +14,7 @@ from tokenizers import Tokenizer
 
 from clvforge.llm import chat, contamination, html, licenses, packing, quality, similar, tokenfile
 from clvforge.llm.text import ASCII_LOWER
-from clvforge.llm.tokens import vocabulary_path
+from clvforge.llm.tokens import encoder, vocabulary_path
 from clvforge.session import work_dir
 
 from .samples import documents, odd_texts, sentence
@@ -27,7 +29,6 @@ def words(text, pattern=ALNUM):
 
 def ids(file, texts, end):
     tokenizer = Tokenizer.from_file(vocabulary_path(file))
-    tokenizer.encode_special_tokens = True
     return [np.array(e.ids + [end], "<u4") for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
@@ -43,6 +44,15 @@ def test_token_file_gives_back_every_document(spark):
         start += len(own)
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_equal_the_plain_call(file):
+    # made-up texts of special strings, marks and odd gaps
+    rng, parts = random.Random(5), ["<|endoftext|>", "<|startoftext|>", " ", "  ", "\n", "\t", "end", "More", "'s", "é", "e\u0301", "<|", ".", ",", "!?", "1", "½", "字", "_", "\xa0"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(4000)]
+    got = encoder(Path(vocabulary_path(file)).read_text(encoding="utf-8")).encode(texts)
+    assert [np.frombuffer(g, "<u4").tolist() for g in got] == [i[:-1].tolist() for i in ids(file, texts, 0)]
+
+
 def test_byte_lengths_of_all_sizes_survive_packing():
     numbers = np.random.default_rng(1).integers(0, 1 << 32, 70_001).astype("<u4")
     assert (tokenfile.unpack(*tokenfile.pack(numbers), len(numbers)) == numbers).all()
