@@ -3,9 +3,9 @@
 A page's markup tells where its text lies: inside an article, apart from menus,
 adverts, forms and the like, or outside of all these if it declares no article.
 Template text in there is found by repetition within the host: the texts of all
-pages of a host are seen as one row of words, and runs of words that stand on a
-fair share of the host's different pages are cut.  Quotations and copied
-passages stand on a few pages only and stay.
+pages of a host are seen as one row of words, and runs of words that stand on
+half of the host's different pages are cut.  Quotations and copied passages stand
+on fewer pages and stay.
 
 Repeated runs come from the order of all suffixes of that row.  The order is
 only needed to a depth of ``MIN_RUN`` words, since any longer repeat is the
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ..session import work_dir
 
 MIN_RUN = 6  # words of a repeated run; a shorter block counts as a whole, but in an article it may be a heading and stays
-TEMPLATE_SHARE = 0.2  # of a host's different pages, and two at least, on which template text stands
+TEMPLATE_SHARE = 0.5  # of a host's different pages, and two at least, on which template text stands
 ARTICLE_PAGES = 5  # on which it stands at least, to be cut from an article: on a small host, copied passages reach the share
 BROADCAST_ROWS = 1 << 20
 
@@ -42,7 +42,7 @@ _MARKUP = re.compile(
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup td th time tt u var wbr".split())
 # Elements that must be closed, so their nesting can be trusted.
 NESTED = frozenset("article main nav header footer aside form div section ul ol dl table button select figure menu dialog".split())
-CHROME = frozenset("nav footer aside form button select menu dialog".split())
+CHROME = frozenset("nav footer aside button select menu dialog".split())
 ARTICLE = frozenset(["article", "main"])
 # Words in class, id or role that mark an element as no part of the article.
 CHROME_NAMES = re.compile(
@@ -53,18 +53,25 @@ CHROME_NAMES = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
-MAIN, OPEN, ASIDE = "main", "open", "aside"
+# Names such as has-sidebar or share-enabled tell what a page can do, not what the element is.
+_ABLE = re.compile(r"(?:has|with|without|no|is|show|hide)[-_]|.*[-_](?:enabled|disabled|on|off)$", re.I)
 
+MAIN, OPEN, ASIDE, FORM = "main", "open", "aside", "form"
 
-def _named_chrome(attributes: str) -> bool:
-    return any(CHROME_NAMES.search("".join(found).replace("_", " ")) for found in _NAMES.findall(attributes))
+
+def _named_chrome(attributes: str, in_full: bool) -> bool:
+    """Whether a name marks an element as no part of the article; with ``in_full``, only if it says nothing else."""
+    names = " ".join("".join(found) for found in _NAMES.findall(attributes)).split()
+    match = CHROME_NAMES.fullmatch if in_full else CHROME_NAMES.search
+    return any(match(name.replace("_", " ")) for name in names if not _ABLE.match(name))
 
 
 def blocks(page: str) -> list[tuple[str, str]]:
     """The (zone, text) of each block of a page in order; blank blocks are left out.
 
     Zones: ``main`` lies in an article, ``aside`` in a menu, advert or the like,
-    and ``open`` in neither.  Unclosed and stray tags are borne.
+    and ``open`` in neither.  A form is no part of the text, unless it holds the
+    article or all there is.  Unclosed and stray tags are borne.
     """
     out: list[tuple[str, str]] = []
     stack: list[tuple[str, str]] = []
@@ -96,15 +103,18 @@ def blocks(page: str) -> list[tuple[str, str]]:
                     pass
         elif not tag[4].endswith("/"):
             inner = zone
-            if zone == ASIDE or name in CHROME or (name == "header" and zone == OPEN) or _named_chrome(tag[4]):
+            if zone == ASIDE or name in CHROME or (name == "header" and zone in (OPEN, FORM)) or _named_chrome(tag[4], in_full=name in ARTICLE):
                 inner = ASIDE
             elif name in ARTICLE:
                 inner = MAIN
+            elif name == "form":
+                inner = FORM if zone == OPEN else ASIDE
             stack.append((name, inner))
         zone = stack[-1][1] if stack else OPEN
     pieces.append(page[at:])
     close_block()
-    return out
+    form = ASIDE if any(zone in (MAIN, OPEN) for zone, _ in out) else OPEN
+    return [(form if zone == FORM else zone, text) for zone, text in out]
 
 
 def _split(pages: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

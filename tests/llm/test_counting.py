@@ -166,6 +166,46 @@ def test_page_text_with_and_without_an_article(spark):
     assert got == {1: "A & B\nFirst line bold", 2: "Only this page says so.", 3: "Another story altogether.", 4: "", 5: ""}
 
 
+def test_no_name_or_form_around_an_article_removes_it():
+    story = "<p>The story.</p>"
+    pages = [
+        f'<div class="layout has-sidebar"><article>{story}</article><div class="sidebar">Links</div></div>', f'<main class="content related-topics">{story}</main>',
+        f'<article class="post share-enabled">{story}<form><label>Mail</label></form></article>', f"<form id='page'><nav>Menu</nav><article>{story}</article><label>Mail</label></form>",
+        f"<form id='page'><nav>Menu</nav><div>{story}</div></form>", f"<article>{story}<div id='comments'><article class='comment'>Nice</article></div></article><article class='comment'>Me too</article>",
+    ]
+    for page in pages:
+        zones = html.blocks(page)
+        declared = [text for zone, text in zones if zone == html.MAIN]
+        assert (declared or [text for zone, text in zones if zone == html.OPEN]) == ["The story."]
+
+
+def test_a_quotation_on_a_quarter_of_the_pages_stays(spark):
+    quote = "all that glitters is not gold as you have often heard it told"
+    pages = [(k, f"http://c.example/{k}", f"<article><p>Story {k} begins. {quote if k < 5 else k} and ends {k}.</p></article>") for k in range(20)]
+    got = {r.page_id: r.text for r in html.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"Story {k} begins. {quote if k < 5 else k} and ends {k}." for k in range(20)}
+
+
+def test_no_name_or_form_around_an_article_removes_it():
+    story = "<p>The story.</p>"
+    pages = [
+        f'<div class="layout has-sidebar"><article>{story}</article><div class="sidebar">Links</div></div>', f'<main class="content related-topics">{story}</main>',
+        f'<article class="post share-enabled">{story}<form><label>Mail</label></form></article>', f"<form id='page'><nav>Menu</nav><article>{story}</article><label>Mail</label></form>",
+        f"<form id='page'><nav>Menu</nav><div>{story}</div></form>", f"<article>{story}<div id='comments'><article class='comment'>Nice</article></div></article><article class='comment'>Me too</article>",
+    ]
+    for page in pages:
+        zones = html.blocks(page)
+        declared = [text for zone, text in zones if zone == html.MAIN]
+        assert (declared or [text for zone, text in zones if zone == html.OPEN]) == ["The story."]
+
+
+def test_a_quotation_on_a_quarter_of_the_pages_stays(spark):
+    quote = "all that glitters is not gold as you have often heard it told"
+    pages = [(k, f"http://c.example/{k}", f"<article><p>Story {k} begins. {quote if k < 5 else k} and ends {k}.</p></article>") for k in range(20)]
+    got = {r.page_id: r.text for r in html.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"Story {k} begins. {quote if k < 5 else k} and ends {k}." for k in range(20)}
+
+
 def test_only_text_on_many_pages_of_a_host_is_template_text(spark):
     quote, plea = "to be or not to be that is the question", "please support our work with a small gift today"
     page = lambda k: f"Story {k} begins. {quote if k < 2 else k} and it ends {k}."
