@@ -613,3 +613,23 @@ def feed_text_formats(spark, data_dir, out_dir=None):
     found, broken = formats.compare_with_formats(lines, keys, learnt)
     _store(broken, "feed_format_breaks", out_dir)
     return _store(found, "feed_formats", out_dir)
+
+
+def streaming_buying_spells(spark, data_dir):
+    """Buying spells of every customer, kept over the stream of ingested purchases."""
+    from .streaming import spells
+
+    ingested, base = _run_purchase_ingest(spark, data_dir), work_dir(spark, "buying-spells")
+    spells.start_buying_spells(spark, ingested, f"{base}/spells", f"{base}/_checkpoint").awaitTermination()
+    return spells.current_spells(spark, f"{base}/spells")
+
+
+def streaming_purchase_margin(spark, data_dir, out_dir=None):
+    """Margin of every purchase from the streams of purchases and costs; costs without a purchase are written beside it."""
+    from .streaming import margin
+
+    base = work_dir(spark, "purchase-margin")
+    sources = [table_path(data_dir, name) for name in ("purchases", "purchase_costs")]
+    margin.start_purchase_margin(spark, *sources, f"{base}/known", f"{base}/_checkpoint").awaitTermination()
+    _store(margin.costs_without_purchase(spark, f"{base}/known"), "costs_without_purchase", out_dir)
+    return margin.current_margins(spark, f"{base}/known")
