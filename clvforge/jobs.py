@@ -633,3 +633,10 @@ def streaming_purchase_margin(spark, data_dir, out_dir=None):
     margin.start_purchase_margin(spark, *sources, f"{base}/known", f"{base}/_checkpoint").awaitTermination()
     _store(margin.costs_without_purchase(spark, f"{base}/known"), "costs_without_purchase", out_dir)
     return margin.current_margins(spark, f"{base}/known")
+
+
+def revenue_change_drivers(spark, data_dir):
+    """The mixes of channel, state and category that explain last year's change in revenue."""
+    from .plans import drivers
+
+    return drivers.revenue_change_drivers(clean_customers(spark, data_dir), clean_tx(spark, data_dir))

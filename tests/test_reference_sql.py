@@ -8,7 +8,7 @@ import pytest
 
 from clvforge import jobs
 from clvforge.operators import cleaning, profile
-from clvforge.plans import acquisition, affinity, breakdowns, cadence, churn, concentration, costing, movement, overlap, overview, profit, quality, rfm, segments, trends, value
+from clvforge.plans import acquisition, affinity, breakdowns, cadence, churn, concentration, costing, drivers, movement, overlap, overview, profit, quality, rfm, segments, trends, value
 
 REFERENCE = {
     "customer_overview": overview.CUSTOMER_OVERVIEW_SQL,
@@ -78,6 +78,7 @@ REFERENCE = {
     "customer_base_movement": movement.CUSTOMER_BASE_MOVEMENT_SQL,
     "revenue_restatements": movement.REVENUE_RESTATEMENTS_SQL,
     "estimated_purchase_costs": costing.ESTIMATED_PURCHASE_COSTS_SQL,
+    "revenue_change_drivers": drivers.REVENUE_CHANGE_DRIVERS_SQL,
     "double_counted_purchases": overlap.DOUBLE_COUNTED_PURCHASES_SQL,
 }
 
