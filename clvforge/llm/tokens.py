@@ -26,7 +26,8 @@ _PIECE = re.compile(rf" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
 # In most texts every gap is one space or line end; these strings tell the others.
 _OTHER_GAPS = ["  ", " \n", "\n ", "\n\n", "\0", *(c for c in map(chr, range(0x3001)) if re.match(f"[{_WS}]", c) and c not in " \n")]
 
-CACHE_ENTRIES = 1_500_000  # pieces whose ids a Python worker remembers before it starts afresh
+CACHE_BYTES = 128 << 20  # of pieces and ids that a Python worker remembers before it starts afresh
+ENTRY_BYTES = 200  # taken by a piece beside its characters and ids
 ID_BYTES = 4
 MARKS = ".,;:!?"  # a token of their own behind a letter or digit at the end of a piece
 
@@ -59,6 +60,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
+        self._bytes = 0
 
     def _learn(self, pieces: list[str]) -> None:
         for at in range(0, len(pieces), 4096):
@@ -80,14 +82,16 @@ class Encoder:
         plain.update(MARKS)
         self._learn(list(filterfalse(self._known.__contains__, plain)))
         self._known.update((p, self._known[p[:-1]] + self._known[p[-1]]) for p in marked)
+        self._bytes += sum(map(len, pieces)) * (1 + ID_BYTES) + len(pieces) * ENTRY_BYTES
 
     def encode(self, texts: list[str]) -> list[bytes]:
         out: list[bytes] = []
         for start, end in text_blocks(texts):
             whole = {k: t for k, t in enumerate(texts[start:end]) if any(map(t.__contains__, self._special))}
             pieces = [[] if k in whole else _pieces(t) for k, t in enumerate(texts[start:end])]
-            if len(self._known) > CACHE_ENTRIES:
+            if self._bytes > CACHE_BYTES:
                 self._known.clear()
+                self._bytes = 0
             self._learn_all(set(filterfalse(self._known.__contains__, chain.from_iterable(pieces))))
             found = [b"".join(map(self._known.__getitem__, own)) for own in pieces]
             for k, text in whole.items():
