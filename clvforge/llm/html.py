@@ -1,16 +1,18 @@
 """Main text of web pages.
 
-A page's markup tells where its text lies: inside an article, apart from menus,
-adverts, forms and the like, or outside of all these if it declares no article.
-Template text in there is found by repetition within the host: the texts of all
-pages of a host are seen as one row of words, and runs of words that stand on
-half of the host's different pages are cut.  Quotations and copied passages stand
-on fewer pages and stay.
-
-Repeated runs come from the order of all suffixes of that row.  The order is
-only needed to a depth of ``MIN_RUN`` words, since any longer repeat is the
-union of runs of that length, so suffixes are grouped by their first words.
-Groups, unlike one sorted row per host, spread a large host over all tasks.
+Template text is found by repetition within a host.  The words of a host's pages
+are put in one row and its suffixes sorted, so that equal runs of words become
+neighbours; runs that stand on half of the host's different pages are cut.
+Quotations and copied passages stand on fewer pages and stay.
+
+Markup tells where else the text of a page can't lie: if it declares an article,
+outside of that, and otherwise in menus, adverts, forms and the like.
+
+Any run of more than ``MIN_RUN`` words is the union of runs of that length, so the
+suffixes are sorted to that depth.  Pages of a large host are dealt by a hash to
+pieces of about ``PIECE_PAGES``, each sorted by itself.  Runs on a quarter of a
+piece's pages are reported and their pages summed: with so many pages dealt by
+chance, one that stands on half of the host is reported by every piece.
 """
 
 from __future__ import annotations
@@ -18,9 +20,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import work_dir
@@ -28,7 +32,9 @@ from ..session import work_dir
 MIN_RUN = 6  # words of a repeated run; a shorter block counts as a whole, but in an article it may be a heading and stays
 TEMPLATE_SHARE = 0.5  # of a host's different pages, and two at least, on which template text stands
 ARTICLE_PAGES = 5  # on which it stands at least, to be cut from an article: on a small host, copied passages reach the share
+PIECE_PAGES = 1024
 BROADCAST_ROWS = 1 << 20
+MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, so that multiplying by it loses no bits
 
 # Elements whose text is never shown, that end with their own closing tag only.
 _HIDDEN = "script|style|noscript|template|textarea|title|iframe|svg"
@@ -56,7 +62,7 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 # Names such as has-sidebar or share-enabled tell what a page can do, not what the element is.
 _ABLE = re.compile(r"(?:has|with|without|no|is|show|hide)[-_]|.*[-_](?:enabled|disabled|on|off)$", re.I)
 
-MAIN, OPEN, ASIDE, FORM = "main", "open", "aside", "form"
+MAIN, OPEN, NAMED, ASIDE, FORM = "main", "open", "named", "aside", "form"
 
 
 def _named_chrome(attributes: str, in_full: bool) -> bool:
@@ -70,7 +76,8 @@ def blocks(page: str) -> list[tuple[str, str]]:
     """The (zone, text) of each block of a page in order; blank blocks are left out.
 
     Zones: ``main`` lies in an article, ``aside`` in a menu, advert or the like,
-    and ``open`` in neither.  A form is no part of the text, unless it holds the
+    ``named`` in an element that only its class, id or role calls one, and ``open``
+    in none of these.  A form is no part of the text, unless it holds the
     article or all there is.  Unclosed and stray tags are borne.
     """
     out: list[tuple[str, str]] = []
@@ -103,8 +110,10 @@ def blocks(page: str) -> list[tuple[str, str]]:
                     pass
         elif not tag[4].endswith("/"):
             inner = zone
-            if zone == ASIDE or name in CHROME or (name == "header" and zone in (OPEN, FORM)) or _named_chrome(tag[4], in_full=name in ARTICLE):
+            if zone == ASIDE or name in CHROME or (name == "header" and zone in (OPEN, FORM)):
                 inner = ASIDE
+            elif zone == NAMED or _named_chrome(tag[4], in_full=name in ARTICLE):
+                inner = ASIDE if name == "form" else NAMED
             elif name in ARTICLE:
                 inner = MAIN
             elif name == "form":
@@ -118,9 +127,96 @@ def blocks(page: str) -> list[tuple[str, str]]:
 
 
 def _split(pages: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """Each page's blocks that may be its text, all others, and whether it declares an article."""
     for batch in pages:
-        found = [blocks(page) for page in batch.fillna("")]
-        yield pd.DataFrame({zone: [[text for z, text in own if z == zone] for own in found] for zone in (MAIN, OPEN, ASIDE)})
+        rows = []
+        for page in batch.fillna(""):
+            found = blocks(page)
+            zones = {zone for zone, _ in found}
+            text = next((zone for zone in (MAIN, OPEN, NAMED) if zone in zones), OPEN)
+            rows.append(([b for zone, b in found if zone == text], [b for zone, b in found if zone != text], text == MAIN))
+        yield pd.DataFrame(rows, columns=["body", "rest", "declared"])
+
+
+def _numbered(texts: list[str]) -> np.ndarray:
+    """The words of blocks as numbers above 0; zeros after each block keep runs from reaching into the next."""
+    numbers: list[int] = []
+    for text in texts:
+        numbers += [crc32(word.encode()) or 1 for word in text.split(" ")]
+        numbers += [0] * (MIN_RUN - 1)
+    return np.array(numbers, np.uint32)
+
+
+def _run_starts(words: np.ndarray, short_blocks: bool = True) -> np.ndarray:
+    """Where runs of ``MIN_RUN`` words start, and with ``short_blocks`` also blocks of fewer words."""
+    starts = np.zeros(len(words), bool)
+    starts[: 1 - MIN_RUN] = words[MIN_RUN - 1 :] > 0
+    starts &= words > 0
+    if short_blocks:
+        starts[:1] = True
+        starts[1:] |= (words[1:] > 0) & (words[:-1] == 0)
+    return np.flatnonzero(starts)
+
+
+def _run_keys(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    keys = np.zeros(len(starts), np.uint64)
+    for k in range(MIN_RUN):
+        keys = (keys ^ (keys >> np.uint64(29))) * MIX + words[starts + k]
+    return keys.view(np.int64)
+
+
+def suffix_order(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes of ``words`` sorted by their first ``MIN_RUN`` words, and the rank of each; equal runs share one.
+
+    Ranks of short runs are paired to ranks of runs up to twice as long.
+    """
+    rank, depth = np.unique(words, return_inverse=True)[1], 1
+    while depth < MIN_RUN:
+        step = min(depth, MIN_RUN - depth)
+        ahead = np.append(rank[step:], np.zeros(step, rank.dtype))
+        rank = np.unique(rank * (int(rank.max()) + 1) + ahead, return_inverse=True)[1]
+        depth += step
+    return np.argsort(rank, kind="stable"), rank
+
+
+def _repeated_runs(piece: pd.DataFrame) -> pd.DataFrame:
+    """Runs that stand on many pages of a piece of a host: host, need, run, n (pages)."""
+    pages = [np.frombuffer(page, np.uint32) for page in piece["words"]]
+    words, page = np.concatenate(pages), np.repeat(np.arange(len(pages)), [len(p) for p in pages])
+    columns = {"host": piece["host"].iloc[0], "need": piece["need"].iloc[0]}
+    if not len(words):
+        return pd.DataFrame({**columns, "run": np.array([], np.int64), "n": np.array([], np.int64)})
+    order, rank = suffix_order(words)
+    is_start = np.zeros(len(words), bool)
+    is_start[_run_starts(words)] = True
+    order = order[is_start[order]]
+    # neighbours of equal rank are one run, and those of one page stand together
+    new_run = np.diff(rank[order], prepend=-1) != 0
+    new_page = new_run | (np.diff(page[order], prepend=-1) != 0)
+    first = np.flatnonzero(new_run)
+    n = np.add.reduceat(new_page.astype(np.int64), first)
+    many = n >= max(2, len(pages) * TEMPLATE_SHARE / 2)
+    return pd.DataFrame({**columns, "run": _run_keys(words, order[first[many]]), "n": n[many]})
+
+
+def _cut(texts: list[str], declared: bool, runs: np.ndarray | None) -> str:
+    """Blocks without the words that ``runs`` cover, one a line."""
+    if runs is None or not len(runs) or not len(texts):
+        return "\n".join(texts)
+    words = _numbered(texts)
+    starts = _run_starts(words, short_blocks=not declared)
+    hits = starts[np.isin(_run_keys(words, starts), runs)]
+    if not len(hits):
+        return "\n".join(texts)
+    gone = np.zeros(len(words), bool)
+    for k in range(MIN_RUN):
+        gone[hits + k] = True
+    kept, at = [], 0
+    for text in texts:
+        own = text.split(" ")
+        kept.append(" ".join(word for word, cut in zip(own, gone[at : at + len(own)]) if not cut))
+        at += len(own) + MIN_RUN - 1
+    return "\n".join(filter(None, kept))
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
@@ -130,45 +226,53 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def template_runs(parsed: DataFrame, root: str) -> DataFrame:
+    """Runs of words that stand on ``TEMPLATE_SHARE`` of a host's different pages: host, run, n (pages).
+
+    ``parsed`` has row, host, page (equal for copies), body, rest and declared.
+    """
+    different = parsed.groupBy("host", "page").agg(F.min("row").alias("first"), F.count("*").alias("copies"))
+    copied = _stored(different.filter("copies > 1").select("host", "page", "first"), f"{root}/copied")
+    need = F.greatest(F.lit(2), F.ceil(F.col("count") * TEMPLATE_SHARE))
+    hosts = different.groupBy("host").count().filter("count > 1").select("host", need.alias("need"), F.ceil(F.col("count") / PIECE_PAGES).alias("pieces"))
+    hosts = _stored(hosts, f"{root}/hosts")
+
+    @F.pandas_udf("binary")
+    def number(body: pd.Series, rest: pd.Series, declared: pd.Series) -> pd.Series:
+        long_enough = lambda text: text.count(" ") >= MIN_RUN - 1
+        return pd.Series([_numbered([*(filter(long_enough, b) if d else b), *r]).tobytes() for b, r, d in zip(body, rest, declared)])
+
+    once = parsed.join(copied, ["host", "page"], "left").filter("first IS NULL OR first = row").join(hosts, "host")
+    pieces = once.select("host", "need", F.pmod("page", "pieces").alias("piece"), number("body", "rest", "declared").alias("words"))
+    runs = pieces.groupBy("host", "piece").applyInPandas(_repeated_runs, "host long, need long, run long, n long")
+    return runs.groupBy("host", "run").agg(F.sum("n").alias("n"), F.first("need").alias("need")).filter("n >= need").select("host", "run", "n")
+
+
 def extract(pages: DataFrame) -> DataFrame:
     """One row per page (page_id, url, html) with its main text, empty if there is none.
 
     Null html counts as empty.  Pages without a url form one host.  Copies of a
     page count as one page when repeats are looked for.
     """
-    root = work_dir(pages.sparkSession, "pages")
-    told = F.pandas_udf(_split, "main array<string>, open array<string>, aside array<string>").asNondeterministic()(F.col("html"))
+    spark, root = pages.sparkSession, work_dir(pages.sparkSession, "pages")
+    told = F.pandas_udf(_split, "body array<string>, rest array<string>, declared boolean").asNondeterministic()(F.col("html"))
     host = F.xxhash64(F.lower(F.coalesce(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1), F.lit(""))))
     parsed = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", host.alias("host"), told.alias("p"))
-    parsed.select("row", "page_id", "url", "host", "p.*").withColumn("page", F.xxhash64("main", "open", "aside")).write.parquet(f"{root}/blocks")
-    parsed = pages.sparkSession.read.parquet(f"{root}/blocks")
-
-    declared = F.size("main") > 0
-    hosts = parsed.select("host", "page").distinct().groupBy("host").count().filter("count > 1")
-    hosts = _stored(hosts.select("host", F.greatest(F.lit(2), F.ceil(F.col("count") * TEMPLATE_SHARE)).alias("need")), f"{root}/hosts")
-
-    # the first words of every suffix; blocks of the text itself come first and have its block numbers
-    body = F.when(declared, F.col("main")).otherwise(F.col("open"))
-    rest = F.when(declared, F.concat("open", "aside")).otherwise(F.col("aside"))
-    split = parsed.join(hosts, "host").select("row", "host", "page", "need", declared.alias("declared"), F.size(body).alias("n_body"), F.posexplode(F.concat(body, rest)).alias("block_no", "block"))
-    split = split.withColumn("words", F.split("block", " ")).filter(~F.col("declared") | (F.col("block_no") >= F.col("n_body")) | (F.size("words") >= MIN_RUN))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - MIN_RUN + 1, F.lit(1)))
-    runs = split.select("*", F.explode(starts).alias("start")).withColumn("run", F.xxhash64("host", F.slice("words", F.col("start"), MIN_RUN)))
-    runs = runs.select("row", "page", "need", "declared", (F.col("block_no") < F.col("n_body")).alias("in_text"), "block_no", "start", "run")
-
-    # only runs that stand in enough places can stand on enough pages
-    frequent = _stored(runs.groupBy("run").agg(F.count("*").alias("n"), F.first("need").alias("least")).filter("n >= least").select("run"), f"{root}/frequent")
-    spread = runs.join(frequent, "run").select("run", "page", "need").distinct().groupBy("run").agg(F.count("*").alias("n"), F.first("need").alias("least"))
-    template = _stored(spread.filter("n >= least").select("run", "n"), f"{root}/template")
-
-    cut = runs.filter("in_text").join(template, "run").filter(~F.col("declared") | (F.col("n") >= ARTICLE_PAGES)).groupBy("row", "block_no").agg(F.collect_set("start").alias("starts"))
-    cut = cut.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("block_no", "starts"))).alias("cut"))
-
-    def left_over(block: Column, block_no: Column) -> Column:
-        starts = F.element_at("cut", block_no)
-        inside = lambda k: F.exists(starts, lambda s: (k + 1 >= s) & (k + 1 < s + MIN_RUN))
-        return F.when(starts.isNull(), block).otherwise(F.array_join(F.filter(F.split(block, " "), lambda _, k: ~inside(k)), " "))
-
-    settled = parsed.select("row", "page_id", "url", body.alias("body")).join(cut, "row", "left")
-    text = F.array_join(F.array_remove(F.transform("body", left_over), ""), "\n")
-    return settled.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    parsed.select("row", "page_id", "url", "host", "p.*").withColumn("page", F.xxhash64("body", "rest")).write.parquet(f"{root}/blocks")
+    parsed = spark.read.parquet(f"{root}/blocks")
+
+    template_runs(parsed, root).write.parquet(f"{root}/template")
+    template = spark.read.parquet(f"{root}/template")
+    # a host has at most twice as many of these runs as its average page has words
+    in_article = F.when(F.col("n") >= ARTICLE_PAGES, F.col("run"))
+    by_host = template.groupBy("host").agg(F.collect_list("run").alias("runs"), F.collect_list(in_article).alias("article_runs"))
+    if template.count() <= BROADCAST_ROWS:
+        by_host = F.broadcast(by_host)
+
+    @F.pandas_udf("string")
+    def left_over(body: pd.Series, declared: pd.Series, runs: pd.Series) -> pd.Series:
+        return pd.Series([_cut(*row) for row in zip(body, declared, runs)], dtype=object)
+
+    runs = F.when(F.col("declared"), F.col("article_runs")).otherwise(F.col("runs"))
+    text = parsed.join(by_host, "host", "left").select("page_id", "url", left_over("body", "declared", runs).alias("text"))
+    return text.withColumn("n_chars", F.length("text").cast("long"))

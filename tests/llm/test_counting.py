@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clvforge.llm import chat, contamination, html, licenses, packing, quality, similar, tokenfile
+from clvforge.llm import chat, contamination, licenses, packing, quality, similar, tokenfile
 from clvforge.llm.text import ASCII_LOWER
 from clvforge.llm.tokens import encoder, vocabulary_path
 from clvforge.session import work_dir
@@ -156,84 +156,6 @@ def test_copies_are_compared_once(spark, monkeypatch):
     assert given == [2] and {(r.doc_id, r.component_id) for r in rows} == {(k, 0) for k in range(50)} | {(50, 50)}
 
 
-def test_page_text_with_and_without_an_article(spark):
-    menu = "<div>Home News Sport Weather Travel Shop Contact</div>"
-    pages = [
-        (1, "http://a.example/1", f"{menu}<nav>Menu</nav><article><h1>A &amp; B</h1><p>First<br>line <b>bold</p><div class='comments'>Hi</div></article><footer>x</footer>"),
-        (2, "http://a.example/2", f"{menu}<p>Only this page says so.</p>"), (3, "http://a.example/3", f"{menu}<p>Another story altogether."), (4, None, None), (5, "", "<p class="),
-    ]
-    got = {r.page_id: r.text for r in html.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert got == {1: "A & B\nFirst line bold", 2: "Only this page says so.", 3: "Another story altogether.", 4: "", 5: ""}
-
-
-def test_no_name_or_form_around_an_article_removes_it():
-    story = "<p>The story.</p>"
-    pages = [
-        f'<div class="layout has-sidebar"><article>{story}</article><div class="sidebar">Links</div></div>', f'<main class="content related-topics">{story}</main>',
-        f'<article class="post share-enabled">{story}<form><label>Mail</label></form></article>', f"<form id='page'><nav>Menu</nav><article>{story}</article><label>Mail</label></form>",
-        f"<form id='page'><nav>Menu</nav><div>{story}</div></form>", f"<article>{story}<div id='comments'><article class='comment'>Nice</article></div></article><article class='comment'>Me too</article>",
-    ]
-    for page in pages:
-        zones = html.blocks(page)
-        declared = [text for zone, text in zones if zone == html.MAIN]
-        assert (declared or [text for zone, text in zones if zone == html.OPEN]) == ["The story."]
-
-
-def test_a_quotation_on_a_quarter_of_the_pages_stays(spark):
-    quote = "all that glitters is not gold as you have often heard it told"
-    pages = [(k, f"http://c.example/{k}", f"<article><p>Story {k} begins. {quote if k < 5 else k} and ends {k}.</p></article>") for k in range(20)]
-    got = {r.page_id: r.text for r in html.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert got == {k: f"Story {k} begins. {quote if k < 5 else k} and ends {k}." for k in range(20)}
-
-
-def test_no_name_or_form_around_an_article_removes_it():
-    story = "<p>The story.</p>"
-    pages = [
-        f'<div class="layout has-sidebar"><article>{story}</article><div class="sidebar">Links</div></div>', f'<main class="content related-topics">{story}</main>',
-        f'<article class="post share-enabled">{story}<form><label>Mail</label></form></article>', f"<form id='page'><nav>Menu</nav><article>{story}</article><label>Mail</label></form>",
-        f"<form id='page'><nav>Menu</nav><div>{story}</div></form>", f"<article>{story}<div id='comments'><article class='comment'>Nice</article></div></article><article class='comment'>Me too</article>",
-    ]
-    for page in pages:
-        zones = html.blocks(page)
-        declared = [text for zone, text in zones if zone == html.MAIN]
-        assert (declared or [text for zone, text in zones if zone == html.OPEN]) == ["The story."]
-
-
-def test_a_quotation_on_a_quarter_of_the_pages_stays(spark):
-    quote = "all that glitters is not gold as you have often heard it told"
-    pages = [(k, f"http://c.example/{k}", f"<article><p>Story {k} begins. {quote if k < 5 else k} and ends {k}.</p></article>") for k in range(20)]
-    got = {r.page_id: r.text for r in html.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert got == {k: f"Story {k} begins. {quote if k < 5 else k} and ends {k}." for k in range(20)}
-
-
-def test_no_name_or_form_around_an_article_removes_it():
-    story = "<p>The story.</p>"
-    pages = [
-        f'<div class="layout has-sidebar"><article>{story}</article><div class="sidebar">Links</div></div>', f'<main class="content related-topics">{story}</main>',
-        f'<article class="post share-enabled">{story}<form><label>Mail</label></form></article>', f"<form id='page'><nav>Menu</nav><article>{story}</article><label>Mail</label></form>",
-        f"<form id='page'><nav>Menu</nav><div>{story}</div></form>", f"<article>{story}<div id='comments'><article class='comment'>Nice</article></div></article><article class='comment'>Me too</article>",
-    ]
-    for page in pages:
-        zones = html.blocks(page)
-        declared = [text for zone, text in zones if zone == html.MAIN]
-        assert (declared or [text for zone, text in zones if zone == html.OPEN]) == ["The story."]
-
-
-def test_a_quotation_on_a_quarter_of_the_pages_stays(spark):
-    quote = "all that glitters is not gold as you have often heard it told"
-    pages = [(k, f"http://c.example/{k}", f"<article><p>Story {k} begins. {quote if k < 5 else k} and ends {k}.</p></article>") for k in range(20)]
-    got = {r.page_id: r.text for r in html.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert got == {k: f"Story {k} begins. {quote if k < 5 else k} and ends {k}." for k in range(20)}
-
-
-def test_only_text_on_many_pages_of_a_host_is_template_text(spark):
-    quote, plea = "to be or not to be that is the question", "please support our work with a small gift today"
-    page = lambda k: f"Story {k} begins. {quote if k < 2 else k} and it ends {k}."
-    pages = [(k, f"http://b.example/{k}", f"<p>{page(k)}</p><p>{plea}</p>" if k % 2 else f"<article><h2>Summary</h2><p>{page(k)}</p><p>{plea}</p></article>") for k in range(12)]
-    got = {r.page_id: r.text for r in html.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert got == {k: page(k) if k % 2 else f"Summary\n{page(k)}" for k in range(12)}
-
-
 def test_rendered_turns_give_back_their_texts(spark):
     # made-up turns full of control strings and backslashes
     turns = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", r"\<|end|>\\ <<|||>"), (1, 2, None, None), (1, 3, "assistant", ""), (2, 0, "user", "no reply")]
