@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from .text import alnum_words, count_alnum_words
+from .text import alnum_words, count_alnum_words, told_apart
 
 WINDOW = 13  # words
 SLICE_WINDOWS = 200_000  # windows in one broadcast
@@ -75,8 +75,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Null text has no words.  An item without an id marks words but isn't listed.
     A document is contaminated if at least ``MIN_PERCENT`` percent of its words are hit.
+    Each row is judged by its own text, also if its id is null or another row has it too.
     """
-    spark, path = docs.sparkSession, work_dir(docs.sparkSession, "item-hits")
+    spark, path, docs = docs.sparkSession, work_dir(docs.sparkSession, "item-hits"), told_apart(docs)
     find_windows(docs, benchmark).distinct().write.parquet(path)
     hits = spark.read.parquet(path)
     spans = hits.groupBy("doc_id", "start").agg(F.max("end").alias("end"))
@@ -84,12 +85,11 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     fresh = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(before), F.lit(0))))
     n_hit = spans.select("doc_id", fresh.alias("n")).groupBy("doc_id").agg(F.sum("n").alias("n_hit"))
     items = hits.groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
-    found = n_hit.join(items, n_hit["doc_id"].eqNullSafe(items["doc_id"])).select(n_hit["doc_id"].alias("_id"), "n_hit", "items")
-    joined = docs.select("doc_id", count_alnum_words(F.col("text")).alias("n_words")).join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    joined = docs.select("doc_id", count_alnum_words(F.col("text")).alias("n_words")).join(n_hit.join(items, "doc_id"), "doc_id", "left")
     n = F.coalesce("n_hit", F.lit(0)).cast("long")
     listed = F.coalesce("items", F.array().cast("array<string>"))
     return joined.select(
-        "doc_id", "n_words", n.alias("n_hit"), F.size(listed).cast("long").alias("n_items"),
+        "doc_id.doc_id", "n_words", n.alias("n_hit"), F.size(listed).cast("long").alias("n_items"),
         F.sha2(F.array_join(listed, ",").cast("binary"), 256).alias("items_sha256"),
         ((n > 0) & (100 * n >= MIN_PERCENT * F.col("n_words"))).alias("contaminated"),
     )

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .text import alnum_words, count_alnum_words
+from .text import alnum_words, count_alnum_words, told_apart
 
 GRAM = 3  # words
 MAX_SHIFT = 3  # words by which diagonals of one notice may differ
@@ -108,8 +108,10 @@ def scan(docs: DataFrame) -> DataFrame:
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the
     phrases in ``PHRASES``; ``labels`` adds the notices found by similarity and
-    ``score`` is the similarity of the best one, 0 without any.
+    ``score`` is the similarity of the best one, 0 without any.  Each row is
+    judged by its own text, also if its id is null or another row has it too.
     """
+    docs = told_apart(docs)
     exact = lambda c: F.when(F.col("exact"), F.col(c))
     per_doc = find_places(docs).groupBy("doc_id").agg(
         F.count(exact("start")).alias("n_base"),
@@ -120,5 +122,5 @@ def scan(docs: DataFrame) -> DataFrame:
         F.max("similarity").alias("score"),
     )
     counted = docs.select("doc_id", count_alnum_words(F.col("text")).alias("n_words"))
-    joined = counted.join(per_doc.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+    joined = counted.join(per_doc, "doc_id", "left").withColumn("doc_id", F.col("doc_id.doc_id"))
     return joined.na.fill({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})

@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -43,6 +43,14 @@ def count_alnum_words(text: Column) -> Column:
     return F.size(_between(text, ANY_CASE_GAP)).cast("long")
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """The documents (doc_id, text) with their id and a hash of their text as doc_id.
+
+    So null and repeated ids don't mix different texts; equal rows share their results.
+    """
+    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
+
+
 def in_fold(doc_id: Column, folds: int) -> Column:
     """Whether a document belongs to the held-out fold: crc32 of its id, as text, divides by ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds == 0

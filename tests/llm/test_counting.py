@@ -167,6 +167,17 @@ def test_rendered_turns_give_back_their_texts(spark):
     assert [e.text[e.loss_end :] for e in examples] == [chat.END, chat.END]
 
 
+def test_documents_that_share_an_id_are_judged_apart(spark):
+    texts = ["under the MIT license", "four words of prose", "cc by nc", None, "four words of prose"]
+    for ids in ([None] * 5, [1] * 5, [None, 1, 1, None, 1]):
+        docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").withColumn("words", F.lit("x"))
+        labels = [(r.doc_id or 0, r.n_words, r.labels) for r in licenses.scan(docs).collect()]
+        assert sorted(labels) == sorted(zip([i or 0 for i in ids], [4, 4, 3, 0, 4], ["mit", "", "cc-by-nc", "", ""]))
+        items = spark.createDataFrame([("a", "prose"), (None, "by nc")], "item_id string, text string")
+        hits = [(r.doc_id or 0, r.n_words, r.n_hit, r.n_items) for r in contamination.decontaminate(docs, items).collect()]
+        assert sorted(hits) == sorted(zip([i or 0 for i in ids], [4, 4, 3, 0, 4], [0, 1, 2, 0, 1], [0, 1, 0, 0, 1]))
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
