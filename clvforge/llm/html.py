@@ -258,7 +258,9 @@ def extract(pages: DataFrame) -> DataFrame:
     told = F.pandas_udf(_split, "body array<string>, rest array<string>, declared boolean").asNondeterministic()(F.col("html"))
     host = F.xxhash64(F.lower(F.coalesce(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1), F.lit(""))))
     parsed = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", host.alias("host"), told.alias("p"))
-    parsed.select("row", "page_id", "url", "host", "p.*").withColumn("page", F.xxhash64("body", "rest")).write.parquet(f"{root}/blocks")
+    parsed = parsed.select("row", "page_id", "url", "host", "p.*").withColumn("page", F.xxhash64("body", "rest"))
+    # read twice, and most of what this job stores
+    parsed.write.options(**{"compression": "zstd", "parquet.compression.codec.zstd.level": 6}).parquet(f"{root}/blocks")
     parsed = spark.read.parquet(f"{root}/blocks")
 
     template_runs(parsed, root).write.parquet(f"{root}/template")
