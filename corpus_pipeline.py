@@ -1,7 +1,8 @@
 """Clean a corpus for language-model training, stage by stage.
 
 Each stage takes the documents the one before has kept and is written as
-Parquet before the next one reads it.
+Parquet before the next one reads it.  Stages carry a document whole, in one
+column, so its own columns may have any names.
 """
 
 from __future__ import annotations
@@ -18,49 +19,49 @@ BROADCAST_IDS = 1 << 20
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents, stored with a key of their own in ``_row``, as doc_id may be null or repeated."""
+    """The documents (doc), stored with a key of their own (key), as doc_id may be null or repeated."""
     path = work_dir(docs.sparkSession, "keyed")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("doc")).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
 def _by_key(keyed: DataFrame) -> DataFrame:
-    return keyed.select(F.col("_row").alias("doc_id"), "text")
+    return keyed.select(F.col("key").alias("doc_id"), "doc.text")
 
 
 def _only(keyed: DataFrame, rows: DataFrame) -> DataFrame:
-    """The documents that ``rows`` (_row) lists; a short list is broadcast."""
+    """The documents that ``rows`` (key) lists; a short list is broadcast."""
     path = work_dir(keyed.sparkSession, "kept-rows")
     rows.write.parquet(path)
     stored = keyed.sparkSession.read.parquet(path)
-    return keyed.join(F.broadcast(stored) if stored.count() <= BROADCAST_IDS else stored, "_row", "left_semi").drop("_row")
+    return keyed.join(F.broadcast(stored) if stored.count() <= BROADCAST_IDS else stored, "key", "left_semi").select("doc.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language is told with some certainty."""
-    told = docs.withColumn("_told", language.predict(spark, language.train(docs), F.col("text")))
-    return told.filter((F.col("_told.lang_pred") != language.UNKNOWN) & (F.col("_told.score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
+    told = docs.select(F.struct("*").alias("doc"), language.predict(spark, language.train(docs), F.col("text")).alias("told"))
+    return told.filter((F.col("told.lang_pred") != language.UNKNOWN) & (F.col("told.score") >= MIN_LANGUAGE_SCORE)).select("doc.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that pass the quality rules."""
-    return quality.assess(docs).filter("kept").select(docs.columns)
+    return quality.assess(docs.select(F.struct("*").alias("doc"), "text")).filter("kept").select("doc.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least doc_id of every group of near-duplicates."""
     keyed = _keyed(docs)
-    groups = similar.group_similar(_by_key(keyed)).select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = groups.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    return _only(keyed, first.select("_row"))
+    groups = similar.group_similar(_by_key(keyed)).select(F.col("doc_id").alias("key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    first = groups.join(keyed.select("key", "doc.doc_id"), "key").groupBy("component_id").agg(F.min_by("key", order).alias("key"))
+    return _only(keyed, first.select("key"))
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that aren't contaminated with benchmark items."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     keyed = _keyed(docs)
-    return _only(keyed, contamination.decontaminate(_by_key(keyed), benchmark).filter("not contaminated").select(F.col("doc_id").alias("_row")))
+    return _only(keyed, contamination.decontaminate(_by_key(keyed), benchmark).filter("not contaminated").select(F.col("doc_id").alias("key")))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
