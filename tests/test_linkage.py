@@ -56,6 +56,14 @@ def test_compared_pairs_match_a_search_through_all_pairs(spark):
     assert {(r.a, r.b) for r in got} == expected and len(got) == len(expected) > 20
 
 
+def test_name_keys_are_not_broadcast(spark, tmp_path):
+    rows, _ = made_up_people(300)
+    spark.createDataFrame(rows, SCHEMA).withColumnRenamed("registration_id", "id").write.parquet(f"{tmp_path}/people")
+    people = spark.read.parquet(f"{tmp_path}/people")  # a file that is small for the number of keys it gives
+    for pairs in (linkage.near_in_name_and_time(people), linkage.compared_pairs(people)):
+        assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_equal_missing_and_no_registrations(spark):
     day = dt.date(2024, 5, 1)
     rows = [("7", "Ba Den", "EMAIL", "CA", day), ("10", "Ba Den", "EMAIL", "CA", day), ("3", None, None, None, None), ("4", None, None, None, None)]
