@@ -87,3 +87,20 @@ def test_purchases_years_late_still_count_for_alerts(spark):
     got = alerts.current_alerts(spark, spark.read.parquet(f"{root}/in"), f"{root}/out", alerts.reached_watermark(query), 100).collect()
     after = lambda d: d + dt.timedelta(days=101)
     assert sorted(map(tuple, got)) == [(1, after(day(2021, 6, 1)), day(2021, 6, 1)), (3, after(day(2021, 2, 1)), day(2021, 2, 1))]
+
+
+def test_alerts_need_no_python_per_customer(spark):
+    root, day = work_dir(spark, "test-alert-sessions"), dt.date(2020, 1, 1)
+    # customer 1 stays silent for exactly the cycle, customer 2 for a day more
+    rows = [(1, day), (1, day + dt.timedelta(30)), (2, day), (2, day + dt.timedelta(31)), (3, day + dt.timedelta(400))]
+    bought = spark.createDataFrame(rows, "customer_id long, transaction_date date").select(
+        F.lit(1).cast("long").alias("transaction_id"), "*", F.lit(1).cast("decimal(18,2)").alias("gross_amount"),
+        F.lit("A").alias("category"), F.lit("2020-01-01").cast("timestamp_ntz").alias("loaded_at"),
+    )
+    sinks.write_batch(bought, f"{root}/in", 0)
+    query = alerts.start_churn_alerts(spark, f"{root}/in", f"{root}/out", f"{root}/state", 30, lateness_days=10)
+    query.awaitTermination()
+    assert "Python" not in query._jsq.explainInternal(False) and "Pandas" not in query._jsq.explainInternal(False)
+    ends = [(1, day + dt.timedelta(30)), (2, day), (2, day + dt.timedelta(31))]
+    written = sinks.read_table(spark, f"{root}/out").select("customer_id", "alert_date", "last_purchase").collect()
+    assert sorted(map(tuple, written)) == [(c, d + dt.timedelta(31), d) for c, d in ends]
