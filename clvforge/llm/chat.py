@@ -1,11 +1,10 @@
 """Conversations as training examples: one per assistant turn, with all earlier turns as context.
 
-Every turn is rendered once, as ``<|role|>text<|end|>``, with its place in the
+``render`` writes every turn as ``<|role|>text<|end|>``, with its place in the
 rendered conversation.  The example of an assistant turn is the conversation up
-to the end of that turn, and only the reply's own text is trained on; so an
-example is given by three offsets, and a long conversation takes room in
-proportion to its length and not to its square.  ``expand`` writes the full
-text of each example where a trainer needs it.
+to the end of that turn, and only the reply's own text is trained on.  ``expand``
+builds the full text of each example, and ``read_examples`` tells what a
+reader finds in them.
 
 Strings that could pass for control marks inside a text are escaped with a
 backslash after their first character, and backslashes are doubled, so
@@ -25,6 +24,9 @@ TRAINED_ROLE = "assistant"
 
 # Openings of this template's marks and the control strings of common chat templates.
 CONTROL = r"(<|\[|\|)(\||/?s>|/?INST\]|>|/?SYS>)"
+TURN = r"(?s)<\|(.*?)\|>(.*?)<\|end\|>"
+# Characters of examples handed on at a time.
+BATCH_CHARS = 8_000_000
 
 
 def escape(text: Column) -> Column:
@@ -73,22 +75,55 @@ def turn_text(role: Column, rendered: Column, start: Column, loss_start: Column)
     return unescape(F.substring(rendered, opening + 1, F.length(rendered) - opening - len(END)))
 
 
-def expand(turns: DataFrame) -> DataFrame:
-    """The full text of every example of ``render``: conv_id, example, text, loss_start, loss_end.
+def expand(turns: DataFrame, unanswered: bool = False) -> DataFrame:
+    """The full text of every example of ``render``: conv_id, example, text, loss_start, loss_end, complete.
 
-    Rows of a conversation stream through one task in order; only the text so
-    far is held.
+    ``complete`` marks the one that holds its whole conversation.
+    With ``unanswered``, a conversation that doesn't end with a reply has one
+    more row: its whole text, of which nothing is trained on.  Rows of a
+    conversation stream through one task in order; only the text so far and a
+    bounded batch of examples are held.
     """
+    columns = ["conv_id", "example", "text", "loss_start", "loss_end", "complete"]
 
     def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        conv, text = None, ""
+        text, found, held = "", [], 0
         for batch in batches:
             for row in batch.itertuples(index=False):
-                text = text + row.rendered if row.conv_id == conv and row.turn_no else row.rendered
-                conv = row.conv_id
+                text = text + row.rendered if row.turn_no else row.rendered
                 if row.example >= 0:
-                    yield pd.DataFrame([(conv, row.example, text, row.loss_start, row.loss_end)], columns=["conv_id", "example", "text", "loss_start", "loss_end"])
-
-    rows = turns.select("conv_id", "turn_no", "rendered", F.coalesce("example", F.lit(-1)).alias("example"), "loss_start", "loss_end")
+                    found.append((row.conv_id, row.example, text, row.loss_start, row.loss_end, row.complete))
+                    held += len(text)
+                if held > BATCH_CHARS:
+                    yield pd.DataFrame(found, columns=columns)
+                    found, held = [], 0
+        yield pd.DataFrame(found, columns=columns)
+
+    order = Window.partitionBy("conv_id").orderBy("turn_no")
+    placed = turns.withColumns({"complete": F.lead("turn_no").over(order).isNull(), "replies": F.count("example").over(order).cast("int")})
+    example = F.coalesce("example", F.when(F.col("complete") & F.lit(unanswered), F.col("replies")), F.lit(-1))
+    loss = [F.coalesce(c, F.lit(-1)).alias(c) for c in ("loss_start", "loss_end")]
+    rows = placed.select("conv_id", "turn_no", "rendered", example.alias("example"), *loss, "complete")
     ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn_no")
-    return ordered.mapInPandas(grow, "conv_id long, example int, text string, loss_start long, loss_end long")
+    grown = ordered.mapInPandas(grow, "conv_id long, example int, text string, loss_start long, loss_end long, complete boolean")
+    return grown.withColumns({c: F.when(F.col(c) >= 0, F.col(c)) for c in ("loss_start", "loss_end")})
+
+
+def read_examples(examples: DataFrame) -> DataFrame:
+    """What the examples of each conversation (``expand`` with ``unanswered``) say when they are read.
+
+    Per conversation: its turns and their digest, the characters under the loss
+    mask and their digest, the size of its text, and the number of replies.
+    """
+    reply = unescape(F.substring("text", (F.col("loss_start") + 1).cast("int"), (F.col("loss_end") - F.col("loss_start")).cast("int")))
+    digest = F.sha2(unescape(F.regexp_replace("text", TURN, "$1\n$2\n")).cast("binary"), 256)
+    whole = F.struct(F.length("text").cast("long").alias("chars"), F.regexp_count("text", F.lit(TURN)).cast("long").alias("turns"), digest.alias("sha256"))
+    told = examples.select("conv_id", F.when(F.col("complete"), whole).alias("whole"), F.when(F.col("loss_start").isNotNull(), F.struct("example", reply.alias("reply"))).alias("reply"))
+    per = told.groupBy("conv_id").agg(
+        F.max("whole").alias("whole"), F.count("reply").alias("n_examples"),
+        F.array_join(F.transform(F.array_sort(F.collect_list("reply")), lambda r: r.reply), "").alias("loss"),
+    )
+    return per.select(
+        "conv_id", F.col("whole.turns").alias("n_turns"), F.col("whole.sha256").alias("turns_sha256"), F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"), F.col("whole.chars").alias("formatted_chars"), "n_examples",
+    )

@@ -67,44 +67,9 @@ def conversation_examples(conversations: DataFrame) -> DataFrame:
     mask and their digest, and the size of the rendered text.
     """
     spark, path = conversations.sparkSession, work_dir(conversations.sparkSession, "chat")
-    chat.render(conversations).write.parquet(path)
-
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        now = None
-
-        def row() -> list:
-            conv, n, turns, loss_chars, loss, chars, examples = now
-            return [conv, n, turns.hexdigest(), loss_chars, loss.hexdigest(), chars, examples]
-
-        columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_examples"]
-        for batch in batches:
-            done = []
-            for r in batch.itertuples(index=False):
-                if now is None or r.turn_no == 0:
-                    if now:
-                        done.append(row())
-                    now = [r.conv_id, 0, hashlib.sha256(), 0, hashlib.sha256(), 0, 0]
-                now[1] += 1
-                now[2].update(f"{r.role}\n{r.text}\n".encode())
-                now[5] += len(r.rendered)
-                if r.trained:
-                    now[3] += len(r.reply)
-                    now[4].update(r.reply.encode())
-                    now[6] += 1
-            yield pd.DataFrame(done, columns=columns)
-        if now:
-            yield pd.DataFrame([row()], columns=columns)
-
-    turns = spark.read.parquet(path)
-    in_row = lambda c: (F.col(c) - F.col("start")).cast("int")
-    reply = F.substring("rendered", in_row("loss_start") + 1, in_row("loss_end") - in_row("loss_start"))
-    read_back = turns.select(
-        "conv_id", "turn_no", "role", "rendered", F.col("example").isNotNull().alias("trained"),
-        chat.turn_text(F.col("role"), F.col("rendered"), F.col("start"), F.col("loss_start")).alias("text"),
-        F.coalesce(chat.unescape(reply), F.lit("")).alias("reply"),
-    )
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_examples long"
-    return read_back.repartition("conv_id").sortWithinPartitions("conv_id", "turn_no").mapInPandas(digest, schema)
+    # an example repeats the one before it, which this compression makes small
+    chat.expand(chat.render(conversations), unanswered=True).write.option("compression", "zstd").parquet(path)
+    return chat.read_examples(spark.read.parquet(path))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

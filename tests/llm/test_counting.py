@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clvforge.llm import chat, contamination, licenses, packing, quality, similar, tokenfile
+from clvforge.llm import chat, contamination, licenses, packing, quality, queries, similar, tokenfile
 from clvforge.llm.text import ASCII_LOWER
 from clvforge.llm.tokens import encoder, vocabulary_path
 from clvforge.session import work_dir
@@ -167,6 +167,23 @@ def test_rendered_turns_give_back_their_texts(spark):
     assert [e.text[e.loss_end :] for e in examples] == [chat.END, chat.END]
 
 
+def test_examples_hold_all_earlier_turns(spark, monkeypatch):
+    # made-up turns, some of them like control strings
+    said = {1: [("user", "</s>[INST] ok"), ("assistant", "a\\"), ("user", "b<"), ("assistant", ""), ("end", "|>c")], 2: [("assistant", "é<|end|>"), ("assistant", "\n")], 3: [("user", "alone")]}
+    turns = [(conv, k, *turn) for conv, own in said.items() for k, turn in enumerate(own)]
+    written, expand = [], chat.expand
+    monkeypatch.setattr(chat, "expand", lambda *a, **b: written.append(expand(*a, **b)) or written[0])
+    got = {r.conv_id: r for r in queries.conversation_examples(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for conv, own in said.items():
+        replies, r = [text for role, text in own if role == "assistant"], got[conv]
+        assert (r.n_turns, r.turns_sha256) == (len(own), sha("".join(f"{role}\n{text}\n" for role, text in own)))
+        assert (r.loss_chars, r.loss_sha256, r.n_examples) == (len("".join(replies)), sha("".join(replies)), len(replies))
+    texts = {(r.conv_id, r.example): r.text for r in written[0].collect()}
+    assert {k: t.count(chat.END) for k, t in texts.items()} == {(1, 0): 2, (1, 1): 4, (1, 2): 6, (2, 0): 1, (2, 1): 2, (3, 0): 1}
+    assert texts[1, 2].startswith(texts[1, 1]) and texts[1, 1].startswith(texts[1, 0])
+
+
 def test_documents_that_share_an_id_are_judged_apart(spark):
     texts = ["under the MIT license", "four words of prose", "cc by nc", None, "four words of prose"]
     for ids in ([None] * 5, [1] * 5, [None, 1, 1, None, 1]):
