@@ -14,6 +14,9 @@ positions are computed in three distributed steps instead:
 3. Within each bucket a window sorted on the key numbers the rows; the offset
    makes the number global.
 
+Tiles need no position per row: only the keys at which tiles end are looked up,
+in the buckets that hold them, and every row is compared with these.
+
 The same idea gives running totals over a descending order with ties included
 (a ``RANGE`` frame): aggregate per distinct value first, so ties become one row,
 then run the prefix over distinct values.
@@ -33,8 +36,8 @@ from pyspark.sql import types as T
 
 from ..session import checkpoint_root
 
-# Target rows per bucket; a bucket is sorted by one task.
-ROWS_PER_BUCKET = 4_000_000
+# Target rows per bucket; one task sorts a bucket, or several if there are few tasks, so it must take a small part of a task's memory.
+ROWS_PER_BUCKET = 500_000
 # Upper bound on buckets (and on the broadcast count table).
 MAX_BUCKETS = 2048
 # Sampled keys per bucket when choosing cut points.
@@ -234,9 +237,9 @@ def with_ntiles(
 ) -> tuple[DataFrame, int]:
     """Add several ``NTILE`` columns at once; ``specs`` holds (keys, tiles, out).
 
-    All bucket assignments and count tables are derived from ``df`` itself, not
-    from each other's output, so the plan grows linearly with the number of
-    rankings.  One count and one bounded sample serve every ranking.
+    Each order must be total.  One count and one bounded sample serve every
+    ranking.  Rows are counted per bucket, and the last key of each tile is
+    found by sorting only the bucket it lies in; no ranking moves the whole table.
     """
     keyed = df
     per_spec = []
@@ -254,27 +257,48 @@ def with_ntiles(
         want = n_buckets * SAMPLE_PER_BUCKET
         fraction = min(1.0, 2.0 * want / n_rows)
         sample_rows = keyed.select(*all_names).sample(False, fraction, seed).limit(4 * want).collect()
-    base = keyed
-    for j, (names, _, _) in enumerate(per_spec):
+    buckets = []
+    for names, _, _ in per_spec:
         idx = [all_names.index(n) for n in names]
         keys_sorted = sorted(tuple(r[i] for i in idx) for r in sample_rows)
         cuts = []
         if keys_sorted:
             step = len(keys_sorted) / n_buckets
             cuts = sorted({keys_sorted[min(len(keys_sorted) - 1, int(step * (i + 1)))] for i in range(n_buckets - 1)})
-        base = base.withColumn(f"_b{j}", _bucket_expr(names, cuts) if cuts else F.lit(0))
-    result = base
+        buckets.append(_bucket_expr(names, cuts) if cuts else F.lit(0))
+    # At most MAX_BUCKETS counts per ranking.
+    pairs = F.explode(F.array(*[F.struct(F.lit(j).alias("j"), b.alias("b")) for j, b in enumerate(buckets)])).alias("p")
+    counts = {(r.j, r.b): r["count"] for r in keyed.select(pairs).groupBy("p.j", "p.b").count().collect()}
+    result = keyed
     for j, (names, tiles, out) in enumerate(per_spec):
-        counts = base.groupBy(f"_b{j}").agg(F.count(F.lit(1)).alias("_n"))
-        offsets = counts.select(
-            f"_b{j}",
-            F.coalesce(
-                F.sum("_n").over(Window.orderBy(f"_b{j}").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-            ).alias(f"_off{j}"),
-        )
-        within = Window.partitionBy(f"_b{j}").orderBy(*names)
-        result = result.join(F.broadcast(offsets), f"_b{j}").withColumn(
-            out, ntile_of_position(F.col(f"_off{j}") + F.row_number().over(within), n_rows, tiles)
-        ).drop(f"_off{j}")
-    drop = [f"_b{j}" for j in range(len(per_spec))] + all_names
-    return result.drop(*drop), n_rows
+        ends = _last_keys(keyed.select(*names, buckets[j].alias("_b")), names, {b: n for (k, b), n in counts.items() if k == j}, tile_ends(n_rows, tiles))
+        tile = F.lit(tiles)
+        for t, end in reversed(list(enumerate(ends, 1))):
+            tile = F.when(_lex_le(names, end), F.lit(t)).otherwise(tile)
+        result = result.withColumn(out, tile.cast("bigint"))
+    return result.drop(*all_names), n_rows
+
+
+def tile_ends(n_rows: int, tiles: int) -> list[int]:
+    """The last position of every tile but the last, as ``NTILE`` deals ``n_rows`` rows; empty tiles are left out."""
+    q, e = divmod(n_rows, tiles)
+    return [t * q + min(t, e) for t in range(1, min(tiles, n_rows + 1))]
+
+
+def _last_keys(keyed: DataFrame, names: list[str], counts: dict[int, int], positions: list[int]) -> list[tuple]:
+    """The keys at the given positions of the order ``names``; ``_b`` is the bucket of a row and ``counts`` their sizes."""
+    wanted, before = {}, 0
+    for bucket in sorted(counts):
+        for p in positions:
+            if before < p <= before + counts[bucket]:
+                wanted[bucket, p - before] = p
+        before += counts[bucket]
+    if not wanted:
+        return []
+    place = F.row_number().over(Window.partitionBy("_b").orderBy(*names))
+    found = keyed.filter(F.col("_b").isin(sorted({b for b, _ in wanted}))).withColumn("_place", place)
+    hit = F.lit(False)
+    for bucket, at in wanted:
+        hit = hit | ((F.col("_b") == bucket) & (F.col("_place") == at))
+    keys = {wanted[r["_b"], r["_place"]]: tuple(r[n] for n in names) for r in found.filter(hit).collect()}
+    return [keys[p] for p in positions]

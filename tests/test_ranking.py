@@ -48,3 +48,11 @@ def test_row_level_window_is_partitioned_by_bucket(values):
     out, _ = R.with_global_position(values, [R.SortKey("v"), R.SortKey("id")], rows_per_bucket=100)
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(_bucket" in plan
+
+
+def test_tiles_need_no_window_over_the_table(values):
+    out, _ = R.with_ntiles(values, [([R.SortKey("v"), R.SortKey("id")], 5, "t")], rows_per_bucket=100)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Exchange" not in plan
+    ref = values.withColumn("rt", F.ntile(5).over(Window.orderBy("v", "id")))
+    assert out.join(ref, "id").filter("t != rt").count() == 0
