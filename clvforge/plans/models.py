@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.exact import round_ratio
 from ..operators.profile import attach_one_row
 from ..operators.ranking import ROWS_PER_BUCKET, descending_running_total
+from ..session import checkpoint_root
 
 NUMERIC_FEATURES = [
     "recency_days", "tenure_days", "n_purchases", "revenue", "avg_order", "active_days",
@@ -64,6 +65,12 @@ def customer_features(outcomes: DataFrame, customers: DataFrame, tx: DataFrame)
     return out.fillna(0, [c for c in NUMERIC_FEATURES if c != "recency_days"])
 
 
+def _computed_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder, as fitting and scoring read it several times."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _assembler_stages():
     indexer = StringIndexer(inputCol="channel", outputCol="channel_ix", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + ["channel_ix"], outputCol="features", handleInvalid="keep")
@@ -72,7 +79,7 @@ def _assembler_stages():
 
 def churn_classifier(outcomes, customers, tx, model_path: str | None = None, seed: int = 42) -> DataFrame:
     """Probability of no purchase in the year after the cutoff, for every labelled customer."""
-    feats = customer_features(outcomes, customers, tx).withColumn("label", F.col("churned_next_year").cast("double"))
+    feats = _computed_once(customer_features(outcomes, customers, tx).withColumn("label", F.col("churned_next_year").cast("double")))
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=4, stepSize=0.15, seed=seed)
     model = Pipeline(stages=[*_assembler_stages(), gbt]).fit(feats.filter(~F.col("is_test")))
     if model_path:
@@ -97,7 +104,7 @@ def classifier_evaluation(
     ``accuracy`` flag churn at ``probability >= threshold``.
     """
     channel = F.coalesce(F.col("acquisition_channel"), F.lit("UNKNOWN"))
-    rows = (
+    rows = _computed_once(
         scored.filter(F.col("is_test"))
         .select("customer_id", "churn_probability")
         .join(outcomes.select("customer_id", F.col("churned_next_year").cast("int").alias("_y")), "customer_id")
@@ -159,7 +166,7 @@ def classifier_evaluation(
 def next_year_spend_regression(outcomes, customers, tx, model_path: str | None = None) -> DataFrame:
     """Predicted spend in the year after the cutoff, for labelled customers with known spend."""
     known = outcomes.filter(F.col("next_year_spend").isNotNull())
-    feats = customer_features(known, customers, tx).withColumn("label", F.col("next_year_spend").cast("double"))
+    feats = _computed_once(customer_features(known, customers, tx).withColumn("label", F.col("next_year_spend").cast("double")))
     # Spend is heavy-tailed; a ridge-regularized linear model on trailing spend
     # and activity generalizes better than trees fitted to a few large buyers.
     lin = LinearRegression(labelCol="label", featuresCol="features", regParam=0.1, elasticNetParam=0.0)
