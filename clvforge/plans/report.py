@@ -81,7 +81,9 @@ def run_report(
     parsed, quarantine = cleaning.clean_purchase_feed(feed)
     store("feed_quarantine", quarantine)
     combined = cleaning.load_transactions(cleaning.load_purchases(purchases), parsed)
-    tx = store("transactions", cleaning.with_purchase_month(combined), partition_by=["purchase_month"])
+    # every analysis reads this table, so a month mustn't be a small file of every task
+    by_month = cleaning.with_purchase_month(combined).hint("rebalance", "purchase_month")
+    tx = store("transactions", by_month, partition_by=["purchase_month"])
     tx = tx.drop("purchase_month")
     profile = store("customer_profile", customer_profile(tx))
     for name, analysis in (analyses or ANALYSES).items():

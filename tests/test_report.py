@@ -32,3 +32,14 @@ def test_report_tables_match_standalone_analyses(spark, sf0001):
         assert manifest[name]["rows"] == len(_rows(expected))
     stored_tx = spark.read.parquet(manifest["transactions"]["path"])
     assert "purchase_month" in stored_tx.columns
+
+
+def test_a_month_of_transactions_is_not_scattered_over_files(spark, sf0001, tmp_path):
+    tables = [read_table(spark, sf0001, name) for name in ("buyers", "purchases", "purchase_feed")]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        report.run_report(spark, *tables, str(tmp_path), {"customer_overview": report.ANALYSES["customer_overview"]})
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    months = list((tmp_path / "transactions").glob("purchase_month=*"))
+    assert months and all(len(list(m.glob("*.parquet"))) == 1 for m in months)
