@@ -76,8 +76,8 @@ def segment_of(r: Column, f: Column, m: Column, specific_first: bool = False) ->
     )
 
 
-def rfm_measures(tx: DataFrame, as_of=None, profile: DataFrame | None = None) -> DataFrame:
-    """Per customer_id of ``tx``: recency_days, frequency, and exact monetary value."""
+def rfm_measures(tx: DataFrame, as_of=None, profile: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per customer_id of ``tx``: recency_days, frequency, exact monetary value, and the profile's columns in ``keep``."""
     prof = profile if profile is not None else customer_profile(tx)
     if isinstance(as_of, str) and as_of == LATEST:
         prof = attach_one_row(prof, max_date(tx))
@@ -87,6 +87,7 @@ def rfm_measures(tx: DataFrame, as_of=None, profile: DataFrame | None = None) ->
         F.datediff(as_of_column(as_of), "last_purchase").cast("bigint").alias("recency_days"),
         F.col("n_tx").cast("bigint").alias("frequency"),
         F.col("revenue").alias("monetary_exact"),
+        *keep,
     )
 
 

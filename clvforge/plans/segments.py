@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.exact import pct, round_money
 from ..functions.sqltext import rr
 from ..operators.cleaning import CLEAN_CUSTOMER_MASTER_SQL
-from ..operators.profile import attach_one_row, customer_profile, max_date
+from ..operators.profile import PROFILE_COLUMNS, attach_one_row, max_date
 from ..operators.ranking import SortKey, with_global_position
 from . import churn, rfm, value
 
@@ -110,23 +110,19 @@ def survival_curve(tx: DataFrame, cycle_days: int = churn.DEFAULT_CYCLE_DAYS) ->
 
 
 def customer_360(customers: DataFrame, tx: DataFrame, as_of=None, cycle_days: int = churn.DEFAULT_CYCLE_DAYS) -> DataFrame:
-    """One wide row per customer: master data, history, value, RFM segment, churn status."""
-    prof = customer_profile(tx)
-    hist = value.historical_clv(customers, tx, profile=prof).drop("full_name", "acquisition_channel", "state")
-    est = value.estimated_clv_min_lifespan(customers, tx, profile=prof).select("customer_id", "estimated_clv_1yr")
-    scores = rfm.rfm_scores(tx, as_of, profile=prof).select("customer_id", "r_score", "f_score", "m_score", "customer_segment")
-    status = churn.churn_status(customers, tx, cycle_days, profile=prof).select("customer_id", "churn_status")
-    base = customers.select("customer_id", "full_name", "acquisition_channel", "state", "registration_date")
-    out = (
-        base.join(hist, "customer_id", "left")
-        .join(est, "customer_id", "left")
-        .join(scores, "customer_id", "left")
-        .join(status, "customer_id", "left")
-    )
-    return out.select(
-        "customer_id", "full_name", "acquisition_channel", "state", "registration_date", "total_transactions",
-        "historical_clv", "avg_order_value", "first_purchase", "last_purchase", "customer_lifespan_days",
-        "estimated_clv_1yr", "r_score", "f_score", "m_score", "customer_segment", "churn_status",
+    """One wide row per customer: master data, history, value, RFM segment, churn status.
+
+    All figures of a buyer come from one row of the scored profile, so the
+    purchases are summed up once and joined with the customers once.
+    """
+    measures = rfm.rfm_measures(tx, as_of, keep=tuple(PROFILE_COLUMNS[1:]))
+    buyers = churn.classified_profile(tx, cycle_days, profile=rfm.score_measures(measures))
+    scores = [F.col(c) for c in ("r_score", "f_score", "m_score")]
+    buyers = buyers.withColumn("customer_segment", rfm.segment_of(*scores))
+    return customers.join(buyers, "customer_id", "left").select(
+        "customer_id", "full_name", "acquisition_channel", "state", "registration_date", *value.value_columns(),
+        value.estimated_value(min_days=value.MIN_LIFESPAN_DAYS).alias("estimated_clv_1yr"),
+        *scores, "customer_segment", "churn_status",
     )
 
 

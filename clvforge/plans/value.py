@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,7 +13,8 @@ from ..functions.sqltext import rr, with_clean
 from ..operators.profile import customer_profile
 
 
-def _value_columns(p) -> list:
+def value_columns() -> list[Column]:
+    """Spend to date, order value and lifespan, from the columns of the customer profile."""
     return [
         F.coalesce(F.col("n_tx"), F.lit(0)).cast("bigint").alias("total_transactions"),
         round_money("revenue").alias("historical_clv"),
@@ -34,10 +35,25 @@ def historical_clv(customers: DataFrame, tx: DataFrame, profile: DataFrame | Non
     prof = profile if profile is not None else customer_profile(tx)
     joined = customers.join(prof, "customer_id", "left")
     return joined.select(
-        "customer_id", "full_name", "acquisition_channel", "state", *_value_columns(joined), F.col("revenue").alias("_rev")
+        "customer_id", "full_name", "acquisition_channel", "state", *value_columns(), F.col("revenue").alias("_rev")
     ).orderBy(F.col("_rev").desc_nulls_last(), "customer_id").drop("_rev")
 
 
+def _lifespan() -> Column:
+    return F.nullif(F.datediff("last_purchase", "first_purchase"), F.lit(0)).cast("bigint")
+
+
+def _yearly() -> Column:
+    return F.col("n_tx").cast(T.DecimalType(20, 0)) * F.lit(365).cast(T.DecimalType(3, 0))
+
+
+def estimated_value(horizon_years: float = 1, min_days: int | None = None) -> Column:
+    """The projected value of ``estimated_clv``, from the columns of the customer profile."""
+    horizon = F.lit(Decimal(str(horizon_years))).cast(T.DecimalType(20, 6))
+    estimate = round_ratio(round_ratio_dec("revenue", "n_amounts", 2) * _yearly() * horizon, _lifespan(), 2)
+    return estimate if min_days is None else F.when(_lifespan() >= F.lit(min_days), estimate)
+
+
 def estimated_clv(
     customers: DataFrame,
     tx: DataFrame,
@@ -54,27 +70,22 @@ def estimated_clv(
     """
     prof = profile if profile is not None else customer_profile(tx)
     joined = customers.join(prof, "customer_id", "inner")
-    life = F.nullif(F.datediff("last_purchase", "first_purchase"), F.lit(0)).cast("bigint")
-    aov = round_ratio_dec("revenue", "n_amounts", 2)
-    horizon = F.lit(Decimal(str(horizon_years))).cast(T.DecimalType(20, 6))
-    yearly = F.col("n_tx").cast(T.DecimalType(20, 0)) * F.lit(365).cast(T.DecimalType(3, 0))
-    estimate = round_ratio(aov * yearly * horizon, life, 2)
-    if min_days is not None:
-        estimate = F.when(life >= F.lit(min_days), estimate)
     return joined.select(
         "customer_id",
         "full_name",
         round_money("revenue").alias("historical_clv"),
         F.col("n_tx").cast("bigint").alias("total_transactions"),
         round_ratio("revenue", "n_amounts", 2).alias("avg_order_value"),
-        life.alias("customer_lifespan_days"),
-        round_ratio(yearly, life, 2).alias("purchases_per_year"),
-        estimate.alias("estimated_clv_1yr"),
-        aov.alias("_aov"),
-    ).drop("_aov").orderBy(F.col("estimated_clv_1yr").desc_nulls_last(), "customer_id")
+        _lifespan().alias("customer_lifespan_days"),
+        round_ratio(_yearly(), _lifespan(), 2).alias("purchases_per_year"),
+        estimated_value(horizon_years, min_days).alias("estimated_clv_1yr"),
+    ).orderBy(F.col("estimated_clv_1yr").desc_nulls_last(), "customer_id")
+
+
+MIN_LIFESPAN_DAYS = 30
 
 
-def estimated_clv_min_lifespan(customers: DataFrame, tx: DataFrame, min_days: int = 30, horizon_years: float = 1, profile=None):
+def estimated_clv_min_lifespan(customers: DataFrame, tx: DataFrame, min_days: int = MIN_LIFESPAN_DAYS, horizon_years: float = 1, profile=None):
     """As ``estimated_clv``, with no estimate for customers with under ``min_days`` of history."""
     return estimated_clv(customers, tx, horizon_years=horizon_years, min_days=min_days, profile=profile)
 
