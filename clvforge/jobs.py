@@ -18,7 +18,7 @@ from .operators import cleaning, formats
 from .operators.profile import customer_profile as _profile
 from .plans import acquisition, breakdowns, cadence, churn, concentration, movement, overview, profit, quality, rfm, segments, trends, value
 from .session import work_dir
-from .sources.tables import read_table, replace_changed_months, table_path, write_table
+from .sources.tables import gather_months, read_table, replace_changed_months, table_path, write_table
 
 AS_OF = rfm.LATEST
 
@@ -40,11 +40,11 @@ def clean_tx(spark: SparkSession, data_dir: str) -> DataFrame:
 # These jobs write their table to ``out_dir`` and return it as stored.  Without
 # ``out_dir`` they write to a fresh folder under the checkpoint folder.
 
-def _store(df: DataFrame, name: str, out_dir: str | None, by_month: bool = False) -> DataFrame:
+def _store(df: DataFrame, name: str, out_dir: str | None, by_month: bool = False, gathered: bool = False) -> DataFrame:
     spark = df.sparkSession
     path = f"{out_dir or work_dir(spark, 'tables')}/{name}"
     if by_month:
-        replace_changed_months(df, path)
+        replace_changed_months(df, path, gathered=gathered)
     else:
         write_table(df, path)
     return spark.read.schema(df.schema).parquet(path).select(df.columns)
@@ -55,7 +55,8 @@ def clean_customer_master(spark, data_dir, out_dir=None):
 
 
 def load_purchases(spark, data_dir, out_dir=None):
-    return _store(clean_tx(spark, data_dir), "purchases", out_dir, by_month=True)
+    current = cleaning.load_purchases(raw(spark, data_dir, "purchases"), whole=True)
+    return _store(current, "purchases", out_dir, by_month=True)
 
 
 def clean_purchase_feed(spark, data_dir, out_dir=None):
@@ -74,7 +75,8 @@ def purchase_feed_quarantine(spark, data_dir):
 def load_transactions(spark, data_dir, out_dir=None):
     out_dir = out_dir or work_dir(spark, "tables")
     log, feed = load_purchases(spark, data_dir, out_dir), clean_purchase_feed(spark, data_dir, out_dir)
-    return _store(cleaning.load_transactions(log, feed), "transactions", out_dir, by_month=True)
+    # the stored log lies by month already
+    return _store(cleaning.load_transactions(log, gather_months(feed)), "transactions", out_dir, by_month=True, gathered=True)
 
 
 def customer_profile(spark, data_dir):

@@ -25,13 +25,20 @@ _DMY_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 _AMOUNT = r"^-?\$?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]{1,2})?$"
 
 
-def latest_version(df: DataFrame, key: str | list[str], order_col: str) -> DataFrame:
+def latest_version(df: DataFrame, key: str | list[str], order_col: str, whole: bool = False) -> DataFrame:
     """One row per key: the row with the greatest ``order_col``.
 
+    ``whole`` is for callers that use every column: rows are then compared and
+    moved as one value, with one copy of ``order_col``.
+
     Rows sharing the key and ``order_col`` must be identical copies, which the
     inputs promise, so the choice among them does not matter.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    if whole:
+        rest = F.struct(*[c for c in df.columns if c not in keys and c != order_col])
+        latest = df.groupBy(*keys).agg(F.max(F.struct(order_col, rest.alias("rest"))).alias("latest"))
+        return latest.select(*keys, *[F.col(f"latest.{c}" if c == order_col else f"latest.rest.{c}") for c in df.columns if c not in keys])
     # one aggregate per column, so that columns nobody asks for are never read
     return df.groupBy(*keys).agg(*[F.max_by(c, order_col).alias(c) for c in df.columns if c not in keys])
 
@@ -72,16 +79,18 @@ def standardize_customer_rows(buyers: DataFrame) -> DataFrame:
     )
 
 
-def load_purchases(purchases: DataFrame) -> DataFrame:
+def load_purchases(purchases: DataFrame, whole: bool = False) -> DataFrame:
     """The clean transaction log: one current version per transaction_id.
 
+    Set ``whole`` if all columns are used, as ``latest_version`` says.
+
     The version with the latest ``loaded_at`` wins, so a re-sent purchase
     replaces its earlier version, corrected amount included; exact copies count
     once.  Category is squished and upper-cased (blank becomes NULL).  Rows
     with NULL customer, date, amount or category are kept, as are refunds and
     zero amounts.
     """
-    current = latest_version(purchases, "transaction_id", "loaded_at")
+    current = latest_version(purchases, "transaction_id", "loaded_at", whole)
     return current.select(
         "transaction_id",
         "customer_id",

@@ -52,23 +52,30 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
     """Write a result table.  With ``partition_by``, only the partitions
     present in ``df`` are replaced, whatever the session's setting."""
     writer = df.write.format(fmt).mode(mode)
+    if fmt == "parquet":
+        writer = writer.option("compression", "zstd")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.save(path)
 
 
-def replace_changed_months(df: DataFrame, path: str, date: str = "transaction_date") -> None:
+def gather_months(df: DataFrame, date: str = "transaction_date") -> DataFrame:
+    """Bring the rows of a purchase month together; a month may be larger than one task should write, so rebalancing splits it."""
+    return df.withColumn("purchase_month", F.trunc(date, "month")).hint("rebalance", "purchase_month").drop("purchase_month")
+
+
+def replace_changed_months(df: DataFrame, path: str, date: str = "transaction_date", gathered: bool = False) -> None:
     """Write ``df`` by purchase month, replacing only the months whose rows differ from those stored.
 
     Months are compared by row count and a sum of row hashes.  A month that has
     lost all its rows can't be replaced by partition, so then the whole table
-    is written anew; ``df`` must not read from ``path``.
+    is written anew; ``df`` must not read from ``path``.  Rows are moved so that
+    a month gets few files, unless ``gathered`` says that they lie by month.
     """
     spark = df.sparkSession
     month = F.trunc(date, "month")
     by_month = df.withColumn("purchase_month", month)
-    # a month may be larger than one task should write: rebalancing splits it
-    spread = lambda rows: rows.hint("rebalance", "purchase_month")
+    spread = lambda rows: rows if gathered else rows.hint("rebalance", "purchase_month")
     if not path_exists(spark, path):
         return write_table(spread(by_month), path, partition_by=["purchase_month"])
 

@@ -72,3 +72,10 @@ def test_chances_of_the_best_channel_add_up(spark, sf0001):
     rows = jobs.channel_value_confidence(spark, sf0001).collect()
     assert abs(sum(r.prob_highest for r in rows) - 1) < 1e-9
     assert all(r.ci_low <= r.avg_value <= r.ci_high for r in rows)
+
+
+def test_fact_table_is_the_same_for_customers_dealt_out_by_day(spark, sf0001):
+    tx = cleaning.load_transactions(cleaning.load_purchases(jobs.raw(spark, sf0001, "purchases"), whole=True), cleaning.clean_purchase_feed(jobs.raw(spark, sf0001, "purchase_feed"))[0]).drop("loaded_at").persist()
+    history = jobs.customer_master_history(spark, sf0001).persist()
+    whole, by_day = (sorted(map(repr, facts.purchase_fact_table(tx, history, many).collect())) for many in (10**6, 5))
+    assert whole == by_day and len(whole) == tx.count()
