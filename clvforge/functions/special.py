@@ -50,14 +50,21 @@ def lgamma(z) -> np.ndarray:
 
 def hyp2f1(a, b, c, z, tol: float = 1e-12, max_terms: int = 100_000) -> np.ndarray:
     """Gauss hypergeometric 2F1(a, b; c; z) for 0 <= z < 1 (elementwise, by its series)."""
-    a, b, c, z = (np.asarray(v, dtype="float64") for v in np.broadcast_arrays(a, b, c, z))
-    term = np.ones_like(z)
-    total = np.ones_like(z)
-    active = np.ones(z.shape, dtype=bool)
+    a, b, c, z = np.broadcast_arrays(*(np.asarray(v, dtype="float64") for v in (a, b, c, z)))
+    shape = z.shape
+    a, b, c, z = (v.ravel() for v in (a, b, c, z))
+    sums = np.ones_like(z)
+    # Elements leave the series as soon as they have converged; most do long before the slowest.
+    left = np.arange(z.size)
+    term, total = np.ones_like(z), np.ones_like(z)
     k = 0
-    while active.any() and k < max_terms:
-        term = np.where(active, term * (a + k) * (b + k) / ((c + k) * (k + 1)) * z, 0.0)
+    while left.size and k < max_terms:
+        term = term * (a + k) * (b + k) / ((c + k) * (k + 1)) * z
         total = total + term
-        active = active & (np.abs(term) > tol * np.abs(total))
         k += 1
-    return total
+        active = np.abs(term) > tol * np.abs(total)
+        if not active.all():
+            sums[left[~active]] = total[~active]
+            left, term, total, a, b, c, z = (v[active] for v in (left, term, total, a, b, c, z))
+    sums[left] = total
+    return sums.reshape(shape)

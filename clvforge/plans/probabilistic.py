@@ -15,8 +15,8 @@ is bounded by the variety of histories, not by the number of customers.  Each
 optimizer step evaluates the log-likelihood at several parameter points in a
 single Spark job (``mapInPandas`` partial sums per partition), and only those
 few numbers per task reach the driver.  The optimizer is BFGS on log
-parameters with finite-difference gradients and a backtracking line search
-whose trial points are also evaluated in one job.
+parameters with finite-difference gradients: one job evaluates the full step and
+its gradient, and only if that step is too long a second one tries shorter steps.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from ..functions.special import hyp2f1, lgamma
 from ..operators.profile import attach_one_row, daily_activity, max_date
+from ..session import checkpoint_root
 
 WEEK_DAYS = 7.0
 
@@ -125,12 +126,13 @@ def maximize(evaluate: Callable[[np.ndarray], np.ndarray], x0, max_iter: int = 2
     x = np.asarray(x0, dtype="float64")
     k = len(x)
     h = 1e-5
-    steps = 0.5 ** np.arange(0, 30)
+    shorter = 0.5 ** np.arange(1, 30)
 
     def value_and_grad(at):
         pts = [at] + [at + h * e for e in np.eye(k)] + [at - h * e for e in np.eye(k)]
         vals = evaluate(np.array(pts))
-        return vals[0], (vals[1:1 + k] - vals[1 + k:]) / (2 * h)
+        with np.errstate(invalid="ignore"):  # points outside the model's range
+            return vals[0], (vals[1:1 + k] - vals[1 + k:]) / (2 * h)
 
     fx, g = value_and_grad(x)
     hinv = np.eye(k)
@@ -139,13 +141,17 @@ def maximize(evaluate: Callable[[np.ndarray], np.ndarray], x0, max_iter: int = 2
         if g @ d <= 0:
             hinv = np.eye(k)
             d = g
-        trial = evaluate(np.array([x + s * d for s in steps]))
-        ok = np.where(trial >= fx + 1e-4 * steps * (g @ d))[0]
-        if len(ok) == 0:
-            break
-        s = steps[ok[0]]
+        # The full step is taken most of the time, so its gradient is evaluated along with it.
+        s = 1.0
+        f_new, g_new = value_and_grad(x + d)
+        if not f_new >= fx + 1e-4 * (g @ d):
+            trial = evaluate(np.array([x + s * d for s in shorter]))
+            ok = np.where(trial >= fx + 1e-4 * shorter * (g @ d))[0]
+            if len(ok) == 0:
+                break
+            s = shorter[ok[0]]
+            f_new, g_new = value_and_grad(x + s * d)
         x_new = x + s * d
-        f_new, g_new = value_and_grad(x_new)
         sk, yk = x_new - x, g_new - g
         improved = f_new - fx
         x, fx, g = x_new, f_new, g_new
@@ -160,7 +166,10 @@ def maximize(evaluate: Callable[[np.ndarray], np.ndarray], x0, max_iter: int = 2
 
 
 def _fit(stats: DataFrame, loglik: Callable, k: int) -> np.ndarray:
-    stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+    # A checkpoint's partitions follow the size of the statistics; those of a cached
+    # shuffle don't, and each costs every optimizer step a task.
+    checkpoint_root(stats.sparkSession)
+    stats = stats.checkpoint().persist(StorageLevel.MEMORY_AND_DISK)
     try:
         total = stats.agg(F.sum("n").alias("n")).first()["n"] or 0
         if total == 0:

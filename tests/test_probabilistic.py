@@ -106,6 +106,30 @@ def test_distributed_loglik_equals_local_sum(spark):
     assert got == pytest.approx(float(np.sum(P.bgnbd_loglik(point, pdf))), rel=1e-12)
 
 
+def test_full_steps_cost_the_optimizer_one_evaluation_each():
+    calls = []
+
+    def evaluate(points):
+        calls.append(len(points))
+        return -np.sum((points - np.array([0.3, -0.2])) ** 2, axis=1) / 2
+
+    assert np.allclose(P.maximize(evaluate, np.zeros(2)), [0.3, -0.2], atol=1e-6)
+    # the start, the step to the maximum and one that confirms it, each with its gradient
+    assert len(calls) <= 3 and set(calls) == {5}
+
+
+def test_fit_reads_statistics_in_few_partitions(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(P, "loglik_at", lambda stats, loglik, points: seen.append(stats.rdd.getNumPartitions()) or np.zeros(len(points)))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        P.fit_bgnbd(P.repeat_summary(fx.tx_df(spark)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert seen and max(seen) < 16
+
+
 @pytest.mark.parametrize("a", [0.8, 1.3])
 def test_expected_purchases_matches_direct_series(a):
     bg = dict(r=0.7, alpha=4.4, a=a, b=6.0)
