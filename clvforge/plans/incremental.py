@@ -8,8 +8,8 @@ later day has rows yet.  The table folder holds
 * ``tx/since=<key>/`` -- the winning versions of every purchase in the batches
   that one run prepared, from the first of them on; needed when a later batch
   sends a purchase again;
-* ``changes/since=<key>/`` -- what each of these batches adds to and takes from each
-  customer and purchase date: rows, amounts and revenue, with signs;
+* ``changes/since=<key>/`` -- what each purchase version in these batches adds to a
+  customer and purchase date, or takes from it: rows, amounts and revenue, with signs;
 * ``_commits/<key>`` -- an empty folder made last.  Batches without one don't
   count.  A restart prepares them anew, and a batch is only read from the latest
   run that prepared it, so nothing is counted twice.
@@ -141,10 +141,13 @@ def prepare_batches(spark: SparkSession, table: str, purchases: DataFrame, first
     now = F.struct(*values, F.lit(1).alias("sign"))
     former = F.lag(F.struct(*values, F.lit(-1).alias("sign"))).over(Window.partitionBy("transaction_id").orderBy(BATCH))
     signed = versions.select(BATCH, F.array(now, former).alias("both")).filter(F.col(BATCH) >= first).select(BATCH, F.explode("both").alias("v")).filter("v is not null").select(BATCH, "v.*")
-    changes = signed.groupBy(BATCH, "customer_id", "transaction_date").agg(
-        F.sum("sign").cast("bigint").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("gross_amount").isNotNull(), F.col("sign"))), F.lit(0)).cast("bigint").alias("n_amounts"),
-        F.coalesce(F.sum(F.col("gross_amount") * F.col("sign")), F.lit(0)).cast(T.DecimalType(28, 2)).alias("revenue"),
+    # Readers add the changes up, so they are stored as they come and not moved once more.
+    has_amount = F.col("gross_amount").isNotNull()
+    changes = signed.select(
+        BATCH, "customer_id", "transaction_date",
+        F.col("sign").cast("bigint").alias("n_rows"),
+        F.when(has_amount, F.col("sign")).otherwise(0).cast("bigint").alias("n_amounts"),
+        F.when(has_amount, F.col("gross_amount") * F.col("sign")).otherwise(0).cast(T.DecimalType(28, 2)).alias("revenue"),
     )
     changes.write.mode("overwrite").parquet(f"{table}/changes/since={first}")
 

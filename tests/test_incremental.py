@@ -115,3 +115,12 @@ def test_rows_that_come_after_their_day_was_merged(spark):
     assert inc.merge_pending(spark, table, _purchases(spark)) == [20240306]
     assert _got(spark, table) == _expected(spark)
     assert inc.merge_pending(spark, table, _purchases(spark)) == []
+
+
+def test_changes_are_stored_per_purchase_version(spark):
+    table = _table()
+    same_day = [(t, 10, _d("2024-01-05"), Decimal("1.50"), "Books", _ts(1)) for t in (1, 2, 3)]  # made up
+    inc.merge_pending(spark, table, _purchases(spark, same_day))
+    stored = spark.read.parquet(f"{table}/changes").select("n_rows", "n_amounts", "revenue").collect()
+    assert sorted(map(tuple, stored)) == [(1, 1, Decimal("1.50"))] * 3
+    assert _got(spark, table) == _expected(spark, same_day)
