@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ..functions.exact import round_ratio_dec
 from ..functions.sqltext import rr, with_clean
-from ..operators.cleaning import latest_version
+from ..operators.cleaning import dealt_by, latest_version
 from ..operators.filling import with_last_known
 
 MONEY = T.DecimalType(28, 2)
@@ -23,7 +23,7 @@ def estimated_purchase_costs(tx: DataFrame, costs: DataFrame) -> DataFrame:
     without a date neither give nor get estimates, and a cost stays null where
     nothing earlier is known or the purchase's own amount is null.
     """
-    posted = latest_version(costs.select("transaction_id", "product_cost", "fulfilment_cost", "posted_on"), "transaction_id", "posted_on")
+    posted = latest_version(dealt_by(costs.select("transaction_id", "product_cost", "fulfilment_cost", "posted_on"), "transaction_id"), "transaction_id", "posted_on")
     rows = tx.select("transaction_id", "transaction_date", "category", "gross_amount").join(posted.drop("posted_on"), "transaction_id", "left")
     fair = F.col("product_cost").isNotNull() & (F.col("gross_amount") > 0)
     known = with_last_known(

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from ..functions import text
 from ..functions.exact import pct
 from ..functions.sqltext import dimension, rr, with_clean
-from ..operators.cleaning import latest_version
+from ..operators.cleaning import dealt_by, latest_version
 
 MONEY_SUM = T.DecimalType(28, 2)
 
@@ -24,7 +24,7 @@ def _sum_or_zero(amount) -> F.Column:
 
 def purchase_profit(tx: DataFrame, costs: DataFrame) -> DataFrame:
     """Purchases of known customers: customer_id, transaction_date, gross_amount and profit (NULL if not costed)."""
-    posted = latest_version(costs, "transaction_id", "posted_on")
+    posted = latest_version(dealt_by(costs, "transaction_id"), "transaction_id", "posted_on")
     profit = F.col("gross_amount") - F.col("product_cost") - F.col("fulfilment_cost")
     known = tx.filter(F.col("customer_id").isNotNull()).join(posted, "transaction_id", "left")
     return known.select("customer_id", "transaction_date", "gross_amount", profit.alias("profit"))

@@ -1,6 +1,7 @@
 """Cleaning rules on made-up dirty rows, and cleaning laws on the sample tables."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -97,3 +98,15 @@ def test_deduplicate_keeps_the_least_row_by_the_given_order(spark):
     rows = [(1, 5, "b"), (1, 3, "c"), (1, 3, "a"), (None, 2, "x"), (None, 1, "y")]
     table = spark.createDataFrame(rows, "k long, at long, v string")
     assert set(map(tuple, cleaning.deduplicate(table, ["k"], ["at", "v"]).collect())) == {(1, 3, "a"), (None, 1, "y")}
+
+
+def test_no_task_deduplicates_more_purchases_than_its_share(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 100)
+    # made-up purchases, each sent twice, the second time with another amount
+    sent = spark.range(2000).selectExpr(
+        "id % 1000 transaction_id", "id % 7 customer_id", "date'2024-01-01' transaction_date",
+        "cast(id as decimal(18,2)) gross_amount", "'Books' category", "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(id) loaded_at",
+    )
+    rows = cleaning.load_purchases(sent).select("transaction_id", "gross_amount", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.transaction_id, r.gross_amount) for r in rows) == [(k, k + 1000) for k in range(1000)]
+    assert max(Counter(r.task for r in rows).values()) < 100
