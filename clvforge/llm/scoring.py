@@ -5,11 +5,12 @@ Every word of the training documents is known and every n-gram seen
 driver holds the whole model:
 
 1. The documents are stored in blocks, their words numbered within the block.
-2. Each block lists its distinct n-grams of every order, with their number of
-   uses in training documents.  They are dealt to segments by their context, so
-   a segment has all successors of a context and adds up the counts.
-3. Each segment answers every block for the n-grams that it listed, and the
-   block's documents are scored from the answers.
+2. Each block lists its distinct n-grams, with their number of uses in training
+   documents.  They are dealt to segments by their context, so a segment has all
+   successors of a context and adds up the counts.  It answers every block for
+   the n-grams that it listed.  Each order has a job of its own, whose shuffle
+   files go before the next one starts.
+3. The documents of each block are scored from the answers.
 
 Probabilities are interpolated with those of the next shorter context, each
 context giving way in proportion to its number of different successors.  Words
@@ -31,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import work_dir
+from ..session import shuffles_dropped, work_dir
 from .similar import _ODD, _mix
 from .text import ASCII_LOWER, SPACED_WORD
 
@@ -49,6 +50,18 @@ def words_of(text: str) -> list[str]:
     return SPACED_WORD.findall(text.translate(ASCII_LOWER))
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 in compressed form: as many bytes each as the largest takes, first the low bytes of all."""
+    width = max(1, -(-int(np.max(numbers, initial=0)).bit_length() // 8))
+    octets = np.ascontiguousarray(numbers, np.int64).view(np.uint8).reshape(-1, 8)
+    return bytes([width]) + zlib.compress(octets[:, :width].T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    octets = np.frombuffer(zlib.decompress(data[1:]), np.uint8).reshape(data[0], -1).T
+    return np.pad(octets, ((0, 0), (0, 8 - data[0]))).reshape(-1).view(np.int64)
+
+
 def _store_blocks(docs: DataFrame, training: Column, path: str) -> None:
     """Write ``docs`` in rows of about ``BLOCK_WORDS`` words: the hashes of the distinct words and the texts as their numbers."""
 
@@ -63,9 +76,9 @@ def _store_blocks(docs: DataFrame, training: Column, path: str) -> None:
 
         def row(name: int) -> pd.DataFrame:
             words = pd.util.hash_array(np.array(list(numbers), object), categorize=False)
-            packed = {"words": words.tobytes(), "symbols": zlib.compress(symbols.tobytes(), 1)}
-            packed |= {"doc_ids": np.array(ids, np.int64).tobytes(), "named": np.array(named, bool).tobytes(), "learnt": np.array(learnt, bool).tobytes()}
-            return pd.DataFrame([{"block": name} | packed])
+            texts = {"words": words.tobytes(), "symbols": packed(symbols)}
+            texts |= {"doc_ids": np.array(ids, np.int64).tobytes(), "named": np.array(named, bool).tobytes(), "learnt": np.array(learnt, bool).tobytes()}
+            return pd.DataFrame([{"block": name} | texts])
 
         done, (numbers, symbols, ids, named, learnt) = 0, fresh()
         for batch in batches:
@@ -92,7 +105,7 @@ class Block:
     """The texts of one stored block, and their n-grams in the order in which segments list them."""
 
     def __init__(self, words: bytes, symbols: bytes, segments: int):
-        self.symbols, self.segments = np.frombuffer(zlib.decompress(symbols), np.int32), segments
+        self.symbols, self.segments = unpacked(symbols), segments
         self.hashes = np.frombuffer(words, np.uint64)[self.symbols]
         starts = self.symbols == START
         self.text = np.cumsum(starts) - 1
@@ -104,32 +117,40 @@ class Block:
         context, last = np.zeros(len(ends), np.uint64), self.hashes[ends]
         for back in range(order - 1, 0, -1):
             context = _mix(context * _ODD + self.hashes[ends - back])
-        first, which = np.unique(_mix(context * _ODD + last), return_index=True, return_inverse=True)[1:]
-        context, last = context[first], last[first]
-        segment = ((context if order > 1 else last) % np.uint64(self.segments)).astype(np.uint16)
         keys = context >> WORD_BITS << WORD_BITS | last >> np.uint64(64) - WORD_BITS if order > 1 else last
+        keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        segment = ((context if order > 1 else last)[first] % np.uint64(self.segments)).astype(np.uint16)
         listed = np.argsort(segment, kind="stable")
         place = np.empty(len(listed), np.int64)
         place[listed] = np.arange(len(listed))
         return ends, place[which], keys[listed], segment[listed]
 
 
-def answers(order: int, keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, int]:
-    """What a segment says of each n-gram listed (8 bytes), and how many different ones were seen in training.
+def context_starts(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which of the listed n-grams are the first of their context; lists start at ``bounds``."""
+    context = keys >> WORD_BITS
+    starts = np.ones(len(keys), bool)
+    starts[1:] = context[1:] != context[:-1]
+    starts[bounds] = True
+    return starts
+
 
-    For single words that is their count.  For others it is two numbers, a and
-    b: the probability is a + b times that after the next shorter context.
+def answers(order: int, keys: np.ndarray, n: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """What a segment says of the n-grams that blocks have listed, each block's from one of the ``bounds`` on.
+
+    That is their count in training and, for n-grams of several words, two
+    numbers for each context in a list: of its different successors and of all
+    its uses.  The last result is how many different n-grams were seen.
     """
     found, where = np.unique(keys, return_inverse=True)
-    seen = np.bincount(where, n, len(found))
+    seen = np.bincount(where, n, len(found)).astype(np.int64)
     if order == 1:
-        return seen.astype(np.int64)[where], np.count_nonzero(seen)
+        return seen[where], seen[:0], seen[:0], np.count_nonzero(seen)
     seen[seen < MIN_COUNT] = 0
-    context = np.unique(found >> WORD_BITS, return_inverse=True)[1]
-    kinds = np.bincount(context, seen > 0)
-    whole = np.bincount(context, seen) + kinds
-    share, give_way = seen / np.maximum(1, whole)[context], np.where(whole > 0, kinds / np.maximum(1, whole), 1.0)[context]
-    return np.stack([share, give_way], axis=1).astype(np.float32).view(np.int64)[:, 0][where], np.count_nonzero(seen)
+    first = np.flatnonzero(context_starts(found, np.array([0])))
+    context = np.repeat(np.arange(len(first)), np.diff(first, append=len(found)))
+    asked = context[where[context_starts(keys, bounds)]]
+    return seen[where], np.add.reduceat(seen > 0, first, dtype=np.int64)[asked], np.add.reduceat(seen, first)[asked], np.count_nonzero(seen)
 
 
 def score(docs: DataFrame, training: Column) -> DataFrame:
@@ -146,27 +167,40 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     blocks = spark.read.parquet(blocks_path)
     segments = min(1 << 16, max(MIN_SEGMENTS, 1 << (blocks.count() // 2).bit_length()))
 
-    def list_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                block = Block(row.words, row.symbols, segments)
-                learnt = np.frombuffer(row.learnt, bool)[block.text]
-                for order in range(1, ORDER + 1):
+    def list_ngrams(order: int):
+        def of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for row in batch.itertuples(index=False):
+                    block = Block(row.words, row.symbols, segments)
                     ends, which, keys, segment = block.ngrams(order)
-                    n = np.bincount(which, learnt[ends], len(keys)).astype(np.int32)
+                    n = np.bincount(which, np.frombuffer(row.learnt, bool)[block.text[ends]], len(keys)).astype(np.int32)
                     own, first = np.unique(segment, return_index=True)
                     bounds = list(zip(first, [*first[1:], len(keys)]))
-                    yield pd.DataFrame({"ngram": order, "segment": own.astype(np.int32), "block": row.block, "keys": [keys[a:b].tobytes() for a, b in bounds], "n": [n[a:b].tobytes() for a, b in bounds]})
-
-    def answer(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        keys, n = np.frombuffer(b"".join(rows["keys"]), np.uint64), np.frombuffer(b"".join(rows["n"]), np.int32)
-        told, kinds = answers(key[0], keys, n)
-        ends = np.cumsum(rows["keys"].map(len).to_numpy() // 8)
-        yield pd.DataFrame({"ngram": key[0], "segment": key[1], "block": rows["block"], "kinds": kinds, "seen": int(n.sum()), "told": [t.tobytes() for t in np.split(told, ends[:-1])]})
-
-    listed = blocks.select("block", "words", "symbols", "learnt").mapInPandas(list_ngrams, "ngram int, segment int, block long, keys binary, n binary")
-    listed.groupBy("ngram", "segment").applyInPandas(answer, "ngram int, segment int, block long, kinds long, seen long, told binary").write.parquet(answers_path)
+                    yield pd.DataFrame({"segment": own.astype(np.int32), "block": row.block, "keys": [keys[a:b].tobytes() for a, b in bounds], "n": [packed(n[a:b]) for a, b in bounds]})
+
+        return of_blocks
+
+    def answer(order: int):
+        def for_segment(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            rows = pd.concat(list(batches), ignore_index=True)
+            keys, n = np.frombuffer(b"".join(rows["keys"]), np.uint64), np.concatenate([unpacked(x) for x in rows["n"]])
+            ends = np.cumsum(rows["keys"].map(len).to_numpy() // 8)
+            bounds = np.concatenate([[0], ends[:-1]])
+            told, successors, uses, kinds = answers(order, keys, n, bounds)
+            of_context = np.cumsum(context_starts(keys, bounds))[ends[:-1] - 1] if order > 1 else np.zeros(len(ends) - 1, np.int64)
+            split = lambda numbers, at: [packed(x) for x in np.split(numbers, at)]
+            yield pd.DataFrame({
+                "ngram": order, "segment": key[0], "block": rows["block"], "kinds": kinds, "seen": int(n.sum()),
+                "told": split(told, ends[:-1]), "successors": split(successors, of_context), "uses": split(uses, of_context),
+            })
+
+        return for_segment
+
+    schema = "ngram int, segment int, block long, kinds long, seen long, told binary, successors binary, uses binary"
+    with shuffles_dropped(spark):
+        for order in range(1, ORDER + 1):
+            listed = blocks.select("block", "words", "symbols", "learnt").mapInPandas(list_ngrams(order), "segment int, block long, keys binary, n binary")
+            listed.groupBy("segment").applyInPandas(answer(order), schema).write.mode("append").parquet(answers_path)
     told = spark.read.parquet(answers_path)
     singles = told.filter("ngram = 1").groupBy("segment").agg(F.max("kinds").alias("kinds"), F.max("seen").alias("seen"))
     kinds, train_tokens = singles.agg(F.coalesce(F.sum("kinds"), F.lit(0)), F.coalesce(F.sum("seen"), F.lit(0))).first()
@@ -176,14 +210,18 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
         row, told = stored.iloc[0], told.sort_values(["ngram", "segment"])
         block = Block(row["words"], row["symbols"], segments)
         for order in range(1, ORDER + 1):
-            ends, which = block.ngrams(order)[:2]
-            said = np.frombuffer(b"".join(told["told"][told["ngram"] == order]), np.int64)[which]
+            ends, which, keys, segment = block.ngrams(order)
+            own = told[told["ngram"] == order]
+            said, successors, uses = (np.concatenate([np.zeros(0, np.int64), *map(unpacked, own[c])]) for c in ("told", "successors", "uses"))
             if order == 1:
-                tokens, n, p = ends, said, np.ones(len(block.symbols))
+                tokens, n, p = ends, said[which], np.ones(len(block.symbols))
                 p[ends] = (n + unseen / (kinds + 1)) / (train_tokens + unseen)
             else:
-                share, give_way = said.view(np.float32).reshape(-1, 2).T
-                p[ends] = share + give_way * p[ends]
+                context = np.cumsum(context_starts(keys, np.unique(segment, return_index=True)[1])) - 1
+                whole_context = np.maximum(1, uses + successors)
+                share = (said / whole_context[context]).astype(np.float32)
+                give_way = np.where(uses > 0, successors / whole_context, 1.0).astype(np.float32)[context]
+                p[ends] = share[which] + give_way[which] * p[ends]
         texts = block.text[tokens]
         return pd.DataFrame(
             {
@@ -197,5 +235,5 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
         )
 
     schema = "doc_id long, named boolean, n_tokens long, n_known long, base_score double, score double"
-    rated = blocks.groupBy("block").cogroup(told.select("block", "ngram", "segment", "told").groupBy("block")).applyInPandas(rate, schema)
+    rated = blocks.groupBy("block").cogroup(told.select("block", "ngram", "segment", "told", "successors", "uses").groupBy("block")).applyInPandas(rate, schema)
     return rated.select(F.when(F.col("named"), F.col("doc_id")).alias("doc_id"), "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score")

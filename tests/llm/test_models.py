@@ -76,3 +76,16 @@ def test_scores_use_every_repeated_ngram(spark, monkeypatch):
     for row, own in zip(scoring.score(documents(spark), F.col("doc_id") % 4 != 0).orderBy("doc_id").collect(), texts):
         expected = sum(math.log10(chance(tuple(own[max(0, i - 2) : i]), own[i])) for i in range(1, len(own)))
         assert math.isclose(row.score, expected, rel_tol=1e-5)
+
+
+def test_counts_travel_in_little_room():
+    counts = np.random.default_rng(4).geometric(0.8, 10_000)
+    counts[7] = 1 << 40
+    for numbers, most in ((counts, 10_000), (np.minimum(counts, 9), 3_000), (counts[:0], 20)):
+        data = scoring.packed(numbers)
+        assert len(data) < most and (scoring.unpacked(data) == numbers).all()
+
+
+def test_documents_without_words_have_scores(spark):
+    rows = scoring.score(documents(spark, [None, "", " "]), F.lit(True)).collect()
+    assert [(r.n_tokens, r.n_known, r.train_tokens) for r in rows] == [(1, 1, 3)] * 3
